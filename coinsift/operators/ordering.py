@@ -35,7 +35,7 @@ def _with_before(
     ranges: DataFrame, summary: Column, combine: Callable, initial: int | None
 ) -> DataFrame:
     summaries = sorted(ranges.groupBy("_range").agg(summary).collect())
-    before = accumulate((row[1] for row in summaries), combine, initial=initial)
+    before = accumulate([initial, *(row[1] for row in summaries)], combine)
     rows = [(row[0], value) for row, value in zip(summaries, before, strict=False)]
     carried = from_rows(ranges.sparkSession, rows, "_range int, _before bigint")
     return ranges.join(F.broadcast(carried), "_range")

@@ -12,13 +12,6 @@ the job to it.
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from importlib.resources import files
 
 # The default clock of the jobs that stamp or age rows. It is fixed so that reruns agree.
 AS_OF = datetime(2025, 4, 8, tzinfo=UTC)
-
-
-def sql_statements() -> dict[str, str]:
-    """The plain SQL statement of each job that has one, by the job's name."""
-    scripts = (path for path in files(__name__).joinpath("sql").iterdir() if path.is_file())
-    return {path.name.removesuffix(".sql"): path.read_text() for path in scripts}

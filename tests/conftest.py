@@ -5,8 +5,8 @@ import os
 import pytest
 
 from coinsift.runtime import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_source
+from tests.support import session_like
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, by a broken hour and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -35,9 +36,12 @@ def source():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """Make every table count as large, so that joins take the path they take on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.fixture(scope="session")
+def awkward_source(tmp_path_factory):
+    return write_awkward_source(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session that takes the paths that large tables take: shuffles, salts and many tasks."""
+    return session_like(spark, broadcasts=False)

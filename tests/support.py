@@ -2,6 +2,8 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -128,10 +130,30 @@ def assert_same(actual, expected, ordered=False):
     tables = [one if isinstance(one, pa.Table) else one.toArrow() for one in (actual, expected)]
     assert _in_utc(tables[0]).schema == _in_utc(tables[1]).schema
     found, wanted = (_tuples(t) if ordered else sorted(_tuples(t), key=_order) for t in tables)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     differing = [pair for pair in zip(found, wanted, strict=True) if not all(map(_agree, *pair))]
-    assert differing[:3] == []
+    assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
 
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def session_like(spark, broadcasts=True, partitions=8):
+    """A session of its own. Without broadcasts every table is planned for as if it were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    if not broadcasts:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@contextmanager
+def side_by_side(request, run):
+    """Yield a future of `run(name)` for each selected test of a class with the parameter `name`."""
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -1,4 +1,4 @@
-"""The jobs of `coinsift.plans` by name, for the command line and for schedulers."""
+"""Jobs and warehouse operations by name, for the command line and for schedulers."""
 
 from __future__ import annotations
 
@@ -6,20 +6,16 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from coinsift import plans
+from coinsift import admin, plans
 
-Job = Callable[..., DataFrame]
 
-
-def jobs() -> dict[str, Job]:
-    """Every public function that a module of `coinsift.plans` defines."""
-    names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+def _public_functions(module: ModuleType) -> dict[str, Callable]:
     return {
         name: member
-        for module in map(import_module, names)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -27,6 +23,19 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that a module of `coinsift.plans` defines."""
+    found = {}
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        found |= _public_functions(import_module(module.name))
+    return found
+
+
+def operations() -> dict[str, Callable[..., DataFrame | None]]:
+    """The warehouse operations of `coinsift.admin`."""
+    return _public_functions(admin)
+
+
 def sql_statements() -> dict[str, str]:
     """The plain SQL statement of each job that has one, in DuckDB's dialect."""
     scripts = resources.files(plans).joinpath("sql").iterdir()

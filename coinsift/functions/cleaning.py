@@ -11,31 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coinsift.functions.times import cut_to_millis
-from coinsift.model import FLAG, SCORE, TEXT, TIME, TRANSACTIONS, Entity
+from coinsift.model import FLAG, SCORE, TEXT, TIME, TRANSACTIONS, Entity, Field
 
+# These are SQL text because a wide table's projection then takes one call into the JVM per column.
+_CONVERSIONS = {
+    TIME: "timestamp_millis(unix_millis({}))",
+    FLAG: "cast({} AS int)",
+    # Equal to the direct cast for every two-place score, which is slow: it goes through text.
+    SCORE: "cast(cast({} AS double) AS float)",
+}
 
-def cleaned(name: str, entity: Entity = TRANSACTIONS) -> Column:
-    """The analytic value of one column of `entity`."""
-    field = entity[name]
-    value = F.col(name)
-    if field.type == TIME:
-        value = cut_to_millis(value)
-    elif field.type == FLAG:
-        value = value.cast("int")
-    elif field.type == SCORE:
-        # Equal to the direct cast for every two-place score, which is slow: it goes through text.
-        value = value.cast("double").cast("float")
+
+def _cleaned_sql(field: Field) -> str:
+    value = _CONVERSIONS.get(field.type, "{}").format(field.name)
     if field.fill is None:
         return value
     if field.type == TEXT:
-        return F.when(value != "", value).otherwise(field.fill)
-    return F.coalesce(value, F.lit(field.fill).cast(field.analytic_type.simpleString()))
+        return f"if({value} <> '', {value}, '{field.fill}')"
+    return f"coalesce({value}, cast({field.fill} AS {field.analytic_type.simpleString()}))"
+
+
+def cleaned(name: str, entity: Entity = TRANSACTIONS) -> Column:
+    """The analytic value of one column of `entity`."""
+    return F.expr(_cleaned_sql(entity[name]))
 
 
 def clean_columns(*names: str, entity: Entity = TRANSACTIONS) -> list[Column]:
     """The named columns, cleaned and under their own names; all analytic columns by default."""
-    return [cleaned(name, entity).alias(name) for name in names or entity.analytic_schema.names]
+    names = names or entity.analytic_schema.names
+    return [F.expr(f"{_cleaned_sql(entity[name])} AS {name}") for name in names]
 
 
 def is_flagged() -> Column:

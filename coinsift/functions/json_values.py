@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_SEAL = "_seal"
 _UNREADABLE = "_unreadable"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -23,25 +24,25 @@ _STRICT = {
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
     """Parse the top-level `keys` of `text`; give the result to `is_object` and `member`.
 
-    The parser stops after the first complete value and ignores what follows. Wrapping the text in
-    an envelope that ends with the text's own hash shows whether all of it was one value.
+    The parser stops after the first complete value and ignores what follows. So the text goes into
+    a list, followed by its own hash: it was exactly one value if that comes out as the second item.
     """
-    body = T.StructType([T.StructField(key, T.VariantType()) for key in keys])
-    schema = T.StructType().add("body", body).add("seal", "long").add(_UNREADABLE, "string")
+    item = T.StructType([T.StructField(key, T.VariantType()) for key in keys]).add(_SEAL, "long")
+    schema = T.StructType().add("items", T.ArrayType(item)).add(_UNREADABLE, "string")
     seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
     return F.from_json(envelope, schema, _STRICT)
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """Whether `text`, which gave `parsed`, is exactly one well-formed JSON object."""
-    sealed = parsed["seal"].eqNullSafe(F.xxhash64(text))
-    return sealed & parsed["body"].isNotNull() & parsed[_UNREADABLE].isNull()
+    sealed = F.get(parsed["items"], 1)[_SEAL].eqNullSafe(F.xxhash64(text))
+    return sealed & F.get(parsed["items"], 0).isNotNull() & parsed[_UNREADABLE].isNull()
 
 
 def member(parsed: Column, key: str) -> Column:
     """The variant under `key`; it is null only if the key is omitted."""
-    return parsed["body"][key]
+    return F.get(parsed["items"], 0)[key]
 
 
 def has_value(value: Column) -> Column:

@@ -44,16 +44,13 @@ def max_amount() -> Column:
 def amount_deviation() -> Column:
     """The population standard deviation of the dollar amounts.
 
-    It comes from exact integer sums of cents, so equal amounts give exactly 0 and nearly equal ones
-    lose no digits. Groups whose sums exceed 38 digits fall back to floating point.
+    It comes from exact sums, so equal amounts give exactly 0, nearly equal ones lose no digits and
+    row order cannot change it. Groups whose sums exceed 38 digits fall back to floating point.
     """
     amount = cleaned("usd_amount")
-    cents = (amount * 100).cast("decimal(18,0)")
-    cents_total = (total("usd_amount") * 100).cast("decimal(38,0)")
     spread = F.try_subtract(
-        F.try_multiply(F.try_sum(cents * cents), row_count()),
-        F.try_multiply(cents_total, cents_total),
+        F.try_multiply(F.try_sum(amount * amount), row_count()),
+        F.try_multiply(total("usd_amount"), total("usd_amount")),
     )
-    exact = F.sqrt(spread.cast("double")) / (row_count() * 100)
     approximate = F.when(F.min(amount) == F.max(amount), 0.0).otherwise(F.stddev_pop(amount))
-    return F.coalesce(exact, approximate)
+    return F.coalesce(F.sqrt(spread.cast("double")) / row_count(), approximate)

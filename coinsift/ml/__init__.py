@@ -1,8 +1 @@
 """Models that learn from transactions, and their saved forms."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The numeric kernels travel inside their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coinsift.functions.cleaning import clean_columns, cleaned
 from coinsift.ml.encoding import Encoding
 from coinsift.operators.anomalies import DEFAULT_RULES
-from coinsift.operators.features import with_rolling_count
+from coinsift.operators.timeline import with_pace
 from coinsift.sources import files
 from coinsift.sources.published import current_edition, new_edition
 from coinsift.sources.scratch import Scratch
@@ -29,6 +29,7 @@ FEATURES = ("amount_band", "is_round", "pace_band", "country_code", "transaction
 PRIOR_STRENGTH = 2.0
 
 _CELLS_PER_TASK = 200_000
+_TOLERANCE = 1e-4
 
 
 def banded_features(tx: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def banded_features(tx: DataFrame) -> DataFrame:
     Amounts fall into half decades. The trailing hour's count is exact up to 8, then in doublings.
     """
     inputs = ("transaction_id", "user_id", "created_at", "usd_amount", "is_flagged")
-    paced = with_rolling_count(tx.select(*inputs, "country_code", "transaction_type"))
+    paced = with_pace(tx.select(*inputs, "country_code", "transaction_type"))
     count = F.coalesce("tx_in_window", F.lit(0))
     bands = {
         "amount_band": F.floor(F.log10(F.greatest(cleaned("usd_amount"), F.lit(1))) * 2),
@@ -76,6 +77,7 @@ class Scorecard:
                 weightCol="count",
                 regParam=PRIOR_STRENGTH / sum(rows.values()),
                 standardization=False,
+                tol=_TOLERANCE,
             ).fit(laid_out.withColumn("features", array_to_vector(encoding.vector())))
         weights = iter(fitted.coefficients.toArray().tolist())
         points = {

@@ -45,7 +45,10 @@ class Clustering:
 
         Every cluster has members. There are fewer only if there are fewer distinct users.
         """
-        deviations = (F.when(F.min(t) < F.max(t), F.stddev_pop(t)).otherwise(0.0) for t in _traits())
+        deviations = (
+            F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)).otherwise(0.0)
+            for trait in _traits()
+        )
         count, *scaling = baselines.agg(
             F.count("user_id"), F.array(*map(F.avg, _traits())), F.array(*deviations)
         ).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -43,15 +44,19 @@ class Encoding:
     @property
     def names(self) -> list[str]:
         """The name of each entry, in vector order."""
-        entries = (f"{name}={value}" for name, values in self.categories.items() for value in values)
-        return [*self.numeric, *entries]
+        known = self.categories
+        return [*self.numeric, *(f"{name}={value}" for name in known for value in known[name])]
+
+    def code(self, name: str) -> Column:
+        """The place of a row's value in a category, from 1; 0 if the value was not learned."""
+        known = F.from_json(F.lit(json.dumps(self.categories[name])), "array<string>")
+        return F.coalesce(F.array_position(known, F.col(name)).cast("int"), F.lit(0))
 
     def vector(self) -> Column:
         """A row's vector. A value that was not learned leaves all entries of its category 0."""
         parts = [F.array(*(F.col(name).cast("double") for name in self.numeric))]
         for name, values in self.categories.items():
-            known = F.lit(values).cast("array<string>")
-            place = F.coalesce(F.array_position(known, F.col(name)).cast("int"), F.lit(0))
+            place = self.code(name)
             parts += [
                 F.array_repeat(F.lit(0.0), place - 1),
                 F.array_repeat(F.lit(1.0), F.least(place, F.lit(1))),

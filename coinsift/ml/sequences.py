@@ -36,17 +36,27 @@ STRIP = 48
 WARM_UP = 16
 
 # What is predicted of each transaction, and the number of values each can take.
-ASPECTS = {"amount": 18, "timing": 16, "type": len(TRANSACTION_TYPES) + 1, "country": 2, "device": 2}
+ASPECTS = {
+    "amount": 18,
+    "timing": 16,
+    "type": len(TRANSACTION_TYPES) + 1,
+    "country": 2,
+    "device": 2,
+}
 
 NETWORK = Network(list(ASPECTS.values()), hidden=24)
 
-# In each pass, every shard takes so many Adam steps on so many strips each.
-PASSES = 4
+# Training averages the shards' weights so many times. In between, every shard takes so many Adam
+# steps on so many strips each.
+AVERAGINGS = 4
 STEPS = 40
 BATCH = 24
 LEARNING_RATE = 0.02
 
 _MIN_SHARDS = 4
+_SCORED_SCHEMA = (
+    "transaction_id long, user_id long, label int, trains boolean, surprise double, aspect long"
+)
 
 
 def _tokens(in_strip: Window) -> list[Column]:
@@ -68,7 +78,7 @@ def _tokens(in_strip: Window) -> list[Column]:
 
 
 def to_strips(tx: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per `strip` with its `steps` in order. Users are split into training and test ones."""
+    """One row per `strip` with its `steps` in order. Some users are held out from training."""
 
     def digest(name: str) -> Column:
         return F.when(F.col(name) != "", F.xxhash64(name))
@@ -132,15 +142,15 @@ def _improved(weights: np.ndarray, shard: pa.Table, rate: float, seed: int) -> n
     return weights
 
 
-def _averaged_pass(sharded: DataFrame, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
+def _averaged(sharded: DataFrame, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
     def improve(shard: pa.Table) -> pa.Table:
         return pa.table({"weights": [_improved(weights, shard, rate, seed)]})
 
     improved = sharded.groupBy("shard").applyInArrow(improve, "weights array<double>")
-    # Decimals add up the same in any order, so the average does not depend on which task ends first.
+    # Decimals add up the same in any order, so it does not matter which task ends first.
     mean = F.avg(F.col("weight").cast("decimal(11,8)")).cast("double").alias("weight")
-    averaged = improved.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(mean)
-    return averaged.toArrow().sort_by("at")["weight"].to_numpy()
+    entries = improved.select(F.posexplode("weights").alias("at", "weight"))
+    return entries.groupBy("at").agg(mean).toArrow().sort_by("at")["weight"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -150,17 +160,22 @@ class SequenceModel:
     weights: np.ndarray
 
     @classmethod
-    def train(
-        cls, strips: DataFrame, passes: int = PASSES, seed: int = DEFAULT_SEED
-    ) -> SequenceModel:
-        """Learn from the training users in `strips`, which are read once per pass."""
+    def train(cls, strips: DataFrame, epochs: int = 1, seed: int = DEFAULT_SEED) -> SequenceModel:
+        """Learn from the training users in `strips`, from each at least once per epoch.
+
+        The strips take turns in cohorts, one per averaging. A small table has fewer cohorts, which
+        then come up repeatedly.
+        """
         weights, count = NETWORK.initial_weights(seed), strips.count()
-        shards = max(_MIN_SHARDS, math.ceil(count / (STEPS * BATCH)))
+        full_shards = math.ceil(count / (STEPS * BATCH))
+        shards = max(_MIN_SHARDS, math.ceil(full_shards / AVERAGINGS))
+        cohorts = math.ceil(full_shards / shards)
         tasks = min(shards, 4 * strips.sparkSession.sparkContext.defaultParallelism)
         shard = F.pmod("strip", F.lit(shards)).cast("int")
-        sharded = strips.withColumn("shard", shard).repartitionById(tasks, "shard")
-        for number in range(passes if count else 0):
-            weights = _averaged_pass(sharded, weights, LEARNING_RATE / (1 + number), seed + number)
+        for turn in range(epochs * AVERAGINGS if count else 0):
+            cohort = strips.where(F.floor(F.col("strip") / shards) % cohorts == turn % cohorts)
+            sharded = cohort.withColumn("shard", shard).repartitionById(tasks, "shard")
+            weights = _averaged(sharded, weights, LEARNING_RATE / (1 + turn), seed + turn)
         return cls(weights)
 
     def score(self, strips: DataFrame) -> DataFrame:
@@ -182,8 +197,7 @@ class SequenceModel:
                     scored = pa.record_batch(columns, [*carried, "surprise", "aspect"])
                     yield scored.filter(at[1] >= WARM_UP)
 
-        schema = "transaction_id long, user_id long, label int, trains boolean"
-        scored = strips.select("steps").mapInArrow(surprises, f"{schema}, surprise double, aspect long")
+        scored = strips.select("steps").mapInArrow(surprises, _SCORED_SCHEMA)
         return scored.select(
             *carried[:3],
             F.when(F.col("trains"), "train").otherwise("test").alias("split"),

@@ -35,7 +35,7 @@ class Field:
         omitted: What the source stores when an insert does not name the column.
         stamped: An insert that does not name the column stores the current time.
         fill: What null, or empty text, becomes in the analytic table.
-        optional: The column may stay null in the analytic table.
+        optional: The column may stay null, also in the analytic table.
         replicated: The analytic table has the column at all.
     """
 
@@ -245,9 +245,9 @@ MERCHANT_TRANSACTIONS = Entity(
     "merchant_transactions",
     (
         Field("id", ID, required=True),
-        Field("transaction_id", ID, parent="transactions"),
-        Field("merchant_id", ID, parent="merchants"),
-        Field("payment_method", TEXT, max_length=50),
+        Field("transaction_id", ID, parent="transactions", optional=True),
+        Field("merchant_id", ID, parent="merchants", optional=True),
+        Field("payment_method", TEXT, max_length=50, optional=True),
         Field("created_at", TIME, stamped=True),
     ),
     snapshot="merchant_transactions",
@@ -257,13 +257,13 @@ AUDIT_LOG = Entity(
     "audit_log",
     (
         Field("log_id", ID, required=True),
-        Field("user_id", ID),
+        Field("user_id", ID, optional=True),
         Field("action", TEXT, required=True, max_length=100),
-        Field("table_name", TEXT, max_length=50),
-        Field("record_id", ID),
-        Field("old_values", TEXT),
-        Field("new_values", TEXT),
-        Field("ip_address", TEXT),
+        Field("table_name", TEXT, max_length=50, optional=True),
+        Field("record_id", ID, optional=True),
+        Field("old_values", TEXT, optional=True),
+        Field("new_values", TEXT, optional=True),
+        Field("ip_address", TEXT, optional=True),
         Field("created_at", TIME, stamped=True),
     ),
     snapshot="audit_log",

@@ -16,7 +16,7 @@ from coinsift.functions.cleaning import above, clean_columns, is_flagged
 from coinsift.functions.times import HOUR
 from coinsift.model import RECEIVED_AT
 from coinsift.operators import timeline
-from coinsift.operators.features import amount_baselines, with_amount_scores
+from coinsift.operators.features import amount_vs_baseline, with_amount_scores
 from coinsift.operators.reports import HIGH_RISK_ABOVE, VELOCITY_COUNT
 
 _FINDING = ("transaction_id", "user_id", "usd_amount", "created_at")
@@ -50,13 +50,18 @@ class Rules:
     def row_rules(self) -> dict[str, Column]:
         """The rules that need nothing but the transaction itself. Null means not met."""
         amount = F.col("usd_amount")
+        dollars = amount.cast("bigint")
         return {
             "geographic": F.col("country_code").isin(*self.countries),
             "high_risk": above("risk_score", self.risk_above),
             "large_amount": above("usd_amount", self.amount_above),
-            "round_amount": (amount > 0) & (amount % self.round_unit == 0),
+            "round_amount": (dollars % self.round_unit == 0) & (amount > 0) & (amount == dollars),
         }
 
+    def too_fast(self) -> Column:
+        """The velocity rule, for rows that have `tx_in_window`."""
+        return F.col("tx_in_window") >= self.velocity_count
+
     def above_baseline(self) -> Column:
         """The baseline rule, for rows that have `amount_z`."""
         return F.col("amount_z") > self.deviations + _LAST_PLACES
@@ -73,14 +78,9 @@ def _names_met(rules: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(rules[name], name) for name in sorted(rules)))
 
 
-def _fast_ticks(tx: DataFrame, rules: Rules) -> DataFrame:
-    counted = timeline.with_trailing_count(timeline.ticks(tx), rules.velocity_window)
-    return counted.where(F.col("tx_in_window") >= rules.velocity_count)
-
-
 def _all_rules(tx: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, Column]]:
-    paced = timeline.attach(tx.select(*_RULE_INPUTS), _fast_ticks(tx, rules), "tx_in_window")
-    return paced, {**rules.row_rules(), "velocity": F.col("tx_in_window").isNotNull()}
+    paced = timeline.with_pace(tx.select(*_RULE_INPUTS), rules.velocity_window)
+    return paced, {**rules.row_rules(), "velocity": rules.too_fast()}
 
 
 def row_anomalies(tx: DataFrame, anomaly_type: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -90,14 +90,13 @@ def row_anomalies(tx: DataFrame, anomaly_type: str, rules: Rules = DEFAULT_RULES
 
 def velocity_anomalies(tx: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The transactions at which their user's trailing count had reached the limit."""
-    dated = timeline.on_timeline(tx).select(*_FINDING)
-    return _findings(timeline.attach(dated, _fast_ticks(tx, rules), how="left_semi"), "velocity")
+    paced = timeline.with_pace(timeline.on_timeline(tx).select(*_FINDING), rules.velocity_window)
+    return _findings(paced.where(rules.too_fast()), "velocity")
 
 
 def baseline_anomalies(tx: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The transactions far above their own user's usual amounts."""
-    owned = tx.where(F.col("user_id") != 0).select(*_FINDING)
-    scored = with_amount_scores(owned, amount_baselines(tx))
+    scored = amount_vs_baseline(tx, "created_at")
     return _findings(scored.where(rules.above_baseline()), "above_baseline")
 
 

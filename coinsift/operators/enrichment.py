@@ -67,7 +67,8 @@ def alert_details(alerts: DataFrame, tx: DataFrame, users: DataFrame) -> DataFra
     base = alerts.select(clean_columns(*own, entity=ALERTS))
     amounts = tx.select(*_ID, *clean_columns("usd_amount", "risk_score"))
     priced = lookup(base, amounts, _ID, ["alert_id"])
-    return lookup(priced, users.select("user_id", "username"), ["user_id"], ["alert_id"], probe=base)
+    names = users.select("user_id", "username")
+    return lookup(priced, names, ["user_id"], ["alert_id"], probe=base)
 
 
 def merchant_risk_exposure(merchants: DataFrame, links: DataFrame, tx: DataFrame) -> DataFrame:

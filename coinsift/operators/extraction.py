@@ -12,11 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from coinsift.functions.measures import row_count
 from coinsift.functions.times import from_epoch_micros, instant
 from coinsift.model import RECEIVED_AT, Entity
 from coinsift.operators.ordering import number_rows
 from coinsift.operators.skew import lookup
 from coinsift.operators.versions import latest
+from coinsift.sizes import reads_little
 
 PAGE_SIZE = 1_000
 LOOKBACK = timedelta(hours=24)
@@ -48,7 +50,16 @@ def next_cursor(rows: DataFrame, entity: Entity) -> Cursor | None:
 
 
 def first_page(df: DataFrame, entity: Entity, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The oldest rows by creation time, undated ones last, ties to the lower key."""
+    """The oldest rows by creation time, undated ones last, ties to the lower key.
+
+    A large table's times are read first, alone. The page's last one then lets the scan of whole
+    rows skip all newer data.
+    """
+    if not reads_little(df):
+        oldest = df.select("created_at").dropna().orderBy("created_at").limit(page_size)
+        count, last = oldest.agg(row_count(), F.max(F.unix_micros("created_at"))).first()
+        if count == page_size > 0:
+            df = df.where(F.col("created_at") <= instant(from_epoch_micros(last)))
     return df.orderBy(F.asc_nulls_last("created_at"), entity.key).limit(page_size)
 
 

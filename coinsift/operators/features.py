@@ -1,6 +1,6 @@
 """Per-transaction features for detectors and models.
 
-Statistics of a user, a day or a country are aggregated first and then looked up, never computed
+Statistics of a user, a wallet or a country are aggregated first and then looked up, never computed
 in a window over the group, which could be a third of the table.
 """
 
@@ -17,11 +17,13 @@ from coinsift.functions.draws import DEFAULT_SEED, Draws
 from coinsift.functions.times import HOUR, utc_day
 from coinsift.operators import timeline
 from coinsift.operators.graph import wallet_connections
-from coinsift.operators.skew import lookup, lookup_codes
+from coinsift.operators.skew import lookup, measured
+from coinsift.runtime import concurrently
 
 TEST_SHARE = 0.3
 
 _ID = ["transaction_id"]
+_EVENT = [*_ID, "user_id", "created_at"]
 
 # Standard scores closer to 0 than this are reported as 0.
 _NEGLIGIBLE_Z = 1e-9
@@ -29,8 +31,11 @@ _NEGLIGIBLE_Z = 1e-9
 
 def labelled_export(tx: DataFrame) -> DataFrame:
     """The columns that model training starts from, with the flag as `label`."""
-    names = ("user_id", "usd_amount", "risk_score", "is_flagged", "country_code", "transaction_type")
-    return tx.select(*_ID, *clean_columns(*names)).withColumnRenamed("is_flagged", "label")
+    return tx.select(
+        *clean_columns("transaction_id", "user_id", "usd_amount", "risk_score"),
+        cleaned("is_flagged").alias("label"),
+        *clean_columns("country_code", "transaction_type"),
+    )
 
 
 def with_split(
@@ -65,47 +70,41 @@ def with_amount_scores(
     Each is null without a baseline or where it would divide by 0. For `probe` see `lookup`.
     """
     count, total = F.col("baseline_count"), F.col("baseline_total")
-    scaled = cleaned("usd_amount") * count
-    z = F.try_divide((scaled - total).cast("double") / count, "baseline_deviation")
+    amount = cleaned("usd_amount")
+    # In decimals, because a large amount and its mean may differ in their last digits only.
+    z = F.try_divide((amount * count - total).cast("double") / count, "baseline_deviation")
     scores = {
-        "amount_ratio": F.try_divide(scaled.cast("double"), total.cast("double")),
+        "amount_ratio": F.try_divide(amount.cast("double") * count, total.cast("double")),
         "amount_z": F.when(F.abs(z) <= _NEGLIGIBLE_Z, 0.0).otherwise(z),
     }
     joined = lookup(tx, baselines, ["user_id"], _ID, probe=probe)
     return joined.withColumns(scores).select(*tx.columns, *scores)
 
 
-def amount_vs_baseline(tx: DataFrame) -> DataFrame:
+def amount_vs_baseline(tx: DataFrame, *keep: str) -> DataFrame:
     """Each real user's transactions, scored against all of that user's amounts."""
-    owned = tx.where(F.col("user_id") != 0).select(*_ID, "user_id", *clean_columns("usd_amount"))
-    return with_amount_scores(owned, amount_baselines(tx))
+    columns = clean_columns("usd_amount", *keep)
+    owned = tx.where(F.col("user_id") != 0).select(*_ID, "user_id", *columns)
+    return with_amount_scores(owned, measured(amount_baselines(tx)))
+
+
+def _paced(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
+    return timeline.with_pace(timeline.on_timeline(tx).select(_EVENT), window)
 
 
 def daily_frequency(tx: DataFrame) -> DataFrame:
     """Each transaction with its user's number of transactions on that UTC day."""
-    key = ["user_id", "day"]
-    days = timeline.on_timeline(tx).select(*_ID, "user_id", utc_day("created_at").alias("day"))
-    return lookup(days, days.groupBy(key).agg(M.row_count().alias("tx_per_day")), key, _ID)
+    return _paced(tx).select(*_ID, "user_id", utc_day("created_at").alias("day"), "tx_per_day")
 
 
 def time_since_last(tx: DataFrame) -> DataFrame:
     """Each transaction with the seconds since its user's previous one, by time and then id."""
-    dated = timeline.on_timeline(tx).select(*_ID, *timeline.TICK)
-    gaps = timeline.with_gap(timeline.ticks(dated), dated)
-    return timeline.attach(dated, gaps, "first_id", "gap_seconds").select(
-        *dated.columns, timeline.seconds_since_last().alias("seconds_since_last")
-    )
-
-
-def with_rolling_count(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """Add `tx_in_window`, the user's count in the trailing `window`; null off the timeline."""
-    counts = timeline.with_trailing_count(timeline.ticks(tx), window)
-    return timeline.attach(tx, counts, "tx_in_window")
+    return _paced(tx).select(*_EVENT, "seconds_since_last")
 
 
 def rolling_count(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
     """Each transaction with its user's count in the trailing `window`, ends and ties included."""
-    return with_rolling_count(timeline.on_timeline(tx).select(*_ID, *timeline.TICK), window)
+    return _paced(tx, window).select(*_EVENT, "tx_in_window")
 
 
 def _country_risks(tx: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def _country_risks(tx: DataFrame) -> DataFrame:
 def country_risk(tx: DataFrame) -> DataFrame:
     """Each transaction with the mean risk score of the country it was sent from."""
     countries = tx.select(*_ID, *clean_columns("country_code"))
-    return lookup_codes(countries, _country_risks(tx), ["country_code"], _ID)
+    return lookup(countries, measured(_country_risks(tx)), ["country_code"], _ID)
 
 
 def transaction_features(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
@@ -127,23 +126,20 @@ def transaction_features(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
     labels = ("is_flagged", "risk_score", "flag_reason")
     inputs = ("user_id", "usd_amount", "created_at", "country_code", "from_wallet_id")
     base = tx.select(*_ID, *clean_columns(*inputs, *labels))
-    pace = timeline.with_gap(timeline.with_trailing_count(timeline.ticks(tx), window), tx)
     degrees = wallet_connections(tx).select(
         F.col("wallet_id").alias("from_wallet_id"), "out_degree", "in_degree"
     )
-    rows = timeline.attach(base, pace, "tx_per_day", "tx_in_window", "first_id", "gap_seconds")
-    rows = with_amount_scores(rows, amount_baselines(tx), probe=base)
+    aggregates = amount_baselines(tx), degrees, _country_risks(tx)
+    baselines, degrees, risks = concurrently(tx.sparkSession, measured, aggregates)
+    rows = with_amount_scores(timeline.with_pace(base, window), baselines, probe=base)
     rows = lookup(rows, degrees, ["from_wallet_id"], _ID, probe=base)
-    rows = lookup_codes(rows, _country_risks(tx), ["country_code"], _ID, probe=base)
-    return rows.select(
+    return lookup(rows, risks, ["country_code"], _ID, probe=base).select(
         *_ID,
         "user_id",
         "usd_amount",
         "amount_ratio",
         "amount_z",
-        "tx_per_day",
-        "tx_in_window",
-        timeline.seconds_since_last().alias("seconds_since_last"),
+        *timeline.PACE,
         "country_risk",
         "out_degree",
         "in_degree",

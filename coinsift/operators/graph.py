@@ -6,14 +6,13 @@ most a few steps. Hubs are handled by partial aggregation and by salted joins.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinsift.functions import measures as M
 from coinsift.functions.cleaning import is_flagged
 from coinsift.functions.times import cut_to_millis
+from coinsift.operators.components import component_labels
 from coinsift.operators.skew import lookup, repeated_lookup
 from coinsift.sources.scratch import Scratch, materialize
 
@@ -52,7 +51,7 @@ def _column(value: Column | str) -> Column:
 
 
 def neighbours(tx: DataFrame) -> DataFrame:
-    """Each `wallet_id` with each other wallet, its `neighbour`, that it sent to or received from."""
+    """Each `wallet_id` with each `neighbour`: another wallet that it paid or was paid by."""
     both_ways = _rows("wallet_id neighbour", ("sender", "receiver"), ("receiver", "sender"))
     return _transfers(tx).where(F.col("sender") != F.col("receiver")).select(both_ways).distinct()
 
@@ -89,70 +88,25 @@ def wallet_connections(tx: DataFrame) -> DataFrame:
     )
 
 
-def _relabelled(rows: DataFrame, end: str, leaders: DataFrame, other: str, probe: DataFrame):
-    named = leaders.select(F.col("node").alias(end), F.col("leader").alias("_leader"))
-    joined = lookup(rows, named, [end], [other], probe=probe)
-    return joined.withColumn(end, F.coalesce("_leader", end)).drop("_leader")
-
-
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    def priority(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(step), node)
-
-    first = F.when(priority("low") < priority("high"), F.col("low")).otherwise(F.col("high"))
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), first.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
-
-
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """For each `node` of the undirected `edges`, one member of its component as `leader`.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
-    itself and its neighbours comes first in a fresh random order. The graph shrinks by a constant
-    share per step whatever its shape, so even a long chain takes logarithmically many.
-    """
-    with Scratch(edges.sparkSession) as scratch:
-        steps = []
-        while not steps or not edges.isEmpty():
-            leaders = scratch.hold(_leaders(edges, len(steps)))
-            steps.append(leaders)
-            merged = edges.withColumn("_was_low", F.col("low"))
-            merged = _relabelled(merged, "low", leaders, "high", edges)
-            merged = _relabelled(merged, "high", leaders, "_was_low", edges)
-            remaining = merged.where(F.col("low") != F.col("high")).select(
-                F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
-            )
-            edges = scratch.hold(remaining.distinct(), "edges")
-
-        def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-            return _relabelled(earlier, "leader", later, "node", earlier)
-
-        return materialize(reduce(follow, reversed(steps)))
-
-
 def wallet_components(tx: DataFrame) -> DataFrame:
     """Each wallet's connected network: its lowest wallet id, its size and its flagged edges."""
-    edges = materialize(
-        _transfers(tx)
-        .groupBy(
-            F.least("sender", "receiver").alias("low"),
-            F.greatest("sender", "receiver").alias("high"),
-        )
-        .agg(M.flagged_count().alias("flagged"))
-    )
-    members = _component_labels(edges.select("low", "high"))
-    flags = edges.groupBy(F.col("low").alias("node")).agg(F.sum("flagged").alias("flagged"))
-    components = (
-        members.join(flags, "node", "left")
-        .groupBy("leader")
-        .agg(
-            F.min("node").alias("component_id"),
-            M.row_count().alias("component_size"),
-            M.total("flagged").alias("flagged_edges"),
+    low, high = F.least("sender", "receiver"), F.greatest("sender", "receiver")
+    pairs = _transfers(tx).groupBy(low.alias("node"), high.alias("other"))
+    with Scratch(tx.sparkSession) as scratch:
+        edges = scratch.hold(pairs.agg(M.flagged_count().alias("flagged")))
+        members = component_labels(edges.drop("flagged"), scratch)
+        flags = edges.where(F.col("flagged") > 0).groupBy("node").agg(F.sum("flagged").alias("sum"))
+        components = (
+            members.join(flags, "node", "left")
+            .groupBy("label")
+            .agg(
+                F.min("node").alias("component_id"),
+                M.row_count().alias("component_size"),
+                M.total("sum").alias("flagged_edges"),
+            )
         )
-    )
-    described = lookup(members, components, ["leader"], ["node"])
-    return described.withColumnRenamed("node", "wallet_id").drop("leader")
+        described = lookup(members, components, ["label"], ["node"])
+        return materialize(described.withColumnRenamed("node", "wallet_id").drop("label"))
 
 
 def _transitions(flows: DataFrame, wallets: DataFrame, count: int, damping: float) -> DataFrame:
@@ -183,7 +137,7 @@ def flow_rank(
 ) -> DataFrame:
     """PageRank of the wallets, with edges weighted by the dollars sent. The ranks add up to 1."""
     spark = tx.sparkSession
-    paying = _transfers(tx).where((F.col("usd_amount") > 0) & (F.col("sender") != F.col("receiver")))
+    paying = _transfers(tx).where("usd_amount > 0 AND sender <> receiver")
     with Scratch(spark) as scratch:
         flows = scratch.hold(
             paying.groupBy("sender", "receiver").agg(F.sum("usd_amount").alias("usd"))
@@ -204,8 +158,8 @@ def flow_rank(
                     held = scratch.hold(held, "ranks")
         pool = held.where(F.col("sender") == _POOL).agg(F.sum("value")).scalar()
         rank = F.coalesce("value", F.lit(0.0)) + F.try_divide(pool, F.lit(count))
-        ranks = wallets.join(held, "sender", "left")
-        return materialize(ranks.select(F.col("sender").alias("wallet_id"), rank.alias("flow_rank")))
+        ranks = wallets.join(held, "sender", "left").select("sender", rank)
+        return materialize(ranks.toDF("wallet_id", "flow_rank"))
 
 
 def _earliest_taint(moves: DataFrame, scratch: Scratch) -> DataFrame:

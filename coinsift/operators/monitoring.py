@@ -13,7 +13,7 @@ from coinsift.functions.measures import row_count
 from coinsift.functions.times import HOUR, floor_to, utc_day
 from coinsift.model import RECEIVED_AT, TEXT, Entity
 from coinsift.operators.ordering import with_earlier_max
-from coinsift.operators.skew import lookup_codes
+from coinsift.operators.skew import lookup
 
 SLOW_FROM = timedelta(seconds=5)
 
@@ -68,7 +68,7 @@ def sync_lag(feed: DataFrame, entity: Entity, slow_from: timedelta = SLOW_FROM)
     lag = F.unix_micros(RECEIVED_AT) - F.col("changed")
     total_lag = F.sum(lag.cast("decimal(20,0)")).cast("double")
     return (
-        lookup_codes(versions, cursors, [RECEIVED_AT], [entity.key], probe=feed)
+        lookup(versions, cursors, [RECEIVED_AT], [entity.key], probe=feed)
         .groupBy(floor_to(RECEIVED_AT, HOUR).alias("hour"))
         .agg(
             F.sum("count").alias("delivered_rows"),

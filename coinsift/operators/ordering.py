@@ -72,4 +72,5 @@ def with_earlier_max(df: DataFrame, order: str, value: str, name: str) -> DataFr
 
     ranges = _with_before(_ranges(df, [order]), F.max(value), greater, None)
     earlier = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return ranges.withColumn(name, F.greatest("_before", F.max(value).over(earlier))).drop(*_HELPERS)
+    highest = F.greatest("_before", F.max(value).over(earlier))
+    return ranges.withColumn(name, highest).drop(*_HELPERS)

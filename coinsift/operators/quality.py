@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,55 +24,51 @@ REASONS = "reasons"
 
 
 class Check(NamedTuple):
-    """One way in which one column can be wrong. `broken` is null where the value is."""
+    """One way in which one column can be wrong, and the SQL condition under which it is."""
 
     column: str
     violation: str
-    broken: Column
+    broken: str
 
 
 def _unrepresentable(entity: Entity) -> Iterator[Check]:
     for field in entity.fields:
-        value = F.col(field.name)
+        name = field.name
         if field.type == ID and field.replicated:
-            yield Check(field.name, "negative", value < 0)
+            yield Check(name, "negative", f"{name} < 0")
         elif field.type == INT:
-            yield Check(field.name, "range", ~value.between(0, MAX_COUNTER))
-        elif field.name == "country_code":
-            yield Check(field.name, "length", F.octet_length(value) > COUNTRY_BYTES)
-        elif field.name == "ip_address":
-            yield Check(field.name, "ipv4", (value != "") & ~value.rlike(IPV4))
+            yield Check(name, "range", f"{name} < 0 OR {name} > {MAX_COUNTER}")
+        elif name == "country_code":
+            yield Check(name, "length", f"octet_length({name}) > {COUNTRY_BYTES}")
+        elif name == "ip_address":
+            yield Check(name, "ipv4", f"{name} <> '' AND {name} NOT RLIKE r'{IPV4}'")
 
 
 def _overlong(entity: Entity) -> Iterator[Check]:
     for field in entity.fields:
-        if field.max_length and field.name != "country_code":
-            yield Check(field.name, "length", F.length(field.name) > field.max_length)
+        name, limit = field.name, field.max_length
+        if limit and name != "country_code":
+            # Bytes are known at once, so only the few long texts have their characters counted.
+            yield Check(name, "length", f"octet_length({name}) > {limit} AND len({name}) > {limit}")
 
 
 def _missing(entity: Entity, also_required: bool = False) -> Iterator[Check]:
     for field in entity.fields:
         if field.needs_value or (also_required and field.required):
-            yield Check(field.name, "null", F.col(field.name).isNull())
+            yield Check(field.name, "null", f"{field.name} IS NULL")
 
 
 def _any_broken(checks: list[Check]) -> Column:
-    return reduce(or_, (check.broken for check in checks))
+    return F.expr(" OR ".join(check.broken for check in checks))
 
 
 def _findings(df: DataFrame, key: str, checks: list[Check]) -> DataFrame:
     found = (
-        F.when(
-            check.broken,
-            F.struct(
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.violation).alias("violation"),
-                F.col(check.column).cast("string").alias("bad_value"),
-            ),
-        )
-        for check in checks
+        f"if({broken}, struct('{column}' AS column_name, '{violation}' AS violation, "
+        f"cast({column} AS string) AS bad_value), NULL)"
+        for column, violation, broken in checks
     )
-    exploded = df.where(_any_broken(checks)).select(key, F.inline(F.array(*found)))
+    exploded = df.where(_any_broken(checks)).selectExpr(key, f"inline(array({', '.join(found)}))")
     return exploded.where(F.col("column_name").isNotNull())
 
 
@@ -95,7 +89,7 @@ def admit(rows: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """
     checks = _admission_checks(entity)
     rejected = _any_broken(checks)
-    reasons = (F.when(check.broken, f"{check.column}:{check.violation}") for check in checks)
+    reasons = (F.expr(f"if({broken}, '{name}:{fault}', NULL)") for name, fault, broken in checks)
     extra = [name for name in rows.columns if name not in entity.columns]
     return (
         rows.where(~rejected.eqNullSafe(True)).select(*clean_columns(entity=entity), *extra),
@@ -103,6 +97,17 @@ def admit(rows: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def rejection_reasons(quarantined: DataFrame, entity: Entity) -> DataFrame:
+    """Per column and violation, the number of rows that `admit` refused and of their ids."""
+    reason = F.split(F.col("reason"), ":")
+    counts = (
+        quarantined.select(entity.key, F.explode(F.split(REASONS, ",")).alias("reason"))
+        .groupBy(reason[0].alias("column_name"), reason[1].alias("violation"))
+        .agg(row_count().alias("row_count"), F.count_distinct(entity.key).alias("id_count"))
+    )
+    return labelled(counts, table_name=entity.name)
+
+
 def domain_violations(df: DataFrame, entity: Entity) -> DataFrame:
     """One row per value that the source's or the analytic table's column type cannot hold."""
     return _findings(df, entity.key, [*_unrepresentable(entity), *_overlong(entity)])

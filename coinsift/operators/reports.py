@@ -121,8 +121,8 @@ def recent_velocity(
     in the window to the last.
     """
     end = cut_to_millis(instant(now))
-    created = F.col("created_at")
-    inside = (created >= shifted(end, -window)) & (created < shifted(end, timedelta(milliseconds=1)))
+    created, just_after = F.col("created_at"), shifted(end, timedelta(milliseconds=1))
+    inside = (created >= shifted(end, -window)) & (created < just_after)
     users = (
         tx.where(inside)
         .groupBy(clean_columns("user_id"))

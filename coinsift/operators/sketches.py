@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,6 @@ from coinsift.functions import measures as M
 from coinsift.functions.cleaning import clean_columns, cleaned
 from coinsift.functions.times import utc_day
 from coinsift.model import DOLLARS
-from coinsift.operators.skew import frequent_keys
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -19,6 +19,12 @@ HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size misplaces a quantile by about 0.02% of the rows at most.
 KLL_SIZE = 16_384
 
+# The share of transactions from which a receiving address is notable.
+NOTABLE_SHARE = 0.002
+
+# The tasks' frequency summaries are merged in so many groups before one task merges those.
+_MERGE_GROUPS = 256
+
 
 def active_users(tx: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per day with transactions, the estimated users in each trailing span of days.
@@ -61,19 +67,32 @@ def amount_quantiles(tx: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> D
     return groups.drop("sketch")
 
 
-def frequent_addresses(tx: DataFrame, share: float = 0.002) -> DataFrame:
+def _frequent_candidates(values: DataFrame, column: str, share: float) -> tuple[list[str], int]:
+    """Little more than `1 / share` values that include all with that share, and the row count."""
+    # With so many counters an estimate, which is never too low, errs by under a quarter of `share`.
+    counters = math.ceil(12 / share)
+    partial = values.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+        F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("summary"),
+        M.row_count().alias("rows"),
+    )
+    estimates = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})"
+    # Spark cannot merge zero summaries; grouping by a constant gives no group at all in that case.
+    merged = partial.groupBy(F.lit(True)).agg(F.expr(estimates), F.sum("rows")).first()
+    _, found, total = merged or (True, [], 0)
+    return [value for value, count in found if count / total >= share], total
+
+
+def frequent_addresses(tx: DataFrame, share: float = NOTABLE_SHARE) -> DataFrame:
     """The addresses that receive at least `share` of the transactions that name an address.
 
-    A first pass narrows the addresses to at most `2 / share` candidates, among them all that
-    qualify. A second counts just those, so the many rare addresses are never shuffled.
+    A first pass narrows the addresses to a few candidates with a frequent-items summary. A second
+    counts just those, so the many rare addresses are never shuffled.
     """
-    addressed = tx.where(F.col("to_address") != "").select("to_address")
-    candidate = F.when(frequent_keys(addressed, ["to_address"], share / 2), F.col("to_address"))
-    counts = addressed.groupBy(candidate.alias("to_address")).agg(M.row_count().alias("tx_estimate"))
-    together = counts.agg(
-        F.collect_list(F.struct("to_address", "tx_estimate")).alias("candidates"),
-        F.sum("tx_estimate").alias("total_rows"),
-    )
-    return together.select(F.inline("candidates"), "total_rows").where(
-        F.col("to_address").isNotNull() & (F.col("tx_estimate") / F.col("total_rows") >= share)
+    addressed = tx.where(F.col("to_address") != "")
+    candidates, total = _frequent_candidates(addressed, "to_address", share)
+    return (
+        addressed.where(F.col("to_address").isin(candidates))
+        .groupBy("to_address")
+        .agg(M.row_count().alias("tx_estimate"), F.lit(total).cast("bigint").alias("total_rows"))
+        .where(F.try_divide("tx_estimate", "total_rows") >= share)
     )

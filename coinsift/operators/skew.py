@@ -2,56 +2,103 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That is
 not so when one side is an aggregate on the join key, which is the usual case here: a market
-maker's transactions meet its baseline. `lookup` salts such keys explicitly.
+maker's transactions meet its baseline. `lookup` finds such keys and salts them.
+
+Which keys count as hot decides only how the work is divided, never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinsift.sizes import input_bytes, reads_little
 from coinsift.sources.scratch import materialize
 
-# A key is hot from this share of the rows on, and its rows are then spread over this many tasks.
-HOT_SHARE = 0.002
-SALTS = 256
+# A key is hot if it outgrows one such piece of an average shuffle partition.
+PIECES_PER_PARTITION = 4
 
-# The most rows that a computed table of codes may have to be broadcast.
-MAX_BROADCAST_ROWS = 100_000
+# Hot keys are looked for in about this much input per piece, and must show up there this often.
+_PROBED_BYTES_PER_PIECE = 10_000
+_MIN_SIGHTINGS = 10
 
-SALT = "_salt"
+_SALT = "_salt"
 
 
-def reads_little(df: DataFrame) -> bool:
-    """Whether all inputs of `df` together are within the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())) <= limit
+def _digest(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
 
 
-def frequent_keys(df: DataFrame, key: Sequence[str], share: float = HOT_SHARE) -> Column:
-    """A predicate that holds for every `key` value in more than `share` of the rows of `df`.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of `key` by their hash, with the number of pieces to cut each one into."""
 
-    It takes one pass over the key columns with a fixed-size summary per task, and holds for at
-    most `1 / share` values, some of which may be rare.
-    """
-    digest = f"xxhash64({', '.join(key)})"
-    found = df.selectExpr(f"{digest} AS digest").freqItems(["digest"], share).first()[0]
-    listed = ", ".join(f"{value}L" for value in sorted(found))
-    return F.expr(f"{digest} IN ({listed})") if found else F.lit(False)
+    key: Sequence[str]
+    pieces: Mapping[int, int] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    @property
+    def join_key(self) -> list[str]:
+        """What to join the results of `scatter` and `replicate` on."""
+        return [*self.key, _SALT] if self else list(self.key)
 
+    def matches(self) -> Column:
+        """Whether a row has a hot key."""
+        listed = ", ".join(f"{digest}L" for digest in self.pieces)
+        return F.expr(f"{_digest(self.key)} IN ({listed})" if self else "false")
 
-def _scatter(facts: DataFrame, hot: Column, spread_by: Sequence[str]) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
-    return facts.withColumn(SALT, F.when(hot, salt).otherwise(0))
+    def scatter(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Assign each row to one piece of its key, by the values of `spread_by`."""
+        if not self:
+            return facts
+        return facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), self._piece_count()))
 
+    def replicate(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row for every piece of its key."""
+        if not self:
+            return dimension
+        return dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
-def _replicate(dimension: DataFrame, hot: Column) -> DataFrame:
-    last = F.when(hot, SALTS - 1).otherwise(0)
-    return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    def _piece_count(self) -> Column:
+        entries = ", ".join(f"{digest}L, {count}" for digest, count in self.pieces.items())
+        return F.when(self.matches(), F.expr(f"map({entries})[{_digest(self.key)}]")).otherwise(1)
+
+
+def hot_keys_by(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """The hot values of each of `keys`, null included, estimated in one pass over those columns.
+
+    Their number is bounded by the number of shuffle partitions. A small table has none.
+    """
+    if reads_little(df):
+        return [HotKeys(key) for key in keys]
+    pieces = PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, pieces * _PROBED_BYTES_PER_PIECE / (input_bytes(df) or 1))
+    digests = f"posexplode(array({', '.join(map(_digest, keys))})) AS (key_no, digest)"
+    counts = df.sample(share, seed=0).selectExpr(digests).rollup("key_no", "digest").count()
+    commonest = (
+        counts.where(F.col("key_no").isNotNull() & (F.col("count") >= _MIN_SIGHTINGS))
+        .orderBy(F.desc("count"))
+        .take(len(keys) * (pieces + 1))
+    )
+    # The greatest count is a subtotal of the rollup: all rows that were looked at.
+    piece = commonest[0]["count"] / pieces if commonest else 0
+    found = [{} for _ in keys]
+    for key_no, digest, count in commonest:
+        if digest is not None and count > piece:
+            found[key_no][digest] = math.ceil(count / piece)
+    return list(map(HotKeys, keys, found))
+
+
+def hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The hot values of one key; see `hot_keys_by`."""
+    return hot_keys_by(df, key)[0]
 
 
 def lookup(
@@ -64,8 +111,8 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `dimension` with one row per `key`, keeping the facts' column order.
 
-    A dimension that is provably small is left to Spark to broadcast. Otherwise the hot keys, null
-    included, are found in one narrow pass and salted.
+    A dimension that is provably small is left to Spark to broadcast. Otherwise both sides are
+    shuffled, with the hot keys salted.
 
     Args:
         spread_by: Columns of `facts` that differ between the rows of one key.
@@ -73,31 +120,18 @@ def lookup(
         probe: Where to look for hot keys if `facts` is costly to compute twice, such as the table
             it was joined from.
     """
-    if reads_little(dimension):
-        joined = facts.join(dimension, list(key), how)
-    else:
-        hot = frequent_keys(facts if probe is None else probe, key)
-        joined = _scatter(facts, hot, spread_by).join(_replicate(dimension, hot), [*key, SALT], how)
-    return _facts_first(facts, joined.drop(SALT))
+    hot = HotKeys(key) if reads_little(dimension) else hot_keys(probe or facts, key)
+    joined = hot.scatter(facts, spread_by).join(hot.replicate(dimension), hot.join_key, how)
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns])).drop(_SALT)
 
 
-def lookup_codes(
-    facts: DataFrame,
-    codes: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    """Left `lookup` in an aggregate that ought to be tiny, such as one row per country.
+def measured(aggregate: DataFrame) -> DataFrame:
+    """An aggregate of a large table, such as one row per country, computed ahead of its `lookup`.
 
-    Spark would shuffle the facts before it learns that. Here the aggregate is computed and counted
-    first; it is broadcast if it is small indeed, and joined like any dimension if not.
+    Spark would shuffle the facts before it learns how small the aggregate is. With its true size
+    known, it is broadcast if it is within the session's threshold, and shuffled if not.
     """
-    if not reads_little(codes):
-        codes = materialize(codes)
-        if codes.count() <= MAX_BROADCAST_ROWS:
-            return _facts_first(facts, facts.join(F.broadcast(codes), list(key), "left"))
-    return lookup(facts, codes, key, spread_by, probe=probe)
+    return aggregate if reads_little(aggregate) else materialize(aggregate)
 
 
 @contextmanager
@@ -112,14 +146,11 @@ def repeated_lookup(
     if reads_little(facts):
         yield lambda dimension, how: dimension.join(F.broadcast(facts), list(key), how)
         return
-    hot, salted = frequent_keys(facts, key), [*key, SALT]
-    placed = _scatter(facts, hot, spread_by).repartition(*salted).sortWithinPartitions(*salted)
+    hot = hot_keys(facts, key)
+    on = hot.join_key
+    placed = hot.scatter(facts, spread_by).repartition(*on).sortWithinPartitions(*on)
     placed.persist().count()
     try:
-        yield lambda dimension, how: _replicate(dimension, hot).join(placed, salted, how).drop(SALT)
+        yield lambda dimension, how: hot.replicate(dimension).join(placed, on, how).drop(_SALT)
     finally:
         placed.unpersist()
-
-
-def _facts_first(facts: DataFrame, joined: DataFrame) -> DataFrame:
-    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))

@@ -1,10 +1,9 @@
-"""Each user's activity over time, computed without ever giving one task a whole user.
+"""Each user's activity over time, computed without giving one task a busy user's whole history.
 
-Transactions are first counted per user and millisecond, which map tasks do before the shuffle.
-These ticks are then windowed per user and four-hour block. A block cannot hold more ticks than it
-has milliseconds, so a task's work is bounded whatever share of the rows a user has, and however
-many of them carry the same time. What a block needs from earlier ones reaches it either as an
-overlap or from a table with one row per user and block.
+Windows run over blocks, which takes one shuffle. An ordinary user's history is one block. A user
+with a large share of the rows has one block per day. If even such a day is crowded, it is reduced
+to one row per millisecond before the shuffle. A task's work is thus bounded whatever share of the
+rows a user has, and however many of them carry the same time.
 """
 
 from __future__ import annotations
@@ -15,93 +14,111 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinsift.functions import measures as M
-from coinsift.functions.times import HOUR, cut_to_millis, millis, seconds_between, shifted, slot
-from coinsift.operators.skew import lookup
+from coinsift.functions.times import (
+    DAY,
+    HOUR,
+    cut_to_millis,
+    millis,
+    seconds_between,
+    shifted,
+    slot,
+)
+from coinsift.operators.skew import hot_keys_by, lookup
 
-BLOCK = timedelta(hours=4)
 BURST_GAP = timedelta(minutes=5)
+BURST_COUNT = 5
 
-TICK = ["user_id", "created_at"]
+PACE = ("tx_per_day", "tx_in_window", "seconds_since_last")
+
+_BLOCK = ["user_id", "_block"]
+
+
+def _is_on_timeline() -> Column:
+    return (F.col("user_id") != 0) & F.col("created_at").isNotNull()
 
 
 def on_timeline(tx: DataFrame) -> DataFrame:
     """The transactions with both a sender and a time. User 0 stands for no sender."""
-    return tx.where((F.col("user_id") != 0) & F.col("created_at").isNotNull())
+    return tx.where(_is_on_timeline())
 
 
-def ticks(tx: DataFrame) -> DataFrame:
-    """One row per user and millisecond, with its number of transactions and their lowest id."""
-    return (
-        on_timeline(tx)
-        .groupBy("user_id", cut_to_millis("created_at").alias("created_at"))
-        .agg(M.row_count().alias("tick_count"), F.min("transaction_id").alias("first_id"))
-        .withColumn("block", slot("created_at", BLOCK))
-    )
+def _ends_of_earlier_blocks(rows: DataFrame) -> DataFrame:
+    """For each block `_earlier_end`, the time of its user's last transaction before it."""
+    earlier = F.lag(F.max("created_at")).over(Window.partitionBy("user_id").orderBy("_block"))
+    return rows.groupBy(_BLOCK).agg(earlier.alias("_earlier_end"))
 
 
-def with_trailing_count(tick_rows: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """Add `tx_in_window`: the user's transactions from `window` before each tick through it.
+def _paced(visits: DataFrame, earlier_ends: DataFrame, window: timedelta) -> DataFrame:
+    """Add `PACE` to rows that stand for `_weight` transactions each, and drop the guests.
 
-    Ticks near the end of a block also visit the blocks that their window reaches. The count is a
-    difference of two running sums, since Spark adds up a sliding frame anew for every row.
+    The trailing count is a difference of two running sums, since Spark would add up a sliding
+    frame anew for every row.
     """
-    home = slot("created_at", BLOCK)
-    reached = F.sequence(home, slot(shifted("created_at", window), BLOCK))
-    in_block = Window.partitionBy("user_id", "block").orderBy("_millis")
+    in_block = Window.partitionBy(_BLOCK)
+    in_day = Window.partitionBy(*_BLOCK, slot("created_at", DAY))
+    previous = F.lag("created_at").over(in_block.orderBy("_millis", "transaction_id"))
 
     def running(until: int) -> Column:
-        frame = in_block.rangeBetween(Window.unboundedPreceding, until)
-        return F.coalesce(F.sum("tick_count").over(frame), F.lit(0))
+        frame = in_block.orderBy("_millis").rangeBetween(Window.unboundedPreceding, until)
+        return F.sum("_weight").over(frame)
 
+    before_window = F.coalesce(running(-millis(window) - 1), F.lit(0))
+    waited = seconds_between(F.coalesce("_previous", "_earlier_end"), "created_at")
     return (
-        tick_rows.withColumns({"block": F.explode(reached), "_millis": F.unix_millis("created_at")})
-        .withColumn("tx_in_window", running(0) - running(-millis(window) - 1))
-        .where(F.col("block") == home)
-        .drop("_millis")
+        visits.withColumn("_millis", F.unix_millis("created_at"))
+        .withColumn("_previous", previous)
+        .withColumn("tx_in_window", running(0) - before_window)
+        .withColumn("tx_per_day", F.sum("_weight").over(in_day))
+        .where(F.col("_days_ahead") == 0)
+        .join(earlier_ends, _BLOCK, "left")
+        .withColumn("seconds_since_last", waited)
     )
 
 
-def with_gap(tick_rows: DataFrame, tx: DataFrame) -> DataFrame:
-    """Add what depends on other blocks of `tx`.
-
-    `gap_seconds` is the time since the user's previous tick, null for the first one.
-    `tx_per_day` is the user's number of transactions on that UTC day.
-    """
-    by_user = Window.partitionBy("user_id")
-    day = F.floor(F.col("block") / (timedelta(days=1) // BLOCK))
-    blocks = (
-        on_timeline(tx)
-        .groupBy("user_id", slot("created_at", BLOCK).alias("block"))
-        .agg(F.max("created_at").alias("last_at"), M.row_count().alias("tx_count"))
-        .select(
-            "user_id",
-            "block",
-            F.lag("last_at").over(by_user.orderBy("block")).alias("before_block"),
-            F.sum("tx_count").over(by_user.orderBy(day).rangeBetween(0, 0)).alias("tx_per_day"),
-        )
-    )
-    in_block = Window.partitionBy("user_id", "block").orderBy("created_at")
-    previous = F.coalesce(F.lag("created_at").over(in_block), "before_block")
-    return (
-        tick_rows.join(blocks, ["user_id", "block"])
-        .withColumn("gap_seconds", seconds_between(previous, "created_at"))
-        .drop("before_block")
+def _paced_by_millisecond(
+    visits: DataFrame, earlier_ends: DataFrame, window: timedelta
+) -> DataFrame:
+    """Like `_paced`, but the windows see one row per millisecond, whose first one had to wait."""
+    tick = [*_BLOCK, "created_at"]
+    ticks = visits.groupBy(*tick, "_days_ahead").agg(
+        F.min("transaction_id").alias("transaction_id"), F.sum("_weight").alias("_weight")
     )
+    paces = _paced(ticks, earlier_ends, window).withColumnRenamed("transaction_id", "_first")
+    own = visits.where(F.col("_days_ahead") == 0)
+    joined = lookup(own, paces.select(*tick, "_first", *PACE), tick, ["transaction_id"])
+    waited = F.when(F.col("transaction_id") == F.col("_first"), F.col("seconds_since_last"))
+    return joined.withColumn("seconds_since_last", waited.otherwise(0))
 
 
-def seconds_since_last() -> Column:
-    """A transaction's own gap, from its tick: only the tick's first transaction had to wait."""
-    is_first = F.col("transaction_id") == F.col("first_id")
-    return F.when(is_first, F.col("gap_seconds")).when(~is_first, 0)
-
+def with_pace(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
+    """Cut `created_at` to milliseconds and add `PACE`, which is null off the timeline.
 
-def attach(tx: DataFrame, tick_rows: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-    """Give each transaction the `columns` of its tick, and cut its time to milliseconds."""
-    cut = tx.withColumn("created_at", cut_to_millis("created_at"))
-    return lookup(cut, tick_rows.select(*TICK, *columns), TICK, ["transaction_id"], how)
-
-
-def bursts(tx: DataFrame, gap: timedelta = BURST_GAP, min_count: int = 5) -> DataFrame:
+    `tx_per_day` counts the user's transactions on that UTC day, and `tx_in_window` those in the
+    trailing `window`, ends and ties included. `seconds_since_last` is the time since the previous
+    one, by time and then id. Spark computes only those of the three that the caller selects.
+    """
+    day = slot("created_at", DAY)
+    busy, crowded = hot_keys_by(on_timeline(tx).withColumn("_block", day), ["user_id"], _BLOCK)
+    by_day = _is_on_timeline() & busy.matches()
+    # A row off the timeline is a block by itself, so that many such rows crowd no task either.
+    home = F.when(by_day, day).when(_is_on_timeline(), 0).otherwise(F.col("transaction_id"))
+    rows = tx.withColumn("created_at", cut_to_millis("created_at")).withColumns(
+        {"_block": home, "_weight": F.when(_is_on_timeline(), 1)}
+    )
+    earlier_ends = _ends_of_earlier_blocks(rows.where(by_day))
+    # A row is also a guest in the later days whose windows reach back to it.
+    reach = F.when(by_day, slot(shifted("created_at", window), DAY) - day).otherwise(0)
+    visits = rows.withColumn("_days_ahead", F.explode(F.sequence(F.lit(0), reach)))
+    visits = visits.withColumn("_block", F.col("_block") + F.col("_days_ahead"))
+    columns = [*tx.columns, *PACE]
+    paced = _paced(visits.where(~crowded.matches()), earlier_ends, window).select(columns)
+    if not crowded:
+        return paced
+    rest = _paced_by_millisecond(visits.where(crowded.matches()), earlier_ends, window)
+    return paced.union(rest.select(columns))
+
+
+def bursts(tx: DataFrame, gap: timedelta = BURST_GAP, min_count: int = BURST_COUNT) -> DataFrame:
     """Runs of at least `min_count` transactions of a user, each at most `gap` after the last.
 
     Transactions in one slot of length `gap` always belong together, so they are summed before the

@@ -107,7 +107,9 @@ def _parsed(
     """
     text, parsed = F.col("new_values"), F.col("parsed")
     members = {field.name: J.member(parsed, field.name) for field in fields}
-    typed = requests.withColumn("parsed", J.parse_object(text, members)).withColumn(
+    # A log compresses so well that a scan gives each task more text than it can parse in time.
+    spread = requests.hint("rebalance", "log_id")
+    typed = spread.withColumn("parsed", J.parse_object(text, members)).withColumn(
         "value", F.struct(*(J.typed(members[f.name], f.type).alias(f.name) for f in fields))
     )
     value = F.col("value")
@@ -179,7 +181,8 @@ def check_inserts(
     key = ["transaction_hash"]
     claimed = sound.select(key).distinct()
     taken = lookup(tx, claimed, key, ["transaction_id"], "left_semi").select(key).distinct()
-    firsts = sound.join(orphans, "log_id", "left_anti").groupBy(key).agg(F.min("log_id").alias("log_id"))
+    rivals = sound.join(orphans, "log_id", "left_anti")
+    firsts = rivals.groupBy(key).agg(F.min("log_id").alias("log_id"))
     later_verdicts = orphans.withColumn("later", F.lit("orphan")).unionByName(
         firsts.join(taken, key, "left_anti").select("log_id", F.lit("ok").alias("later"))
     )
@@ -230,7 +233,8 @@ def delete_users(
     whose wallets a transaction was sent, is 'blocked', since deleting them would leave orphans.
     """
     asked = user_ids.select("user_id").dropna().distinct()
-    theirs = lookup(wallets.select("wallet_id", "user_id"), asked, ["user_id"], ["wallet_id"], "inner")
+    owners = wallets.select("wallet_id", "user_id")
+    theirs = lookup(owners, asked, ["user_id"], ["wallet_id"], "inner")
     sent_from = tx.select(F.col("from_wallet_id").alias("wallet_id")).distinct()
     in_use = (tx, alerts, theirs.join(sent_from, "wallet_id", "left_semi"))
     needed = union_all(rows.select("user_id") for rows in in_use).distinct()

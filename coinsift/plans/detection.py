@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinsift.inputs import read_transactions
 from coinsift.model import ALERTS, TRANSACTIONS
 from coinsift.operators import alerts, anomalies, timeline
 from coinsift.operators.anomalies import DEFAULT_RULES, Rules
@@ -13,7 +14,7 @@ from coinsift.operators.features import amount_baselines
 from coinsift.operators.versions import current_versions
 from coinsift.plans import AS_OF
 from coinsift.runtime import output_dir
-from coinsift.sources.exchange import Source, read_transactions
+from coinsift.sources.exchange import Source
 from coinsift.sources.published import is_published, publish, read_published
 from coinsift.sources.table import Table
 from coinsift.streaming import monitors
@@ -76,7 +77,11 @@ def detector_label_agreement(
 
 
 def rapid_succession_bursts(
-    spark: SparkSession, source_dir: str, *, gap: timedelta = timeline.BURST_GAP, min_count: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    gap: timedelta = timeline.BURST_GAP,
+    min_count: int = timeline.BURST_COUNT,
 ) -> DataFrame:
     """Group a user's rapidly successive transactions into bursts, one case for each."""
     return timeline.bursts(read_transactions(spark, source_dir), gap, min_count)
@@ -118,7 +123,8 @@ def velocity_stream(
     """Watch the feed for users with too many transactions within a sliding window."""
     feed = Source(spark, source_dir, strict=True).feed_stream(TRANSACTIONS, max_files)
     root = f"{output_dir(spark, out_dir)}/velocity_stream"
-    return _findings(monitors.watch_velocity(feed, root, rules, lateness=lateness, interval=interval))
+    monitor = monitors.watch_velocity(feed, root, rules, lateness=lateness, interval=interval)
+    return _findings(monitor)
 
 
 def alert_stream(

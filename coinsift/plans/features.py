@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.functions.draws import DEFAULT_SEED
 from coinsift.functions.times import HOUR
+from coinsift.inputs import read_transactions
 from coinsift.ml.encoding import Encoding
 from coinsift.operators import features
 from coinsift.runtime import output_dir
-from coinsift.sources.exchange import read_transactions
 from coinsift.sources.published import new_edition, publish
 
 
 def ml_export(
-    spark: SparkSession, source_dir: str, *, out_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    out_dir: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the labelled transactions that model training starts from."""
     export = features.labelled_export(read_transactions(spark, source_dir))
@@ -58,7 +62,9 @@ def transaction_features(
     return publish(table, f"{output_dir(spark, out_dir)}/transaction_features")
 
 
-def feature_matrix(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, source_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Turn the labelled export into numeric vectors, and save their layout for later data."""
     export = features.labelled_export(read_transactions(spark, source_dir))
     encoding = Encoding.learn(export)
@@ -75,5 +81,6 @@ def holdout_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Split the labelled transactions into training and test rows, the same way every time."""
-    labels = features.labelled_export(read_transactions(spark, source_dir))
-    return features.with_split(labels.select("transaction_id", "label"), "transaction_id", test_share, seed)
+    export = features.labelled_export(read_transactions(spark, source_dir))
+    labels = export.select("transaction_id", "label")
+    return features.with_split(labels, "transaction_id", test_share, seed)

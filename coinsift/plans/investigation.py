@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinsift.inputs import read_tables, read_transactions
 from coinsift.model import ALERTS, MERCHANT_TRANSACTIONS, MERCHANTS, TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import alerts, enrichment, graph
-from coinsift.sources.exchange import Source, read_transactions
+from coinsift.sources.exchange import Source
 
 
 def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the sender's country, identity level and risk, and the wallet's type and currency."""
-    tables = Source(spark, source_dir).snapshots(TRANSACTIONS, USERS, WALLETS)
+    tables = read_tables(spark, source_dir, TRANSACTIONS, USERS, WALLETS)
     return enrichment.enrich_transactions(*tables)
 
 
@@ -23,12 +24,12 @@ def merchant_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def alert_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each alert with its transaction's amount and score and its user's name."""
-    return enrichment.alert_details(*Source(spark, source_dir).snapshots(ALERTS, TRANSACTIONS, USERS))
+    return enrichment.alert_details(*read_tables(spark, source_dir, ALERTS, TRANSACTIONS, USERS))
 
 
 def alert_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise the alert queue by severity and status."""
-    return alerts.alert_backlog(*Source(spark, source_dir).snapshots(ALERTS, TRANSACTIONS))
+    return alerts.alert_backlog(*read_tables(spark, source_dir, ALERTS, TRANSACTIONS))
 
 
 def merchant_risk_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def merchant_risk_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kyc_risk_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare volume, flags and alerts across identity levels and wallet types."""
-    tables = Source(spark, source_dir).snapshots(TRANSACTIONS, USERS, WALLETS, ALERTS)
+    tables = read_tables(spark, source_dir, TRANSACTIONS, USERS, WALLETS, ALERTS)
     return enrichment.kyc_risk_breakdown(*tables)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.frames import union_all
+from coinsift.inputs import read_transactions
 from coinsift.model import (
     MERCHANT_TRANSACTIONS,
     RECEIVED_AT,
@@ -16,7 +17,7 @@ from coinsift.model import (
 )
 from coinsift.operators import monitoring, quality
 from coinsift.operators.versions import last_copy, latest
-from coinsift.sources.exchange import Source, read_transactions
+from coinsift.sources.exchange import Source
 
 
 def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,6 +31,22 @@ def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.domain_violations(read_transactions(spark, source_dir), TRANSACTIONS)
 
 
+def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the delivered rows that the sync refuses, by table, column and what is wrong.
+
+    This tells the source's owners what to fix. Identical rows count once, and a row with several
+    faults counts for each.
+    """
+    source = Source(spark, source_dir)
+
+    def reasons(entity: Entity) -> DataFrame:
+        _, rejected = quality.admit(source.history(entity), entity)
+        versions = rejected.select(entity.key, RECEIVED_AT, quality.REASONS).distinct()
+        return quality.rejection_reasons(versions, entity)
+
+    return union_all(map(reasons, REPLICATED))
+
+
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find ids that repeat in the history, and unique values that several ids have claimed."""
     source = Source(spark, source_dir)

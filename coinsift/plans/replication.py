@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coinsift.frames import from_rows, labelled, union_all
 from coinsift.functions import measures as M
 from coinsift.functions.times import week_start
+from coinsift.inputs import read_transactions
 from coinsift.model import (
     ALERTS,
     MERCHANTS,
@@ -24,7 +25,7 @@ from coinsift.model import (
 from coinsift.operators import extraction
 from coinsift.operators.reports import overall_summary
 from coinsift.runtime import concurrently, output_dir
-from coinsift.sources.exchange import Source, as_earliest_version, read_transactions
+from coinsift.sources.exchange import Source, as_earliest_version
 from coinsift.sources.published import publish
 from coinsift.sources.table import Table
 from coinsift.streaming.control import wait_for
@@ -50,7 +51,7 @@ def initial_load(spark: SparkSession, source_dir: str, *, out_dir: str | None =
         stored = replica.table.count(), replica.quarantine.read().count()
         return replica.entity.name, offered, *stored, *(replica.progress().cursor or (None, None))
 
-    return from_rows(spark, concurrently(spark, counts, warehouse.replicas.values()), _LOADED_SCHEMA)
+    return from_rows(spark, concurrently(spark, counts, warehouse), _LOADED_SCHEMA)
 
 
 def sync_cycle(
@@ -115,7 +116,9 @@ def sync_wallets(spark: SparkSession, source_dir: str, *, out_dir: str | None =
     return _synced(spark, source_dir, out_dir, WALLETS)
 
 
-def sync_merchants(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def sync_merchants(
+    spark: SparkSession, source_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Bring the merchants table up to date from whole copies, as it has no update time."""
     return _synced(spark, source_dir, out_dir, MERCHANTS)
 
@@ -140,7 +143,8 @@ def sync_and_summarize(
     replica = Replica(spark, out, TRANSACTIONS)
 
     def summary(stage: str) -> DataFrame:
-        return publish(labelled(overall_summary(replica.read()), stage=stage), f"{out}/{stage}_summary")
+        totals = labelled(overall_summary(replica.read()), stage=stage)
+        return publish(totals, f"{out}/{stage}_summary")
 
     replica.load(source.snapshot(TRANSACTIONS))
     initial = summary("initial")
@@ -242,7 +246,10 @@ def recover_late_rows(
     target = Table(spark, f"{out}/transaction_versions", TRANSACTIONS.feed_schema)
     if not target.folders():
         target.append(as_earliest_version(source.snapshot(TRANSACTIONS)))
-    late = extraction.late_versions(source.feed(TRANSACTIONS), target.read(), TRANSACTIONS, lookback)
+    feed = source.feed(TRANSACTIONS)
+    late = extraction.late_versions(feed, target.read(), TRANSACTIONS, lookback)
     recovered = publish(late, f"{out}/recovered_versions")
     target.append(recovered)
-    return recovered.select("transaction_id", "updated_at", "kind", "status", "usd_amount", RECEIVED_AT)
+    return recovered.select(
+        "transaction_id", "updated_at", "kind", "status", "usd_amount", RECEIVED_AT
+    )

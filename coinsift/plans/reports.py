@@ -13,10 +13,10 @@ from coinsift.frames import labelled, union_all
 from coinsift.functions.cleaning import above, clean_columns
 from coinsift.functions.measures import VOLUME
 from coinsift.functions.times import HOUR
+from coinsift.inputs import read_tables, read_transactions
 from coinsift.model import REPLICATED
 from coinsift.operators import reports, sketches
 from coinsift.runtime import concurrently, output_dir
-from coinsift.sources.exchange import Source, read_transactions
 from coinsift.sources.published import FORMATS, publish
 from coinsift.sources.views import run_sql
 from coinsift.sync.maintenance import store_by_month
@@ -116,8 +116,8 @@ def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows of the five main tables."""
-    source = Source(spark, source_dir)
-    return reports.table_counts({entity.name: source.snapshot(entity) for entity in REPLICATED})
+    tables = zip(REPLICATED, read_tables(spark, source_dir, *REPLICATED), strict=True)
+    return reports.table_counts({entity.name: rows for entity, rows in tables})
 
 
 def standard_reports(
@@ -195,7 +195,7 @@ def amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def frequent_addresses_approx(
-    spark: SparkSession, source_dir: str, *, share: float = 0.002
+    spark: SparkSession, source_dir: str, *, share: float = sketches.NOTABLE_SHARE
 ) -> DataFrame:
     """Find the addresses that receive a notable share of all transactions."""
     return sketches.frequent_addresses(read_transactions(spark, source_dir), share)

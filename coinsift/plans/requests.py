@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from coinsift.model import ALERTS, AUDIT_LOG, TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import writes
 from coinsift.plans import AS_OF
-from coinsift.runtime import output_dir
+from coinsift.runtime import output_dir, together
 from coinsift.sources.exchange import Source
-from coinsift.sources.published import publish
+from coinsift.sources.published import publish, publish_all
 from coinsift.sources.table import Table
 
 
@@ -22,11 +22,13 @@ def insert_with_defaults(
     """Append requested transactions with defaults and new ids, and return the added rows."""
     tx, log = Source(spark, source_dir).snapshots(TRANSACTIONS, AUDIT_LOG)
     root = f"{output_dir(spark, out_dir)}/inserts"
-    added, refused = writes.insert_rows(writes.requests_for(log, "insert"), tx, now)
-    publish(refused, f"{root}/refused")
     table = Table(spark, f"{root}/transactions", TRANSACTIONS.schema)
-    table.replace(tx)
-    table.append(added)
+    _, (added, refused) = together(
+        spark,
+        lambda: table.replace(tx),
+        lambda: writes.insert_rows(writes.requests_for(log, "insert"), tx, now),
+    )
+    together(spark, lambda: table.append(added), lambda: publish(refused, f"{root}/refused"))
     return added.select("log_id", "transaction_id", *writes.INSERTABLE, "created_at", "updated_at")
 
 
@@ -49,8 +51,7 @@ def apply_updates(
     tx, log = Source(spark, source_dir).snapshots(TRANSACTIONS, AUDIT_LOG)
     root = f"{output_dir(spark, out_dir)}/updates"
     updated, refused = writes.update_rows(writes.requests_for(log, "update"), tx, now)
-    publish(refused, f"{root}/refused")
-    stored = publish(updated, f"{root}/transactions")
+    stored, _ = publish_all(root, transactions=updated, refused=refused)
     return stored.select("transaction_id", *writes.UPDATABLE, "updated_at", "updates_applied")
 
 
@@ -61,6 +62,5 @@ def delete_users_cascade(
     source, root = Source(spark, source_dir), f"{output_dir(spark, out_dir)}/closures"
     closing = source.snapshot(AUDIT_LOG).where(F.col("action") == "close_account")
     done = writes.delete_users(closing, *source.snapshots(USERS, WALLETS, TRANSACTIONS, ALERTS))
-    publish(done.users, f"{root}/users")
-    publish(done.wallets, f"{root}/wallets")
+    publish_all(root, users=done.users, wallets=done.wallets)
     return done.outcomes

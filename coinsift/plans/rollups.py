@@ -6,10 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinsift.inputs import read_transactions
 from coinsift.model import TRANSACTIONS
 from coinsift.operators.rollups import HOURLY, USER_DAILY
 from coinsift.runtime import output_dir
-from coinsift.sources.exchange import Source, read_transactions
+from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish
 from coinsift.streaming.control import wait_for
 from coinsift.streaming.rollups import follow_changes, follow_inserts_hourly

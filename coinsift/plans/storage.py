@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from coinsift.frames import from_rows, labelled, union_all
 from coinsift.functions import measures as M
 from coinsift.functions.times import from_epoch_micros, utc_day
+from coinsift.inputs import read_transactions
 from coinsift.model import RECEIVED_AT, TRANSACTIONS, WALLETS, Entity
 from coinsift.operators.versions import current_versions
 from coinsift.runtime import concurrently, output_dir
-from coinsift.sources.exchange import Source, read_transactions
+from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish
 from coinsift.sources.table import MONTH, Table
 from coinsift.sync.maintenance import compact, expire, store_by_month
@@ -27,8 +28,8 @@ def write_monthly_transactions(
     tx, out = read_transactions(spark, source_dir), output_dir(spark, out_dir)
     undated = F.col("created_at").isNull()
     publish(tx.where(undated), f"{out}/undated_transactions")
-    stored = store_by_month(tx.where(~undated), f"{out}/monthly_transactions").scan()
-    return stored.groupBy(MONTH).agg(
+    stored = store_by_month(tx.where(~undated), f"{out}/monthly_transactions", cluster_users=True)
+    return stored.scan().groupBy(MONTH).agg(
         M.row_count().alias("row_count"),
         F.count_distinct("user_id").alias("user_count"),
         M.total("usd_amount").alias("total_volume"),
@@ -37,7 +38,9 @@ def write_monthly_transactions(
     )
 
 
-def compact_tables(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def compact_tables(
+    spark: SparkSession, source_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Land the wallet and transaction logs day by day, compact them and report the difference.
 
     Wallets describe a state, so they collapse to their current versions. Transactions keep every
@@ -88,7 +91,8 @@ def apply_retention(
     if times:
         expire(table, keep, now or max(times))
     before = from_rows(spark, (row[:2] for row in months), f"{MONTH} int, rows_before bigint")
-    after = table.scan().groupBy(MONTH).agg(M.row_count().alias("rows"), F.sum("usd_amount").alias("usd"))
+    left = table.scan().groupBy(MONTH)
+    after = left.agg(M.row_count().alias("rows"), F.sum("usd_amount").alias("usd"))
     kept = F.coalesce("rows", F.lit(0))
     outcome = F.when(kept == 0, "dropped").when(kept == F.col("rows_before"), "kept")
     return before.join(after, MONTH, "left").select(

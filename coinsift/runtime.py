@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -58,7 +59,15 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark actions side by side, so that small ones leave no executor idle."""
+    """Run independent Spark actions side by side, so that small ones leave no executor idle.
+
+    All of them have ended by the time that this returns, or raises the first one's error.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like `concurrently`, for actions that differ."""
+    return concurrently(spark, operator.call, actions)

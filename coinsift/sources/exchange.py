@@ -6,13 +6,16 @@ declared schema: extra columns are ignored.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coinsift.model import RECEIVED_AT, TIME, TRANSACTIONS, Entity
+from coinsift.model import RECEIVED_AT, TIME, Entity
 from coinsift.sources import files
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class MissingColumnsError(ValueError):
     """A source table lacks columns that its declaration names."""
@@ -69,8 +72,12 @@ class Source:
 
     def _locate(self, name: str, schema: StructType) -> str:
         path = f"{self._folder}/{name}.parquet"
-        if self._strict and files.children(self.spark, path):
-            require_columns(self.spark.read.parquet(path), schema, name)
+        if self._strict:
+            try:
+                require_columns(self.spark.read.parquet(path), schema, name)
+            except AnalysisException as error:
+                if error.getCondition() != _NO_FILES_YET:
+                    raise
         return path
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
@@ -85,8 +92,3 @@ class Source:
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(path)
-
-
-def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The transaction snapshot of a source folder, which most jobs start from."""
-    return Source(spark, folder).snapshot(TRANSACTIONS)

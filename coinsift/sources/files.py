@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The files that this run wrote, and the random names that it gave to its folders.
@@ -17,23 +19,25 @@ _own_files: set[str] = set()
 _own_names: set[str] = set()
 
 
-def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    system, target = _resolve(spark, pattern)
+    return system.globStatus(target) or []
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
     system, target = _resolve(spark, path)
     return system.isFile(target)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`; none if it does not exist."""
-    system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in `folder` that start with `prefix`; none if it does not exist."""
+    return [status.getPath().getName() for status in _matches(spark, f"{folder}/{prefix}*")]
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -102,8 +106,8 @@ class Record:
 
     def revision(self) -> int:
         """How often the record has been written."""
-        names = [name for name in children(self._spark, self._folder) if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else 0
+        written = _matches(self._spark, f"{self._folder}/*.json")
+        return int(written[-1].getPath().getName().removesuffix(".json")) if written else 0
 
     def read(self) -> dict:
         """The current document; empty if there is none yet."""

@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from coinsift.functions.times import month_key
 from coinsift.operators.versions import latest
+from coinsift.sizes import broadcast_if_few
 from coinsift.sources.scratch import Scratch
 from coinsift.sources.table import MONTH, Table
 
-# How many appended batches may pile up before `upsert` folds them into the settled rows.
-SETTLE_AFTER = 60
+# How many appended batches may pile up before `upsert` rewrites them into fewer files.
+MAX_BATCHES = 60
+
+# Settling may rewrite every month, so `upsert` waits until the recent rows reach this share.
+SETTLE_SHARE = 0.02
 
 REPLACED = "replaced"
 
@@ -80,24 +84,36 @@ class KeyedTable:
     def upsert(self, versions: DataFrame) -> None:
         """Add a batch, at a cost that depends on its own size. Adding it twice does no harm."""
         self.recent.append(versions)
-        batches = {folder.partition("/")[0] for folder in self.recent.folders()}
-        if len(batches) >= SETTLE_AFTER:
+        if self.recent.loads() < MAX_BATCHES:
+            return
+        if self.recent.size_in_bytes() >= SETTLE_SHARE * self.settled.size_in_bytes():
             self.settle()
+        else:
+            self.recent.purge()
+            self.recent.replace(latest(self.recent.read(), self.key, self.order))
 
     def merge(self, versions: DataFrame) -> None:
-        """Merge `versions` into the settled rows now, rewriting only the months that change.
+        """Merge `versions` into the settled rows now.
 
-        Those are the months that newer versions enter and the months that they leave. Merging
-        versions that are already there, or older ones, writes nothing.
+        Only the months that lose a row are rewritten, and their other rows are not shuffled unless
+        the displaced keys are too many to broadcast. Merging versions that are already there, or
+        older ones, writes nothing.
         """
         dated_by = [self.month_of] if self.month_of else []
+        month = month_key(f"{REPLACED}.{self.month_of}") if self.month_of else F.lit(0)
+        displaces = F.col(REPLACED).isNotNull()
         with Scratch(self.settled.spark) as scratch:
             changes = scratch.hold(self._newer(versions, self.settled.read(), dated_by))
-            if changes.isEmpty():
-                return
-            months = self.months_touched(changes) if self.month_of else None
-            kept = self.settled.read(months).join(changes.select(self.key), self.key, "left_anti")
-            self.settled.replace(kept.unionByName(changes.drop(REPLACED)), months)
+            counts = changes.groupBy(F.when(displaces, month)).count().collect()
+            losses = {left: count for left, count in counts if left is not None}
+            if losses:
+                months = losses if self.month_of else None
+                gone = changes.where(displaces).select(self.key)
+                gone = broadcast_if_few(gone, sum(losses.values()))
+                kept = self.settled.read(months).join(gone, self.key, "left_anti")
+                self.settled.replace(kept.unionByName(changes.drop(REPLACED)), months)
+            elif counts:
+                self.settled.append(changes)
 
     def settle(self) -> None:
         """Fold the recent versions into the settled rows. Safe to repeat after a failure."""

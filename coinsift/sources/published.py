@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from coinsift.runtime import concurrently
 from coinsift.sources import files
 
 # Bounds the size of a file. Quoted line breaks make CSV unsplittable, so it also bounds a task.
@@ -81,6 +82,12 @@ def publish(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame
     return read_published(spark, path)
 
 
+def publish_all(folder: str, **results: DataFrame) -> list[DataFrame]:
+    """Publish several results side by side, each under its name in `folder`."""
+    spark = next(iter(results.values())).sparkSession
+    return concurrently(spark, lambda name: publish(results[name], f"{folder}/{name}"), results)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows last published at `path`, read by the schema that was declared with them."""
     edition = _current(spark, path)

@@ -9,19 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from coinsift.frames import as_schema, from_rows
 from coinsift.functions.times import month_key
+from coinsift.sizes import reads_little
 from coinsift.sources import files
 from coinsift.sources.published import writer
+from coinsift.sources.scratch import Scratch
 
 MONTH = "ym"
 _LOAD = "load"
 
 
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -48,7 +54,9 @@ class Table:
         self.schema = as_schema(schema)
         self.month_of = month_of
         self._partition = [MONTH] if month_of else []
-        self._order = [*self._partition, *sort_by]
+        self._sort_by = list(sort_by)
+        months = (StructField(name, IntegerType()) for name in self._partition)
+        self._scanned = StructType([*self.schema, *months])
         self._record = files.Record(spark, f"{path}/_current")
 
     def create(self) -> None:
@@ -65,6 +73,15 @@ class Table:
         """The months that have rows, oldest first."""
         return sorted({_month_of(folder) for folder in self.folders()})
 
+    def size_in_bytes(self, months: Collection[int] | None = None) -> int:
+        """The stored size of the table, or of some months."""
+        paths = (f"{self.path}/{folder}" for folder in self.folders(months))
+        return sum(files.size_in_bytes(self.spark, path) for path in paths)
+
+    def loads(self) -> int:
+        """The number of writes whose files make up the table."""
+        return len({_load_of(folder) for folder in self.folders()})
+
     def revision(self) -> int:
         """A number that rises with every change of the table."""
         return self._record.revision()
@@ -75,14 +92,10 @@ class Table:
 
     def scan(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows with their month. A filter on `ym` skips the other months' folders."""
-        schema = StructType(list(self.schema))
-        if self.month_of:
-            schema.add(MONTH, "integer")
         paths = [f"{self.path}/{folder}" for folder in self.folders(months)]
         if not paths:
-            return from_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema.add(_LOAD, "string")).option("basePath", self.path)
-        return reader.parquet(*paths).drop(_LOAD)
+            return from_rows(self.spark, [], self._scanned)
+        return self._reader().parquet(*paths).drop(_LOAD)
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows of the table, or of some months, in its schema."""
@@ -105,27 +118,37 @@ class Table:
 
         In a monthly table the key must determine the month; only those months are searched.
         """
-        rows = rows.select(self.schema.names)
-        if self.folders():
-            months = self.months_in(rows) if self.month_of else None
-            stored = self.read(months).select(F.struct(*key).alias("_stored"))
-            fresh = rows.distinct().join(stored, F.struct(*key) == stored["_stored"], "left_anti")
-        else:
-            fresh = rows.distinct()
-        self.append(fresh)
-
-    def replace(
+        fresh = rows.select(self.schema.names).distinct()
+        if not self.folders():
+            self.append(fresh)
+            return
+        with Scratch(self.spark) as scratch:
+            # Once its size is known, a small batch is sent to the stored keys and not the reverse.
+            fresh = fresh if reads_little(fresh) else scratch.hold(fresh)
+            stored = self.read(self.months_in(fresh) if self.month_of else None)
+            # As a struct, in which null equals null.
+            identity = F.struct(*key).alias("_key")
+            known = stored.select(identity).join(fresh.select(identity), "_key", "left_semi")
+            self.append(fresh.select("*", identity).join(known, "_key", "left_anti"))
+
+    def replace(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
+        """Take out all rows, or those of `months`, and add `rows` in the same step.
+
+        Nothing is shuffled: as in `append`, each task sorts and writes the rows that it has.
+        """
+        self._swap(months, self._write(self._shaped(rows)))
+
+    def replace_clustered(
         self, rows: DataFrame, months: Collection[int] | None = None, tasks: int | None = None
     ) -> None:
-        """Put `rows` in place of the whole table, or of `months` only.
+        """Like `replace`, but first spread the rows over the tasks in ranges of the sort order.
 
-        Rows are spread over the writing tasks in ranges of the whole sort order. Files thus do not
-        overlap, and a month or a user with a large share of the rows is split over many tasks.
+        Files then do not overlap, so a filter on the leading sort column skips nearly all of them.
+        A month or a user with a large share of the rows is still split over many tasks.
         """
-        shaped = self._shaped(rows)
-        if self._order:
-            shaped = shaped.repartitionByRange(*([tasks] if tasks else []), *self._order)
-        self._swap(months, self._write(shaped))
+        order = [*self._partition, *self._sort_by]
+        ranges = self._shaped(rows).repartitionByRange(*([tasks] if tasks else []), *order)
+        self._swap(months, self._write(ranges))
 
     def drop(self, months: Collection[int] | None = None) -> None:
         """Take all rows, or those of `months`, out of the table without reading them."""
@@ -138,9 +161,9 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders on storage that are no part of the table: replaced or never finished."""
         current = set(self.folders())
-        loads = {folder.partition("/")[0] for folder in current}
+        loads = set(map(_load_of, current))
         unused = []
-        for load in self._subfolders(self.path, f"{_LOAD}="):
+        for load in files.children(self.spark, self.path, f"{_LOAD}="):
             if load in loads:
                 unused += [folder for folder in self._leaves(load) if folder not in current]
             else:
@@ -157,20 +180,32 @@ class Table:
         return shaped.withColumn(MONTH, month_key(self.month_of)) if self.month_of else shaped
 
     def _write(self, shaped: DataFrame, batch: Column | None = None) -> list[str]:
+        """Write into new folders, and return those that have rows."""
         name = files.new_name()
-        load = F.lit(name) if batch is None else F.concat_ws("-", F.lit(name), batch)
-        ordered = shaped.withColumn(_LOAD, load).sortWithinPartitions(_LOAD, *self._order)
-        writer(ordered).mode("append").partitionBy(_LOAD, *self._partition).save(self.path)
-        loads = self._subfolders(self.path, f"{_LOAD}={name}")
-        return [folder for load in loads for folder in self._leaves(load)]
-
-    def _subfolders(self, parent: str, prefix: str) -> list[str]:
-        return [name for name in files.children(self.spark, parent) if name.startswith(prefix)]
+        target, partition = f"{self.path}/{_LOAD}={name}", self._partition
+        # Only batches make the load a column: behind a constant one, Spark would drop the sort.
+        if batch is not None:
+            shaped = shaped.withColumn(_LOAD, F.concat_ws("-", F.lit(name), batch))
+            target, partition = self.path, [_LOAD, *partition]
+        order = [*partition, *self._sort_by]
+        ordered = shaped.sortWithinPartitions(order) if order else shaped
+        writer(ordered).mode("append").partitionBy(partition).save(target)
+        loads = files.children(self.spark, self.path, f"{_LOAD}={name}")
+        folders = [folder for load in loads for folder in self._leaves(load)]
+        if folders and (partition or not self._reader().parquet(target).isEmpty()):
+            return folders
+        files.discard(self.spark, f"{self.path}/{_LOAD}={name}")
+        return []
+
+    def _reader(self) -> DataFrameReader:
+        schema = StructType([*self._scanned, StructField(_LOAD, StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.path)
 
     def _leaves(self, load: str) -> list[str]:
         if not self.month_of:
             return [load]
-        return [f"{load}/{name}" for name in self._subfolders(f"{self.path}/{load}", f"{MONTH}=")]
+        months = files.children(self.spark, f"{self.path}/{load}", f"{MONTH}=")
+        return [f"{load}/{month}" for month in months]
 
     def _swap(self, months: Collection[int] | None, added: list[str]) -> None:
         replaced = set(self.folders(months))

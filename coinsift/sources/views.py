@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ def run_sql(
     spark: SparkSession,
     text: str,
     tables: Mapping[str, DataFrame],
-    period: tuple[datetime, datetime] | None = None,
+    period: Sequence[datetime] | None = None,
 ) -> DataFrame:
     """Offer the scans of stored `tables` as temporary views, and run `text` on them.
 
@@ -24,7 +24,7 @@ def run_sql(
     and its end not, monthly tables offer only the months that it touches, and the statement may
     use `:start` and `:end`. Without one, a statement can filter on the column `ym` itself.
     """
-    bounds = dict(zip(("start", "end"), map(utc, period or ()), strict=False))
+    bounds = dict(zip(("start", "end"), map(utc, period), strict=True)) if period else {}
     for name, rows in tables.items():
         if period and MONTH in rows.columns:
             last = bounds["end"] - timedelta(microseconds=1)

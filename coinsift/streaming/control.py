@@ -6,18 +6,43 @@ Together with the stream's checkpoint, that makes each row count exactly once ac
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coinsift.functions.times import millis
 
 DEFAULT_INTERVAL = timedelta(seconds=60)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What a stream runs with unless the session says otherwise. RocksDB is not bound by the heap; it
+# saves only a batch's changes, and spends no read per write on counting its rows for metrics.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are needed only that long."""
+    with _starting:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def start(
@@ -29,20 +54,13 @@ def start(
     """Start passing the new or changed rows of `stream`, and the batch number, to `handle`.
 
     A batch starts every `interval`. With None, the stream takes what has arrived and then ends.
-    Unless the session names a state store, state is kept in RocksDB, which is not bound by the heap.
     """
-    settings = stream.sparkSession.conf
     trigger = {"availableNow": True}
     if interval is not None:
         trigger = {"processingTime": f"{millis(interval)} milliseconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
+    with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint_dir).start()
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,11 @@ from coinsift.model import Entity
 from coinsift.sources.exchange import Source, as_earliest_version
 from coinsift.sources.keyed_table import KeyedTable
 from coinsift.streaming.control import DEFAULT_INTERVAL, start
+from coinsift.sync.cycle import CycleFailed
 from coinsift.sync.warehouse import Replica, Warehouse
 
+log = logging.getLogger(__name__)
+
 # The most feed files that one batch of the sync service takes.
 MAX_FILES = 1_000
 
@@ -31,10 +36,31 @@ def start_sync_service(
         return start(feed, lambda batch, _: replica.append(batch), checkpoint_dir, interval)
 
     warehouse.create()
-    feeds = {one: source.feed_stream(one.entity, max_files) for one in warehouse.replicas.values()}
+    feeds = {one: source.feed_stream(one.entity, max_files) for one in warehouse}
     return [replicate(replica, feed) for replica, feed in feeds.items()]
 
 
+def start_polling(
+    spark: SparkSession,
+    poll: Callable[[], object],
+    checkpoint_dir: str,
+    interval: timedelta = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Run a sync cycle at every trigger, for a source that has to be asked for its changes.
+
+    A failed cycle is logged and the stream goes on, since the next one takes up where it stopped.
+    """
+
+    def attempt(_tick: DataFrame, _number: int) -> None:
+        try:
+            poll()
+        except CycleFailed:
+            log.exception("The sync cycle failed and will be tried again")
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, attempt, checkpoint_dir, interval)
+
+
 class Mirror:
     """The current state of a source table as it is: nothing rejected and nothing filled in.
 
@@ -44,7 +70,9 @@ class Mirror:
     def __init__(self, spark: SparkSession, root: str, entity: Entity) -> None:
         self._root = root
         self._entity = entity
-        self._table = KeyedTable(spark, root, entity.feed_schema, [entity.key], entity.version_order)
+        self._table = KeyedTable(
+            spark, root, entity.feed_schema, key=[entity.key], order=entity.version_order
+        )
 
     def read(self) -> DataFrame:
         """One row per key; `received_at` is null where the snapshot's row still stands."""

@@ -8,7 +8,7 @@ cycle takes up each table where it stands.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from coinsift.functions.times import from_epoch_micros, instant
 from coinsift.model import RECEIVED_AT, Entity
 from coinsift.operators.extraction import Cursor, high_water_mark
 from coinsift.operators.quality import is_rejected
+from coinsift.runtime import together
 from coinsift.sources.scratch import Scratch
 from coinsift.sync.warehouse import Replica, Warehouse
 
@@ -66,9 +67,9 @@ def received_after(feed: DataFrame, micros: int | None) -> DataFrame:
 
 
 def _sync(replica: Replica, batch: DataFrame) -> Synced:
-    entity, progress = replica.entity, replica.progress()
+    entity, before = replica.entity, replica.progress()
     identity = [entity.key, RECEIVED_AT, *filter(None, [entity.cursor])]
-    fetched, rejected, last_arrival, last_change = (
+    summary = (
         batch.select(*identity, is_rejected(entity).alias("rejected"))
         .distinct()
         .agg(
@@ -77,20 +78,26 @@ def _sync(replica: Replica, batch: DataFrame) -> Synced:
             F.max(F.unix_micros(RECEIVED_AT)),
             high_water_mark(entity),
         )
-        .first()
     )
-    before = after = replica.table.count()
-    if fetched:
+
+    def write() -> int:
         replica.append(batch)
-        after = replica.table.count()
-        progress = replace(progress, received_through=last_arrival)
-    progress = replace(progress.reaching(Cursor.of(last_change)), cycles=progress.cycles + 1)
-    replica.record(progress)
-    cursor_at = progress.cursor.at if progress.cursor else None
-    return Synced(progress.cycles, entity.name, fetched, rejected, after - before, after, cursor_at)
+        return replica.table.count()
+
+    keys, (fetched, rejected, arrival, change) = together(replica.spark, write, summary.first)
+    after = replace(
+        before.reaching(Cursor.of(change)),
+        cycles=before.cycles + 1,
+        keys=keys,
+        received_through=arrival if fetched else before.received_through,
+    )
+    replica.record(after)
+    cursor_at = after.cursor.at if after.cursor else None
+    return Synced(after.cycles, entity.name, fetched, rejected, keys - before.keys, keys, cursor_at)
 
 
 def _in_order(warehouse: Warehouse, sync: Callable[[Replica], Synced]) -> list[Synced]:
+    warehouse.create()
     names, synced = list(warehouse.replicas), []
     for place, name in enumerate(names):
         try:
@@ -120,18 +127,23 @@ def poll_cycle(
     warehouse: Warehouse,
     read_table: Callable[[Entity], DataFrame],
     lookback: timedelta = POLL_LOOKBACK,
+    whole: Collection[str] = (),
     now: datetime | None = None,
 ) -> list[Synced]:
     """Fetch what changed in live tables, such as those of a `Database`, since the last cycle.
 
     Each table is read from `lookback` behind its cursor, or whole if it has none. A live table can
     change between two reads, so the batch is fetched once; rows and cursor both come from that.
+
+    Args:
+        whole: Tables to read whole this time. Alerts are polled by their creation time, so only
+            this brings over changes of their status.
     """
     arrived = instant(now or datetime.now(UTC))
 
     def sync(replica: Replica) -> Synced:
         rows, cursor = read_table(replica.entity), replica.progress().cursor
-        if cursor:
+        if cursor and replica.entity.name not in whole:
             rows = rows.where(F.col(replica.entity.cursor) >= instant(cursor.at - lookback))
         with Scratch(warehouse.spark) as scratch:
             return _sync(replica, scratch.hold(rows.withColumn(RECEIVED_AT, arrived)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coinsift.functions.times import from_epoch_micros, instant, week_start
 from coinsift.model import RECEIVED_AT, TEXT, TIME, Entity
 from coinsift.operators.quality import REASONS, admit
+from coinsift.runtime import together
 from coinsift.sources.files import Record
 from coinsift.sources.table import Table
 from coinsift.sync.cycle import received_after
@@ -50,9 +51,16 @@ class History:
         """
         due = F.col(RECEIVED_AT) <= instant(from_epoch_micros(batch))
         accepted, rejected = admit(self._unrecorded(feed).where(due), self._entity)
-        for table, rows in ((self.versions, accepted), (self.quarantine, rejected)):
+
+        def add(table: Table, rows: DataFrame) -> None:
             if table.mark() != batch:
                 table.append(received_after(rows, table.mark()).distinct(), mark=batch)
 
+        together(
+            feed.sparkSession,
+            lambda: add(self.versions, accepted),
+            lambda: add(self.quarantine, rejected),
+        )
+
     def _unrecorded(self, feed: DataFrame) -> DataFrame:
         return received_after(feed, self._progress.read().get("received_through"))

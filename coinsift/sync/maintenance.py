@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 from coinsift.functions.cleaning import clean_columns
 from coinsift.functions.times import instant, utc
 from coinsift.model import TRANSACTIONS
-from coinsift.sources import files
 from coinsift.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A table too small to give every core a full file is cut finer, down to this part of one.
+_LEAST_FILE_SHARE = 1 / 16
+
 
 def _free_storage(table: Table) -> None:
     for path in table.purge():
-        log.warning("No longer in use, but written by an earlier run and so left in place: %s", path)
+        log.warning("Unused, but left in place because an earlier run wrote it: %s", path)
+
 
+def store_by_month(tx: DataFrame, path: str, cluster_users: bool = False) -> Table:
+    """Store transactions, cleaned, by month and sorted by user and time, replacing earlier ones.
 
-def store_by_month(tx: DataFrame, path: str) -> Table:
-    """Store transactions, cleaned, by month and sorted by user and time, replacing earlier ones."""
+    Args:
+        cluster_users: Spend a shuffle on bringing each user's month together in as few files as
+            possible, which makes queries for single users cheap.
+    """
     table = Table(
         tx.sparkSession,
         path,
@@ -35,7 +42,8 @@ def store_by_month(tx: DataFrame, path: str) -> Table:
         TRANSACTIONS.sort_by,
         TRANSACTIONS.month_of,
     )
-    table.replace(tx.select(clean_columns()))
+    replace = table.replace_clustered if cluster_users else table.replace
+    replace(tx.select(clean_columns()))
     return table
 
 
@@ -52,14 +60,15 @@ def compact(
     Args:
         collapse: Reduces the rows on the way, for instance to one version per key.
     """
-    folders, rows = table.folders(months), table.read(months)
-    if not folders:
+    if not table.folders(months):
         return
-    size = sum(files.size_in_bytes(table.spark, f"{table.path}/{folder}") for folder in folders)
+    rows, full_files = table.read(months), table.size_in_bytes(months) / target_file_bytes
+    cores = table.spark.sparkContext.defaultParallelism
+    wanted = math.ceil(max(full_files, min(cores, full_files / _LEAST_FILE_SHARE)))
     # A task writes one more file for each month boundary in its range.
     boundaries = len(table.months()) - 1 if table.month_of else 0
-    tasks = min(math.ceil(size / target_file_bytes), len(rows.inputFiles()) - boundaries)
-    table.replace(collapse(rows) if collapse else rows, months, tasks=max(tasks, 1))
+    tasks = max(min(wanted, len(rows.inputFiles()) - boundaries), 1)
+    table.replace_clustered(collapse(rows) if collapse else rows, months, tasks)
     _free_storage(table)
 
 

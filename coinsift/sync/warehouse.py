@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +12,13 @@ from coinsift.functions.times import epoch_micros, from_epoch_micros
 from coinsift.model import RECEIVED_AT, REPLICATED, TEXT, TIME, Entity
 from coinsift.operators.extraction import Cursor, next_cursor
 from coinsift.operators.quality import REASONS, admit
-from coinsift.runtime import concurrently
+from coinsift.runtime import concurrently, together
 from coinsift.sources.exchange import Source, as_earliest_version
 from coinsift.sources.files import Record
 from coinsift.sources.keyed_table import KeyedTable
 from coinsift.sources.table import Table
 from coinsift.sources.views import run_sql
+from coinsift.sync import maintenance
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,14 @@ class Progress:
 
     Attributes:
         cycles: The number of completed sync cycles.
+        keys: The number of keys that the table had after the last load or cycle.
         received_through: The arrival time of the last batch taken from the feed.
         cursor_at: The greatest change time read so far, rejected rows included.
         cursor_id: The greatest id at that time.
     """
 
     cycles: int = 0
+    keys: int = 0
     received_through: int | None = None
     cursor_at: int | None = None
     cursor_id: int | None = None
@@ -89,8 +92,12 @@ class Replica:
         """Fill the table from a snapshot and then store its cursor, unless that has been done."""
         if self._progress.revision():
             return
-        self._take(as_earliest_version(snapshot), self.table.load)
-        self.record(Progress().reaching(next_cursor(snapshot, self.entity)))
+        _, cursor = together(
+            self.spark,
+            lambda: self._take(as_earliest_version(snapshot), self.table.load),
+            lambda: next_cursor(snapshot, self.entity),
+        )
+        self.record(Progress(keys=self.table.count()).reaching(cursor))
 
     def merge(self, versions: DataFrame) -> None:
         """Merge feed rows into the table's files at once; best for a large backlog."""
@@ -100,10 +107,25 @@ class Replica:
         """Add feed rows without rewriting anything; best for frequent small batches."""
         self._take(versions, self.table.upsert)
 
+    def compact(self) -> None:
+        """Fold in the appended versions, and rewrite the table into few large, clustered files."""
+        self.table.settle()
+        maintenance.compact(self.table.settled)
+
+    def expire(self, keep: timedelta, now: datetime) -> None:
+        """Remove the rows of a monthly table that are older than `keep` at `now`."""
+        self.table.settle()
+        maintenance.expire(self.table.settled, keep, now)
+        if self._progress.revision():
+            self.record(replace(self.progress(), keys=self.table.count()))
+
     def _take(self, versions: DataFrame, store: Callable[[DataFrame], None]) -> None:
         accepted, rejected = admit(versions, self.entity)
-        self.quarantine.append_missing(rejected, [self.entity.key, RECEIVED_AT])
-        store(accepted)
+        together(
+            versions.sparkSession,
+            lambda: store(accepted),
+            lambda: self.quarantine.append_missing(rejected, [self.entity.key, RECEIVED_AT]),
+        )
 
 
 class Warehouse:
@@ -117,21 +139,25 @@ class Warehouse:
     def __getitem__(self, name: str) -> Replica:
         return self.replicas[name]
 
+    def __iter__(self) -> Iterator[Replica]:
+        """The replicas, parents before children."""
+        return iter(self.replicas.values())
+
+    def exists(self) -> bool:
+        """Whether the folder holds a warehouse."""
+        return bool(self["transactions"].table.settled.revision())
+
     def create(self) -> None:
         """Create the tables that do not exist yet."""
-        for replica in self.replicas.values():
+        for replica in self:
             replica.table.create()
 
     def load(self, source: Source) -> None:
         """Create the tables and fill those that have not been loaded from their snapshots."""
         self.create()
-        concurrently(
-            self.spark,
-            lambda replica: replica.load(source.snapshot(replica.entity)),
-            self.replicas.values(),
-        )
+        concurrently(self.spark, lambda one: one.load(source.snapshot(one.entity)), self)
 
-    def sql(self, text: str, period: tuple[datetime, datetime] | None = None) -> DataFrame:
+    def sql(self, text: str, period: Sequence[datetime] | None = None) -> DataFrame:
         """Run SQL over the current rows of the five tables; for `period` see `run_sql`."""
-        tables = {name: one.table.scan().drop(RECEIVED_AT) for name, one in self.replicas.items()}
+        tables = {one.entity.name: one.table.scan().drop(RECEIVED_AT) for one in self}
         return run_sql(self.spark, text, tables, period)

@@ -74,7 +74,7 @@ JSON_VALUES = {
     COINS: ["1.5", "0.000000005", "12"] * 10 + ["1000000000000", '"1.5"'],
 }
 
-NOT_OBJECTS = [None, "", "null", "[]", '[{"status": "a"}]', "7", '"text"', '{"status": "a"', "{} {}"]
+NOT_OBJECTS = [None, "", "null", "[]", "[{}]", "7", '"text"', '{"status": "a"', "{} {}"]
 
 
 def _time(draw):

@@ -6,7 +6,7 @@ import pytest
 
 from coinsift.runtime import build_session
 from tests.awkward import write_awkward_source
-from tests.support import session_like
+from tests.support import session_like, write_source
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,17 @@ def awkward_source(tmp_path_factory):
     return write_awkward_source(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out(tmp_path):
+    """A folder to write into, which does not exist yet."""
+    return str(tmp_path / "out")
+
+
 @pytest.fixture(scope="session")
 def large_spark(spark):
     """A session that takes the paths that large tables take: shuffles, salts and many tasks."""

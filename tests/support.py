@@ -3,14 +3,16 @@
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -46,7 +48,8 @@ def arrow_table(entity, rows, feed=False):
     rows = list(rows)
     feed = feed or any(RECEIVED_AT in row for row in rows)
     schema = to_arrow_schema(entity.feed_schema if feed else entity.schema)
-    return pa.Table.from_pylist([_completed(entity, n, row) for n, row in enumerate(rows, 1)], schema)
+    completed = [_completed(entity, number, row) for number, row in enumerate(rows, 1)]
+    return pa.Table.from_pylist(completed, schema)
 
 
 def frame(spark, entity, rows, feed=False):
@@ -136,7 +139,28 @@ def assert_same(actual, expected, ordered=False):
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder):
+    """The Parquet files anywhere under `folder`."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def largest_share(df):
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def area_under_roc(scores, labels):
+    """The chance that a positive outranks a negative, from pandas columns."""
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    excess = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return excess / (positives * negatives)
 
 
 def session_like(spark, broadcasts=True, partitions=8):

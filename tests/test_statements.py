@@ -19,30 +19,42 @@ ORDERED = {
 }
 
 
-class AgreesWithStatement:
-    """A subclass provides the fixture `setting`: a session and a source folder."""
+@pytest.fixture(scope="class")
+def folder(request):
+    return request.getfixturevalue(request.cls.tables)
+
+
+@pytest.fixture(scope="class")
+def results(request, folder):
+    session, by_name = request.getfixturevalue(request.cls.session), jobs()
+    with side_by_side(request, lambda name: by_name[name](session, folder).toArrow()) as running:
+        yield running
+
 
-    @pytest.fixture(scope="class")
-    def results(self, request, setting):
-        with side_by_side(request, lambda name: jobs()[name](*setting).toArrow()) as running:
-            yield running
+class AgreesWithStatement:
+    """A subclass names the fixtures that give the `session` and the folder of `tables`."""
 
     @pytest.mark.parametrize("name", sorted(STATEMENTS))
-    def test_job(self, name, results, setting):
-        expected = run_in_duckdb(STATEMENTS[name], setting[1])
+    def test_job(self, name, results, folder):
+        expected = run_in_duckdb(STATEMENTS[name], folder)
         assert_same(results[name].result(), expected, ordered=name in ORDERED)
 
 
 class TestSampleTables(AgreesWithStatement):
-    @pytest.fixture(scope="class")
-    def setting(self, spark, source):
-        return spark, source
+    session, tables = "spark", "source"
 
 
 class TestAwkwardTablesPlannedAsLarge(AgreesWithStatement):
-    @pytest.fixture(scope="class")
-    def setting(self, large_spark, awkward_source):
-        return large_spark, awkward_source
+    session, tables = "large_spark", "awkward_source"
+
+
+class TestEmptyTables(AgreesWithStatement):
+    session, tables = "spark", "empty_source"
+
+    @pytest.mark.parametrize("name", sorted(set(jobs()) - set(STATEMENTS)))
+    def test_job_without_statement(self, name, results):
+        one_row_per_table = {"compact_tables": 2, "seed_database": 4}
+        assert len(results[name].result()) == one_row_per_table.get(name, 0)
 
 
 def test_every_statement_belongs_to_a_job():

@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.frames import from_rows, union_all
+from coinsift.functions.draws import DEFAULT_SEED
 from coinsift.model import ENTITIES
 from coinsift.operators import monitoring
 from coinsift.operators.quality import admit
@@ -17,6 +18,7 @@ from coinsift.sources.exchange import Source
 from coinsift.streaming.control import DEFAULT_INTERVAL, wait_for
 from coinsift.streaming.replication import MAX_FILES, start_polling, start_sync_service
 from coinsift.sync.cycle import POLL_LOOKBACK, SYNCED_SCHEMA, feed_cycle, poll_cycle
+from coinsift.sync.seeded import SeededDatabase
 from coinsift.sync.warehouse import Replica, Warehouse
 
 _STATUS_SCHEMA = (
@@ -24,6 +26,20 @@ _STATUS_SCHEMA = (
 )
 
 
+def generate(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    users: int = 100,
+    seed: int = DEFAULT_SEED,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Create a source folder with an invented, labelled data set, to try things out on."""
+    database = SeededDatabase(spark, source_dir)
+    database.fill(users, now or datetime.now(UTC), seed)
+    return database.audit()
+
+
 def cycle(
     spark: SparkSession, warehouse_dir: str, source_dir: str, *, until: datetime | None = None
 ) -> DataFrame:
@@ -84,13 +100,8 @@ def reconcile(spark: SparkSession, warehouse_dir: str, database: Database) -> Da
     """
 
     def compare(replica: Replica) -> DataFrame:
-        entity = replica.entity
-        admissible, _ = admit(database.read(spark, entity), entity)
-        live, stored = (
-            monitoring.row_digests(rows, entity.key, entity.analytic_schema.names)
-            for rows in (admissible, replica.read())
-        )
-        return monitoring.reconcile(live, stored, entity.key, entity.name)
+        admissible, _ = admit(database.read(spark, replica.entity), replica.entity)
+        return monitoring.reconcile(admissible, replica.read(), replica.entity)
 
     return union_all(map(compare, Warehouse(spark, warehouse_dir)))
 

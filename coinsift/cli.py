@@ -7,7 +7,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from coinsift import catalog
 from coinsift.functions.times import utc
 from coinsift.operators.anomalies import Rules
+from coinsift.plans import AS_OF
 from coinsift.runtime import build_session
 from coinsift.sources.database import Database
 from coinsift.sources.published import FORMATS, current_edition, publish
@@ -63,7 +64,8 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(parameter.name, **settings)
             continue
         if not required:
-            settings |= {"default": parameter.default, "help": "default: %(default)s"}
+            default = datetime.now(UTC) if parameter.default is AS_OF else parameter.default
+            settings |= {"default": default, "help": "default: %(default)s"}
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **settings)
 
 

@@ -28,6 +28,12 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def conformed(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `df` that `schema` names, in its order and types."""
+    casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return df.selectExpr(*casts)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

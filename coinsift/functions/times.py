@@ -20,11 +20,9 @@ def utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant(moment: datetime | Column | None) -> Column:
+def instant(moment: datetime | None) -> Column:
     """A point in time as a column; None reads the clock."""
-    if moment is None:
-        return F.current_timestamp()
-    return moment if isinstance(moment, Column) else F.lit(utc(moment))
+    return F.current_timestamp() if moment is None else F.lit(utc(moment))
 
 
 def epoch_micros(moment: datetime) -> int:

@@ -18,6 +18,7 @@ CLUSTERS = 5
 MAX_ITERATIONS = 50
 
 _USERS_PER_TASK = 500_000
+_MIN_TASKS = 8
 
 
 def _traits() -> list[Column]:
@@ -56,7 +57,7 @@ class Clustering:
             return cls([0.0] * len(scaling[0]), scaling[1], [[0.0] * len(scaling[0])])
         points = cls(*scaling, [])._with_point(baselines)
         # The starting centres are sampled per partition, so the layout is fixed first.
-        tasks = math.ceil(count / _USERS_PER_TASK)
+        tasks = max(_MIN_TASKS, math.ceil(count / _USERS_PER_TASK))
         laid_out = points.repartition(tasks, "user_id").sortWithinPartitions("user_id")
         fitted = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3).fit(
             laid_out.select(array_to_vector("point").alias("features"))

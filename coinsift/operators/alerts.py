@@ -45,16 +45,19 @@ def derive_alerts(tx: DataFrame) -> DataFrame:
     return tx.where(is_flagged()).select(*_alert_columns(), *clean_columns("created_at"))
 
 
-def first_alerts(versions: DataFrame) -> DataFrame:
-    """One alert per transaction, from the first of its versions to arrive flagged."""
-    raised = versions.where(is_flagged()).select(
-        *_alert_columns(), F.col(RECEIVED_AT).alias("raised_at")
-    )
+def alerts_on_arrival(versions: DataFrame) -> DataFrame:
+    """The alert that each flagged version of a transaction would raise when it arrives."""
+    raised_at = F.col(RECEIVED_AT).alias("raised_at")
+    return versions.where(is_flagged()).select(*_alert_columns(), raised_at)
+
+
+def first_alerts(raised: DataFrame) -> DataFrame:
+    """Each transaction's earliest one among `alerts_on_arrival`."""
     return first_per_key(raised, ["transaction_id"], ["raised_at"])
 
 
 def flagged_without_alert(
-    tx: DataFrame, alerts: DataFrame, now: datetime | Column | None = None
+    tx: DataFrame, alerts: DataFrame, now: datetime | None = None
 ) -> DataFrame:
     """The flagged transactions that no alert names, with the seconds they have waited by `now`."""
     covered = alerts.select("transaction_id").distinct()

@@ -19,6 +19,9 @@ from coinsift.operators import timeline
 from coinsift.operators.features import amount_vs_baseline, with_amount_scores
 from coinsift.operators.reports import HIGH_RISK_ABOVE, VELOCITY_COUNT
 
+# The columns of a feed that `screen` looks at.
+SCREENED = ("transaction_id", RECEIVED_AT, "user_id", "usd_amount", "country_code", "risk_score")
+
 _FINDING = ("transaction_id", "user_id", "usd_amount", "created_at")
 _RULE_INPUTS = (*_FINDING, "country_code", "risk_score", "is_flagged")
 
@@ -134,8 +137,7 @@ def label_agreement(tx: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def screen(arrivals: DataFrame, baselines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The arriving versions that meet a row rule or stand out from their sender's baseline."""
-    inputs = ("user_id", "usd_amount", "country_code", "risk_score")
-    versions = arrivals.select("transaction_id", RECEIVED_AT, *inputs)
+    versions = arrivals.select(*SCREENED)
     scored = with_amount_scores(versions.distinct(), baselines, probe=versions)
     met = {**rules.row_rules(), "above_baseline": rules.above_baseline()}
     return scored.where(reduce(or_, met.values())).select(

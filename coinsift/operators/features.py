@@ -15,9 +15,11 @@ from coinsift.functions import measures as M
 from coinsift.functions.cleaning import clean_columns, cleaned
 from coinsift.functions.draws import DEFAULT_SEED, Draws
 from coinsift.functions.times import HOUR, utc_day
+from coinsift.model import TRANSACTIONS
 from coinsift.operators import timeline
 from coinsift.operators.graph import wallet_connections
 from coinsift.operators.skew import lookup, measured
+from coinsift.operators.versions import identity
 from coinsift.runtime import concurrently
 
 TEST_SHARE = 0.3
@@ -77,7 +79,7 @@ def with_amount_scores(
         "amount_ratio": F.try_divide(amount.cast("double") * count, total.cast("double")),
         "amount_z": F.when(F.abs(z) <= _NEGLIGIBLE_Z, 0.0).otherwise(z),
     }
-    joined = lookup(tx, baselines, ["user_id"], _ID, probe=probe)
+    joined = lookup(tx, baselines, ["user_id"], identity(tx, TRANSACTIONS), probe=probe)
     return joined.withColumns(scores).select(*tx.columns, *scores)
 
 

@@ -14,6 +14,7 @@ from coinsift.functions.times import HOUR, floor_to, utc_day
 from coinsift.model import RECEIVED_AT, TEXT, Entity
 from coinsift.operators.ordering import with_earlier_max
 from coinsift.operators.skew import lookup
+from coinsift.operators.versions import as_earliest_version, last_copy, latest
 
 SLOW_FROM = timedelta(seconds=5)
 
@@ -81,26 +82,48 @@ def sync_lag(feed: DataFrame, entity: Entity, slow_from: timedelta = SLOW_FROM)
     )
 
 
-def row_digests(df: DataFrame, key: str, columns: Sequence[str], *keep: str) -> DataFrame:
-    """Each row as its `key`, the columns to `keep` and a 64-bit `digest` of its `columns`.
+def _digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. The hash skips nulls, so which columns are null is hashed too."""
+    nulls = (f"isnull({name})" for name in columns)
+    return F.expr(f"xxhash64({', '.join([*columns, *nulls])})")
 
-    The hash skips nulls, so which columns are null is hashed too.
+
+def _differences(pairs: DataFrame, entity: Entity) -> DataFrame:
+    source, target = F.col("in_source"), F.col("in_target")
+    counts = pairs.agg(
+        F.count(source).alias("source_rows"),
+        F.count(target).alias("target_rows"),
+        F.count_if(target.isNull()).alias("missing_keys"),
+        F.count_if(source.isNull()).alias("extra_keys"),
+        F.count_if(source != target).alias("changed_keys"),
+    )
+    return labelled(counts, table_name=entity.name)
+
+
+def reconcile(source: DataFrame, target: DataFrame, entity: Entity) -> DataFrame:
+    """Count the keys that `target` lacks, has too many or holds with other values than `source`.
+
+    Only keys and hashes are shuffled. Identical source rows count once.
     """
-    digest = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-    return df.select(key, *keep, digest.alias("digest"))
+    key, digest = entity.key, _digest(target.columns)
+    present = source.select(key, digest.alias("in_source")).distinct()
+    pairs = present.join(target.select(key, digest.alias("in_target")), key, "full")
+    return _differences(pairs, entity)
 
 
-def reconcile(source: DataFrame, target: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Count the missing, extra and changed keys between two sets of `row_digests`."""
-    ours, theirs = F.col("in_source"), F.col("in_target")
-    both = source.select(key, F.col("digest").alias("in_source")).join(
-        target.select(key, F.col("digest").alias("in_target")), key, "full"
-    )
-    counts = both.agg(
-        F.count(ours).alias("source_rows"),
-        F.count(theirs).alias("target_rows"),
-        F.count_if(theirs.isNull()).alias("missing_keys"),
-        F.count_if(ours.isNull()).alias("extra_keys"),
-        F.count_if(ours != theirs).alias("changed_keys"),
+def staleness(snapshot: DataFrame, feed: DataFrame, entity: Entity) -> DataFrame:
+    """`reconcile` a snapshot with the state that its feed has reached, reading each once.
+
+    A table that is polled for changes stands at the newest version of each row. One that is copied
+    whole stands at its last copy, which is the only way that a delete shows.
+    """
+    if not entity.cursor:
+        return reconcile(last_copy(feed), snapshot, entity)
+    key, order, digest = entity.key, entity.version_order, _digest(entity.columns)
+    delivered = latest(feed.select(key, *order, digest.alias("in_feed")), [key], order)
+    held = as_earliest_version(snapshot).select(
+        key, digest.alias("in_target"), F.struct(*order).alias("held_version")
     )
-    return labelled(counts, table_name=table_name)
+    still_current = F.col("held_version") >= F.struct(*order)
+    present = F.when(still_current, F.col("in_target")).otherwise(F.col("in_feed"))
+    return _differences(held.join(delivered, key, "full").withColumn("in_source", present), entity)

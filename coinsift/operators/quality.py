@@ -12,7 +12,8 @@ from coinsift.frames import labelled, union_all
 from coinsift.functions.cleaning import clean_columns
 from coinsift.functions.measures import row_count
 from coinsift.model import ENTITIES, ID, INT, Entity
-from coinsift.operators.skew import lookup
+from coinsift.operators.skew import lookup, measured
+from coinsift.sizes import reads_little
 
 # What the analytic columns can hold: counters, country codes and addresses.
 MAX_COUNTER = 65_535
@@ -120,20 +121,32 @@ def null_violations(df: DataFrame, entity: Entity) -> DataFrame:
     return labelled(named, table_name=entity.name)
 
 
-def duplicate_keys(history: DataFrame, entity: Entity) -> DataFrame:
-    """Ids that occur in several rows, and unique values that several ids claim."""
+def _repeated_ids(history: DataFrame, key: str) -> DataFrame:
+    counts = history.groupBy(key).agg(row_count().alias("rows")).where(F.col("rows") > 1)
+    return counts.select(F.col(key).cast("string"), "rows", F.lit(1).cast("bigint"))
+
+
+def _shared_values(history: DataFrame, column: str, key: str) -> DataFrame:
+    # Only hashes are shuffled to find the few suspects, whose texts are then compared exactly.
+    hashed = history.select(column, key, F.xxhash64(column).alias("digest"))
+    claims = hashed.groupBy("digest").agg((F.min(key) < F.max(key)).alias("is_shared"))
+    suspects = measured(claims.where("is_shared").select("digest"))
+    if reads_little(suspects):
+        hashed = hashed.join(suspects, "digest", "left_semi")
+    counts = hashed.groupBy(column).agg(row_count(), F.count_distinct(key).alias("ids"))
+    return counts.where(F.col("ids") > 1)
 
-    def repeated(column: str) -> DataFrame:
-        is_key = column == entity.key
-        ids = F.lit(1).cast("bigint") if is_key else F.count_distinct(entity.key)
-        values = history.groupBy(F.col(column).alias("key_value")).agg(
-            row_count().alias("row_count"), ids.alias("id_count")
-        )
-        found = values.where(F.col("row_count" if is_key else "id_count") > 1)
-        as_text = found.withColumn("key_value", F.col("key_value").cast("string"))
-        return labelled(as_text, table_name=entity.name, column_name=column)
 
-    return union_all(map(repeated, entity.unique_columns))
+def duplicate_keys(history: DataFrame, entity: Entity) -> DataFrame:
+    """Ids that occur in several rows, and unique values that several ids claim."""
+    key, *others = entity.unique_columns
+    found = {key: _repeated_ids(history, key)}
+    found |= {column: _shared_values(history, column, key) for column in others}
+    names = ("key_value", "row_count", "id_count")
+    return union_all(
+        labelled(values.toDF(*names), table_name=entity.name, column_name=column)
+        for column, values in found.items()
+    )
 
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

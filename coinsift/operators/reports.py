@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinsift.frames import labelled, union_all
@@ -16,6 +16,7 @@ from coinsift.functions.times import (
     HOUR,
     cut_to_millis,
     floor_to,
+    from_epoch_micros,
     instant,
     seconds_between,
     shifted,
@@ -29,9 +30,13 @@ LARGE_ABOVE = 1_000_000
 VELOCITY_COUNT = 5
 
 
-def newest_time(tx: DataFrame) -> Column:
-    """The time of the last transaction, which serves as the clock for a copy of the data."""
-    return tx.agg(F.max("created_at")).scalar()
+def newest_time(tx: DataFrame) -> datetime | None:
+    """The time of the last transaction, which serves as the clock for a copy of the data.
+
+    It is computed at once, so that filters on it reach the scan and skip the older files.
+    """
+    micros = tx.agg(F.unix_micros(F.max("created_at"))).first()[0]
+    return None if micros is None else from_epoch_micros(micros)
 
 
 def overall_summary(tx: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def user_baseline(tx: DataFrame) -> DataFrame:
     )
 
 
-def hourly_today(tx: DataFrame, now: datetime | Column | None = None) -> DataFrame:
+def hourly_today(tx: DataFrame, now: datetime | None = None) -> DataFrame:
     """The hourly metrics of the UTC day of `now`, newest hour first."""
     midnight = floor_to(instant(now), DAY)
     created = F.col("created_at")
@@ -111,7 +116,7 @@ def hourly_today(tx: DataFrame, now: datetime | Column | None = None) -> DataFra
 
 def recent_velocity(
     tx: DataFrame,
-    now: datetime | Column | None = None,
+    now: datetime | None = None,
     window: timedelta = HOUR,
     min_count: int = VELOCITY_COUNT,
 ) -> DataFrame:

@@ -11,6 +11,16 @@ from coinsift.functions.times import cut_to_millis
 from coinsift.model import RECEIVED_AT, Entity
 
 
+def as_earliest_version(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows in the shape of feed rows. Their null arrival time sorts before any other."""
+    return snapshot.withColumn(RECEIVED_AT, F.lit(None).cast("timestamp"))
+
+
+def identity(rows: DataFrame, entity: Entity) -> list[str]:
+    """The columns that tell `rows` apart: the key, and in a feed also the arrival time."""
+    return [name for name in (entity.key, RECEIVED_AT) if name in rows.columns]
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in `order`.
 
@@ -34,5 +44,5 @@ def current_versions(versions: DataFrame, entity: Entity) -> DataFrame:
 
 
 def last_copy(feed: DataFrame) -> DataFrame:
-    """The newest copy in a feed that delivers the whole table each time, identical rows once."""
-    return feed.where(F.col(RECEIVED_AT) == feed.agg(F.max(RECEIVED_AT)).scalar()).distinct()
+    """The newest copy in a feed that delivers the whole table each time."""
+    return feed.where(F.col(RECEIVED_AT) == feed.agg(F.max(RECEIVED_AT)).scalar())

@@ -13,5 +13,6 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-# The default clock of the jobs that stamp or age rows. It is fixed so that reruns agree.
+# The default clock of the jobs that stamp or age rows. It is fixed so that reruns agree; the
+# command line passes the real time instead.
 AS_OF = datetime(2025, 4, 8, tzinfo=UTC)

@@ -159,7 +159,7 @@ def screening_stream(
     if not is_published(spark, f"{root}/baselines"):
         publish(amount_baselines(source.snapshot(TRANSACTIONS)), f"{root}/baselines")
     baselines = read_published(spark, f"{root}/baselines")
-    feed = source.feed_stream(TRANSACTIONS, max_files)
+    feed = source.feed_stream(TRANSACTIONS, max_files).select(*anomalies.SCREENED)
 
     def screen(batch: DataFrame) -> DataFrame:
         return anomalies.screen(batch, baselines, rules)

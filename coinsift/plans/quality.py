@@ -16,7 +16,6 @@ from coinsift.model import (
     Entity,
 )
 from coinsift.operators import monitoring, quality
-from coinsift.operators.versions import last_copy, latest
 from coinsift.sources.exchange import Source
 
 
@@ -72,23 +71,8 @@ def sync_lag_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_replica(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count, per table, the keys by which the snapshot differs from the source's present state.
-
-    A table that is polled for changes stands at the newest version of each row. One that is copied
-    whole stands at its last copy, which is the only way that a delete shows.
-    """
+    """Count, per table, the keys by which the snapshot differs from the source's present state."""
     source = Source(spark, source_dir)
-
-    def compare(entity: Entity) -> DataFrame:
-        def digests(rows: DataFrame, *keep: str) -> DataFrame:
-            return monitoring.row_digests(rows, entity.key, entity.columns, *keep)
-
-        if entity.cursor:
-            versions = digests(source.history(entity), *entity.version_order)
-            present = latest(versions, [entity.key], entity.version_order)
-        else:
-            present = last_copy(digests(source.feed(entity), RECEIVED_AT))
-        replica = digests(source.snapshot(entity))
-        return monitoring.reconcile(present, replica, entity.key, entity.name)
-
-    return union_all(map(compare, REPLICATED))
+    return union_all(
+        monitoring.staleness(source.snapshot(one), source.feed(one), one) for one in REPLICATED
+    )

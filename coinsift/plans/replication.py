@@ -24,8 +24,9 @@ from coinsift.model import (
 )
 from coinsift.operators import extraction
 from coinsift.operators.reports import overall_summary
+from coinsift.operators.versions import as_earliest_version
 from coinsift.runtime import concurrently, output_dir
-from coinsift.sources.exchange import Source, as_earliest_version
+from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish
 from coinsift.sources.table import Table
 from coinsift.streaming.control import wait_for

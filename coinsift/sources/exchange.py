@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coinsift.model import RECEIVED_AT, TIME, Entity
+from coinsift.frames import conformed, from_rows
+from coinsift.model import ENTITIES, REPLICATED, Entity
+from coinsift.operators.versions import as_earliest_version
+from coinsift.runtime import concurrently
 from coinsift.sources import files
+from coinsift.sources.published import writer
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
@@ -29,11 +32,6 @@ def require_columns(df: DataFrame, schema: StructType, name: str) -> None:
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")
 
 
-def as_earliest_version(snapshot: DataFrame) -> DataFrame:
-    """Snapshot rows in the shape of feed rows. Their null arrival time sorts before any other."""
-    return snapshot.withColumn(RECEIVED_AT, F.lit(None).cast(TIME))
-
-
 class Source:
     """A folder of snapshots and feeds.
 
@@ -46,6 +44,20 @@ class Source:
         self._folder = folder.rstrip("/")
         self._strict = strict
 
+    def create(self) -> None:
+        """Create the snapshots and feeds that do not exist yet, without rows."""
+        schemas = {entity.snapshot: entity.schema for entity in ENTITIES.values()}
+        schemas |= {entity.feed: entity.feed_schema for entity in REPLICATED}
+
+        def create_one(name: str) -> None:
+            writer(from_rows(self.spark, [], schemas[name])).mode("ignore").save(self._path(name))
+
+        concurrently(self.spark, create_one, schemas)
+
+    def insert(self, entity: Entity, rows: DataFrame) -> None:
+        """Append `rows` to a snapshot, matched by column name."""
+        writer(conformed(rows, entity.schema)).mode("append").save(self._path(entity.snapshot))
+
     def snapshot(self, entity: Entity) -> DataFrame:
         """The full copy of a table, with one row per key."""
         return self._read(entity.snapshot, entity.schema)
@@ -70,8 +82,11 @@ class Source:
         """The snapshot as a stream of inserts, for a table that grows by new files."""
         return self._stream(entity.snapshot, entity.schema, max_files)
 
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
     def _locate(self, name: str, schema: StructType) -> str:
-        path = f"{self._folder}/{name}.parquet"
+        path = self._path(name)
         if self._strict:
             try:
                 require_columns(self.spark.read.parquet(path), schema, name)

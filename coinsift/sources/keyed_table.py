@@ -14,9 +14,6 @@ from coinsift.sizes import broadcast_if_few
 from coinsift.sources.scratch import Scratch
 from coinsift.sources.table import MONTH, Table
 
-# How many appended batches may pile up before `upsert` rewrites them into fewer files.
-MAX_BATCHES = 60
-
 # Settling may rewrite every month, so `upsert` waits until the recent rows reach this share.
 SETTLE_SHARE = 0.02
 
@@ -84,13 +81,12 @@ class KeyedTable:
     def upsert(self, versions: DataFrame) -> None:
         """Add a batch, at a cost that depends on its own size. Adding it twice does no harm."""
         self.recent.append(versions)
-        if self.recent.loads() < MAX_BATCHES:
+        if not self.recent.is_fragmented():
             return
         if self.recent.size_in_bytes() >= SETTLE_SHARE * self.settled.size_in_bytes():
             self.settle()
         else:
-            self.recent.purge()
-            self.recent.replace(latest(self.recent.read(), self.key, self.order))
+            self.recent.tidy()
 
     def merge(self, versions: DataFrame) -> None:
         """Merge `versions` into the settled rows now.

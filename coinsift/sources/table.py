@@ -8,12 +8,13 @@ changes nothing, and readers never see half a write. One job writes a table at a
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from coinsift.frames import as_schema, from_rows
+from coinsift.frames import as_schema, conformed, from_rows
 from coinsift.functions.times import month_key
 from coinsift.sizes import reads_little
 from coinsift.sources import files
@@ -23,6 +24,9 @@ from coinsift.sources.scratch import Scratch
 MONTH = "ym"
 _LOAD = "load"
 
+# How many appends may pile up before `tidy` rewrites the small ones.
+MAX_LOADS = 60
+
 
 def _load_of(folder: str) -> str:
     return folder.partition("/")[0]
@@ -75,12 +79,11 @@ class Table:
 
     def size_in_bytes(self, months: Collection[int] | None = None) -> int:
         """The stored size of the table, or of some months."""
-        paths = (f"{self.path}/{folder}" for folder in self.folders(months))
-        return sum(files.size_in_bytes(self.spark, path) for path in paths)
+        return self._size(self.folders(months))
 
-    def loads(self) -> int:
-        """The number of writes whose files make up the table."""
-        return len({_load_of(folder) for folder in self.folders()})
+    def is_fragmented(self) -> bool:
+        """Whether the table consists of the files of too many writes."""
+        return len(set(map(_load_of, self.folders()))) >= MAX_LOADS
 
     def revision(self) -> int:
         """A number that rises with every change of the table."""
@@ -92,10 +95,7 @@ class Table:
 
     def scan(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows with their month. A filter on `ym` skips the other months' folders."""
-        paths = [f"{self.path}/{folder}" for folder in self.folders(months)]
-        if not paths:
-            return from_rows(self.spark, [], self._scanned)
-        return self._reader().parquet(*paths).drop(_LOAD)
+        return self._scan(self.folders(months))
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows of the table, or of some months, in its schema."""
@@ -116,7 +116,7 @@ class Table:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of the distinct `rows` whose `key` the table does not hold yet.
 
-        In a monthly table the key must determine the month; only those months are searched.
+        In a monthly table the time must be part of the key; older rows are then not searched.
         """
         fresh = rows.select(self.schema.names).distinct()
         if not self.folders():
@@ -125,18 +125,36 @@ class Table:
         with Scratch(self.spark) as scratch:
             # Once its size is known, a small batch is sent to the stored keys and not the reverse.
             fresh = fresh if reads_little(fresh) else scratch.hold(fresh)
-            stored = self.read(self.months_in(fresh) if self.month_of else None)
+            stored = self._since_earliest(fresh) if self.month_of else self.read()
             # As a struct, in which null equals null.
             identity = F.struct(*key).alias("_key")
             known = stored.select(identity).join(fresh.select(identity), "_key", "left_semi")
             self.append(fresh.select("*", identity).join(known, "_key", "left_anti"))
+        self.tidy()
+
+    def tidy(self) -> None:
+        """If the table is fragmented, rewrite its newest appends as one.
+
+        It goes back for as long as the older ones are no larger than all that follows them, so a
+        row is rewritten only logarithmically often. The files that this replaces are deleted by
+        the next such rewrite, when their readers have long finished.
+        """
+        if not self.is_fragmented():
+            return
+        self.purge()
+        loads = [list(folders) for _, folders in groupby(self.folders(), _load_of)]
+        newest, size = [], 0
+        while loads and (len(loads) > MAX_LOADS // 2 or self._size(loads[-1]) <= size):
+            size += self._size(loads[-1])
+            newest += loads.pop()
+        self._swap(newest, self._write(self._scan(newest).hint("rebalance", *self._partition)))
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
         """Take out all rows, or those of `months`, and add `rows` in the same step.
 
         Nothing is shuffled: as in `append`, each task sorts and writes the rows that it has.
         """
-        self._swap(months, self._write(self._shaped(rows)))
+        self._swap(self.folders(months), self._write(self._shaped(rows)))
 
     def replace_clustered(
         self, rows: DataFrame, months: Collection[int] | None = None, tasks: int | None = None
@@ -148,15 +166,11 @@ class Table:
         """
         order = [*self._partition, *self._sort_by]
         ranges = self._shaped(rows).repartitionByRange(*([tasks] if tasks else []), *order)
-        self._swap(months, self._write(ranges))
+        self._swap(self.folders(months), self._write(ranges))
 
     def drop(self, months: Collection[int] | None = None) -> None:
         """Take all rows, or those of `months`, out of the table without reading them."""
-        self._swap(months, [])
-
-    def months_in(self, rows: DataFrame) -> set[int]:
-        """The months that `rows` would be stored under."""
-        return {row[0] for row in rows.select(month_key(self.month_of)).distinct().collect()}
+        self._swap(self.folders(months), [])
 
     def unused_folders(self) -> list[str]:
         """The folders on storage that are no part of the table: replaced or never finished."""
@@ -175,8 +189,7 @@ class Table:
         return [path for path in self.unused_folders() if not files.discard(self.spark, path)]
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        casts = [f"cast(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
-        shaped = rows.selectExpr(*casts)
+        shaped = conformed(rows, self.schema)
         return shaped.withColumn(MONTH, month_key(self.month_of)) if self.month_of else shaped
 
     def _write(self, shaped: DataFrame, batch: Column | None = None) -> list[str]:
@@ -192,14 +205,26 @@ class Table:
         writer(ordered).mode("append").partitionBy(partition).save(target)
         loads = files.children(self.spark, self.path, f"{_LOAD}={name}")
         folders = [folder for load in loads for folder in self._leaves(load)]
-        if folders and (partition or not self._reader().parquet(target).isEmpty()):
+        if folders and (partition or not self._scan(folders).isEmpty()):
             return folders
         files.discard(self.spark, f"{self.path}/{_LOAD}={name}")
         return []
 
-    def _reader(self) -> DataFrameReader:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return from_rows(self.spark, [], self._scanned)
         schema = StructType([*self._scanned, StructField(_LOAD, StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop(_LOAD)
+
+    def _since_earliest(self, rows: DataFrame) -> DataFrame:
+        micros = rows.agg(F.min(F.unix_micros(self.month_of))).first()[0]
+        start = F.timestamp_micros(F.lit(micros).cast("bigint"))
+        months = self.scan().where(F.col(MONTH) >= month_key(start))
+        return months.where(F.col(self.month_of) >= start)
+
+    def _size(self, folders: Collection[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
 
     def _leaves(self, load: str) -> list[str]:
         if not self.month_of:
@@ -207,8 +232,7 @@ class Table:
         months = files.children(self.spark, f"{self.path}/{load}", f"{MONTH}=")
         return [f"{load}/{month}" for month in months]
 
-    def _swap(self, months: Collection[int] | None, added: list[str]) -> None:
-        replaced = set(self.folders(months))
+    def _swap(self, replaced: Collection[str], added: list[str]) -> None:
         kept = [folder for folder in self.folders() if folder not in replaced]
         self._commit(kept + added, self.mark())
 

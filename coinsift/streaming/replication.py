@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinsift.functions.times import cut_to_millis
 from coinsift.model import Entity
-from coinsift.sources.exchange import Source, as_earliest_version
+from coinsift.operators.versions import as_earliest_version
+from coinsift.sources.exchange import Source
 from coinsift.sources.keyed_table import KeyedTable
 from coinsift.streaming.control import DEFAULT_INTERVAL, start
 from coinsift.sync.cycle import CycleFailed

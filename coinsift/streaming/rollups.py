@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinsift.operators.rollups import HOURLY
 from coinsift.streaming.control import DEFAULT_INTERVAL, start
-from coinsift.sync.rollups import MaintainedRollup, RollupTable
+from coinsift.sync.rollups import MaintainedRollup, RollupTable, contributions
 
 
 def follow_inserts_hourly(
@@ -33,4 +33,5 @@ def follow_changes(
     interval: timedelta | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep a rollup of a stream in which later versions replace a transaction's earlier ones."""
-    return start(feed, lambda batch, _: rollup.refresh(batch), checkpoint_dir, interval)
+    versions = contributions(feed)
+    return start(versions, lambda batch, _: rollup.refresh(batch), checkpoint_dir, interval)

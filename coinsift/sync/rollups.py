@@ -10,7 +10,7 @@ from coinsift.functions.times import cut_to_millis
 from coinsift.model import RECEIVED_AT, TRANSACTIONS
 from coinsift.operators.rollups import Rollup
 from coinsift.operators.skew import lookup
-from coinsift.sources.exchange import as_earliest_version
+from coinsift.operators.versions import as_earliest_version
 from coinsift.sources.keyed_table import REPLACED, KeyedTable
 from coinsift.sources.scratch import Scratch
 from coinsift.sources.table import MONTH
@@ -21,7 +21,8 @@ _MEASURED = ("usd_amount", "risk_score", "is_flagged")
 _REVISION = "revision"
 
 
-def _contributions(versions: DataFrame) -> DataFrame:
+def contributions(versions: DataFrame) -> DataFrame:
+    """The columns of transaction versions that a rollup depends on."""
     updated = cut_to_millis("updated_at").alias("updated_at")
     return versions.select(*_ID, *_PLACED_BY, *_MEASURED, updated, RECEIVED_AT)
 
@@ -63,7 +64,7 @@ class MaintainedRollup:
         self._facts = KeyedTable(
             spark,
             f"{root}/contributions",
-            _contributions(from_rows(spark, [], TRANSACTIONS.feed_schema)).schema,
+            contributions(from_rows(spark, [], TRANSACTIONS.feed_schema)).schema,
             key=_ID,
             order=TRANSACTIONS.version_order,
             month_of="created_at",
@@ -78,7 +79,7 @@ class MaintainedRollup:
         if self._facts.settled.folders() or self._facts.recent.folders():
             return
         self.groups.load(self._rollup.of(snapshot))
-        self._facts.load(_contributions(as_earliest_version(snapshot)))
+        self._facts.load(contributions(as_earliest_version(snapshot)))
 
     def refresh(self, versions: DataFrame) -> None:
         """Apply feed rows. Versions that are already applied, or outdated, change nothing.
@@ -88,7 +89,7 @@ class MaintainedRollup:
         """
         rollup, key = self._rollup, self._rollup.key
         with Scratch(self._spark) as scratch:
-            changes = scratch.hold(self._facts.newer(_contributions(versions), _PLACED_BY))
+            changes = scratch.hold(self._facts.newer(contributions(versions), _PLACED_BY))
             months = self._facts.months_touched(changes)
             if not months:
                 return

@@ -11,11 +11,11 @@ from coinsift.frames import from_rows
 from coinsift.functions.cleaning import is_flagged
 from coinsift.functions.draws import DEFAULT_SEED
 from coinsift.functions.measures import total
-from coinsift.model import ENTITIES, MERCHANTS, TRANSACTIONS, USERS, WALLETS, Entity
+from coinsift.model import MERCHANTS, TRANSACTIONS, USERS, WALLETS, Entity
 from coinsift.operators import quality, seeding
 from coinsift.operators.writes import with_defaults
 from coinsift.runtime import concurrently
-from coinsift.sources.table import Table
+from coinsift.sources.exchange import Source
 
 # The transactions generated per user.
 NORMAL_PER_USER = 10
@@ -29,22 +29,23 @@ _AUDIT_SCHEMA = (
 
 
 class SeededDatabase:
-    """The seven source tables under one folder, in `tables` by name."""
+    """A source folder with generated rows, which every job can read like a real one."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.tables = {
-            name: Table(spark, f"{root}/{name}", entity.schema) for name, entity in ENTITIES.items()
-        }
+        self.source = Source(spark, folder)
 
     def fill(self, users: int, now: datetime, seed: int = DEFAULT_SEED) -> None:
-        """Create the tables unless they exist, and generate the data set of so many `users`."""
-        for table in self.tables.values():
-            table.create()
+        """Create the tables unless they exist, and generate the data set of so many `users`.
+
+        A table that has rows is left as it is, so a run that failed can simply be repeated.
+        """
+        self.source.create()
 
         def store(entity: Entity, rows: DataFrame) -> DataFrame:
-            self.tables[entity.name].replace(with_defaults(rows, entity, now))
-            return self.tables[entity.name].read()
+            if self.source.snapshot(entity).isEmpty():
+                self.source.insert(entity, with_defaults(rows, entity, now))
+            return self.source.snapshot(entity)
 
         store(MERCHANTS, seeding.generate_merchants(self._spark).coalesce(1))
         accounts = store(USERS, seeding.generate_users(self._spark, users, seed))
@@ -56,7 +57,7 @@ class SeededDatabase:
 
     def audit(self) -> DataFrame:
         """The stored rows, flags, orphans and repeats of each filled table, sorted by name."""
-        stored = {entity.name: self.tables[entity.name].read() for entity in _FILLED}
+        stored = {entity.name: self.source.snapshot(entity) for entity in _FILLED}
         orphans = quality.orphan_keys(stored)
 
         def check(entity: Entity) -> tuple:

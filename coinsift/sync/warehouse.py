@@ -12,8 +12,9 @@ from coinsift.functions.times import epoch_micros, from_epoch_micros
 from coinsift.model import RECEIVED_AT, REPLICATED, TEXT, TIME, Entity
 from coinsift.operators.extraction import Cursor, next_cursor
 from coinsift.operators.quality import REASONS, admit
+from coinsift.operators.versions import as_earliest_version
 from coinsift.runtime import concurrently, together
-from coinsift.sources.exchange import Source, as_earliest_version
+from coinsift.sources.exchange import Source
 from coinsift.sources.files import Record
 from coinsift.sources.keyed_table import KeyedTable
 from coinsift.sources.table import Table

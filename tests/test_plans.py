@@ -21,6 +21,8 @@ def columns_read(plan):
         ("large_transactions", "GreaterThan(usd_amount,1000000.00)"),
         ("large_amount_anomalies", "GreaterThan(usd_amount,10000000.00)"),
         ("geographic_anomalies", "In(country_code, [CN,KP,RU])"),
+        ("hourly_today", "GreaterThanOrEqual(created_at,"),
+        ("velocity_last_hour", "GreaterThanOrEqual(created_at,"),
     ],
 )
 def test_the_filter_reaches_the_scan(spark, small_source, name, condition):

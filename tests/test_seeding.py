@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from coinsift.model import TRANSACTIONS, USERS, WALLETS
+from coinsift.model import ENTITIES, TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import seeding as generators
 from coinsift.plans import AS_OF, seeding
 from coinsift.sources.exchange import Source
@@ -112,13 +112,14 @@ def test_nothing_is_planted_without_an_owned_wallet(spark, tmp_path):
 
 def test_the_seed_alone_decides_the_database(spark, large_spark, out):
     first, again = SeededDatabase(spark, f"{out}/a"), SeededDatabase(large_spark, f"{out}/b")
-    for database in (first, again):
+    for database in (first, again, first):
         database.fill(40, AS_OF)
-    for name, table in first.tables.items():
-        assert_same(table.read(), again.tables[name].read())
+    for entity in ENTITIES.values():
+        assert_same(first.source.snapshot(entity), again.source.snapshot(entity))
     other_users = generators.generate_users(spark, 40, seed=1)
     assert rows_of(other_users) != rows_of(generators.generate_users(spark, 40))
-    audit = by_key(first.audit(), *first.audit().columns)
+    report = first.audit()
+    audit = by_key(report, *report.columns)
     assert 40 <= audit["Wallets"][0] <= 200
     assert audit == {
         "Merchants": (20, 0, 0, 0),
@@ -131,8 +132,9 @@ def test_the_seed_alone_decides_the_database(spark, large_spark, out):
 def test_the_audit_notices_orphans_and_repeats(spark, out):
     database = SeededDatabase(spark, out)
     database.fill(3, AS_OF)
-    users, wallets = (database.tables[entity.name] for entity in (USERS, WALLETS))
-    users.append(users.read().where("user_id = 1"))
-    wallets.append(wallets.read().where("wallet_id = 1").replace(1, 99, ["wallet_id", "user_id"]))
+    users, wallets = database.source.snapshots(USERS, WALLETS)
+    stray = wallets.where("wallet_id = 1").replace(1, 99, ["wallet_id", "user_id"])
+    database.source.insert(USERS, users.where("user_id = 1"))
+    database.source.insert(WALLETS, stray)
     audit = by_key(database.audit(), "table_name", "orphan_count", "duplicate_count")
     assert (audit["Users"], audit["Wallets"]) == ((0, 1), (1, 1))

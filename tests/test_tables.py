@@ -173,7 +173,7 @@ def test_a_merge_rewrites_only_the_months_that_lose_a_row(request, session, out)
 
 @pytest.mark.parametrize(("settle_share", "settled_rows"), [(0, 4), (1_000, 1)])
 def test_upserted_batches_do_not_pile_up(spark, out, monkeypatch, settle_share, settled_rows):
-    monkeypatch.setattr(keyed_table, "MAX_BATCHES", 3)
+    monkeypatch.setattr("coinsift.sources.table.MAX_LOADS", 3)
     monkeypatch.setattr(keyed_table, "SETTLE_SHARE", settle_share)
     table = keyed(spark, out)
     table.load(from_rows(spark, [(0, 0, JANUARY)], VERSIONS))
@@ -181,10 +181,22 @@ def test_upserted_batches_do_not_pile_up(spark, out, monkeypatch, settle_share,
         table.upsert(from_rows(spark, [(0, version, MARCH), (number, 1, MARCH)], VERSIONS))
     assert by_key(table.read(), "id", "version") == {0: 9, 1: 1, 2: 1, 3: 1, 4: 1}
     assert table.count() == 5
-    assert table.recent.loads() < 3
+    assert not table.recent.is_fragmented()
     assert table.settled.read().count() == settled_rows
 
 
+def test_small_appends_are_merged_while_large_ones_stay(spark, out, monkeypatch):
+    monkeypatch.setattr("coinsift.sources.table.MAX_LOADS", 4)
+    table = Table(spark, out, "id bigint")
+    table.append(spark.range(50_000))
+    large = local_files(table.read())
+    for last in range(50_001, 50_005):
+        table.append_missing(spark.range(49_990, last), ["id"])
+    assert table.read().count() == table.read().distinct().count() == 50_004
+    assert len(table.folders()) == 3
+    assert large < local_files(table.read())
+
+
 def test_compaction_collapses_wallets_and_keeps_every_transaction(spark, awkward_source, out):
     expected = """
         WITH w AS (FROM src_wallets UNION ALL BY NAME FROM wallet_feed),

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from coinsift.functions import measures as M
 from coinsift.functions.cleaning import clean_columns, is_flagged
 from coinsift.functions.times import cut_to_millis, instant, seconds_between
-from coinsift.model import ALERTS, RECEIVED_AT
-from coinsift.operators.skew import lookup
-from coinsift.operators.versions import first_per_key
+from coinsift.model import ALERTS, RECEIVED_AT, TRANSACTIONS
+from coinsift.operators.skew import lookup, narrowed
+from coinsift.operators.versions import current_versions, first_per_key
 
 # Words in a flag's reason and the alert type each stands for; the first one found decides.
 ALERT_TYPES = {
@@ -57,11 +57,20 @@ def first_alerts(raised: DataFrame) -> DataFrame:
 
 
 def flagged_without_alert(
-    tx: DataFrame, alerts: DataFrame, now: datetime | None = None
+    versions: DataFrame, alerts: DataFrame, now: datetime | None = None
 ) -> DataFrame:
-    """The flagged transactions that no alert names, with the seconds they have waited by `now`."""
+    """The transactions whose current version is flagged but that no alert names.
+
+    Each comes with the seconds it has waited by `now`.
+    """
     covered = alerts.select("transaction_id").distinct()
-    uncovered = tx.where(is_flagged()).join(covered, "transaction_id", "left_anti")
+
+    def flagged_and_uncovered(rows: DataFrame) -> DataFrame:
+        return rows.where(is_flagged()).join(covered, "transaction_id", "left_anti")
+
+    ever = flagged_and_uncovered(versions.select("transaction_id", "is_flagged").distinct())
+    contenders = narrowed(versions, ever.select("transaction_id"))
+    uncovered = flagged_and_uncovered(current_versions(contenders, TRANSACTIONS))
     return uncovered.select(
         *clean_columns("transaction_id", "user_id", "usd_amount", "risk_score"),
         seconds_between("created_at", instant(now)).alias("waiting_seconds"),

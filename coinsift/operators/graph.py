@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinsift.frames import from_rows
 from coinsift.functions import measures as M
 from coinsift.functions.cleaning import is_flagged
 from coinsift.functions.times import cut_to_millis
 from coinsift.operators.components import component_labels
-from coinsift.operators.skew import lookup, repeated_lookup
+from coinsift.operators.skew import Join, lookup, repeated_lookup
 from coinsift.sources.scratch import Scratch, materialize
 
 DAMPING = 0.85
@@ -24,6 +25,7 @@ STEPS_PER_WRITE = 5
 
 # No wallet has id 0, so it is free to stand for the value that is shared out among all wallets.
 _POOL = 0
+_TRANSITION_SCHEMA = "sender bigint, receiver bigint, share double"
 
 
 def _wallet(name: str) -> Column:
@@ -110,22 +112,17 @@ def wallet_components(tx: DataFrame) -> DataFrame:
 
 
 def _transitions(flows: DataFrame, wallets: DataFrame, count: int, damping: float) -> DataFrame:
-    """One PageRank iteration as weighted edges, so that it needs no global sum.
+    """The damped part of one PageRank iteration as weighted edges, so that it needs no global sum.
 
-    A wallet's rank is what it got along edges plus an equal share of the pool. Wallets pay the
-    undamped part of their rank into the pool, or all of it if they send nothing. The pool's own
-    edges pass on the shares that the wallets hold in it.
+    A wallet's rank is what it got along edges plus an equal share of the pool. Wallets that send
+    nothing pay into the pool. The pool's own edges pass on the shares that the wallets hold in it.
     """
     share = F.col("usd").cast("double") / F.col("sent").cast("double") * damping
-    along_edges = lookup(flows, wallets, ["sender"], ["receiver"]).select(
-        "sender", "receiver", share.alias("share")
-    )
-    into_pool = wallets.select(
-        "sender",
-        F.lit(_POOL).alias("receiver"),
-        F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping).alias("share"),
-    )
-    own = along_edges.unionByName(into_pool)
+    paying = lookup(flows, wallets, ["sender"], ["receiver"]).select("sender", "receiver", share)
+    idle = wallets.where(F.col("sent").isNull()).select("sender", F.lit(_POOL), F.lit(damping))
+    # Keeps the pool in existence even if no wallet is idle.
+    upkeep = from_rows(flows.sparkSession, [(_POOL, _POOL, 0.0)], _TRANSITION_SCHEMA)
+    own = upkeep.union(paying).union(idle)
     from_pool = own.groupBy("receiver").agg(
         F.lit(_POOL).alias("sender"), F.try_divide(F.sum("share"), F.lit(count)).alias("share")
     )
@@ -146,13 +143,15 @@ def flow_rank(
         wallets = scratch.hold(ends.groupBy("sender").agg(F.sum("usd").alias("sent")))
         count = wallets.count()
         transitions = scratch.hold(_transitions(flows, wallets, count, damping))
-        held = spark.range(_POOL, _POOL + 1, 1, 1).toDF("sender").withColumn("value", F.lit(1.0))
+        held = from_rows(spark, [(_POOL, 1.0)], "sender bigint, value double")
+        undamped = F.when(F.col("sender") == _POOL, 1 - damping).otherwise(0.0)
         with repeated_lookup(transitions, ["sender"], ["receiver"]) as with_edges:
             for iteration in range(1, iterations + 1):
                 held = (
                     with_edges(held, "inner")
                     .groupBy(F.col("receiver").alias("sender"))
-                    .agg(F.sum(F.col("value") * F.col("share")).alias("value"))
+                    .agg(F.sum(F.col("value") * F.col("share")).alias("inflow"))
+                    .select("sender", (F.col("inflow") + undamped).alias("value"))
                 )
                 if iteration % STEPS_PER_WRITE == 0 or iteration == iterations:
                     held = scratch.hold(held, "ranks")
@@ -162,37 +161,40 @@ def flow_rank(
         return materialize(ranks.toDF("wallet_id", "flow_rank"))
 
 
+def _spread_taint(reached: DataFrame, with_moves: Join) -> DataFrame:
+    """One step: wallets whose time has just `improved` offer their later moves' times onward."""
+    carries = F.col("improved") & (F.col("at") >= F.col("since"))
+    kept_or_offered = _rows(
+        "sender since before",
+        ("sender", "since", "since"),
+        (F.when(carries, F.col("receiver")), "at", F.lit(None)),
+    )
+    return _earliest(with_moves(reached, "left").select(kept_or_offered).dropna(subset="sender"))
+
+
+def _earliest(times: DataFrame) -> DataFrame:
+    improved = ~F.min("since").eqNullSafe(F.min("before"))
+    return times.groupBy("sender").agg(F.min("since").alias("since"), improved.alias("improved"))
+
+
 def _earliest_taint(moves: DataFrame, scratch: Scratch) -> DataFrame:
     """For each `sender`, the time `since` which it holds tainted money.
 
-    Earliest arrival by relaxation. Only wallets whose time has just improved make offers, and the
-    search ends when there are none, however long the chains are.
+    Earliest arrival by relaxation, which ends when no time improves, however long the chains are.
+    Between two writes only the wallets at the front of the search are shuffled.
     """
     direct = moves.where("flagged").groupBy(F.col("receiver").alias("sender"))
     reached = direct.agg(F.min("at").alias("since"), F.lit(True).alias("improved"))
     onward = moves.where(~F.col("flagged") & (F.col("sender") != F.col("receiver")))
-    carries = F.col("improved") & (F.col("at") >= F.col("since"))
-    kept_or_offered = _rows(
-        "sender since before",
-        ("wallet_id", "since", "since"),
-        (F.when(carries, F.col("receiver")), "at", F.lit(None)),
-    )
+    passed_on = F.when(~F.col("improved"), F.col("since")).alias("before")
     with repeated_lookup(onward, ["sender"], ["receiver", "at"]) as with_moves:
-        while True:
+        while not (front := reached.where("improved")).isEmpty():
             for _ in range(STEPS_PER_WRITE):
-                reached = (
-                    with_moves(reached.withColumn("wallet_id", F.col("sender")), "left")
-                    .select(kept_or_offered)
-                    .where(F.col("sender").isNotNull())
-                    .groupBy("sender")
-                    .agg(
-                        F.min("since").alias("since"),
-                        (~F.min("since").eqNullSafe(F.min("before"))).alias("improved"),
-                    )
-                )
-            reached = scratch.hold(reached, "reached")
-            if reached.where("improved").isEmpty():
-                return reached.drop("improved")
+                front = _spread_taint(front, with_moves)
+            times = front.select("sender", "since", passed_on)
+            known = reached.select("sender", "since", "since")
+            reached = scratch.hold(_earliest(times.union(known)), "reached")
+    return reached.drop("improved")
 
 
 def flagged_funds_reach(tx: DataFrame) -> DataFrame:

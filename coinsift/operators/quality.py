@@ -12,8 +12,7 @@ from coinsift.frames import labelled, union_all
 from coinsift.functions.cleaning import clean_columns
 from coinsift.functions.measures import row_count
 from coinsift.model import ENTITIES, ID, INT, Entity
-from coinsift.operators.skew import lookup, measured
-from coinsift.sizes import reads_little
+from coinsift.operators.skew import lookup, narrowed
 
 # What the analytic columns can hold: counters, country codes and addresses.
 MAX_COUNTER = 65_535
@@ -130,10 +129,8 @@ def _shared_values(history: DataFrame, column: str, key: str) -> DataFrame:
     # Only hashes are shuffled to find the few suspects, whose texts are then compared exactly.
     hashed = history.select(column, key, F.xxhash64(column).alias("digest"))
     claims = hashed.groupBy("digest").agg((F.min(key) < F.max(key)).alias("is_shared"))
-    suspects = measured(claims.where("is_shared").select("digest"))
-    if reads_little(suspects):
-        hashed = hashed.join(suspects, "digest", "left_semi")
-    counts = hashed.groupBy(column).agg(row_count(), F.count_distinct(key).alias("ids"))
+    suspects = narrowed(hashed, claims.where("is_shared").select("digest"))
+    counts = suspects.groupBy(column).agg(row_count(), F.count_distinct(key).alias("ids"))
     return counts.where(F.col("ids") > 1)
 
 

@@ -29,6 +29,9 @@ _MIN_SIGHTINGS = 10
 
 _SALT = "_salt"
 
+# Joins a dimension to facts that were prepared beforehand; its second argument is the join type.
+Join = Callable[[DataFrame, str], DataFrame]
+
 
 def _digest(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
@@ -134,10 +137,21 @@ def measured(aggregate: DataFrame) -> DataFrame:
     return aggregate if reads_little(aggregate) else materialize(aggregate)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the `rows` that match none of `keys`, if those turn out few enough to broadcast.
+
+    Otherwise all rows stay. This saves a later shuffle's work where only `keys` can matter to it.
+    """
+    if reads_little(rows):
+        return rows
+    keys = materialize(keys)
+    return rows.join(keys, keys.columns, "left_semi") if reads_little(keys) else rows
+
+
 @contextmanager
 def repeated_lookup(
     facts: DataFrame, key: Sequence[str], spread_by: Sequence[str]
-) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+) -> Iterator[Join]:
     """Yield a function that joins a dimension, as the left side, to `facts`.
 
     For iterative jobs: large facts are salted, shuffled and sorted once and then cached, so each

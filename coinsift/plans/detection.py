@@ -11,7 +11,6 @@ from coinsift.model import ALERTS, TRANSACTIONS
 from coinsift.operators import alerts, anomalies, timeline
 from coinsift.operators.anomalies import DEFAULT_RULES, Rules
 from coinsift.operators.features import amount_baselines
-from coinsift.operators.versions import current_versions
 from coinsift.plans import AS_OF
 from coinsift.runtime import output_dir
 from coinsift.sources.exchange import Source
@@ -101,8 +100,7 @@ def flagged_without_alert(
 ) -> DataFrame:
     """Find currently flagged transactions that no alert covers, and how long they have waited."""
     source = Source(spark, source_dir)
-    current = current_versions(source.history(TRANSACTIONS), TRANSACTIONS)
-    return alerts.flagged_without_alert(current, source.history(ALERTS), now)
+    return alerts.flagged_without_alert(source.history(TRANSACTIONS), source.history(ALERTS), now)
 
 
 def _findings(monitor: monitors.Monitor) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from coinsift.inputs import read_transactions
 from coinsift.model import TRANSACTIONS
 from coinsift.operators.rollups import HOURLY, USER_DAILY
-from coinsift.runtime import output_dir
+from coinsift.runtime import output_dir, with_shuffle_partitions
 from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish
 from coinsift.streaming.control import wait_for
 from coinsift.streaming.rollups import follow_changes, follow_inserts_hourly
 from coinsift.sync.rollups import MaintainedRollup, RollupTable
 
+# A stream has one state store per shuffle partition, and one row per hour needs only a few.
+HOURLY_STATE_PARTITIONS = 4
+
 
 def hourly_metrics(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
@@ -54,7 +57,8 @@ def hourly_metrics_stream(
 ) -> DataFrame:
     """Keep the hourly rollup current as files of new transactions arrive."""
     root = f"{output_dir(spark, out_dir)}/hourly_metrics_stream"
-    inserts = Source(spark, source_dir, strict=True).insert_stream(TRANSACTIONS, max_files)
+    session = with_shuffle_partitions(spark, HOURLY_STATE_PARTITIONS)
+    inserts = Source(session, source_dir, strict=True).insert_stream(TRANSACTIONS, max_files)
     hours = RollupTable(spark, root, HOURLY)
     wait_for(follow_inserts_hourly(inserts, hours, f"{root}/checkpoint", interval))
     return hours.read()

@@ -19,6 +19,7 @@ from coinsift.sources import files
 # Bounds the size of a file. Quoted line breaks make CSV unsplittable, so it also bounds a task.
 MAX_ROWS_PER_FILE = 5_000_000
 
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # The options under which each format gives back exactly what was written.
@@ -39,8 +40,10 @@ FORMATS = {
 
 def writer(df: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     """A writer for one of `FORMATS`."""
-    # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
-    df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # The default INT96 timestamps carry no statistics, so time filters could skip nothing. Only
+    # the session can choose otherwise; there is no writer option for it.
+    if df.sparkSession.conf.get(_TIMESTAMP_SETTING, None) is None:
+        df.sparkSession.conf.set(_TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
     options = {**FORMATS[file_format], "maxRecordsPerFile": MAX_ROWS_PER_FILE}
     return df.write.format(file_format).options(**options)
 

@@ -81,6 +81,8 @@ def _sync(replica: Replica, batch: DataFrame) -> Synced:
     )
 
     def write() -> int:
+        if batch.isEmpty():
+            return before.keys
         replica.append(batch)
         return replica.table.count()
 

@@ -27,6 +27,7 @@ class Progress:
     """How far a table has been synced. Times are microseconds since the epoch.
 
     Attributes:
+        loaded: Whether the snapshot has been taken in.
         cycles: The number of completed sync cycles.
         keys: The number of keys that the table had after the last load or cycle.
         received_through: The arrival time of the last batch taken from the feed.
@@ -34,6 +35,7 @@ class Progress:
         cursor_id: The greatest id at that time.
     """
 
+    loaded: bool = False
     cycles: int = 0
     keys: int = 0
     received_through: int | None = None
@@ -91,14 +93,15 @@ class Replica:
 
     def load(self, snapshot: DataFrame) -> None:
         """Fill the table from a snapshot and then store its cursor, unless that has been done."""
-        if self._progress.revision():
+        progress = self.progress()
+        if progress.loaded:
             return
         _, cursor = together(
             self.spark,
             lambda: self._take(as_earliest_version(snapshot), self.table.load),
             lambda: next_cursor(snapshot, self.entity),
         )
-        self.record(Progress(keys=self.table.count()).reaching(cursor))
+        self.record(replace(progress.reaching(cursor), loaded=True, keys=self.table.count()))
 
     def merge(self, versions: DataFrame) -> None:
         """Merge feed rows into the table's files at once; best for a large backlog."""
@@ -117,8 +120,7 @@ class Replica:
         """Remove the rows of a monthly table that are older than `keep` at `now`."""
         self.table.settle()
         maintenance.expire(self.table.settled, keep, now)
-        if self._progress.revision():
-            self.record(replace(self.progress(), keys=self.table.count()))
+        self.record(replace(self.progress(), keys=self.table.count()))
 
     def _take(self, versions: DataFrame, store: Callable[[DataFrame], None]) -> None:
         accepted, rejected = admit(versions, self.entity)

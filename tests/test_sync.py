@@ -79,6 +79,17 @@ def test_a_failed_cycle_keeps_earlier_tables_and_is_made_up_for(
     ]
 
 
+def test_a_snapshot_can_be_loaded_after_the_first_cycle(spark, tmp_path, out):
+    feed = [arriving(1, transaction_id=1, status="completed", updated_at=at(seconds=1))]
+    source = Source(spark, write_source(tmp_path, src_transactions=[{}, {}], transaction_feed=feed))
+    warehouse = Warehouse(spark, out)
+    feed_cycle(warehouse, source.feed)
+    replica = warehouse["transactions"]
+    replica.load(source.snapshot(TRANSACTIONS))
+    assert by_key(replica.read(), "transaction_id", "status") == {1: "completed", 2: "pending"}
+    assert replica.progress().cursor == (at(seconds=1), 1)
+
+
 def test_reports_on_a_warehouse_count_a_rescored_transaction_once(spark, tmp_path, out):
     folder = write_source(
         tmp_path,

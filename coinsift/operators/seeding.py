@@ -7,7 +7,7 @@ cluster. The generators name only the columns they draw; `writes.with_defaults`
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coinsift.frames import from_rows
 from coinsift.functions.draws import DEFAULT_SEED, Draws
+from coinsift.functions.times import millis
 from coinsift.model import COINS, DOLLARS, SCORE
 from coinsift.operators.ordering import number_rows
 from coinsift.operators.skew import lookup
@@ -54,6 +55,7 @@ MERCHANT_ROWS = (
 
 VERIFIED_SHARE = 0.7
 MAX_WALLETS = 5
+RUN_GAP = timedelta(seconds=30)
 
 _ROWS_PER_TASK = 2_000_000
 
@@ -67,6 +69,8 @@ class Profile:
         ip_prefix: The leading numbers of the sender's address.
         period: How far before the clock the transactions may lie.
         flag_reason: The reason they are flagged for, or None if they are not.
+        usd_digits: The decimal places of the dollar amount; -3 gives whole thousands.
+        run_length: So many successive transactions come from one wallet, `RUN_GAP` apart.
     """
 
     name: str
@@ -84,6 +88,8 @@ class Profile:
     ip_prefix: Sequence[int]
     period: timedelta
     flag_reason: str | None
+    usd_digits: int = 2
+    run_length: int = 1
 
 
 NORMAL = Profile(
@@ -122,6 +128,18 @@ LARGE_WITHDRAWAL = Profile(
     flag_reason="Large amount transaction",
 )
 
+# One profile per anomaly rule. The last three differ from `NORMAL` in just what their rule tests.
+PATTERNS = {
+    "large_amount": replace(LARGE_WITHDRAWAL, usd_amount=(10_000_001, 52_000_000)),
+    "geographic": replace(
+        NORMAL, name="watched", countries=("RU", "CN", "KP"), flag_reason="High risk country"
+    ),
+    "round_amount": replace(
+        NORMAL, name="split", usd_amount=(1_000, 9_000), usd_digits=-3, flag_reason="Round pattern"
+    ),
+    "velocity": replace(NORMAL, name="burst", run_length=8, flag_reason="Rapid pattern"),
+}
+
 
 def _ids(spark: SparkSession, name: str, count: int, first: int = 1) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
@@ -196,7 +214,12 @@ class Senders:
         spark = self._numbered.sparkSession
         draws = Draws(seed, F.lit(profile.name), "transaction_id")
         ids = _ids(spark, "transaction_id", count if self.count else 0, first_id)
-        picks = ids.withColumn("_pick", draws.integer("wallet", 1, max(self.count, 1)))
+        in_run = (F.col("transaction_id") - first_id) % profile.run_length
+        run = Draws(seed, F.lit(profile.name), F.col("transaction_id") - in_run)
+        last_at = F.unix_micros(run.moment("time", now, profile.period))
+        ahead = (profile.run_length - 1 - in_run) * millis(RUN_GAP) * 1_000
+        dollars = F.round(draws.uniform("dollars", *profile.usd_amount), profile.usd_digits)
+        picks = ids.withColumn("_pick", run.integer("wallet", 1, max(self.count, 1)))
         drawn = (draws.integer(f"ip{place}", 0, 254) for place in range(len(profile.ip_prefix), 4))
         sent = lookup(picks, self._numbered, ["_pick"], ["transaction_id"]).drop("_pick")
         return sent.withColumns(
@@ -205,7 +228,7 @@ class Senders:
                 "to_address": _address(draws, "address"),
                 "amount": draws.uniform("amount", *profile.amount).cast(COINS),
                 "currency": draws.choice("currency", profile.currencies),
-                "usd_amount": draws.uniform("dollars", *profile.usd_amount).cast(DOLLARS),
+                "usd_amount": dollars.cast(DOLLARS),
                 "fee": draws.uniform("fee", *profile.fee).cast(COINS),
                 "transaction_type": draws.choice("type", profile.types),
                 "status": draws.choice("status", profile.statuses, profile.status_out_of),
@@ -216,6 +239,6 @@ class Senders:
                 "flag_reason": F.lit(profile.flag_reason).cast("string"),
                 "ip_address": F.concat_ws(".", *map(F.lit, profile.ip_prefix), *drawn),
                 "country_code": draws.choice("country", profile.countries),
-                "created_at": draws.moment("time", now, profile.period),
+                "created_at": F.timestamp_micros(last_at - ahead),
             }
         )

@@ -10,9 +10,10 @@ Which keys count as hot decides only how the work is divided, never the result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,10 @@ def _digest(key: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of `key` by their hash, with the number of pieces to cut each one into."""
+    """The hashes of the hot values of `key`, listed by the number of pieces to cut them into."""
 
     key: Sequence[str]
-    pieces: Mapping[int, int] = field(default_factory=dict)
+    pieces: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -54,8 +55,7 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has a hot key."""
-        listed = ", ".join(f"{digest}L" for digest in self.pieces)
-        return F.expr(f"{_digest(self.key)} IN ({listed})" if self else "false")
+        return self._among(chain(*self.pieces.values())) if self else F.lit(False)
 
     def scatter(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Assign each row to one piece of its key, by the values of `spread_by`."""
@@ -69,9 +69,12 @@ class HotKeys:
             return dimension
         return dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
+    def _among(self, digests: Iterable[int]) -> Column:
+        return F.expr(f"{_digest(self.key)} IN ({', '.join(f'{one}L' for one in digests)})")
+
     def _piece_count(self) -> Column:
-        entries = ", ".join(f"{digest}L, {count}" for digest, count in self.pieces.items())
-        return F.when(self.matches(), F.expr(f"map({entries})[{_digest(self.key)}]")).otherwise(1)
+        counts = (F.when(self._among(digests), count) for count, digests in self.pieces.items())
+        return F.coalesce(*counts, F.lit(1))
 
 
 def hot_keys_by(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
@@ -95,7 +98,8 @@ def hot_keys_by(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     found = [{} for _ in keys]
     for key_no, digest, count in commonest:
         if digest is not None and count > piece:
-            found[key_no][digest] = math.ceil(count / piece)
+            # Powers of two keep the number of lists small, however many keys are hot.
+            found[key_no].setdefault(2 ** math.ceil(math.log2(count / piece)), []).append(digest)
     return list(map(HotKeys, keys, found))
 
 

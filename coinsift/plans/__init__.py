@@ -5,6 +5,9 @@ parameters are keywords with defaults. A job that writes takes `out_dir`. Withou
 writes to a new folder under `spark.checkpoint.dir`. Given the same `out_dir` again, it replaces
 its results there or, if it is incremental, carries on from where it stopped.
 
+A streaming job takes what has arrived and ends, unless it is given an `interval` to keep running
+at. `max_files` bounds its batches.
+
 Where a result can be stated in plain SQL, `sql/<job>.sql` does so for DuckDB, and the tests hold
 the job to it.
 """

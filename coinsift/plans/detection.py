@@ -23,35 +23,38 @@ from coinsift.streaming.control import wait_for
 def velocity_anomalies(
     spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find, over all history, transactions that came too fast after their user's earlier ones."""
+    """List each transaction at which its user had reached the limit for the trailing window."""
     return anomalies.velocity_anomalies(read_transactions(spark, source_dir), rules)
 
 
 def large_amount_anomalies(
     spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find all transactions above the dollar limit."""
+    """List every transaction above the dollar limit."""
     return anomalies.row_anomalies(read_transactions(spark, source_dir), "large_amount", rules)
 
 
 def baseline_amount_anomalies(
     spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find transactions far above their user's usual amounts."""
+    """List the amounts that exceed their own user's mean by too many standard deviations.
+
+    This catches what is huge for one user although it is below the general limit.
+    """
     return anomalies.baseline_anomalies(read_transactions(spark, source_dir), rules)
 
 
 def geographic_anomalies(
     spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find transactions sent from a country on the watch list."""
+    """List what was sent from a watched country, wherever the sender lives."""
     return anomalies.row_anomalies(read_transactions(spark, source_dir), "geographic", rules)
 
 
 def round_amount_anomalies(
     spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find transactions of round dollar amounts, a sign of structuring."""
+    """List exact multiples of the round unit, which suggest a sum split up to avoid notice."""
     return anomalies.row_anomalies(read_transactions(spark, source_dir), "round_amount", rules)
 
 
@@ -63,7 +66,10 @@ def anomalies_report(
     rules: Rules = DEFAULT_RULES,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Run the five rules and publish one report of every transaction that they catch."""
+    """Publish each transaction that breaks a rule once, with the names of the rules it breaks.
+
+    The rules are those for country, risk score, large and round amounts, and velocity.
+    """
     report = anomalies.anomalies_report(read_transactions(spark, source_dir), rules)
     return publish(report, f"{output_dir(spark, out_dir)}/anomalies_report", file_format)
 
@@ -71,7 +77,10 @@ def anomalies_report(
 def detector_label_agreement(
     spark: SparkSession, source_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Measure each rule's precision and recall against the source's flags, to tune the limits."""
+    """Score each rule against the source's flags, with precision and recall.
+
+    Run it with other limits to see what changing them would catch and cost.
+    """
     return anomalies.label_agreement(read_transactions(spark, source_dir), rules)
 
 
@@ -82,12 +91,18 @@ def rapid_succession_bursts(
     gap: timedelta = timeline.BURST_GAP,
     min_count: int = timeline.BURST_COUNT,
 ) -> DataFrame:
-    """Group a user's rapidly successive transactions into bursts, one case for each."""
+    """Condense each run of closely spaced transactions into one row for an investigator.
+
+    A run ends at the first pause longer than `gap`, and counts from `min_count` transactions on.
+    """
     return timeline.bursts(read_transactions(spark, source_dir), gap, min_count)
 
 
 def derive_alerts(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store a typed and graded alert for each flagged transaction that this job has not seen."""
+    """Turn flagged transactions into stored alerts, typed by reason and graded by score.
+
+    A transaction that has an alert in `out_dir` gets no second one.
+    """
     derived = alerts.derive_alerts(read_transactions(spark, source_dir))
     key = ["transaction_id"]
     table = Table(spark, f"{output_dir(spark, out_dir)}/derived_alerts", derived.schema, key)
@@ -98,7 +113,10 @@ def derive_alerts(spark: SparkSession, source_dir: str, *, out_dir: str | None =
 def flagged_without_alert(
     spark: SparkSession, source_dir: str, *, now: datetime = AS_OF
 ) -> DataFrame:
-    """Find currently flagged transactions that no alert covers, and how long they have waited."""
+    """List the flags that nobody has raised an alert for, with their waiting time.
+
+    A flag that a later version cleared does not count.
+    """
     source = Source(spark, source_dir)
     return alerts.flagged_without_alert(source.history(TRANSACTIONS), source.history(ALERTS), now)
 
@@ -118,7 +136,10 @@ def velocity_stream(
     interval: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Watch the feed for users with too many transactions within a sliding window."""
+    """Report users as soon as a sliding window holds too many of their transactions.
+
+    A new window starts every five minutes. Returns one row per user and window.
+    """
     feed = Source(spark, source_dir, strict=True).feed_stream(TRANSACTIONS, max_files)
     root = f"{output_dir(spark, out_dir)}/velocity_stream"
     monitor = monitors.watch_velocity(feed, root, rules, lateness=lateness, interval=interval)
@@ -133,7 +154,10 @@ def alert_stream(
     interval: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Raise an alert as soon as a transaction arrives flagged, and never a second one."""
+    """Store an alert when a transaction first arrives flagged.
+
+    Later versions neither change the alert nor raise another.
+    """
     feed = Source(spark, source_dir, strict=True).feed_stream(TRANSACTIONS, max_files)
     root = f"{output_dir(spark, out_dir)}/alert_stream"
     return _findings(monitors.raise_alerts(feed, root, interval))
@@ -148,7 +172,7 @@ def screening_stream(
     interval: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Screen each arriving transaction against the rules and its sender's history.
+    """Check each arriving version against the limits and against what is usual for its sender.
 
     The senders' baselines are stored on the first start, so a restart judges by the same ones.
     """

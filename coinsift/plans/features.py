@@ -1,4 +1,8 @@
-"""Feature tables for model training."""
+"""Feature tables for model training.
+
+A single feature of a user's history is given only for transactions with a sender and, if it depends
+on the time, with a time.
+"""
 
 from __future__ import annotations
 
@@ -22,42 +26,42 @@ def ml_export(
     out_dir: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Publish the labelled transactions that model training starts from."""
+    """Publish seven cleaned columns per transaction for model training, the flag as `label`."""
     export = features.labelled_export(read_transactions(spark, source_dir))
     return publish(export, f"{output_dir(spark, out_dir)}/ml_export", file_format)
 
 
 def time_since_last(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each transaction the seconds since its user's previous one."""
+    """Add the seconds that the user waited before a transaction; null for their first."""
     return features.time_since_last(read_transactions(spark, source_dir))
 
 
 def daily_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each transaction the number that its user made on that day."""
+    """Add how many transactions the user made on the same UTC day."""
     return features.daily_frequency(read_transactions(spark, source_dir))
 
 
 def amount_vs_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Express each amount as a ratio to its user's mean and as a standard score."""
+    """Add how an amount compares with its user's: as a multiple of the mean, and in deviations."""
     return features.amount_vs_baseline(read_transactions(spark, source_dir))
 
 
 def rolling_hour_count(
     spark: SparkSession, source_dir: str, *, window: timedelta = HOUR
 ) -> DataFrame:
-    """Give each transaction the number that its user made in the trailing window."""
+    """Add how many transactions the user made in the window that ends with this one."""
     return features.rolling_count(read_transactions(spark, source_dir), window)
 
 
 def country_risk_feature(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each transaction the mean risk score of the country it was sent from."""
+    """Add how risky transactions from the same country are on average."""
     return features.country_risk(read_transactions(spark, source_dir))
 
 
 def transaction_features(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the model table: five families of features and three labels per transaction."""
+    """Publish amount, pace, country and wallet features in one table, with the three labels."""
     table = features.transaction_features(read_transactions(spark, source_dir))
     return publish(table, f"{output_dir(spark, out_dir)}/transaction_features")
 
@@ -65,7 +69,11 @@ def transaction_features(
 def feature_matrix(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn the labelled export into numeric vectors, and save their layout for later data."""
+    """Encode each transaction as a vector: user, amount, then country and type one-hot.
+
+    The layout is saved, so that later data can be encoded alike. The risk score is left out because
+    it gives the label away.
+    """
     export = features.labelled_export(read_transactions(spark, source_dir))
     encoding = Encoding.learn(export)
     with new_edition(spark, f"{output_dir(spark, out_dir)}/encoding") as folder:
@@ -80,7 +88,7 @@ def holdout_split(
     test_share: float = features.TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Split the labelled transactions into training and test rows, the same way every time."""
+    """Mark each transaction as 'train' or 'test' by a hash of its id, so that it never moves."""
     export = features.labelled_export(read_transactions(spark, source_dir))
     labels = export.select("transaction_id", "label")
     return features.with_split(labels, "transaction_id", test_share, seed)

@@ -11,41 +11,55 @@ from coinsift.sources.exchange import Source
 
 
 def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add the sender's country, identity level and risk, and the wallet's type and currency."""
+    """Put each transaction beside the details of its sender and source wallet.
+
+    No transaction is lost: the details are null where the user or wallet is unknown.
+    """
     tables = read_tables(spark, source_dir, TRANSACTIONS, USERS, WALLETS)
     return enrichment.enrich_transactions(*tables)
 
 
 def merchant_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the payments to merchants, with the merchant's name, category and risk level."""
+    """Put each payment link beside its transaction and merchant, if both are known."""
     tables = Source(spark, source_dir).snapshots(MERCHANT_TRANSACTIONS, TRANSACTIONS, MERCHANTS)
     return enrichment.merchant_payments(*tables)
 
 
 def alert_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show each alert with its transaction's amount and score and its user's name."""
+    """Put each alert beside the amount, score and username that it concerns."""
     return enrichment.alert_details(*read_tables(spark, source_dir, ALERTS, TRANSACTIONS, USERS))
 
 
 def alert_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Summarise the alert queue by severity and status."""
+    """Size up the alert queue per severity and status, to plan the investigators' work.
+
+    Gives the alerts, the unassigned ones, the dollars at stake, the oldest alert and the mean time
+    to resolve.
+    """
     return alerts.alert_backlog(*read_tables(spark, source_dir, ALERTS, TRANSACTIONS))
 
 
 def merchant_risk_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank the merchants of each risk level by the flagged volume they receive."""
+    """Show which merchants take the most flagged money compared with others of their risk level."""
     tables = Source(spark, source_dir).snapshots(MERCHANTS, MERCHANT_TRANSACTIONS, TRANSACTIONS)
     return enrichment.merchant_risk_exposure(*tables)
 
 
 def kyc_risk_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare volume, flags and alerts across identity levels and wallet types."""
+    """Show whether weaker identity checks and hot wallets go with more flags and alerts.
+
+    Transactions of an unknown user or wallet are counted under 'unmatched'.
+    """
     tables = read_tables(spark, source_dir, TRANSACTIONS, USERS, WALLETS, ALERTS)
     return enrichment.kyc_risk_breakdown(*tables)
 
 
 def user_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build one sheet per user from wallets, transactions, alerts and risky payments."""
+    """Gather on one line per user what an account check needs.
+
+    That is their wallets, volume, flags, dollars paid to risky merchants, open alerts, usual
+    country and last activity.
+    """
     tables = Source(spark, source_dir).snapshots(
         USERS, WALLETS, TRANSACTIONS, ALERTS, MERCHANT_TRANSACTIONS, MERCHANTS
     )
@@ -53,22 +67,28 @@ def user_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def wallet_connections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each wallet's transactions and distinct counterparties, out and in."""
+    """Show how often, and with how many others, each wallet sends and receives."""
     return graph.wallet_connections(read_transactions(spark, source_dir))
 
 
 def wallet_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group wallets into connected networks, with the flagged activity that each holds."""
+    """Give each wallet the network that transfers tie it into, with its size and flags.
+
+    A network is named after its lowest wallet id.
+    """
     return graph.wallet_components(read_transactions(spark, source_dir))
 
 
 def wallet_flow_rank(
     spark: SparkSession, source_dir: str, *, iterations: int = graph.RANK_ITERATIONS
 ) -> DataFrame:
-    """Rank wallets by how much of the network's money converges on them."""
+    """Find where money collects, by a PageRank that is weighted with the dollars sent."""
     return graph.flow_rank(read_transactions(spark, source_dir), iterations)
 
 
 def flagged_funds_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Follow flagged money forward in time to every wallet it could have reached."""
+    """Show which wallets flagged money may have passed to, and from what time on.
+
+    Money can only leave a wallet after it has arrived there, and failed transfers carry none.
+    """
     return graph.flagged_funds_reach(read_transactions(spark, source_dir))

@@ -20,13 +20,16 @@ from coinsift.sources.exchange import Source
 
 
 def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every missing value that the tables require and cannot fill in."""
+    """Name the table, row and column of each null that may not be one.
+
+    These are the source's required columns, and those for which the sync has no default.
+    """
     source = Source(spark, source_dir)
     return union_all(quality.null_violations(source.snapshot(one), one) for one in REPLICATED)
 
 
 def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every transaction value that its column's type cannot hold."""
+    """Name each negative id, bad address, out-of-range count and overlong text in a transaction."""
     return quality.domain_violations(read_transactions(spark, source_dir), TRANSACTIONS)
 
 
@@ -47,31 +50,41 @@ def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find ids that repeat in the history, and unique values that several ids have claimed."""
+    """Check snapshots and feeds together for repeated ids and for shared unique values.
+
+    A repeated id shows how many versions a row has. A name, email, address or hash is reported only
+    if different ids have held it.
+    """
     source = Source(spark, source_dir)
     checked = (USERS, WALLETS, TRANSACTIONS)
     return union_all(quality.duplicate_keys(source.history(one), one) for one in checked)
 
 
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find every row whose foreign key has no parent."""
+    """Name each foreign key value whose parent row is missing. Null keys pass."""
     source = Source(spark, source_dir)
     linked = (*REPLICATED, MERCHANT_TRANSACTIONS)
     return quality.orphan_keys({entity.name: source.snapshot(entity) for entity in linked})
 
 
 def default_fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how often, per day and column, the sync has to fill in a transaction's value."""
+    """Track the share of null and empty values per transaction column and day of arrival.
+
+    Defaults hide missing values from the reports, so a rising share is easy to overlook.
+    """
     return monitoring.fill_rates(Source(spark, source_dir).feed(TRANSACTIONS), TRANSACTIONS)
 
 
 def sync_lag_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show the transaction feed's latency, repeats and late rows hour by hour."""
+    """Track, per hour of arrival, how late and how often transactions are delivered.
+
+    Also counts the rows that polling by update time alone would have missed.
+    """
     return monitoring.sync_lag(Source(spark, source_dir).feed(TRANSACTIONS), TRANSACTIONS)
 
 
 def reconcile_replica(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count, per table, the keys by which the snapshot differs from the source's present state."""
+    """Measure how far each snapshot has fallen behind: its missing, extra and changed keys."""
     source = Source(spark, source_dir)
     return union_all(
         monitoring.staleness(source.snapshot(one), source.feed(one), one) for one in REPLICATED

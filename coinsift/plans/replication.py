@@ -42,7 +42,11 @@ _LOADED_SCHEMA = (
 
 
 def initial_load(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Create the five analytic tables and fill them from the snapshots, ready for syncing."""
+    """Start a warehouse from the five snapshots.
+
+    Returns each table's offered, stored and quarantined rows, and the cursor that syncing continues
+    from. A table that has been loaded is left alone.
+    """
     source = Source(spark, source_dir, strict=True)
     warehouse = Warehouse(spark, output_dir(spark, out_dir))
     warehouse.load(source)
@@ -62,9 +66,10 @@ def sync_cycle(
     out_dir: str | None = None,
     cutoffs: Sequence[datetime] = (datetime(2025, 4, 1, tzinfo=UTC),),
 ) -> DataFrame:
-    """Run a sync cycle up to each cutoff and a last one for the rest, and report on each.
+    """Catch a warehouse up with the feeds, in one cycle per cutoff and a last one for the rest.
 
-    Tables that were never loaded are first filled from their snapshots.
+    Tables that were never loaded are first filled from their snapshots. Returns what each cycle
+    fetched, refused and added per table.
     """
     source = Source(spark, source_dir, strict=True)
     warehouse = Warehouse(spark, output_dir(spark, out_dir))
@@ -81,7 +86,11 @@ def sync_service(
     interval: timedelta | None = None,
     max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """Stream the five feeds into the analytic tables, then count their rows by state."""
+    """Stream the five feeds into a warehouse, one stream per table.
+
+    When the streams end, returns each table's current rows counted by their level, type or status,
+    as a quick check of what arrived.
+    """
     warehouse = Warehouse(spark, output_dir(spark, out_dir))
     source = Source(spark, source_dir, strict=True)
     wait_for(*start_sync_service(source, warehouse, interval, max_files))
@@ -108,38 +117,48 @@ def _synced(spark: SparkSession, source_dir: str, out_dir: str | None, entity: E
 
 
 def sync_users(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Bring the users table up to each user's current version."""
+    """Load and merge the users, and return each one's current, cleaned row."""
     return _synced(spark, source_dir, out_dir, USERS)
 
 
 def sync_wallets(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Bring the wallets table up to the current owners and exact balances."""
+    """Load and merge the wallets; one that changed hands still has a single row."""
     return _synced(spark, source_dir, out_dir, WALLETS)
 
 
 def sync_merchants(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the merchants table up to date from whole copies, as it has no update time."""
+    """Load and merge the merchants, whose feed holds whole copies of the table.
+
+    Merchants have no update time, so an edit wins by arriving later. One that a later copy lacks
+    stays.
+    """
     return _synced(spark, source_dir, out_dir, MERCHANTS)
 
 
 def sync_transactions(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the monthly transactions table up to each transaction's current version."""
+    """Load and merge the transactions, and return each one's current, cleaned row.
+
+    A version with another creation time moves its transaction to that month's folder.
+    """
     return _synced(spark, source_dir, out_dir, TRANSACTIONS)
 
 
 def sync_alerts(spark: SparkSession, source_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Bring the alerts table up to each alert's last delivered state."""
+    """Load and merge the alerts; the last state to arrive is an alert's current one."""
     return _synced(spark, source_dir, out_dir, ALERTS)
 
 
 def sync_and_summarize(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Summarise the stored transactions before and after merging the feed into them."""
+    """Show what a sync does to the totals, by summarising the table before and after it.
+
+    Both summaries are read from the stored table, so neither counts quarantined rows.
+    """
     source, out = Source(spark, source_dir, strict=True), output_dir(spark, out_dir)
     replica = Replica(spark, out, TRANSACTIONS)
 
@@ -190,7 +209,10 @@ def wallet_upsert_stream(
     interval: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep an uncleaned mirror of the wallets under repeated and out-of-order updates."""
+    """Mirror the wallets as the source has them, nulls and all, from a stream of updates.
+
+    A late or repeated version never replaces a newer one. Returns one row per wallet.
+    """
     source = Source(spark, source_dir, strict=True)
     mirror = Mirror(spark, f"{output_dir(spark, out_dir)}/wallet_mirror", WALLETS)
     mirror.load(source.snapshot(WALLETS))
@@ -205,7 +227,10 @@ def extract_first_page(
     out_dir: str | None = None,
     batch_size: int = extraction.PAGE_SIZE,
 ) -> DataFrame:
-    """Deliver the oldest rows of each polled table as its first batch, and list them."""
+    """Save a first batch of each polled table: its oldest rows, with all their columns.
+
+    Returns the ids in each batch with their place in it. Undated rows come last.
+    """
     source, out = Source(spark, source_dir, strict=True), output_dir(spark, out_dir)
 
     def deliver(entity: Entity) -> DataFrame:
@@ -228,7 +253,11 @@ def extract_changes_paged(
     cursor_id: int = 200,
     page_size: int = extraction.PAGE_SIZE,
 ) -> DataFrame:
-    """Cut the transactions changed after a cursor into pages, losing none that share a time."""
+    """Divide the transactions that changed after a cursor into pages of equal size.
+
+    A page may end among rows with the same update time. Its last row is marked as the cursor for
+    the next one.
+    """
     positions = read_transactions(spark, source_dir).select("transaction_id", "updated_at")
     cursor = extraction.Cursor(cursor_at, cursor_id)
     changes = extraction.changes_after(positions, TRANSACTIONS, cursor)
@@ -242,7 +271,10 @@ def recover_late_rows(
     out_dir: str | None = None,
     lookback: timedelta = extraction.LOOKBACK,
 ) -> DataFrame:
-    """Add the versions that committed behind the cursor to a stored copy, and list them."""
+    """Look behind the cursor for versions that committed too late to be polled.
+
+    They are appended to a stored copy of the transactions and returned, so a second run finds none.
+    """
     source, out = Source(spark, source_dir, strict=True), output_dir(spark, out_dir)
     target = Table(spark, f"{out}/transaction_versions", TRANSACTIONS.feed_schema)
     if not target.folders():

@@ -1,4 +1,7 @@
-"""Risk reports over the transaction snapshot."""
+"""Risk reports over the current transactions.
+
+A missing amount or score counts as 0 and a missing sender as user 0. Ties go to the lower key.
+"""
 
 from __future__ import annotations
 
@@ -49,7 +52,7 @@ _STANDARD_REPORTS = (
 
 
 def overall_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Summarise all transactions in one row: count, users, volume, flags and risk."""
+    """Give the totals of the whole exchange in one row, whatever a transaction's status."""
     return reports.overall_summary(read_transactions(spark, source_dir))
 
 
@@ -60,12 +63,12 @@ def high_risk_transactions(
     threshold: float = reports.HIGH_RISK_ABOVE,
     top: int = reports.TOP,
 ) -> DataFrame:
-    """List the riskiest transactions among those scoring above the threshold."""
+    """Show the top risk scores above a threshold, flagged or not, as a queue for review."""
     return reports.high_risk_transactions(read_transactions(spark, source_dir), threshold, top)
 
 
 def busiest_users(spark: SparkSession, source_dir: str, *, top: int = reports.TOP) -> DataFrame:
-    """Show amount and risk statistics of the users with the most transactions."""
+    """Show the most active users with the size, spread and risk of what they send."""
     return reports.busiest_users(read_transactions(spark, source_dir), top)
 
 
@@ -76,17 +79,20 @@ def large_transactions(
     threshold: float = reports.LARGE_ABOVE,
     top: int = reports.TOP,
 ) -> DataFrame:
-    """List the largest transactions among those above the dollar threshold."""
+    """Show the top dollar amounts above a threshold."""
     return reports.large_transactions(read_transactions(spark, source_dir), threshold, top)
 
 
 def country_volumes(spark: SparkSession, source_dir: str, *, top: int = reports.TOP) -> DataFrame:
-    """Show volume, risk and flags of the countries that send the most money."""
+    """Show the countries that send the most money, with their mean risk and flags."""
     return reports.country_volumes(read_transactions(spark, source_dir), top)
 
 
 def hourly_today(spark: SparkSession, source_dir: str, *, now: datetime | None = None) -> DataFrame:
-    """Show today's metrics hour by hour; by default today is the day of the last transaction."""
+    """Show today's hours, newest first, with their count, volume, flags and risk.
+
+    Without `now`, today is the UTC day of the last transaction.
+    """
     tx = read_transactions(spark, source_dir)
     return reports.hourly_today(tx, now or reports.newest_time(tx))
 
@@ -99,23 +105,26 @@ def velocity_last_hour(
     window: timedelta = HOUR,
     min_count: int = reports.VELOCITY_COUNT,
 ) -> DataFrame:
-    """Find users who are transacting fast right now, by default as of the last transaction."""
+    """Show who is transacting too fast right now, busiest first.
+
+    Without `now`, the window ends at the last transaction.
+    """
     tx = read_transactions(spark, source_dir)
     return reports.recent_velocity(tx, now or reports.newest_time(tx), window, min_count)
 
 
 def user_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give every user's usual amounts and risk."""
+    """Describe what is usual for each user: mean, spread and maximum amount, and mean risk."""
     return reports.user_baseline(read_transactions(spark, source_dir))
 
 
 def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how transactions spread over the normal, medium and high risk bands."""
+    """Count the transactions scoring up to 30, up to 70 and above, with their percentages."""
     return reports.risk_distribution(read_transactions(spark, source_dir))
 
 
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the rows of the five main tables."""
+    """Count the users, wallets, merchants, transactions and alerts."""
     tables = zip(REPLICATED, read_tables(spark, source_dir, *REPLICATED), strict=True)
     return reports.table_counts({entity.name: rows for entity, rows in tables})
 
@@ -123,9 +132,10 @@ def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def standard_reports(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Deliver the five standard reports as files, and return a digest of their lines.
+    """Write the summary and the top risks, users, amounts and countries as five files.
 
-    The table's files are listed once, so all five reports see the same rows.
+    The table's files are listed once, so all five reports see the same rows. Returns each report's
+    lines with their subject and the measure that ranks them.
     """
     tx, out = read_transactions(spark, source_dir), output_dir(spark, out_dir)
 
@@ -153,7 +163,10 @@ def export_high_risk_files(
     out_dir: str | None = None,
     threshold: float = reports.HIGH_RISK_ABOVE,
 ) -> DataFrame:
-    """Export all high-risk transactions as CSV, JSON lines and Parquet, and read each back."""
+    """Hand every transaction above the risk threshold over in CSV, JSON lines and Parquet.
+
+    Returns the three exports as read back, which shows that no digit or character was lost.
+    """
     out = output_dir(spark, out_dir)
     columns = ("user_id", "amount", "usd_amount", "risk_score", "flag_reason", "created_at")
     risky = read_transactions(spark, source_dir).where(above("risk_score", threshold))
@@ -185,17 +198,20 @@ def adhoc_sql_period(
 
 
 def active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the active users of each day and of the 7 and 30 days up to it."""
+    """Estimate daily, weekly and monthly active users for each day, to about 1%."""
     return sketches.active_users(read_transactions(spark, source_dir))
 
 
 def amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of amounts, to help choose thresholds."""
+    """Estimate the 50th, 95th and 99th percentile of dollars per currency and type.
+
+    They show where a limit for large transactions would make sense.
+    """
     return sketches.amount_quantiles(read_transactions(spark, source_dir))
 
 
 def frequent_addresses_approx(
     spark: SparkSession, source_dir: str, *, share: float = sketches.NOTABLE_SHARE
 ) -> DataFrame:
-    """Find the addresses that receive a notable share of all transactions."""
+    """Pick out the addresses that many transactions go to, such as exchanges and mixers."""
     return sketches.frequent_addresses(read_transactions(spark, source_dir), share)

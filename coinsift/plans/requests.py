@@ -19,7 +19,11 @@ from coinsift.sources.table import Table
 def insert_with_defaults(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Append requested transactions with defaults and new ids, and return the added rows."""
+    """Carry out the logged inserts on a stored copy of the transactions.
+
+    Omitted columns get the source's defaults, and ids continue in the order of submission. Returns
+    the added rows; unreadable requests are set aside.
+    """
     tx, log = Source(spark, source_dir).snapshots(TRANSACTIONS, AUDIT_LOG)
     root = f"{output_dir(spark, out_dir)}/inserts"
     table = Table(spark, f"{root}/transactions", TRANSACTIONS.schema)
@@ -35,7 +39,10 @@ def insert_with_defaults(
 def check_insert_requests(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge each requested transaction by the source's constraints, and set the failures aside."""
+    """Tell in advance which logged inserts the source's constraints would refuse, and why.
+
+    Returns a verdict per request. The failing ones are also saved with their original text.
+    """
     log, *tables = Source(spark, source_dir).snapshots(AUDIT_LOG, TRANSACTIONS, USERS, WALLETS)
     root = f"{output_dir(spark, out_dir)}/insert_checks"
     verdicts = writes.check_inserts(writes.requests_for(log, "insert"), *tables)
@@ -47,7 +54,11 @@ def check_insert_requests(
 def apply_updates(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Apply partial updates to the transactions, stamping them so that the next sync sees them."""
+    """Carry out the logged updates on a stored copy of the transactions.
+
+    An updated row gets `now` as its update time, which is how the next sync finds it. Returns every
+    transaction with the number of requests applied to it.
+    """
     tx, log = Source(spark, source_dir).snapshots(TRANSACTIONS, AUDIT_LOG)
     root = f"{output_dir(spark, out_dir)}/updates"
     updated, refused = writes.update_rows(writes.requests_for(log, "update"), tx, now)
@@ -58,7 +69,11 @@ def apply_updates(
 def delete_users_cascade(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Close the requested accounts with their wallets, except those that other rows still need."""
+    """Carry out the logged account closures, and store the users and wallets that remain.
+
+    An account stays if transactions or alerts still need it. Returns each request's outcome and the
+    number of wallets that went with it.
+    """
     source, root = Source(spark, source_dir), f"{output_dir(spark, out_dir)}/closures"
     closing = source.snapshot(AUDIT_LOG).where(F.col("action") == "close_account")
     done = writes.delete_users(closing, *source.snapshots(USERS, WALLETS, TRANSACTIONS, ALERTS))

@@ -23,7 +23,7 @@ HOURLY_STATE_PARTITIONS = 4
 def hourly_metrics(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the count, volume, flags and risk of each hour."""
+    """Store one row per UTC hour with its count, volume, flags and mean risk."""
     hours = HOURLY.of(read_transactions(spark, source_dir))
     return publish(hours, f"{output_dir(spark, out_dir)}/hourly_metrics")
 
@@ -31,7 +31,7 @@ def hourly_metrics(
 def user_daily_stats(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the statistics of each user's transactions per day."""
+    """Store one row per user and UTC day with their amounts, flags and mean risk."""
     days = USER_DAILY.of(read_transactions(spark, source_dir)).sortWithinPartitions(USER_DAILY.key)
     return publish(days, f"{output_dir(spark, out_dir)}/user_daily_stats")
 
@@ -39,7 +39,11 @@ def user_daily_stats(
 def hourly_metrics_refresh(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the snapshot's hourly rollup, then recompute the hours that the feed changes."""
+    """Apply the feed to a stored hourly rollup, recomputing only the hours it touches.
+
+    The rollup is first built from the snapshot if there is none. An hour that loses its last
+    transaction disappears.
+    """
     source = Source(spark, source_dir, strict=True)
     rollup = MaintainedRollup(spark, f"{output_dir(spark, out_dir)}/hourly_metrics_refresh", HOURLY)
     rollup.build(source.snapshot(TRANSACTIONS))
@@ -55,7 +59,10 @@ def hourly_metrics_stream(
     interval: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep the hourly rollup current as files of new transactions arrive."""
+    """Add files of new transactions to the hourly rollup as they land.
+
+    A back-dated row counts in its own hour, however late it comes.
+    """
     root = f"{output_dir(spark, out_dir)}/hourly_metrics_stream"
     session = with_shuffle_partitions(spark, HOURLY_STATE_PARTITIONS)
     inserts = Source(session, source_dir, strict=True).insert_stream(TRANSACTIONS, max_files)
@@ -72,7 +79,10 @@ def user_daily_stats_stream(
     interval: timedelta | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep each user's daily statistics current as transactions arrive and change."""
+    """Keep the users' daily rollup in step with the feed, batch by batch.
+
+    A transaction counts once, in its newest version, even if that gives it another user or day.
+    """
     root = f"{output_dir(spark, out_dir)}/user_daily_stats_stream"
     feed = Source(spark, source_dir, strict=True).feed_stream(TRANSACTIONS, max_files)
     rollup = MaintainedRollup(spark, root, USER_DAILY)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinsift.frames import union_all
 from coinsift.functions.draws import DEFAULT_SEED
 from coinsift.model import TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import seeding
@@ -41,12 +44,12 @@ def seed_database(
 
 
 def seed_users(spark: SparkSession, source_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generate as many invented users as the source has real ones."""
+    """Invent as many users as the source has real ones."""
     return seeding.generate_users(spark, Source(spark, source_dir).snapshot(USERS).count(), seed)
 
 
 def seed_wallets(spark: SparkSession, source_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generate one to five invented wallets for every user."""
+    """Invent between one and five wallets for each of the source's users."""
     return seeding.generate_wallets(Source(spark, source_dir).snapshot(USERS), seed)
 
 
@@ -59,7 +62,7 @@ def seed_transactions(
     seed: int = DEFAULT_SEED,
     now: datetime = AS_OF,
 ) -> DataFrame:
-    """Generate and store unflagged transactions from the existing wallets."""
+    """Invent and store a month of ordinary transactions, sent from the source's owned wallets."""
     senders = seeding.Senders(Source(spark, source_dir).snapshot(WALLETS))
     rows = senders.transactions(seeding.NORMAL, per_wallet * senders.count, now, seed=seed)
     whole = with_defaults(rows, TRANSACTIONS, now).select(TRANSACTIONS.columns)
@@ -67,6 +70,25 @@ def seed_transactions(
     return stored.select("transaction_id", "transaction_hash", *_PAYMENT, "status", *_JUDGEMENT)
 
 
+def _plant(
+    tx: DataFrame,
+    wallets: DataFrame,
+    counts: Mapping[seeding.Profile, int],
+    path: str,
+    seed: int,
+    now: datetime,
+) -> DataFrame:
+    """Publish `tx` with so many new transactions of each profile, and read the new ones back."""
+    senders, first_id = seeding.Senders(wallets), next_id(tx, TRANSACTIONS)
+    starts = accumulate(counts.values(), initial=first_id)
+    planted = union_all(
+        senders.transactions(profile, count, now, start, seed)
+        for (profile, count), start in zip(counts.items(), starts, strict=False)
+    )
+    stored = publish(tx.unionByName(with_defaults(planted, TRANSACTIONS, now)), path)
+    return stored.where(F.col("transaction_id") >= first_id)
+
+
 def inject_labelled_anomalies(
     spark: SparkSession,
     source_dir: str,
@@ -76,14 +98,35 @@ def inject_labelled_anomalies(
     seed: int = DEFAULT_SEED,
     now: datetime = AS_OF,
 ) -> DataFrame:
-    """Store the transactions with very large flagged withdrawals planted, and return those."""
+    """Mix invented multi-million withdrawals into a stored copy of the transactions.
+
+    They are flagged and returned, so a detector's findings can be checked against them.
+    """
     tx, wallets = Source(spark, source_dir).snapshots(TRANSACTIONS, WALLETS)
-    first_id = next_id(tx, TRANSACTIONS)
-    planted = seeding.Senders(wallets).transactions(
-        seeding.LARGE_WITHDRAWAL, tx.count() // one_per, now, first_id, seed
-    )
-    together = tx.unionByName(with_defaults(planted, TRANSACTIONS, now))
-    stored = publish(together, f"{output_dir(spark, out_dir)}/labelled_transactions")
-    return stored.where(F.col("transaction_id") >= first_id).select(
-        "transaction_id", *_PAYMENT, "status", "confirmations", *_JUDGEMENT
-    )
+    path = f"{output_dir(spark, out_dir)}/labelled_transactions"
+    counts = {seeding.LARGE_WITHDRAWAL: tx.count() // one_per}
+    planted = _plant(tx, wallets, counts, path, seed, now)
+    return planted.select("transaction_id", *_PAYMENT, "status", "confirmations", *_JUDGEMENT)
+
+
+def inject_anomaly_patterns(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    out_dir: str | None = None,
+    one_per: int = 50,
+    seed: int = DEFAULT_SEED,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Mix all four kinds of anomaly into a stored copy: large, watched, round and rapid.
+
+    Each kind gets about one transaction per `one_per` existing ones. They are returned with the
+    `anomaly_type` of the rule that ought to catch them, to show what a detector is blind to.
+    """
+    tx, wallets = Source(spark, source_dir).snapshots(TRANSACTIONS, WALLETS)
+    path, each = f"{output_dir(spark, out_dir)}/patterned_transactions", tx.count() // one_per
+    counts = {kind: each - each % kind.run_length for kind in seeding.PATTERNS.values()}
+    types = {kind.flag_reason: name for name, kind in seeding.PATTERNS.items()}
+    planted = _plant(tx, wallets, counts, path, seed, now).replace(types, subset="flag_reason")
+    anomaly_type = F.col("flag_reason").alias("anomaly_type")
+    return planted.select("transaction_id", *_PAYMENT, *_JUDGEMENT, anomaly_type)

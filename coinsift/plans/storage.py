@@ -24,7 +24,11 @@ from coinsift.sync.maintenance import compact, expire, store_by_month
 def write_monthly_transactions(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the dated transactions by month, set the others aside, and describe each month."""
+    """Lay the transactions out for cheap queries by period and by user.
+
+    Each month gets a folder of files that are clustered by user and time. Undated rows are set
+    aside. Returns each stored month's rows, users, volume and time span.
+    """
     tx, out = read_transactions(spark, source_dir), output_dir(spark, out_dir)
     undated = F.col("created_at").isNull()
     publish(tx.where(undated), f"{out}/undated_transactions")
@@ -54,17 +58,15 @@ def compact_tables(
         log = Table(spark, path, entity.feed_schema, entity.sort_by, entity.month_of)
         if not log.folders():
             log.append(source.history(entity), batch=utc_day(RECEIVED_AT))
-        before = log.read()
-        rows_before, files_before = before.count(), len(before.inputFiles())
+        rows_before, files_before = log.read().count(), log.file_count()
         compact(log, partial(current_versions, entity=entity) if entity is WALLETS else None)
-        after = log.read()
-        report = after.agg(
+        report = log.read().agg(
             F.lit(rows_before).cast("bigint").alias("rows_before"),
             M.row_count().alias("rows_after"),
             F.count_distinct(entity.key).alias("keys_after"),
             M.total(money[entity]).cast("decimal(38,8)").alias("total_after"),
             F.lit(files_before).cast("bigint").alias("files_before"),
-            F.lit(len(after.inputFiles())).cast("bigint").alias("files_after"),
+            F.lit(log.file_count()).cast("bigint").alias("files_after"),
         )
         return labelled(report, table_name=entity.name)
 
@@ -79,9 +81,10 @@ def apply_retention(
     keep: timedelta = timedelta(days=45),
     now: datetime | None = None,
 ) -> DataFrame:
-    """Store the transactions by month, expire the old ones and report on each month.
+    """Store the transactions by month, then take out those older than `keep`.
 
-    By default a transaction's age is measured from the last one stored.
+    By default age is measured from the last transaction. Returns each month's rows before and
+    after, and whether it was dropped, trimmed or kept.
     """
     path = f"{output_dir(spark, out_dir)}/retained_transactions"
     table = store_by_month(read_transactions(spark, source_dir), path)

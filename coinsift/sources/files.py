@@ -7,16 +7,14 @@ earlier run left behind stays on storage until its owner removes it.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# The files that this run wrote, and the random names that it gave to its folders.
-_own_files: set[str] = set()
-_own_names: set[str] = set()
+# The files that this run wrote, and the new folders that it named.
+_created: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -46,6 +44,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files under `folder`, without fetching their names."""
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getFileCount()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The document that `write_json` left at `path`."""
     system, target = _resolve(spark, path)
@@ -67,24 +71,23 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{path} was written by another job")
-    _own_files.add(path)
+    _created.add(path)
 
 
-def new_name() -> str:
-    """A name that nothing has yet. A folder that bears it belongs to this run."""
-    name = uuid.uuid4().hex
-    _own_names.add(name)
-    return name
+def new_folder(prefix: str) -> str:
+    """`prefix` with a random ending. Nothing is there yet, so all that comes is this run's."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    _created.add(path)
+    return path
 
 
 def discard(spark: SparkSession, path: str) -> bool:
     """Delete `path` if this run made it or the folder that holds it, and say whether it did."""
-    names = re.findall("[0-9a-f]{32}", "/".join(path.split("/")[-2:]))
-    if path not in _own_files and _own_names.isdisjoint(names):
+    if not path.startswith(tuple(_created)):
         return False
     system, target = _resolve(spark, path)
     system.delete(target, True)
-    _own_files.discard(path)
+    _created.discard(path)
     return True
 
 

@@ -81,7 +81,7 @@ class KeyedTable:
     def upsert(self, versions: DataFrame) -> None:
         """Add a batch, at a cost that depends on its own size. Adding it twice does no harm."""
         self.recent.append(versions)
-        if not self.recent.is_fragmented():
+        if not self.recent.is_due_for_tidying():
             return
         if self.recent.size_in_bytes() >= SETTLE_SHARE * self.settled.size_in_bytes():
             self.settle()

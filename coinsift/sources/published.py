@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -53,9 +54,9 @@ def new_edition(spark: SparkSession, path: str, **details: object) -> Iterator[s
     """Yield a folder to write into, which becomes the edition of `path` unless the block fails."""
     record = files.Record(spark, f"{path}/_current")
     earlier = record.read()
-    folder = f"edition-{files.new_name()}"
-    yield f"{path}/{folder}"
-    record.write({"folder": folder, **details})
+    folder = files.new_folder(f"{path}/edition-")
+    yield folder
+    record.write({"folder": basename(folder), **details})
     if earlier:
         files.discard(spark, f"{path}/{earlier['folder']}")
 

@@ -14,7 +14,7 @@ from coinsift.sources.published import writer
 
 
 def _new_path(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/coinsift/scratch-{files.new_name()}"
+    return files.new_folder(f"{shared_dir(spark)}/coinsift/scratch-")
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

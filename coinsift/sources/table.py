@@ -8,7 +8,7 @@ changes nothing, and readers never see half a write. One job writes a table at a
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from itertools import groupby
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +24,21 @@ from coinsift.sources.scratch import Scratch
 MONTH = "ym"
 _LOAD = "load"
 
-# How many appends may pile up before `tidy` rewrites the small ones.
-MAX_LOADS = 60
+# The record tells that a write is complete, so its folder needs nothing but data files.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+TARGET_FILE_BYTES = 128 * 2**20
 
-def _load_of(folder: str) -> str:
-    return folder.partition("/")[0]
+# A table that a stream appends to has its small files merged after so many writes.
+TIDY_EVERY = 60
+
+
+def _last_value(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(_last_value(folder))
 
 
 class Table:
@@ -79,11 +84,12 @@ class Table:
 
     def size_in_bytes(self, months: Collection[int] | None = None) -> int:
         """The stored size of the table, or of some months."""
-        return self._size(self.folders(months))
+        return sum(map(self._size, self.folders(months)))
 
-    def is_fragmented(self) -> bool:
-        """Whether the table consists of the files of too many writes."""
-        return len(set(map(_load_of, self.folders()))) >= MAX_LOADS
+    def file_count(self, months: Collection[int] | None = None) -> int:
+        """The number of data files of the table, or of some months."""
+        paths = (f"{self.path}/{folder}" for folder in self.folders(months))
+        return sum(files.file_count(self.spark, path) for path in paths)
 
     def revision(self) -> int:
         """A number that rises with every change of the table."""
@@ -130,24 +136,23 @@ class Table:
             identity = F.struct(*key).alias("_key")
             known = stored.select(identity).join(fresh.select(identity), "_key", "left_semi")
             self.append(fresh.select("*", identity).join(known, "_key", "left_anti"))
-        self.tidy()
+        if self.is_due_for_tidying():
+            self.tidy()
+
+    def is_due_for_tidying(self) -> bool:
+        """Whether `TIDY_EVERY` more writes have just been completed."""
+        return self.revision() % TIDY_EVERY == 0
 
     def tidy(self) -> None:
-        """If the table is fragmented, rewrite its newest appends as one.
+        """Rewrite the folders that hold less than one full file into a common one.
 
-        It goes back for as long as the older ones are no larger than all that follows them, so a
-        row is rewritten only logarithmically often. The files that this replaces are deleted by
-        the next such rewrite, when their readers have long finished.
+        What this replaces is deleted the next time, when its readers have long finished.
         """
-        if not self.is_fragmented():
-            return
         self.purge()
-        loads = [list(folders) for _, folders in groupby(self.folders(), _load_of)]
-        newest, size = [], 0
-        while loads and (len(loads) > MAX_LOADS // 2 or self._size(loads[-1]) <= size):
-            size += self._size(loads[-1])
-            newest += loads.pop()
-        self._swap(newest, self._write(self._scan(newest).hint("rebalance", *self._partition)))
+        small = [folder for folder in self.folders() if self._size(folder) < TARGET_FILE_BYTES]
+        if len(small) > 1:
+            by = self._partition or self.schema.names[:1]
+            self._swap(small, self._write(self._scan(small).hint("rebalance", *by)))
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
         """Take out all rows, or those of `months`, and add `rows` in the same step.
@@ -175,13 +180,10 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders on storage that are no part of the table: replaced or never finished."""
         current = set(self.folders())
-        loads = set(map(_load_of, current))
         unused = []
         for load in files.children(self.spark, self.path, f"{_LOAD}="):
-            if load in loads:
-                unused += [folder for folder in self._leaves(load) if folder not in current]
-            else:
-                unused.append(load)
+            folders = set(self._leaves(load))
+            unused += sorted(folders - current) if folders & current else [load]
         return [f"{self.path}/{folder}" for folder in unused]
 
     def purge(self) -> list[str]:
@@ -194,20 +196,20 @@ class Table:
 
     def _write(self, shaped: DataFrame, batch: Column | None = None) -> list[str]:
         """Write into new folders, and return those that have rows."""
-        name = files.new_name()
-        target, partition = f"{self.path}/{_LOAD}={name}", self._partition
+        new = files.new_folder(f"{self.path}/{_LOAD}=")
+        target, partition = new, self._partition
         # Only batches make the load a column: behind a constant one, Spark would drop the sort.
         if batch is not None:
-            shaped = shaped.withColumn(_LOAD, F.concat_ws("-", F.lit(name), batch))
+            shaped = shaped.withColumn(_LOAD, F.concat_ws("", F.lit(f"{_last_value(new)}-"), batch))
             target, partition = self.path, [_LOAD, *partition]
         order = [*partition, *self._sort_by]
         ordered = shaped.sortWithinPartitions(order) if order else shaped
-        writer(ordered).mode("append").partitionBy(partition).save(target)
-        loads = files.children(self.spark, self.path, f"{_LOAD}={name}")
+        writer(ordered).options(**_NO_MARKER).mode("append").partitionBy(partition).save(target)
+        loads = files.children(self.spark, self.path, basename(new))
         folders = [folder for load in loads for folder in self._leaves(load)]
         if folders and (partition or not self._scan(folders).isEmpty()):
             return folders
-        files.discard(self.spark, f"{self.path}/{_LOAD}={name}")
+        files.discard(self.spark, new)
         return []
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
@@ -223,8 +225,8 @@ class Table:
         months = self.scan().where(F.col(MONTH) >= month_key(start))
         return months.where(F.col(self.month_of) >= start)
 
-    def _size(self, folders: Collection[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+    def _size(self, folder: str) -> int:
+        return files.size_in_bytes(self.spark, f"{self.path}/{folder}")
 
     def _leaves(self, load: str) -> list[str]:
         if not self.month_of:

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from coinsift.functions.cleaning import clean_columns
 from coinsift.functions.times import instant, utc
 from coinsift.model import TRANSACTIONS
-from coinsift.sources.table import Table
+from coinsift.sources.table import TARGET_FILE_BYTES, Table
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 * 2**20
-
 # A table too small to give every core a full file is cut finer, down to this part of one.
 _LEAST_FILE_SHARE = 1 / 16
 
@@ -67,7 +65,7 @@ def compact(
     wanted = math.ceil(max(full_files, min(cores, full_files / _LEAST_FILE_SHARE)))
     # A task writes one more file for each month boundary in its range.
     boundaries = len(table.months()) - 1 if table.month_of else 0
-    tasks = max(min(wanted, len(rows.inputFiles()) - boundaries), 1)
+    tasks = max(min(wanted, table.file_count(months) - boundaries), 1)
     table.replace_clustered(collapse(rows) if collapse else rows, months, tasks)
     _free_storage(table)
 

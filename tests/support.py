@@ -122,19 +122,19 @@ def by_key(df, key, *columns):
     return found
 
 
-def _agree(left, right):
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def assert_same(actual, expected, ordered=False, tolerance=1e-9):
+    """Compare names, types and rows of two DataFrames or Arrow tables."""
 
+    def agree(left, right):
+        if isinstance(left, float) and isinstance(right, float):
+            return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        return left == right
 
-def assert_same(actual, expected, ordered=False):
-    """Compare names, types and rows of two DataFrames or Arrow tables."""
     tables = [one if isinstance(one, pa.Table) else one.toArrow() for one in (actual, expected)]
     assert _in_utc(tables[0]).schema == _in_utc(tables[1]).schema
     found, wanted = (_tuples(t) if ordered else sorted(_tuples(t), key=_order) for t in tables)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
-    differing = [pair for pair in zip(found, wanted, strict=True) if not all(map(_agree, *pair))]
+    differing = [pair for pair in zip(found, wanted, strict=True) if not all(map(agree, *pair))]
     assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
 
 

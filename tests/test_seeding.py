@@ -7,6 +7,8 @@ import pytest
 
 from coinsift.model import ENTITIES, TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import seeding as generators
+from coinsift.operators.anomalies import anomalies_report
+from coinsift.operators.quality import duplicate_keys
 from coinsift.plans import AS_OF, seeding
 from coinsift.sources.exchange import Source
 from coinsift.sources.published import read_published
@@ -105,6 +107,19 @@ def test_planted_anomalies_join_the_unchanged_table(spark, source, owners, out):
     assert planted.join(existing, "transaction_hash").isEmpty()
 
 
+def test_each_planted_pattern_is_caught_by_its_rule(spark, source, out):
+    planted = seeding.inject_anomaly_patterns(spark, source, out_dir=out)
+    stored = read_published(spark, f"{out}/patterned_transactions")
+    assert duplicate_keys(stored.join(planted, "transaction_id", "semi"), TRANSACTIONS).isEmpty()
+    caught = by_key(anomalies_report(stored), "transaction_id", "anomaly_types")
+    rows = as_pandas(planted).sort_values("transaction_id")
+    assert set(rows.anomaly_type) == set(generators.PATTERNS)
+    for kind, ids in rows.groupby("anomaly_type").transaction_id:
+        # The first four of a burst of eight are not too many yet.
+        due = [number for place, number in enumerate(ids) if kind != "velocity" or place % 8 >= 4]
+        assert all(kind in caught[number] for number in due)
+
+
 def test_nothing_is_planted_without_an_owned_wallet(spark, tmp_path):
     folder = write_source(tmp_path, src_transactions=[{}] * 20, src_wallets=[{"user_id": None}])
     assert seeding.inject_labelled_anomalies(spark, folder).isEmpty()

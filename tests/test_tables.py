@@ -173,7 +173,7 @@ def test_a_merge_rewrites_only_the_months_that_lose_a_row(request, session, out)
 
 @pytest.mark.parametrize(("settle_share", "settled_rows"), [(0, 4), (1_000, 1)])
 def test_upserted_batches_do_not_pile_up(spark, out, monkeypatch, settle_share, settled_rows):
-    monkeypatch.setattr("coinsift.sources.table.MAX_LOADS", 3)
+    monkeypatch.setattr("coinsift.sources.table.TIDY_EVERY", 3)
     monkeypatch.setattr(keyed_table, "SETTLE_SHARE", settle_share)
     table = keyed(spark, out)
     table.load(from_rows(spark, [(0, 0, JANUARY)], VERSIONS))
@@ -181,12 +181,13 @@ def test_upserted_batches_do_not_pile_up(spark, out, monkeypatch, settle_share,
         table.upsert(from_rows(spark, [(0, version, MARCH), (number, 1, MARCH)], VERSIONS))
     assert by_key(table.read(), "id", "version") == {0: 9, 1: 1, 2: 1, 3: 1, 4: 1}
     assert table.count() == 5
-    assert not table.recent.is_fragmented()
+    assert len(table.recent.folders()) < 3
     assert table.settled.read().count() == settled_rows
 
 
 def test_small_appends_are_merged_while_large_ones_stay(spark, out, monkeypatch):
-    monkeypatch.setattr("coinsift.sources.table.MAX_LOADS", 4)
+    monkeypatch.setattr("coinsift.sources.table.TIDY_EVERY", 4)
+    monkeypatch.setattr("coinsift.sources.table.TARGET_FILE_BYTES", 20_000)
     table = Table(spark, out, "id bigint")
     table.append(spark.range(50_000))
     large = local_files(table.read())

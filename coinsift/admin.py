@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.frames import from_rows, union_all
 from coinsift.functions.draws import DEFAULT_SEED
-from coinsift.model import ENTITIES
+from coinsift.model import ENTITIES, Entity
 from coinsift.operators import monitoring
 from coinsift.operators.quality import admit
 from coinsift.runtime import concurrently
@@ -72,8 +72,13 @@ def poll(
 ) -> DataFrame:
     """Fetch what changed in the live database since the last poll; the first one fetches all."""
     warehouse = Warehouse(spark, warehouse_dir)
-    synced = poll_cycle(warehouse, lambda entity: database.read(spark, entity), lookback, whole)
-    return from_rows(spark, synced, SYNCED_SCHEMA)
+
+    def read_table(entity: Entity) -> DataFrame:
+        cursor = warehouse[entity.name].progress().cursor
+        is_incremental = cursor and entity.name not in whole
+        return database.read(spark, entity, cursor.at - lookback if is_incremental else None)
+
+    return from_rows(spark, poll_cycle(warehouse, read_table, lookback, whole), SYNCED_SCHEMA)
 
 
 def keep_polling(

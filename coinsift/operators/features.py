@@ -122,7 +122,7 @@ def country_risk(tx: DataFrame) -> DataFrame:
 def transaction_features(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
     """Amount, frequency, velocity, geographic and network features, then the three labels.
 
-    The statistics cover all of `tx`, later rows included. To judge a model fairly, build its
+    The statistics cover all of `tx`, later rows included. To test a model fairly, build its
     training features from the training rows alone.
     """
     labels = ("is_flagged", "risk_score", "flag_reason")

@@ -126,8 +126,8 @@ def _parsed(
     )
 
 
-def _refused(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict").isNotNull()).select(*_REQUEST, "verdict")
+def _refused(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.col("verdict").isNotNull()).select(*_REQUEST, "verdict")
 
 
 def insert_rows(
@@ -143,15 +143,15 @@ def insert_rows(
     the order of submission. Only required values and types are checked; see `check_inserts`.
     """
     fields = [entity[name] for name in columns]
-    judged = _parsed(requests, fields, required=[field for field in fields if field.required])
+    vetted = _parsed(requests, fields, required=[field for field in fields if field.required])
     given, value = F.col("given"), F.col("value")
     values = (
         F.when(given[f.name], value[f.name]).otherwise(_default(f, now)).alias(f.name)
         for f in fields
     )
-    accepted = judged.where(F.col("verdict").isNull()).select("log_id", *values)
+    accepted = vetted.where(F.col("verdict").isNull()).select("log_id", *values)
     numbered = number_rows(accepted, ["log_id"], entity.key, next_id(existing, entity))
-    return Outcome(with_defaults(numbered, entity, now), _refused(judged))
+    return Outcome(with_defaults(numbered, entity, now), _refused(vetted))
 
 
 def check_inserts(
@@ -163,13 +163,13 @@ def check_inserts(
     or 'ok'. Among otherwise sound requests for an unused hash, the earliest one gets it.
     """
     fields = [TRANSACTIONS[name] for name in CONSTRAINED]
-    judged = _parsed(
+    vetted = _parsed(
         requests,
         fields,
         required=[field for field in fields if field.required],
         limited=[field for field in fields if field.max_length],
     )
-    sound = judged.where(F.col("verdict").isNull()).select("log_id", "value.*")
+    sound = vetted.where(F.col("verdict").isNull()).select("log_id", "value.*")
 
     def dangling(column: str, parent_ids: DataFrame) -> DataFrame:
         named = sound.select("log_id", column).dropna()
@@ -186,7 +186,7 @@ def check_inserts(
     later_verdicts = orphans.withColumn("later", F.lit("orphan")).unionByName(
         firsts.join(taken, key, "left_anti").select("log_id", F.lit("ok").alias("later"))
     )
-    return judged.join(later_verdicts, "log_id", "left").select(
+    return vetted.join(later_verdicts, "log_id", "left").select(
         *_REQUEST, F.coalesce("verdict", "later", F.lit("duplicate")).alias("verdict")
     )
 
@@ -205,8 +205,8 @@ def update_rows(
     value changed, because that is how the next sync finds it.
     """
     key = entity.key
-    judged = _parsed(requests, [entity[name] for name in columns])
-    sound = judged.where(F.col("verdict").isNull())
+    vetted = _parsed(requests, [entity[name] for name in columns])
+    sound = vetted.where(F.col("verdict").isNull())
     last_named = {name: F.when(F.col("given")[name], F.col("log_id")) for name in columns}
     patches = sound.groupBy(F.col("record_id").alias(key)).agg(
         row_count().alias("updates_applied"),
@@ -220,7 +220,7 @@ def update_rows(
     updated = existing.join(patches, key, "left").withColumns(changes).drop("given", "value")
     ids = existing.select(F.col(key).alias("record_id"))
     unmatched = lookup(sound, ids, ["record_id"], ["log_id"], "left_anti")
-    refused = _refused(judged).union(unmatched.select(*_REQUEST, F.lit("unmatched")))
+    refused = _refused(vetted).union(unmatched.select(*_REQUEST, F.lit("unmatched")))
     return Outcome(updated, refused)
 
 

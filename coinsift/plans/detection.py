@@ -174,7 +174,7 @@ def screening_stream(
 ) -> DataFrame:
     """Check each arriving version against the limits and against what is usual for its sender.
 
-    The senders' baselines are stored on the first start, so a restart judges by the same ones.
+    The senders' baselines are stored on the first start, so a restart screens by the same ones.
     """
     source = Source(spark, source_dir, strict=True)
     root = f"{output_dir(spark, out_dir)}/screening_stream"

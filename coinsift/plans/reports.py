@@ -63,7 +63,7 @@ def high_risk_transactions(
     threshold: float = reports.HIGH_RISK_ABOVE,
     top: int = reports.TOP,
 ) -> DataFrame:
-    """Show the top risk scores above a threshold, flagged or not, as a queue for review."""
+    """Show the top risk scores above a threshold, flagged or not, as a work queue."""
     return reports.high_risk_transactions(read_transactions(spark, source_dir), threshold, top)
 
 

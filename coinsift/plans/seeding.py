@@ -21,7 +21,7 @@ from coinsift.sources.published import publish
 from coinsift.sync.seeded import SeededDatabase
 
 _PAYMENT = ("user_id", "from_wallet_id", "amount", "currency", "usd_amount", "transaction_type")
-_JUDGEMENT = ("risk_score", "is_flagged", "country_code", "created_at")
+_CONTEXT = ("risk_score", "is_flagged", "country_code", "created_at")
 
 
 def seed_database(
@@ -67,7 +67,7 @@ def seed_transactions(
     rows = senders.transactions(seeding.NORMAL, per_wallet * senders.count, now, seed=seed)
     whole = with_defaults(rows, TRANSACTIONS, now).select(TRANSACTIONS.columns)
     stored = publish(whole, f"{output_dir(spark, out_dir)}/seeded_transactions")
-    return stored.select("transaction_id", "transaction_hash", *_PAYMENT, "status", *_JUDGEMENT)
+    return stored.select("transaction_id", "transaction_hash", *_PAYMENT, "status", *_CONTEXT)
 
 
 def _plant(
@@ -106,7 +106,7 @@ def inject_labelled_anomalies(
     path = f"{output_dir(spark, out_dir)}/labelled_transactions"
     counts = {seeding.LARGE_WITHDRAWAL: tx.count() // one_per}
     planted = _plant(tx, wallets, counts, path, seed, now)
-    return planted.select("transaction_id", *_PAYMENT, "status", "confirmations", *_JUDGEMENT)
+    return planted.select("transaction_id", *_PAYMENT, "status", "confirmations", *_CONTEXT)
 
 
 def inject_anomaly_patterns(
@@ -129,4 +129,4 @@ def inject_anomaly_patterns(
     types = {kind.flag_reason: name for name, kind in seeding.PATTERNS.items()}
     planted = _plant(tx, wallets, counts, path, seed, now).replace(types, subset="flag_reason")
     anomaly_type = F.col("flag_reason").alias("anomaly_type")
-    return planted.select("transaction_id", *_PAYMENT, *_JUDGEMENT, anomaly_type)
+    return planted.select("transaction_id", *_PAYMENT, *_CONTEXT, anomaly_type)

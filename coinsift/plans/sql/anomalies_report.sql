@@ -6,7 +6,7 @@ WITH paced AS (
         RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW
     ) AS in_hour
     FROM src_transactions
-), judged AS (
+), vetted AS (
     SELECT *, list_sort(list_distinct([
         if(country_code IN ('RU', 'CN', 'KP'), 'geographic', NULL),
         if(risk_score > 70, 'high_risk', NULL),
@@ -22,5 +22,5 @@ SELECT transaction_id,
        date_trunc('millisecond', created_at::TIMESTAMP) AS created_at,
        array_to_string(met, ',') AS anomaly_types,
        len(met)::INT AS rule_count
-FROM judged
+FROM vetted
 WHERE len(met) > 0

@@ -16,7 +16,7 @@ WITH requests AS (
            try_cast((body -> '$.user_id')::VARCHAR AS BIGINT) AS user_id,
            try_cast((body -> '$.from_wallet_id')::VARCHAR AS BIGINT) AS from_wallet_id
     FROM requests
-), judged AS (
+), vetted AS (
     SELECT log_id, transaction_hash, CASE
         WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
         WHEN (body ->> '$.transaction_hash') IS NULL
@@ -42,5 +42,5 @@ WITH requests AS (
 )
 SELECT log_id,
        coalesce(fault, if(log_id = min(log_id) OVER rivals, 'ok', 'duplicate')) AS verdict
-FROM judged
+FROM vetted
 WINDOW rivals AS (PARTITION BY transaction_hash, fault)

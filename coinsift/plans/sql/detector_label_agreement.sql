@@ -6,7 +6,7 @@ WITH paced AS (
         RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW
     ) AS in_hour
     FROM src_transactions
-), judged AS (
+), vetted AS (
     SELECT *, list_sort(list_distinct([
         if(country_code IN ('RU', 'CN', 'KP'), 'geographic', NULL),
         if(risk_score > 70, 'high_risk', NULL),
@@ -20,7 +20,7 @@ WITH paced AS (
                AS detector,
            met,
            coalesce(is_flagged, false) AS positive
-    FROM judged
+    FROM vetted
 ), outcomes AS (
     SELECT *, if(detector = 'any', len(met) > 0, list_contains(met, detector)) AS caught FROM trials
 )

@@ -7,9 +7,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -22,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A sync cycle or a set of reports needs more classes than the default 100, and repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,8 +44,9 @@ def build_session(
 def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like `spark` but for its number of shuffle partitions."""
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are shared anyway, and cannot be set per session.
+        with suppress(AnalysisException):
             session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session

@@ -41,6 +41,14 @@ def _month_of(folder: str) -> int:
     return int(_last_value(folder))
 
 
+def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    if reads_little(stored):
+        return stored
+    # Only literal bounds reach the scan. Through Arrow, times keep their zone.
+    low, high = (bound[0].as_py() for bound in batch.agg(F.min(column), F.max(column)).toArrow())
+    return stored.where(F.col(column).between(low, high) | F.col(column).isNull())
+
+
 class Table:
     """A stored table with a fixed schema.
 
@@ -122,7 +130,7 @@ class Table:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of the distinct `rows` whose `key` the table does not hold yet.
 
-        In a monthly table the time must be part of the key; older rows are then not searched.
+        Only files in the rows' range of the first key column are searched, so lead with a time.
         """
         fresh = rows.select(self.schema.names).distinct()
         if not self.folders():
@@ -131,7 +139,7 @@ class Table:
         with Scratch(self.spark) as scratch:
             # Once its size is known, a small batch is sent to the stored keys and not the reverse.
             fresh = fresh if reads_little(fresh) else scratch.hold(fresh)
-            stored = self._since_earliest(fresh) if self.month_of else self.read()
+            stored = _within_range(self.read(), fresh, key[0])
             # As a struct, in which null equals null.
             identity = F.struct(*key).alias("_key")
             known = stored.select(identity).join(fresh.select(identity), "_key", "left_semi")
@@ -219,12 +227,6 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop(_LOAD)
 
-    def _since_earliest(self, rows: DataFrame) -> DataFrame:
-        micros = rows.agg(F.min(F.unix_micros(self.month_of))).first()[0]
-        start = F.timestamp_micros(F.lit(micros).cast("bigint"))
-        months = self.scan().where(F.col(MONTH) >= month_key(start))
-        return months.where(F.col(self.month_of) >= start)
-
     def _size(self, folder: str) -> int:
         return files.size_in_bytes(self.spark, f"{self.path}/{folder}")
 

@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 _LEAST_FILE_SHARE = 1 / 16
 
 
-def _free_storage(table: Table) -> None:
+def free_storage(table: Table) -> None:
+    """Delete what this run wrote and the table no longer uses, and report the other leftovers."""
     for path in table.purge():
         log.warning("Unused, but left in place because an earlier run wrote it: %s", path)
 
@@ -67,7 +68,7 @@ def compact(
     boundaries = len(table.months()) - 1 if table.month_of else 0
     tasks = max(min(wanted, table.file_count(months) - boundaries), 1)
     table.replace_clustered(collapse(rows) if collapse else rows, months, tasks)
-    _free_storage(table)
+    free_storage(table)
 
 
 def expire(table: Table, keep: timedelta, now: datetime) -> None:
@@ -84,4 +85,4 @@ def expire(table: Table, keep: timedelta, now: datetime) -> None:
         table.replace(rows.where(~expired), [*over, boundary])
     elif over:
         table.drop(over)
-    _free_storage(table)
+    free_storage(table)

@@ -61,7 +61,7 @@ class MaintainedRollup:
         self._spark = spark
         self._rollup = rollup
         self.groups = RollupTable(spark, f"{root}/rollup", rollup)
-        self._facts = KeyedTable(
+        self.facts = KeyedTable(
             spark,
             f"{root}/contributions",
             contributions(from_rows(spark, [], TRANSACTIONS.feed_schema)).schema,
@@ -76,10 +76,10 @@ class MaintainedRollup:
 
     def build(self, snapshot: DataFrame) -> None:
         """Store the rollup of a snapshot, unless a rollup is stored already."""
-        if self._facts.settled.folders() or self._facts.recent.folders():
+        if self.facts.settled.folders() or self.facts.recent.folders():
             return
         self.groups.load(self._rollup.of(snapshot))
-        self._facts.load(contributions(as_earliest_version(snapshot)))
+        self.facts.load(contributions(as_earliest_version(snapshot)))
 
     def refresh(self, versions: DataFrame) -> None:
         """Apply feed rows. Versions that are already applied, or outdated, change nothing.
@@ -89,15 +89,15 @@ class MaintainedRollup:
         """
         rollup, key = self._rollup, self._rollup.key
         with Scratch(self._spark) as scratch:
-            changes = scratch.hold(self._facts.newer(contributions(versions), _PLACED_BY))
-            months = self._facts.months_touched(changes)
+            changes = scratch.hold(self.facts.newer(contributions(versions), _PLACED_BY))
+            months = self.facts.months_touched(changes)
             if not months:
                 return
             fresh = changes.drop(REPLACED)
             left = changes.select(*(f"{REPLACED}.{name}" for name in _PLACED_BY))
             touched = rollup.grouped(fresh.select(*_PLACED_BY).union(left)).select(key).distinct()
-            stored = rollup.grouped(self._facts.scan().where(F.col(MONTH).isin(months)))
+            stored = rollup.grouped(self.facts.scan().where(F.col(MONTH).isin(months)))
             neighbours = lookup(stored, touched, key, _ID, "left_semi")
             unchanged = neighbours.join(fresh, _ID, "left_anti").select(fresh.columns)
             self.groups.put(touched.join(rollup.of(unchanged.union(fresh)), key, "left"))
-            self._facts.upsert(fresh)
+            self.facts.upsert(fresh)

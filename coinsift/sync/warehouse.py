@@ -106,6 +106,7 @@ class Replica:
     def merge(self, versions: DataFrame) -> None:
         """Merge feed rows into the table's files at once; best for a large backlog."""
         self._take(versions, self.table.merge)
+        maintenance.free_storage(self.table.settled)
 
     def append(self, versions: DataFrame) -> None:
         """Add feed rows without rewriting anything; best for frequent small batches."""
@@ -127,7 +128,7 @@ class Replica:
         together(
             versions.sparkSession,
             lambda: store(accepted),
-            lambda: self.quarantine.append_missing(rejected, [self.entity.key, RECEIVED_AT]),
+            lambda: self.quarantine.append_missing(rejected, [RECEIVED_AT, self.entity.key]),
         )
 
 

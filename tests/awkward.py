@@ -83,7 +83,7 @@ def _time(draw):
     return at(days=day, minutes=minute, microseconds=draw.choice([0, 0, 1, 999, 1_000, 900_000]))
 
 
-def _reference(draw, parent):
+def _foreign_key(draw, parent):
     others = [draw.randint(1, SIZES[parent] + 2) for _ in range(19)]
     return draw.choice([1] * 11 + others + [0, -1])
 
@@ -108,7 +108,7 @@ def _value(draw, entity, field):
     if field.type == TIME:
         return _time(draw)
     if field.type == ID:
-        return _reference(draw, ENTITIES.get(field.parent, WALLETS))
+        return _foreign_key(draw, ENTITIES.get(field.parent, WALLETS))
     return draw.choice(BY_NAME.get(field.name) or BY_TYPE.get(field.type, TEXTS))
 
 

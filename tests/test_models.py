@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from, and must be repeatable."""
+"""Models are measured on rows that they did not learn from, and must be repeatable."""
 
 import math
 

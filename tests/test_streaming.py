@@ -1,7 +1,6 @@
 """Streams give their batch results, whatever the batches and wherever they are stopped."""
 
 from datetime import timedelta
-from pathlib import Path
 from threading import Event
 
 import pyarrow.compute as pc
@@ -9,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from coinsift import admin
 from coinsift.catalog import jobs, sql_statements
 from coinsift.model import ENTITIES, RECEIVED_AT, TRANSACTIONS
 from coinsift.plans.detection import velocity_stream
-from coinsift.streaming.replication import start_polling
+from coinsift.sources.database import Database
 from coinsift.sync.cycle import CycleFailed
+from coinsift.sync.warehouse import Warehouse
 from tests.support import (
     arrow_table,
     assert_same,
@@ -24,6 +25,7 @@ from tests.support import (
     run_in_duckdb,
     session_like,
     side_by_side,
+    write_source,
 )
 
 FEEDS = [entity.feed for entity in ENTITIES.values() if entity.feed]
@@ -123,17 +125,39 @@ def test_a_lateness_limit_ignores_only_what_is_later_than_that(spark, tmp_path,
     assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_polling_goes_on_after_a_failed_cycle(spark, out):
+def until(condition):
+    """A stand-in for `wait_for` that stops the endless streams once `condition` has returned."""
+
+    def wait(*queries):
+        try:
+            condition(*queries)
+        finally:
+            for query in queries:
+                query.stop()
+
+    return wait
+
+
+def test_the_sync_service_picks_up_files_that_arrive_while_it_runs(spark, tmp_path, monkeypatch):
+    def deliver_and_wait(*queries):
+        deliver(tmp_path, "transaction_feed", arrow_table(TRANSACTIONS, [{RECEIVED_AT: at()}]))
+        for query in queries:
+            query.processAllAvailable()
+
+    monkeypatch.setattr(admin, "wait_for", until(deliver_and_wait))
+    admin.follow(spark, f"{tmp_path}/out", write_source(tmp_path), interval=timedelta(seconds=0.2))
+    assert Warehouse(spark, f"{tmp_path}/out")["transactions"].read().count() == 1
+
+
+def test_polling_goes_on_after_a_failed_cycle(spark, out, monkeypatch):
     failures, recovered = [CycleFailed("users", [], [])], Event()
 
-    def poll():
+    def poll(*_, **__):
         if failures:
             raise failures.pop()
         recovered.set()
 
-    query = start_polling(spark, poll, out, timedelta(milliseconds=200))
-    try:
-        assert recovered.wait(60)
-    finally:
-        query.stop()
-    assert Path(out, "offsets").exists()
+    monkeypatch.setattr(admin, "poll", poll)
+    monkeypatch.setattr(admin, "wait_for", until(lambda _: recovered.wait(60)))
+    admin.keep_polling(spark, out, Database("jdbc:unused"), interval=timedelta(seconds=0.2))
+    assert recovered.is_set()

@@ -7,10 +7,12 @@ import pytest
 from coinsift.catalog import jobs
 from coinsift.model import RECEIVED_AT, TRANSACTIONS
 from coinsift.operators import extraction
+from coinsift.operators.rollups import HOURLY
 from coinsift.plans import replication
 from coinsift.sources.exchange import Source
 from coinsift.sync.cycle import CycleFailed, feed_cycle
 from coinsift.sync.history import History
+from coinsift.sync.rollups import MaintainedRollup
 from coinsift.sync.warehouse import Replica, Warehouse
 from tests.support import (
     START,
@@ -125,6 +127,30 @@ def test_the_history_survives_a_stop_between_its_two_tables_while_more_arrives(
     assert resumed.pending(transactions(spark, early + later)) == []
 
 
+def test_a_refresh_rewrites_only_the_touched_hours_and_can_be_repeated(spark, out, monkeypatch):
+    rollup = MaintainedRollup(spark, out, HOURLY)
+    rollup.build(transactions(spark, [{"created_at": at(hours=hour)} for hour in (0, 1, 2, 2)]))
+    newer = {"updated_at": at(days=1)}
+    changes = [
+        arriving(1, transaction_id=2, created_at=at(days=40), **newer),
+        arriving(1, transaction_id=3, created_at=at(hours=2), usd_amount=9, **newer),
+        arriving(1, transaction_id=1, usd_amount=5, updated_at=at(days=-1)),
+    ]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="full"):
+        patch.setattr(rollup.facts, "upsert", broken)
+        rollup.refresh(transactions(spark, changes))
+    rollup.refresh(transactions(spark, changes))
+    assert by_key(rollup.read(), "hour", "total_transactions", "total_volume_usd") == {
+        START: (1, 0),
+        at(hours=2): (2, 9),
+        at(days=40): (1, 0),
+    }
+    assert (START,) not in rows_of(rollup.groups.table.recent.read(), "hour")
+    written = data_files(out)
+    rollup.refresh(transactions(spark, changes))
+    assert data_files(out) == written
+
+
 def test_pages_lose_no_row_that_shares_a_time(large_spark):
     times = [at(microseconds=number % 2) for number in range(1_100)]
     tx = transactions(large_spark, [{"updated_at": time} for time in [*times, None]])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coinsift.frames import from_rows
 from coinsift.inputs import read_transactions
 from coinsift.model import TRANSACTIONS
+from coinsift.plans.detection import derive_alerts
 from coinsift.plans.storage import compact_tables
 from coinsift.sources import files, keyed_table
 from coinsift.sources.keyed_table import KeyedTable
@@ -100,6 +101,22 @@ def test_rows_are_appended_by_name_and_an_empty_batch_writes_nothing(spark, out)
     assert set(Path(out).rglob("*")) == before
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_only_rows_with_a_new_key_are_added_and_null_equals_null(request, session, out):
+    spark = request.getfixturevalue(session)
+    table = Table(spark, out, VERSIONS)
+    first = [(1, 1, None), (1, 1, JANUARY), (1, 1, JANUARY), (2, 1, MARCH)]
+    second = [(1, 2, None), (2, 2, None), (1, 2, JANUARY), (1, 2, FEBRUARY), (2, 2, MARCH)]
+    for rows in (first, second, second[:2]):
+        table.append_missing(from_rows(spark, rows, VERSIONS), ["at", "id"])
+    assert_same(table.read(), from_rows(spark, {*first, second[1], second[3]}, VERSIONS))
+
+
+def test_deriving_alerts_again_adds_none(spark, awkward_source, out):
+    first = derive_alerts(spark, awkward_source, out_dir=out)
+    assert_same(derive_alerts(spark, awkward_source, out_dir=out), first)
+
+
 def test_a_failed_write_leaves_the_earlier_rows_in_place(spark, out):
     table = Table(spark, f"{out}/table", "id bigint")
     table.replace(spark.range(2))

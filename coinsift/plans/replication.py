@@ -26,6 +26,7 @@ from coinsift.operators import extraction
 from coinsift.operators.reports import overall_summary
 from coinsift.operators.versions import as_earliest_version
 from coinsift.runtime import concurrently, output_dir
+from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish
 from coinsift.sources.table import Table
@@ -278,7 +279,7 @@ def recover_late_rows(
     source, out = Source(spark, source_dir, strict=True), output_dir(spark, out_dir)
     target = Table(spark, f"{out}/transaction_versions", TRANSACTIONS.feed_schema)
     if not target.folders():
-        target.append(as_earliest_version(source.snapshot(TRANSACTIONS)))
+        target.append(as_earliest_version(spread(source.snapshot(TRANSACTIONS))))
     feed = source.feed(TRANSACTIONS)
     late = extraction.late_versions(feed, target.read(), TRANSACTIONS, lookback)
     recovered = publish(late, f"{out}/recovered_versions")

@@ -11,6 +11,7 @@ from coinsift.model import ALERTS, AUDIT_LOG, TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import writes
 from coinsift.plans import AS_OF
 from coinsift.runtime import output_dir, together
+from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish, publish_all
 from coinsift.sources.table import Table
@@ -29,7 +30,7 @@ def insert_with_defaults(
     table = Table(spark, f"{root}/transactions", TRANSACTIONS.schema)
     _, (added, refused) = together(
         spark,
-        lambda: table.replace(tx),
+        lambda: table.replace(spread(tx)),
         lambda: writes.insert_rows(writes.requests_for(log, "insert"), tx, now),
     )
     together(spark, lambda: table.append(added), lambda: publish(refused, f"{root}/refused"))
@@ -61,7 +62,7 @@ def apply_updates(
     """
     tx, log = Source(spark, source_dir).snapshots(TRANSACTIONS, AUDIT_LOG)
     root = f"{output_dir(spark, out_dir)}/updates"
-    updated, refused = writes.update_rows(writes.requests_for(log, "update"), tx, now)
+    updated, refused = writes.update_rows(writes.requests_for(log, "update"), spread(tx), now)
     stored, _ = publish_all(root, transactions=updated, refused=refused)
     return stored.select("transaction_id", *writes.UPDATABLE, "updated_at", "updates_applied")
 

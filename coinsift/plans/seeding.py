@@ -16,6 +16,7 @@ from coinsift.operators import seeding
 from coinsift.operators.writes import next_id, with_defaults
 from coinsift.plans import AS_OF
 from coinsift.runtime import output_dir
+from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish
 from coinsift.sync.seeded import SeededDatabase
@@ -85,7 +86,7 @@ def _plant(
         senders.transactions(profile, count, now, start, seed)
         for (profile, count), start in zip(counts.items(), starts, strict=False)
     )
-    stored = publish(tx.unionByName(with_defaults(planted, TRANSACTIONS, now)), path)
+    stored = publish(spread(tx).unionByName(with_defaults(planted, TRANSACTIONS, now)), path)
     return stored.where(F.col("transaction_id") >= first_id)
 
 

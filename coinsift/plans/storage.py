@@ -13,8 +13,9 @@ from coinsift.functions import measures as M
 from coinsift.functions.times import from_epoch_micros, utc_day
 from coinsift.inputs import read_transactions
 from coinsift.model import RECEIVED_AT, TRANSACTIONS, WALLETS, Entity
-from coinsift.operators.versions import current_versions
+from coinsift.operators.versions import as_earliest_version, current_versions
 from coinsift.runtime import concurrently, output_dir
+from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish
 from coinsift.sources.table import MONTH, Table
@@ -57,7 +58,8 @@ def compact_tables(
         path = f"{out}/{entity.name}_log"
         log = Table(spark, path, entity.feed_schema, entity.sort_by, entity.month_of)
         if not log.folders():
-            log.append(source.history(entity), batch=utc_day(RECEIVED_AT))
+            snapshot = as_earliest_version(spread(source.snapshot(entity)))
+            log.append(snapshot.unionByName(source.feed(entity)), batch=utc_day(RECEIVED_AT))
         rows_before, files_before = log.read().count(), log.file_count()
         compact(log, partial(current_versions, entity=entity) if entity is WALLETS else None)
         report = log.read().agg(

@@ -1,4 +1,4 @@
-"""The size checks that stand before every broadcast.
+"""Decisions that depend on the size of the input, above all whether to broadcast.
 
 The limit is the session's `spark.sql.autoBroadcastJoinThreshold`. With that set to -1, every job
 takes the path that it takes on very large tables.
@@ -6,14 +6,22 @@ takes the path that it takes on very large tables.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinsift.sources import files
+
 # The size that Spark reports for a source that it cannot measure, such as a database table.
 _UNKNOWN = 2**63 - 1
 
 _BYTES_PER_KEY_COLUMN = 8
 
+# The least stored input that is worth a task, and the most that a scan gives to one.
+_LEAST_TASK_BYTES = 4 * 2**20
+_FULL_TASK_BYTES = 128 * 2**20
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -32,6 +40,21 @@ def reads_little(df: DataFrame) -> bool:
     return size is not None and size <= _broadcast_limit(df.sparkSession)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to more tasks ahead of costly work, if cores would stand idle.
+
+    One task reads a whole row group, and some writers put a million rows in one. Tables that are
+    large, or finely divided, are left as they are.
+    """
+    size, cores = input_bytes(df) or 0, df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if tasks < 2 or size >= cores * _FULL_TASK_BYTES:
+        return df
+    paths = [path for path in df.inputFiles() if path.endswith(".parquet")][:tasks]
+    readers = sum(files.row_group_count(df.sparkSession, unquote(path)) for path in paths)
+    return df.repartition(tasks) if 2 * readers <= tasks else df
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark a table of `count` ids or times for broadcast, unless they are too many for that."""
     size = count * len(keys.columns) * _BYTES_PER_KEY_COLUMN

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -50,25 +51,27 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(target).getFileCount()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, and so the most tasks that can share it."""
+    system, target = _resolve(spark, path)
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(parquet.open(system.getConf(), target)) as reader:
+        return reader.getRowGroups().size()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The document that `write_json` left at `path`."""
     system, target = _resolve(spark, path)
-    stream = system.open(target)
-    try:
+    with closing(system.open(target)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Create the file `path`, which readers see either whole or not at all."""
     system, target = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(json.dumps(document).encode())
-    finally:
-        stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{path} was written by another job")
     _created.add(path)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from coinsift.functions.times import month_key
 from coinsift.operators.versions import latest
-from coinsift.sizes import broadcast_if_few
+from coinsift.sizes import broadcast_if_few, spread
 from coinsift.sources.scratch import Scratch
 from coinsift.sources.table import MONTH, Table
 
@@ -76,7 +76,7 @@ class KeyedTable:
         if self.settled.folders():
             self.merge(rows)
         else:
-            self.settled.replace(rows)
+            self.settled.replace(spread(rows))
 
     def upsert(self, versions: DataFrame) -> None:
         """Add a batch, at a cost that depends on its own size. Adding it twice does no harm."""

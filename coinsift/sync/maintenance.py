@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coinsift.functions.cleaning import clean_columns
 from coinsift.functions.times import instant, utc
 from coinsift.model import TRANSACTIONS
+from coinsift.sizes import spread
 from coinsift.sources.table import TARGET_FILE_BYTES, Table
 
 log = logging.getLogger(__name__)
@@ -41,8 +42,10 @@ def store_by_month(tx: DataFrame, path: str, cluster_users: bool = False) -> Tab
         TRANSACTIONS.sort_by,
         TRANSACTIONS.month_of,
     )
-    replace = table.replace_clustered if cluster_users else table.replace
-    replace(tx.select(clean_columns()))
+    if cluster_users:
+        table.replace_clustered(tx.select(clean_columns()))
+    else:
+        table.replace(spread(tx).select(clean_columns()))
     return table
 
 

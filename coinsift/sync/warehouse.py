@@ -14,6 +14,7 @@ from coinsift.operators.extraction import Cursor, next_cursor
 from coinsift.operators.quality import REASONS, admit
 from coinsift.operators.versions import as_earliest_version
 from coinsift.runtime import concurrently, together
+from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
 from coinsift.sources.files import Record
 from coinsift.sources.keyed_table import KeyedTable
@@ -110,7 +111,7 @@ class Replica:
 
     def append(self, versions: DataFrame) -> None:
         """Add feed rows without rewriting anything; best for frequent small batches."""
-        self._take(versions, self.table.upsert)
+        self._take(versions, lambda accepted: self.table.upsert(spread(accepted)))
 
     def compact(self) -> None:
         """Fold in the appended versions, and rewrite the table into few large, clustered files."""

@@ -1,10 +1,12 @@
 """Joins and orderings under a key that holds a third of the rows."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from coinsift.operators.ordering import number_rows, rank_descending, with_earlier_max
 from coinsift.operators.skew import hot_keys, hot_keys_by, lookup, measured, repeated_lookup
-from coinsift.sizes import broadcast_if_few
+from coinsift.sizes import broadcast_if_few, spread
 from tests.support import assert_same, by_key, largest_share, plan_of, rows_of, session_like
 
 
@@ -67,6 +69,16 @@ def test_keys_are_broadcast_only_up_to_the_threshold(spark):
     assert "Broadcast" not in plan_of(spark.range(10**9).join(broadcast_if_few(keys, 10**7), "id"))
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(1_000, False), (100_000, True)])
+def test_only_a_scan_of_few_row_groups_is_spread(
+    spark, tmp_path, monkeypatch, rows_per_group, is_shuffled
+):
+    monkeypatch.setattr("coinsift.sizes._LEAST_TASK_BYTES", 1_000)
+    path = str(tmp_path / "with a space.parquet")
+    pq.write_table(pa.table({"id": range(100_000)}), path, row_group_size=rows_per_group)
+    assert ("Exchange" in plan_of(spread(spark.read.parquet(path)))) == is_shuffled
+
+
 def test_rows_are_numbered_without_gaps_across_many_tasks(large_spark):
     facts = facts_of(large_spark).fillna(-1)
     numbered = number_rows(facts, ["key", "id"], "place", start=5)

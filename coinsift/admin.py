@@ -41,11 +41,16 @@ def generate(
 
 
 def cycle(
-    spark: SparkSession, warehouse_dir: str, source_dir: str, *, until: datetime | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    source_dir: str,
+    *,
+    until: datetime | None = None,
+    count_keys: bool = True,
 ) -> DataFrame:
     """Run one sync cycle over the change feeds, from the warehouse's stored progress."""
     source = Source(spark, source_dir, strict=True)
-    synced = feed_cycle(Warehouse(spark, warehouse_dir), source.feed, until)
+    synced = feed_cycle(Warehouse(spark, warehouse_dir), source.feed, until, count_keys)
     return from_rows(spark, synced, SYNCED_SCHEMA)
 
 
@@ -69,16 +74,17 @@ def poll(
     *,
     lookback: timedelta = POLL_LOOKBACK,
     whole: Sequence[str] = (),
+    count_keys: bool = True,
 ) -> DataFrame:
     """Fetch what changed in the live database since the last poll; the first one fetches all."""
     warehouse = Warehouse(spark, warehouse_dir)
 
     def read_table(entity: Entity) -> DataFrame:
-        cursor = warehouse[entity.name].progress().cursor
-        is_incremental = cursor and entity.name not in whole
-        return database.read(spark, entity, cursor.at - lookback if is_incremental else None)
+        since = warehouse[entity.name].progress().poll_from(lookback)
+        return database.read(spark, entity, None if entity.name in whole else since)
 
-    return from_rows(spark, poll_cycle(warehouse, read_table, lookback, whole), SYNCED_SCHEMA)
+    synced = poll_cycle(warehouse, read_table, lookback, whole, count_keys=count_keys)
+    return from_rows(spark, synced, SYNCED_SCHEMA)
 
 
 def keep_polling(
@@ -93,7 +99,7 @@ def keep_polling(
     """Poll the live database at every interval until stopped."""
 
     def once() -> None:
-        poll(spark, warehouse_dir, database, lookback=lookback, whole=whole)
+        poll(spark, warehouse_dir, database, lookback=lookback, whole=whole, count_keys=False)
 
     wait_for(start_polling(spark, once, f"{warehouse_dir}/polling", interval))
 

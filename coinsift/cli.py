@@ -19,7 +19,7 @@ from coinsift.operators.anomalies import Rules
 from coinsift.plans import AS_OF
 from coinsift.runtime import build_session
 from coinsift.sources.database import Database
-from coinsift.sources.published import FORMATS, current_edition, publish
+from coinsift.sources.published import FORMATS, publish
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -60,6 +60,8 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
         several = get_origin(kind) is Sequence
         kind = get_args(kind)[0] if several else kind
         settings = {"type": _READERS.get(kind, kind), "nargs": "*" if several else None}
+        if kind is bool:
+            settings = {"action": argparse.BooleanOptionalAction}
         if required and parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(parameter.name, **settings)
             continue
@@ -104,5 +106,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     if given.save:
         result = publish(result, given.save, given.save_as)
-        print(f"Saved in {current_edition(spark, given.save)}")
     result.show(given.show, truncate=False)

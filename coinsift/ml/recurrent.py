@@ -42,7 +42,7 @@ class Network:
         """The gradient of the mean total surprise of the `counted` steps."""
         _, to_gate, to_draft, to_output, _ = self._split(weights)
         seen, (states, gates, drafts), log_chances = self._forward(weights, tokens, follows)
-        d_output = (np.exp(log_chances) - seen) * counted[..., None] / max(counted.sum(), 1)
+        d_output = (np.exp(log_chances) - seen) * counted[..., None] / max(int(counted.sum()), 1)
         d_gates, d_drafts = np.zeros_like(gates), np.zeros_like(drafts)
         d_states, carried = d_output @ to_output.T, 0.0
         for step in reversed(range(tokens.shape[1])):
@@ -67,10 +67,10 @@ class Network:
 
     def _forward(self, weights: np.ndarray, tokens: np.ndarray, follows: np.ndarray) -> tuple:
         embedding, to_gate, to_draft, to_output, bias = self._split(weights)
-        seen = np.zeros((*follows.shape, len(embedding)))
+        seen = np.zeros((*follows.shape, len(embedding)), weights.dtype)
         np.put_along_axis(seen, tokens + self._offsets, 1, axis=2)
         for_gate, for_draft = np.split(seen @ embedding, 2, axis=2)
-        states, gates, drafts = np.zeros((3, *follows.shape, self.hidden))
+        states, gates, drafts = np.zeros((3, *follows.shape, self.hidden), weights.dtype)
         state = states[:, 0]
         for step in range(tokens.shape[1]):
             state = states[:, step] = state * follows[:, step, None]

@@ -59,7 +59,9 @@ _SCORED_SCHEMA = (
 )
 
 
-def _tokens(in_strip: Window) -> list[Column]:
+def _step_code(in_strip: Window) -> Column:
+    """A transaction's tokens as the digits of one number, in the bases that `ASPECTS` gives."""
+
     def band(value: Column, aspect: str) -> Column:
         return F.least(F.floor(value), F.lit(ASPECTS[aspect] - 1))
 
@@ -74,11 +76,14 @@ def _tokens(in_strip: Window) -> list[Column]:
         changed("country"),
         changed("device"),
     ]
-    return [F.coalesce(token.cast("tinyint"), F.lit(0).cast("tinyint")) for token in tokens]
+    code = F.lit(0)
+    for token, base in zip(tokens, ASPECTS.values(), strict=True):
+        code = code * base + F.coalesce(token.cast("int"), F.lit(0))
+    return code
 
 
 def to_strips(tx: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per `strip` with its `steps` in order. Some users are held out from training."""
+    """One row per `strip` with its `steps`. Some users are held out from training."""
 
     def digest(name: str) -> Column:
         return F.when(F.col(name) != "", F.xxhash64(name))
@@ -100,7 +105,7 @@ def to_strips(tx: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     step = F.struct(
         (place - F.col("strip") * STRIP + WARM_UP).cast("int").alias("slot"),
         "follows",
-        F.array(*_tokens(in_strip)).alias("tokens"),
+        _step_code(in_strip).alias("code"),
         (F.col("split") == "train").alias("trains"),
         "transaction_id",
         "user_id",
@@ -112,7 +117,7 @@ def to_strips(tx: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         .withColumn("follows", F.col("user_id").eqNullSafe(F.lag("user_id").over(in_strip)))
         .withColumn("step", step)
         .groupBy("strip")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
+        .agg(F.collect_list("step").alias("steps"))
     )
 
 
@@ -122,7 +127,7 @@ def _grids(strips: pa.ListArray) -> tuple[tuple[np.ndarray, np.ndarray], list[np
     lengths = strips.value_lengths().to_numpy()
     at = np.repeat(np.arange(len(strips)), lengths), steps.field("slot").to_numpy()
     tokens = np.zeros((len(strips), WARM_UP + STRIP, len(ASPECTS)), np.int64)
-    tokens[at] = steps.field("tokens").flatten().to_numpy().reshape(-1, len(ASPECTS))
+    tokens[at] = np.transpose(np.unravel_index(steps.field("code"), list(ASPECTS.values())))
     follows, trains = np.zeros((2, *tokens.shape[:2]), bool)
     follows[at] = steps.field("follows").to_numpy(zero_copy_only=False)
     trains[at] = steps.field("trains").to_numpy(zero_copy_only=False) & (at[1] >= WARM_UP)
@@ -133,6 +138,7 @@ def _improved(weights: np.ndarray, shard: pa.Table, rate: float, seed: int) -> n
     """The weights after `STEPS` steps of Adam on one shard."""
     _, grids = _grids(shard.sort_by("strip")["steps"].combine_chunks())
     order = np.resize(np.random.default_rng(seed).permutation(len(shard)), (STEPS, BATCH))
+    weights = weights.astype(np.float32)
     drift, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step, batch in enumerate(order, 1):
         gradient = NETWORK.gradient(weights, *(grid[batch] for grid in grids))
@@ -146,7 +152,7 @@ def _averaged(sharded: DataFrame, weights: np.ndarray, rate: float, seed: int) -
     def improve(shard: pa.Table) -> pa.Table:
         return pa.table({"weights": [_improved(weights, shard, rate, seed)]})
 
-    improved = sharded.groupBy("shard").applyInArrow(improve, "weights array<double>")
+    improved = sharded.groupBy("shard").applyInArrow(improve, "weights array<float>")
     # Decimals add up the same in any order, so it does not matter which task ends first.
     mean = F.avg(F.col("weight").cast("decimal(11,8)")).cast("double").alias("weight")
     entries = improved.select(F.posexplode("weights").alias("at", "weight"))
@@ -184,7 +190,7 @@ class SequenceModel:
         `surprise` is its negative log likelihood. `anomaly_score` is 1 minus the geometric mean of
         the chances that the model gave its aspects.
         """
-        weights = self.weights
+        weights = self.weights.astype(np.float32)
         carried = ["transaction_id", "user_id", "label", "trains"]
 
         def surprises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +198,7 @@ class SequenceModel:
                 for start in range(0, len(batch), 256):
                     some = batch["steps"][start : start + 256]
                     at, (tokens, follows, _) = _grids(some)
-                    found = NETWORK.surprise(weights, tokens, follows)[at]
+                    found = NETWORK.surprise(weights, tokens, follows)[at].astype(float)
                     columns = [*map(some.flatten().field, carried), found.sum(1), found.argmax(1)]
                     scored = pa.record_batch(columns, [*carried, "surprise", "aspect"])
                     yield scored.filter(at[1] >= WARM_UP)

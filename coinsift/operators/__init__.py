@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames; none of them knows where the data lives."""
+"""Transformations from DataFrames to DataFrames.
+
+Most only build a plan. On large inputs some run a step when they are called: they look for hot
+keys, or write an intermediate result to the shared folder.
+"""

@@ -156,6 +156,8 @@ def risk_distribution(
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each table, sorted by its capitalised name."""
-    rows = union_all(labelled(table.select(), origin=name) for name, table in tables.items())
-    counts = (F.count_if(F.col("origin") == name).alias(name.capitalize()) for name in tables)
-    return rows.agg(*counts).unpivot([], None, "table_name", "count").orderBy("table_name")
+    counts = (
+        labelled(table.agg(M.row_count().alias("count")), table_name=name.capitalize())
+        for name, table in tables.items()
+    )
+    return union_all(counts).orderBy("table_name")

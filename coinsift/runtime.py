@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import operator
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -68,7 +71,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: `out_dir` if given, else a new folder under the shared one."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/coinsift/{uuid.uuid4().hex}"
+    folder = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/coinsift/{uuid.uuid4().hex}"
+    log.info("Writing under %s", folder)
+    return folder
 
 
 def concurrently(

@@ -6,6 +6,7 @@ Each run writes a new edition beside the old one instead, and `_current` names i
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from coinsift.runtime import concurrently
 from coinsift.sources import files
 
+log = logging.getLogger(__name__)
+
 # Bounds the size of a file. Quoted line breaks make CSV unsplittable, so it also bounds a task.
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -57,6 +60,7 @@ def new_edition(spark: SparkSession, path: str, **details: object) -> Iterator[s
     folder = files.new_folder(f"{path}/edition-")
     yield folder
     record.write({"folder": basename(folder), **details})
+    log.info("Published %s", folder)
     if earlier:
         files.discard(spark, f"{path}/{earlier['folder']}")
 

@@ -3,6 +3,9 @@
 Tables are synced parents first, and a table's progress moves only after its rows are written. If
 a table fails, the earlier ones keep what they got, the later ones are left alone, and the next
 cycle takes up each table where it stands.
+
+Reporting a table's keys reads its whole key column. With `count_keys=False` a cycle's cost depends
+on the changes alone.
 """
 
 from __future__ import annotations
@@ -32,14 +35,14 @@ POLL_LOOKBACK = timedelta(minutes=10)
 
 
 class Synced(NamedTuple):
-    """What one cycle did to one table. Identical rows count once."""
+    """What one cycle did to one table. Identical rows count once; uncounted keys are None."""
 
     cycle_no: int
     table_name: str
     fetched_rows: int
     rejected_rows: int
-    new_keys: int
-    target_keys: int
+    new_keys: int | None
+    target_keys: int | None
     cursor_at: datetime | None
 
 
@@ -66,7 +69,7 @@ def received_after(feed: DataFrame, micros: int | None) -> DataFrame:
     return feed.where(F.col(RECEIVED_AT) > instant(from_epoch_micros(micros)))
 
 
-def _sync(replica: Replica, batch: DataFrame) -> Synced:
+def _sync(replica: Replica, batch: DataFrame, count_keys: bool) -> Synced:
     entity, before = replica.entity, replica.progress()
     identity = [entity.key, RECEIVED_AT, *filter(None, [entity.cursor])]
     summary = (
@@ -80,22 +83,22 @@ def _sync(replica: Replica, batch: DataFrame) -> Synced:
         )
     )
 
-    def write() -> int:
-        if batch.isEmpty():
-            return before.keys
-        replica.append(batch)
-        return replica.table.count()
+    def write() -> int | None:
+        if not batch.isEmpty():
+            replica.append(batch)
+        return replica.table.count() if count_keys else None
 
     keys, (fetched, rejected, arrival, change) = together(replica.spark, write, summary.first)
     after = replace(
         before.reaching(Cursor.of(change)),
         cycles=before.cycles + 1,
-        keys=keys,
+        keys=keys if count_keys else before.keys,
         received_through=arrival if fetched else before.received_through,
     )
     replica.record(after)
     cursor_at = after.cursor.at if after.cursor else None
-    return Synced(after.cycles, entity.name, fetched, rejected, keys - before.keys, keys, cursor_at)
+    new_keys = keys - before.keys if count_keys else None
+    return Synced(after.cycles, entity.name, fetched, rejected, new_keys, keys, cursor_at)
 
 
 def _in_order(warehouse: Warehouse, sync: Callable[[Replica], Synced]) -> list[Synced]:
@@ -111,7 +114,10 @@ def _in_order(warehouse: Warehouse, sync: Callable[[Replica], Synced]) -> list[S
 
 
 def feed_cycle(
-    warehouse: Warehouse, read_feed: Callable[[Entity], DataFrame], until: datetime | None = None
+    warehouse: Warehouse,
+    read_feed: Callable[[Entity], DataFrame],
+    until: datetime | None = None,
+    count_keys: bool = True,
 ) -> list[Synced]:
     """Take the feed batches that arrived since the last cycle, and before `until` if given.
 
@@ -120,7 +126,9 @@ def feed_cycle(
 
     def sync(replica: Replica) -> Synced:
         batch = received_after(read_feed(replica.entity), replica.progress().received_through)
-        return _sync(replica, batch.where(F.col(RECEIVED_AT) < instant(until)) if until else batch)
+        if until:
+            batch = batch.where(F.col(RECEIVED_AT) < instant(until))
+        return _sync(replica, batch, count_keys)
 
     return _in_order(warehouse, sync)
 
@@ -131,6 +139,7 @@ def poll_cycle(
     lookback: timedelta = POLL_LOOKBACK,
     whole: Collection[str] = (),
     now: datetime | None = None,
+    count_keys: bool = True,
 ) -> list[Synced]:
     """Fetch what changed in live tables, such as those of a `Database`, since the last cycle.
 
@@ -144,10 +153,10 @@ def poll_cycle(
     arrived = instant(now or datetime.now(UTC))
 
     def sync(replica: Replica) -> Synced:
-        rows, cursor = read_table(replica.entity), replica.progress().cursor
-        if cursor and replica.entity.name not in whole:
-            rows = rows.where(F.col(replica.entity.cursor) >= instant(cursor.at - lookback))
+        rows, since = read_table(replica.entity), replica.progress().poll_from(lookback)
+        if since and replica.entity.name not in whole:
+            rows = rows.where(F.col(replica.entity.cursor) >= instant(since))
         with Scratch(warehouse.spark) as scratch:
-            return _sync(replica, scratch.hold(rows.withColumn(RECEIVED_AT, arrived)))
+            return _sync(replica, scratch.hold(rows.withColumn(RECEIVED_AT, arrived)), count_keys)
 
     return _in_order(warehouse, sync)

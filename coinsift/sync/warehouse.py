@@ -49,6 +49,16 @@ class Progress:
             return None
         return Cursor(from_epoch_micros(self.cursor_at), self.cursor_id)
 
+    def poll_from(self, lookback: timedelta) -> datetime | None:
+        """The change time from which the next poll reads; None if it has to read everything.
+
+        It is never later than the last poll, or one row dated in the future would hide all others.
+        """
+        if self.cursor_at is None:
+            return None
+        reached = min(self.cursor_at, self.received_through or self.cursor_at)
+        return from_epoch_micros(reached) - lookback
+
     def reaching(self, cursor: Cursor | None) -> Progress:
         """This progress with its cursor moved to `cursor`, unless that lies behind it."""
         if cursor is None or (self.cursor and self.cursor >= cursor):

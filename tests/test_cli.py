@@ -42,7 +42,7 @@ def test_a_warehouse_is_synced_compacted_expired_and_queried(spark, tmp_path, ou
     arrived = {RECEIVED_AT: at(days=1)}
     feed = [{**arrived, "created_at": at(days=days), "usd_amount": 7} for days in (-60, -1, 0, 40)]
     folder = write_source(tmp_path, transaction_feed=[*feed, {**arrived, "user_id": -1}])
-    main(["cycle", out, folder], spark)
+    main(["cycle", out, folder, "--no-count-keys"], spark)
     main(["compact", out], spark)
     main(f"expire {out} --keep 12h --now 2025-02-01".split(), spark)
     status = admin.status(spark, out).where("table_name = 'transactions'")

@@ -10,7 +10,7 @@ from coinsift.operators import extraction
 from coinsift.operators.rollups import HOURLY
 from coinsift.plans import replication
 from coinsift.sources.exchange import Source
-from coinsift.sync.cycle import CycleFailed, feed_cycle
+from coinsift.sync.cycle import CycleFailed, feed_cycle, poll_cycle
 from coinsift.sync.history import History
 from coinsift.sync.rollups import MaintainedRollup
 from coinsift.sync.warehouse import Replica, Warehouse
@@ -20,6 +20,7 @@ from tests.support import (
     at,
     by_key,
     data_files,
+    frame,
     rows_of,
     transactions,
     write_source,
@@ -92,6 +93,19 @@ def test_a_snapshot_can_be_loaded_after_the_first_cycle(spark, tmp_path, out):
     assert replica.progress().cursor == (at(seconds=1), 1)
 
 
+def test_a_row_dated_in_the_future_hides_no_later_change_from_polling(spark, out):
+    live = {TRANSACTIONS: [{"updated_at": at(days=400)}]}
+    warehouse = Warehouse(spark, out)
+
+    def read_table(entity):
+        return frame(spark, entity, live.get(entity, []))
+
+    poll_cycle(warehouse, read_table, now=START)
+    live[TRANSACTIONS].append({"updated_at": at(seconds=30)})
+    poll_cycle(warehouse, read_table, now=at(minutes=1))
+    assert warehouse["transactions"].read().count() == 2
+
+
 def test_reports_on_a_warehouse_count_a_rescored_transaction_once(spark, tmp_path, out):
     folder = write_source(
         tmp_path,

@@ -22,6 +22,7 @@ from coinsift.functions.times import (
     shifted,
 )
 from coinsift.operators.rollups import HOURLY
+from coinsift.sizes import reads_little
 
 TOP = 10
 HIGH_RISK_ABOVE = 70
@@ -72,7 +73,16 @@ def large_transactions(tx: DataFrame, threshold: float = LARGE_ABOVE, top: int =
 
 
 def busiest_users(tx: DataFrame, top: int = TOP) -> DataFrame:
-    """Rounded amount and risk statistics of the users with the most transactions."""
+    """Rounded amount and risk statistics of the users with the most transactions.
+
+    In a large table they are found first, from the user column alone, so that the costly
+    statistics are computed for their rows only.
+    """
+    if not reads_little(tx):
+        counts = tx.groupBy(clean_columns("user_id")).count()
+        ids = [row.user_id for row in counts.orderBy(F.desc("count"), "user_id").take(top)]
+        theirs = F.col("user_id").isin(ids)
+        tx = tx.where(theirs | F.col("user_id").isNull() if 0 in ids else theirs)
     users = tx.groupBy(clean_columns("user_id")).agg(
         M.row_count().alias("total_tx"),
         M.rounded_mean("usd_amount").alias("avg_amount"),

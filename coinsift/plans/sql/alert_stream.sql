@@ -6,8 +6,8 @@ SELECT transaction_id,
             WHEN reason LIKE '%pattern%' THEN 'suspicious_pattern'
             WHEN reason LIKE '%multiple%' THEN 'multiple_flags'
             ELSE 'unknown' END AS alert_type,
-       CASE WHEN risk_score >= 90 THEN 'critical' WHEN risk_score >= 80 THEN 'high' ELSE 'medium' END
-           AS severity,
+       CASE WHEN risk_score >= 90 THEN 'critical' WHEN risk_score >= 80 THEN 'high'
+            ELSE 'medium' END AS severity,
        if(risk_score >= 90, 'investigating', 'open') AS status,
        received_at::TIMESTAMP AS raised_at
 FROM (

@@ -17,9 +17,12 @@ WITH requests AS (
     SELECT record_id,
            count(*) AS applied,
            list(status ORDER BY log_id) FILTER (json_exists(body, '$.status')) AS status,
-           list(risk_score ORDER BY log_id) FILTER (json_exists(body, '$.risk_score')) AS risk_score,
-           list(is_flagged ORDER BY log_id) FILTER (json_exists(body, '$.is_flagged')) AS is_flagged,
-           list(flag_reason ORDER BY log_id) FILTER (json_exists(body, '$.flag_reason')) AS flag_reason
+           list(risk_score ORDER BY log_id) FILTER (json_exists(body, '$.risk_score'))
+               AS risk_score,
+           list(is_flagged ORDER BY log_id) FILTER (json_exists(body, '$.is_flagged'))
+               AS is_flagged,
+           list(flag_reason ORDER BY log_id) FILTER (json_exists(body, '$.flag_reason'))
+               AS flag_reason
     FROM typed
     WHERE json_type(body) = 'OBJECT'
       AND (status IS NOT NULL OR (body ->> '$.status') IS NULL)

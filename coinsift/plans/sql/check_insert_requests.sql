@@ -5,12 +5,14 @@ WITH requests AS (
     WHERE action = 'insert' AND table_name = 'transactions'
 ), typed AS (
     SELECT *,
-           if(json_type(body, '$.transaction_hash') = 'VARCHAR', body ->> '$.transaction_hash', NULL)
+           if(json_type(body, '$.transaction_hash') = 'VARCHAR',
+              body ->> '$.transaction_hash', NULL)
                AS transaction_hash,
            try_cast((body -> '$.amount')::VARCHAR AS DECIMAL(20, 8)) AS amount,
            if(json_type(body, '$.currency') = 'VARCHAR', body ->> '$.currency', NULL)
                AS currency,
-           if(json_type(body, '$.transaction_type') = 'VARCHAR', body ->> '$.transaction_type', NULL)
+           if(json_type(body, '$.transaction_type') = 'VARCHAR',
+              body ->> '$.transaction_type', NULL)
                AS transaction_type,
            try_cast((body -> '$.risk_score')::VARCHAR AS DECIMAL(5, 2)) AS risk_score,
            try_cast((body -> '$.user_id')::VARCHAR AS BIGINT) AS user_id,
@@ -34,7 +36,8 @@ WITH requests AS (
           OR length(currency) > 10
           OR length(transaction_type) > 20 THEN 'domain'
         WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM src_users)
-          OR from_wallet_id IS NOT NULL AND from_wallet_id NOT IN (SELECT wallet_id FROM src_wallets)
+          OR from_wallet_id IS NOT NULL
+             AND from_wallet_id NOT IN (SELECT wallet_id FROM src_wallets)
             THEN 'orphan'
         WHEN transaction_hash IN (SELECT transaction_hash FROM src_transactions) THEN 'duplicate'
     END AS fault

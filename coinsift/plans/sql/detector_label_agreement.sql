@@ -31,7 +31,8 @@ SELECT detector,
        count(*) FILTER (NOT caught AND NOT positive) AS true_negatives,
        true_positives / nullif(true_positives + false_positives, 0) AS precision_rate,
        true_positives / nullif(true_positives + false_negatives, 0) AS recall_rate
-FROM (VALUES ('geographic'), ('high_risk'), ('large_amount'), ('round_amount'), ('velocity'), ('any'))
+FROM (VALUES ('geographic'), ('high_risk'), ('large_amount'), ('round_amount'),
+       ('velocity'), ('any'))
          detectors(detector)
 LEFT JOIN outcomes USING (detector)
 GROUP BY 1

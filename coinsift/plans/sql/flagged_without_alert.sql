@@ -3,7 +3,8 @@ WITH current_versions AS (
     FROM (FROM src_transactions UNION ALL BY NAME FROM transaction_feed)
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id
-        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST, received_at DESC NULLS LAST
+        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST,
+                 received_at DESC NULLS LAST
     ) = 1
 )
 SELECT transaction_id,

@@ -5,7 +5,8 @@ WITH requests AS (
     WHERE action = 'insert' AND table_name = 'transactions'
 ), typed AS (
     SELECT *,
-           if(json_type(body, '$.transaction_hash') = 'VARCHAR', body ->> '$.transaction_hash', NULL)
+           if(json_type(body, '$.transaction_hash') = 'VARCHAR',
+              body ->> '$.transaction_hash', NULL)
                AS transaction_hash,
            try_cast((body -> '$.user_id')::VARCHAR AS BIGINT) AS user_id,
            try_cast((body -> '$.from_wallet_id')::VARCHAR AS BIGINT) AS from_wallet_id,
@@ -13,7 +14,8 @@ WITH requests AS (
            if(json_type(body, '$.currency') = 'VARCHAR', body ->> '$.currency', NULL)
                AS currency,
            try_cast((body -> '$.usd_amount')::VARCHAR AS DECIMAL(18, 2)) AS usd_amount,
-           if(json_type(body, '$.transaction_type') = 'VARCHAR', body ->> '$.transaction_type', NULL)
+           if(json_type(body, '$.transaction_type') = 'VARCHAR',
+              body ->> '$.transaction_type', NULL)
                AS transaction_type,
            if(json_type(body, '$.status') = 'VARCHAR', body ->> '$.status', NULL)
                AS status,

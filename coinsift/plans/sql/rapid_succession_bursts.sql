@@ -4,7 +4,8 @@ WITH dated AS (
     FROM src_transactions
     WHERE user_id <> 0 AND created_at IS NOT NULL
 ), spaced AS (
-    SELECT *, made > lag(made) OVER (PARTITION BY user_id ORDER BY made) + INTERVAL 5 MINUTE AS pause
+    SELECT *, made > lag(made) OVER (PARTITION BY user_id ORDER BY made) + INTERVAL 5 MINUTE
+            AS pause
     FROM dated
 ), runs AS (
     SELECT *, count(*) FILTER (pause) OVER (PARTITION BY user_id ORDER BY made) AS run FROM spaced

@@ -33,7 +33,8 @@ WITH pairs(table_name, source_id, target_id, differs) AS (
         SELECT * EXCLUDE (received_at)
         FROM (FROM src_transactions UNION ALL BY NAME FROM transaction_feed)
         QUALIFY row_number() OVER (
-            PARTITION BY transaction_id ORDER BY updated_at DESC NULLS LAST, received_at DESC NULLS LAST
+            PARTITION BY transaction_id ORDER BY updated_at DESC NULLS LAST,
+                     received_at DESC NULLS LAST
         ) = 1
     ) s
     FULL JOIN src_transactions t ON s.transaction_id = t.transaction_id

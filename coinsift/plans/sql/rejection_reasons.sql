@@ -17,7 +17,8 @@ WITH versions AS (
 ), faults AS (
     SELECT table_name, id, unnest([
         if(created_at IS NULL, 'created_at:null', NULL),
-        if(updated_at IS NULL AND table_name NOT IN ('merchants', 'alerts'), 'updated_at:null', NULL),
+        if(updated_at IS NULL AND table_name NOT IN ('merchants', 'alerts'),
+               'updated_at:null', NULL),
         if(registration_date IS NULL AND table_name = 'users', 'registration_date:null', NULL),
         if(user_id IS NULL AND table_name IN ('wallets', 'alerts'), 'user_id:null', NULL),
         if(transaction_id IS NULL AND table_name = 'alerts', 'transaction_id:null', NULL),

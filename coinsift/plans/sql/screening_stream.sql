@@ -7,7 +7,8 @@ WITH baselines AS (
     GROUP BY 1
     HAVING min(cents) < max(cents)
 ), measured AS (
-    SELECT DISTINCT *, n * (coalesce(usd_amount, 0)::DECIMAL(28, 2) * 100)::HUGEINT - total AS excess
+    SELECT DISTINCT *, n * (coalesce(usd_amount, 0)::DECIMAL(28, 2) * 100)::HUGEINT - total
+            AS excess
     FROM transaction_feed
     LEFT JOIN baselines USING (user_id)
 )

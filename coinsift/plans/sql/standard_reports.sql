@@ -10,7 +10,8 @@ WITH lines(report_no, report, id, code, measure) AS (
     SELECT 4, 'large_amounts', transaction_id, NULL, usd_amount
     FROM src_transactions WHERE usd_amount > 1000000
     UNION ALL
-    SELECT 5, 'by_country', NULL, coalesce(nullif(country_code, ''), 'XX'), coalesce(sum(usd_amount), 0)
+    SELECT 5, 'by_country', NULL, coalesce(nullif(country_code, ''), 'XX'),
+           coalesce(sum(usd_amount), 0)
     FROM src_transactions GROUP BY 4
 )
 SELECT report_no,

@@ -31,10 +31,12 @@ WITH offered(table_name, id, received_at, changed, rejected) AS (
     ) IS TRUE
     FROM (FROM src_alerts UNION ALL BY NAME FROM alert_feed)
 ), taken AS (
-    SELECT *, coalesce(1 + (received_at::DATE >= DATE '2025-04-01')::INT, 0) AS taken_in FROM offered
+    SELECT *, coalesce(1 + (received_at::DATE >= DATE '2025-04-01')::INT, 0) AS taken_in
+    FROM offered
 ), cycles AS (
     SELECT unnest([1, 2]) AS cycle_no, table_name
-    FROM (VALUES ('users'), ('wallets'), ('merchants'), ('transactions'), ('alerts')) names(table_name)
+    FROM (VALUES ('users'), ('wallets'), ('merchants'), ('transactions'), ('alerts'))
+        names(table_name)
 )
 SELECT cycle_no,
        cycles.table_name,

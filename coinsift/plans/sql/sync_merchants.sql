@@ -12,5 +12,6 @@ WHERE (
 ) IS NOT TRUE
 QUALIFY row_number() OVER (
     PARTITION BY merchant_id
-    ORDER BY date_trunc('millisecond', created_at::TIMESTAMP) DESC NULLS LAST, received_at DESC NULLS LAST
+    ORDER BY date_trunc('millisecond', created_at::TIMESTAMP) DESC NULLS LAST,
+             received_at DESC NULLS LAST
 ) = 1

@@ -8,7 +8,8 @@ WITH states(table_name, state) AS (
     ) IS NOT TRUE
     QUALIFY row_number() OVER (
         PARTITION BY user_id
-        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST, received_at DESC NULLS LAST
+        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST,
+                 received_at DESC NULLS LAST
     ) = 1
     UNION ALL
     SELECT 'wallets', coalesce(nullif(wallet_type, ''), 'hot')
@@ -18,7 +19,8 @@ WITH states(table_name, state) AS (
     ) IS NOT TRUE
     QUALIFY row_number() OVER (
         PARTITION BY wallet_id
-        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST, received_at DESC NULLS LAST
+        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST,
+                 received_at DESC NULLS LAST
     ) = 1
     UNION ALL
     SELECT 'merchants', coalesce(nullif(risk_level, ''), 'low')
@@ -28,7 +30,8 @@ WITH states(table_name, state) AS (
     ) IS NOT TRUE
     QUALIFY row_number() OVER (
         PARTITION BY merchant_id
-        ORDER BY date_trunc('millisecond', created_at::TIMESTAMP) DESC NULLS LAST, received_at DESC NULLS LAST
+        ORDER BY date_trunc('millisecond', created_at::TIMESTAMP) DESC NULLS LAST,
+                 received_at DESC NULLS LAST
     ) = 1
     UNION ALL
     SELECT 'transactions', coalesce(nullif(status, ''), 'pending')
@@ -42,7 +45,8 @@ WITH states(table_name, state) AS (
     ) IS NOT TRUE
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id
-        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST, received_at DESC NULLS LAST
+        ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST,
+                 received_at DESC NULLS LAST
     ) = 1
     UNION ALL
     SELECT 'alerts', coalesce(nullif(status, ''), 'open')

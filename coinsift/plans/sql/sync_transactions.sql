@@ -33,5 +33,6 @@ WHERE (
 ) IS NOT TRUE
 QUALIFY row_number() OVER (
     PARTITION BY transaction_id
-    ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST, received_at DESC NULLS LAST
+    ORDER BY date_trunc('millisecond', updated_at::TIMESTAMP) DESC NULLS LAST,
+             received_at DESC NULLS LAST
 ) = 1

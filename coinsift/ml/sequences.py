@@ -53,6 +53,9 @@ STEPS = 40
 BATCH = 24
 LEARNING_RATE = 0.02
 
+# A task scores so many strips at a time, which bounds its memory.
+SCORED_AT_ONCE = 256
+
 _MIN_SHARDS = 4
 _SCORED_SCHEMA = (
     "transaction_id long, user_id long, label int, trains boolean, surprise double, aspect long"
@@ -195,8 +198,8 @@ class SequenceModel:
 
         def surprises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, len(batch), 256):
-                    some = batch["steps"][start : start + 256]
+                for start in range(0, len(batch), SCORED_AT_ONCE):
+                    some = batch["steps"][start : start + SCORED_AT_ONCE]
                     at, (tokens, follows, _) = _grids(some)
                     found = NETWORK.surprise(weights, tokens, follows)[at].astype(float)
                     columns = [*map(some.flatten().field, carried), found.sum(1), found.argmax(1)]

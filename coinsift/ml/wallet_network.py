@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinsift.functions import measures as M
@@ -23,6 +23,7 @@ from coinsift.operators.anomalies import DEFAULT_RULES
 from coinsift.operators.features import with_split
 from coinsift.operators.graph import neighbours
 from coinsift.operators.skew import repeated_lookup
+from coinsift.sources.published import current_edition, new_edition
 from coinsift.sources.scratch import Scratch, materialize
 
 HOPS = 2
@@ -99,6 +100,17 @@ def train(features: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel | None
     return Pipeline(stages=stages).fit(training)
 
 
+def save(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save the network with its scaling at `path`, replacing an earlier one."""
+    with new_edition(spark, path) as folder:
+        model.save(folder)
+
+
+def load(spark: SparkSession, path: str) -> PipelineModel:
+    """The network saved at `path`."""
+    return PipelineModel.load(current_edition(spark, path))
+
+
 def score(features: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each wallet's `label`, `split` and `risk_probability`, which is 0.5 without a model."""
     if model is None:

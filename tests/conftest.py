@@ -53,6 +53,14 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture(scope="session")
+def middling_spark(spark):
+    """A session for which the sample's transactions are large but their aggregates are small."""
+    session = session_like(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40KB")
+    return session
+
+
 @pytest.fixture(scope="session")
 def large_spark(spark):
     """A session that takes the paths that large tables take: shuffles, salts and many tasks."""

@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinsift.frames import from_rows
-from coinsift.inputs import read_transactions
-from coinsift.ml import sequences
+from coinsift.inputs import read_tables, read_transactions
+from coinsift.ml import sequences, wallet_network
 from coinsift.ml.clusters import Clustering
 from coinsift.ml.encoding import Encoding
 from coinsift.ml.evaluation import evaluate, top_share_threshold
 from coinsift.ml.isolation_forest import IsolationForest, grow_tree, mean_path_lengths
 from coinsift.ml.recurrent import Network
 from coinsift.ml.wallet_network import neighbourhood_features
-from coinsift.model import WALLETS
+from coinsift.model import TRANSACTIONS, WALLETS
 from coinsift.operators.features import with_split
+from coinsift.operators.timeline import on_timeline
 from coinsift.plans import features, models
 from coinsift.sources.published import current_edition, read_published
 from tests.support import (
@@ -221,8 +222,12 @@ def test_the_sequence_model_finds_a_common_amount_that_is_odd_for_its_user(large
     assert {scores[number][1] for number in highest} == {"amount"}
 
 
-def test_the_sequence_model_ranks_the_flags_of_held_out_users_higher(spark, source):
+def test_the_sequence_model_ranks_the_flags_of_held_out_users_higher(spark, source, monkeypatch):
+    monkeypatch.setattr(sequences, "SCORED_AT_ONCE", 7)
     scored = as_pandas(models.sequence_anomaly_model(spark, source))
+    dated = on_timeline(read_transactions(spark, source))
+    pairs = zip(scored.transaction_id, scored.user_id, strict=True)
+    assert sorted(pairs) == sorted(rows_of(dated, "transaction_id", "user_id"))
     assert_marks_the_top_six_percent(scored)
     assert (scored.groupby("user_id").split.nunique() == 1).all()
     held_out = scored[scored.split == "test"]
@@ -243,8 +248,12 @@ def test_messages_carry_the_neighbours_mean_one_hop_at_a_time(large_spark):
     }
 
 
-def test_the_graph_model_tells_risky_held_out_wallets(spark, source):
-    scored = as_pandas(models.wallet_graph_model(spark, source))
+def test_the_graph_model_tells_risky_held_out_wallets(spark, source, out):
+    result = models.wallet_graph_model(spark, source, out_dir=out)
+    saved = wallet_network.load(spark, f"{out}/wallet_graph_model/model")
+    traits = neighbourhood_features(*read_tables(spark, source, TRANSACTIONS, WALLETS))
+    assert_same(wallet_network.score(traits, saved), result, tolerance=1e-5)
+    scored = as_pandas(result)
     assert scored.wallet_id.is_unique
     assert set(read_table(source, "src_wallets")["wallet_id"].to_pylist()) <= set(scored.wallet_id)
     held_out = scored[scored.split == "test"]

@@ -48,6 +48,16 @@ class TestAwkwardTablesPlannedAsLarge(AgreesWithStatement):
     session, tables = "large_spark", "awkward_source"
 
 
+class TestLargeTablesWithSmallAggregates(AgreesWithStatement):
+    session, tables = "middling_spark", "source"
+
+    @pytest.mark.parametrize(
+        "name", ["duplicate_keys", "flagged_without_alert", "sync_wallets", "transaction_features"]
+    )
+    def test_job(self, name, results, folder):
+        super().test_job(name, results, folder)
+
+
 class TestEmptyTables(AgreesWithStatement):
     session, tables = "spark", "empty_source"
 

@@ -31,26 +31,26 @@ NETWORKS = ("Bitcoin", "Ethereum", "BSC", "Polygon", "Solana")
 
 # Invented merchants: name, category, country and risk level.
 MERCHANT_ROWS = (
-    ("Alder Market", "e-commerce", "US", "low"),
-    ("Brightfare Travel", "travel", "NL", "low"),
-    ("Cobalt Checkout", "payment_processor", "US", "low"),
-    ("Drift Audio", "entertainment", "SE", "low"),
-    ("Eastgate Hosting", "services", "DE", "low"),
-    ("Fennel Kitchen", "food", "GB", "low"),
-    ("Granite Vault Storage", "services", "US", "low"),
-    ("Harbour Cabs", "transport", "AU", "low"),
-    ("Ironbark Exchange", "crypto_exchange", "US", "low"),
-    ("Juniper Coin Desk", "crypto_exchange", "JP", "low"),
-    ("Kestrel Games", "gaming", "KR", "medium"),
-    ("Lantern Pay", "payment_processor", "SG", "medium"),
-    ("Meridian Swap", "crypto_exchange", "MT", "medium"),
-    ("Northwind Billing", "payment_processor", "CA", "medium"),
-    ("Opal Tunnel", "privacy", "PA", "medium"),
-    ("Prism Collectibles", "nft", "US", "high"),
-    ("Quarry Lending Pool", "defi", "CH", "high"),
-    ("Red Tern Casino", "gambling", "CW", "high"),
-    ("Shade Bazaar", "illegal", "XX", "critical"),
-    ("Tumbleworks", "privacy", "XX", "critical"),
+    ("Anvil Cycle Works", "sporting_goods", "DK", "low"),
+    ("Bramble Books", "bookshop", "IE", "low"),
+    ("Copperline Bullion", "precious_metals", "AE", "high"),
+    ("Dovetail Furniture", "home_goods", "PL", "low"),
+    ("Ember Gift Cards", "prepaid_cards", "GB", "high"),
+    ("Fjord Ferries", "ferries", "NO", "low"),
+    ("Gantry Auctions", "auction_house", "BE", "medium"),
+    ("Heron Remittance", "money_transfer", "PH", "high"),
+    ("Ivory Gate Nominees", "shell_companies", "VG", "critical"),
+    ("Jacaranda Language School", "education", "MX", "low"),
+    ("Kiln Street Pottery", "crafts", "PT", "low"),
+    ("Lumen Watches", "luxury_goods", "HK", "medium"),
+    ("Marlin Yacht Charter", "rentals", "GR", "medium"),
+    ("Nettle Pharmacy", "health", "AT", "low"),
+    ("Orchard Relief Fund", "charity", "KE", "medium"),
+    ("Pylon Mobile", "telecom", "EE", "low"),
+    ("Quickdrop Cash Kiosks", "cash_machines", "BZ", "critical"),
+    ("Rook Ticket Resale", "tickets", "ES", "medium"),
+    ("Saffron Grocers", "groceries", "IN", "low"),
+    ("Tern Solar", "utilities", "NZ", "low"),
 )
 
 VERIFIED_SHARE = 0.7

@@ -43,6 +43,7 @@ class Source:
         self.spark = spark
         self._folder = folder.rstrip("/")
         self._strict = strict
+        self._checked: set[str] = set()
 
     def create(self) -> None:
         """Create the snapshots and feeds that do not exist yet, without rows."""
@@ -87,9 +88,10 @@ class Source:
 
     def _locate(self, name: str, schema: StructType) -> str:
         path = self._path(name)
-        if self._strict:
+        if self._strict and name not in self._checked:
             try:
                 require_columns(self.spark.read.parquet(path), schema, name)
+                self._checked.add(name)
             except AnalysisException as error:
                 if error.getCondition() != _NO_FILES_YET:
                     raise

@@ -11,7 +11,7 @@ from coinsift.plans.reports import standard_reports
 from coinsift.sources.published import read_published
 from tests.support import START, at, by_key, rows_of, transactions, write_source
 
-# A made-up ledger: user, dollars, risk score and, if it is flagged, why.
+# The worked example of 15 made-up transactions: user, dollars, risk score and flag reason.
 LEDGER = [
     (1, 5_000, 15.5, None),
     (2, 500, 20.0, None),
@@ -23,11 +23,11 @@ LEDGER = [
     (1, 10_000, 17.3, None),
     (3, 5_000, 21.0, None),
     (4, 9_000, 14.5, None),
-    (2, 5_000, 85.5, "A large withdrawal"),
-    (1, 500_000, 92.3, "Very LARGE"),
-    (5, 20_000, 78.9, "Watched country"),
-    (3, 250_000, 88.2, "Odd pattern"),
-    (4, 300_000, 95.7, "Multiple signs"),
+    (2, 5_000, 85.5, "Large amount withdrawal"),
+    (1, 500_000, 92.3, "Extremely large transaction"),
+    (5, 20_000, 78.9, "High risk country"),
+    (3, 250_000, 88.2, "Suspicious pattern"),
+    (4, 300_000, 95.7, "Multiple red flags"),
 ]
 LEDGER_ROWS = [
     dict(user_id=user, usd_amount=usd, risk_score=risk, flag_reason=why, is_flagged=bool(why))

@@ -25,7 +25,6 @@ STEPS_PER_WRITE = 5
 
 # No wallet has id 0, so it is free to stand for the value that is shared out among all wallets.
 _POOL = 0
-_TRANSITION_SCHEMA = "sender bigint, receiver bigint, share double"
 
 
 def _wallet(name: str) -> Column:
@@ -111,50 +110,56 @@ def wallet_components(tx: DataFrame) -> DataFrame:
         return materialize(described.withColumnRenamed("node", "wallet_id").drop("label"))
 
 
-def _transitions(flows: DataFrame, wallets: DataFrame, count: int, damping: float) -> DataFrame:
-    """The damped part of one PageRank iteration as weighted edges, so that it needs no global sum.
+def _transitions(flows: DataFrame, senders: DataFrame, count: int, damping: float) -> DataFrame:
+    """One PageRank iteration over `count` wallets as weighted edges, which needs no global sum.
 
-    A wallet's rank is what it got along edges plus an equal share of the pool. Wallets that send
-    nothing pay into the pool. The pool's own edges pass on the shares that the wallets hold in it.
+    A wallet's rank is what it got along edges plus an equal share of the pool. The pool is 1 less
+    all that moved along edges, so every sender has a negative edge to it. The pool's own edges
+    pass on the shares that the senders hold in it.
     """
-    share = F.col("usd").cast("double") / F.col("sent").cast("double") * damping
-    paying = lookup(flows, wallets, ["sender"], ["receiver"]).select("sender", "receiver", share)
-    idle = wallets.where(F.col("sent").isNull()).select("sender", F.lit(_POOL), F.lit(damping))
-    # Keeps the pool in existence even if no wallet is idle.
-    upkeep = from_rows(flows.sparkSession, [(_POOL, _POOL, 0.0)], _TRANSITION_SCHEMA)
-    own = upkeep.union(paying).union(idle)
+    share = (F.col("usd").cast("double") / F.col("sent").cast("double") * damping).alias("share")
+    paying = lookup(flows, senders, ["sender"], ["receiver"]).select("sender", "receiver", share)
+    own = paying.union(senders.select("sender", F.lit(_POOL), F.lit(-damping)))
     from_pool = own.groupBy("receiver").agg(
         F.lit(_POOL).alias("sender"), F.try_divide(F.sum("share"), F.lit(count)).alias("share")
     )
     return own.unionByName(from_pool)
 
 
+def _passed_on(loaded_edges: DataFrame) -> DataFrame:
+    """The `value` that each receiver holds next, as the `sender` of the following iteration."""
+    whole = F.when(F.col("receiver") == _POOL, 1.0).otherwise(0.0)
+    received = loaded_edges.groupBy("receiver").agg(whole + F.sum(F.col("value") * F.col("share")))
+    return received.toDF("sender", "value")
+
+
 def flow_rank(
     tx: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
-    """PageRank of the wallets, with edges weighted by the dollars sent. The ranks add up to 1."""
-    spark = tx.sparkSession
+    """PageRank of the wallets, with edges weighted by the dollars sent. The ranks add up to 1.
+
+    Many wallets never send. What they hold returns to the pool whoever holds it, so the edges into
+    them are left out of all iterations but the last.
+    """
+    if iterations < 1:
+        raise ValueError("Ranking takes at least one iteration")
     paying = _transfers(tx).where("usd_amount > 0 AND sender <> receiver")
-    with Scratch(spark) as scratch:
-        flows = scratch.hold(
-            paying.groupBy("sender", "receiver").agg(F.sum("usd_amount").alias("usd"))
-        )
+    pairs = paying.groupBy("sender", "receiver").agg(F.sum("usd_amount").alias("usd"))
+    with Scratch(tx.sparkSession) as scratch:
+        flows = scratch.hold(pairs)
         ends = flows.select(_rows("sender usd", ("sender", "usd"), ("receiver", F.lit(None))))
         wallets = scratch.hold(ends.groupBy("sender").agg(F.sum("usd").alias("sent")))
         count = wallets.count()
-        transitions = scratch.hold(_transitions(flows, wallets, count, damping))
-        held = from_rows(spark, [(_POOL, 1.0)], "sender bigint, value double")
-        undamped = F.when(F.col("sender") == _POOL, 1 - damping).otherwise(0.0)
-        with repeated_lookup(transitions, ["sender"], ["receiver"]) as with_edges:
-            for iteration in range(1, iterations + 1):
-                held = (
-                    with_edges(held, "inner")
-                    .groupBy(F.col("receiver").alias("sender"))
-                    .agg(F.sum(F.col("value") * F.col("share")).alias("inflow"))
-                    .select("sender", (F.col("inflow") + undamped).alias("value"))
-                )
-                if iteration % STEPS_PER_WRITE == 0 or iteration == iterations:
+        edges = scratch.hold(_transitions(flows, wallets.dropna(), count, damping))
+        idle = wallets.where(F.col("sent").isNull()).select(F.col("sender").alias("receiver"))
+        circulating = scratch.hold(lookup(edges, idle, ["receiver"], ["sender"], "left_anti"))
+        held = from_rows(tx.sparkSession, [(_POOL, 1.0)], "sender bigint, value double")
+        with repeated_lookup(circulating, ["sender"], ["receiver"]) as with_edges:
+            for iteration in range(1, iterations):
+                held = _passed_on(with_edges(held, "inner"))
+                if iteration % STEPS_PER_WRITE == 0 or iteration == iterations - 1:
                     held = scratch.hold(held, "ranks")
+        held = scratch.hold(_passed_on(lookup(edges, held, ["sender"], ["receiver"], "inner")))
         pool = held.where(F.col("sender") == _POOL).agg(F.sum("value")).scalar()
         rank = F.coalesce("value", F.lit(0.0)) + F.try_divide(pool, F.lit(count))
         ranks = wallets.join(held, "sender", "left").select("sender", rank)

@@ -18,7 +18,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinsift.sizes import input_bytes, reads_little
+from coinsift.sizes import input_bytes, reads_little, shuffle_partitions
 from coinsift.sources.scratch import materialize
 
 # A key is hot if it outgrows one such piece of an average shuffle partition.
@@ -84,7 +84,7 @@ def hot_keys_by(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     """
     if reads_little(df):
         return [HotKeys(key) for key in keys]
-    pieces = PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     share = min(1.0, pieces * _PROBED_BYTES_PER_PIECE / (input_bytes(df) or 1))
     digests = f"posexplode(array({', '.join(map(_digest, keys))})) AS (key_no, digest)"
     counts = df.sample(share, seed=0).selectExpr(digests).rollup("key_no", "digest").count()

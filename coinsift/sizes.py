@@ -27,6 +27,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(df: DataFrame) -> int | None:
     """The stored size of all tables that `df` reads, or None if it is not known. Runs no job."""
     tables = df._jdf.queryExecution().analyzed().collectLeaves()

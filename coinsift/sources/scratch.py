@@ -17,8 +17,8 @@ def _new_path(spark: SparkSession) -> str:
     return files.new_folder(f"{shared_dir(spark)}/coinsift/scratch-")
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    writer(df).option("compression", "snappy").save(path)
+def _written(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    writer(df).option("compression", compression).save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -30,8 +30,9 @@ def materialize(df: DataFrame) -> DataFrame:
 class Scratch:
     """Intermediate results that are deleted when the `with` block ends."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, compression: str = "snappy") -> None:
         self._spark = spark
+        self._compression = compression
         self._paths: list[str] = []
         self._slots: dict[str, str] = {}
 
@@ -46,7 +47,7 @@ class Scratch:
         """Compute `df` once. Whatever was held in the same `slot` before is deleted afterwards."""
         path = _new_path(self._spark)
         self._paths.append(path)
-        held = _written(df, path)
+        held = _written(df, path, self._compression)
         if slot in self._slots:
             files.discard(self._spark, self._slots[slot])
         if slot:

@@ -110,6 +110,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def prefixes(self, letters: int) -> pa.Array:
+        """The first so many letters of each word of the vocabulary."""
+        return pc.utf8_slice_codeunits(self.vocabulary, 0, letters)
+
     def terms(self) -> Words:
         """The words in lower case and without punctuation at their ends, unless that is all."""
         lowered = pc.utf8_lower(self.vocabulary)
@@ -132,3 +136,13 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 def places(offsets: np.ndarray) -> np.ndarray:
     """For each element, how many precede it in its stretch."""
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
+def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
+    """For each word, a hash of the `n` words that end with it, or of all if its text has fewer."""
+    firsts, grams = offsets[:-1][np.diff(offsets) > 0], hashes
+    for _ in range(n - 1):
+        earlier = np.roll(grams, 1)
+        earlier[firsts] = 0
+        grams = chained(earlier, hashes)
+    return grams

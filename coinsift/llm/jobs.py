@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinsift.llm.columns import text_or_empty
+from coinsift.frames import from_rows
+from coinsift.llm.backoff import backoff_scores
+from coinsift.llm.columns import doc_id, text_or_empty
 from coinsift.llm.exact_dedup import exact_duplicates
+from coinsift.llm.licence_catalogue import licence_catalogue
+from coinsift.llm.licences import scan_licences
+from coinsift.llm.near_dedup import near_duplicates
+from coinsift.llm.neighbours import VectorIndex
+from coinsift.llm.packing import pack_documents
+from coinsift.llm.segmentation import encode_n_best
 from coinsift.llm.sharding import assign_shards
+from coinsift.llm.toxicity import fit_toxicity, with_toxicity
+from coinsift.llm.url_aliases import judge_urls
+
+# The crawl's policy, as verdict, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,14 +36,70 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sql_statement(job: str) -> str:
+    """A plain statement of the job's result in DuckDB's dialect, for those that SQL can state."""
+    return resources.files(__package__).joinpath("sql", f"{job}.sql").read_text("utf-8")
+
+
+def url_verdicts(
+    spark: SparkSession, folder: str, rules: tuple[tuple[str, str, str], ...] = URL_RULES
+) -> DataFrame:
+    """Allow or block each of the `pages`, by its own rule or else by those of its aliases."""
+    policy = from_rows(spark, rules, "verdict string, host string, path string")
+    return judge_urls(read_table(spark, folder, "pages"), policy)
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the known licence that each document is, and those that it holds a notice of."""
+    return scan_licences(read_table(spark, folder, "documents"), licence_catalogue(spark))
+
+
+def best_segmentations(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
+    """Encode each document in its `n` likeliest ways, and check that each decodes to the text."""
+    return encode_n_best(read_table(spark, folder, "documents"), n)
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Say of each document which one stays among those that equal it but for white space."""
     return exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def packed_sequences(spark: SparkSession, folder: str, capacity: int = 2048) -> DataFrame:
+    """List where each piece of each document lies in the training sequences, with a checksum."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), capacity=capacity)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def nearest_neighbours(
+    spark: SparkSession, folder: str, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """Search all `embeddings` for the `k` nearest to each whose id is a multiple of `query_every`."""
+    vectors = read_table(spark, folder, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document, with a model that has not seen the `held_out` third of the labels."""
+    docs = read_table(spark, folder, "documents").select(doc_id(), "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_dedup(spark: SparkSession, folder: str, shingle_words: int = 4) -> DataFrame:
+    """Give each document the class that similarities of at least 0.8 link it into."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words)
+
+
+def language_model_scores(spark: SparkSession, folder: str, order: int = 3) -> DataFrame:
+    """Score how well the n-grams of all other documents predict each one."""
+    return backoff_scores(read_table(spark, folder, "documents"), order=order)
+
+
 def balanced_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
     """List each document's place in shards of near equal bytes that keep equal texts together."""
-    placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"), shards)
+    placed = assign_shards(read_table(spark, folder, "documents").select(doc_id(), "text"), shards)
     return placed.select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("bigint") + 1).alias("size"),

@@ -14,6 +14,7 @@ from coinsift.runtime import output_dir, together
 from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
 from coinsift.sources.published import publish, publish_all
+from coinsift.sources.scratch import tidily
 from coinsift.sources.table import Table
 
 
@@ -46,8 +47,9 @@ def check_insert_requests(
     """
     log, *tables = Source(spark, source_dir).snapshots(AUDIT_LOG, TRANSACTIONS, USERS, WALLETS)
     root = f"{output_dir(spark, out_dir)}/insert_checks"
-    verdicts = writes.check_inserts(writes.requests_for(log, "insert"), *tables)
-    verdicts = publish(verdicts, f"{root}/verdicts")
+    with tidily(spark):
+        verdicts = writes.check_inserts(writes.requests_for(log, "insert"), *tables)
+        verdicts = publish(verdicts, f"{root}/verdicts")
     publish(verdicts.where(F.col("verdict") != "ok"), f"{root}/refused")
     return verdicts.select("log_id", "verdict")
 
@@ -62,8 +64,9 @@ def apply_updates(
     """
     tx, log = Source(spark, source_dir).snapshots(TRANSACTIONS, AUDIT_LOG)
     root = f"{output_dir(spark, out_dir)}/updates"
-    updated, refused = writes.update_rows(writes.requests_for(log, "update"), spread(tx), now)
-    stored, _ = publish_all(root, transactions=updated, refused=refused)
+    with tidily(spark):
+        updated, refused = writes.update_rows(writes.requests_for(log, "update"), spread(tx), now)
+        stored, _ = publish_all(root, transactions=updated, refused=refused)
     return stored.select("transaction_id", *writes.UPDATABLE, "updated_at", "updates_applied")
 
 

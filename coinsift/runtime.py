@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,18 +57,22 @@ def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSessio
     return session
 
 
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="coinsift-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    A single-machine session without the setting gets a temporary folder. A cluster must name one.
+    Only a session whose tasks all run in its own JVM may leave the setting out.
     """
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coinsift-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _folder_of_this_process()
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
@@ -84,7 +90,10 @@ def concurrently(
     All of them have ended by the time that this returns, or raises the first one's error.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

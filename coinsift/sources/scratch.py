@@ -6,12 +6,18 @@ and Spark plans those steps from the true size instead of an estimate that grows
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.runtime import shared_dir
 from coinsift.sources import files
 from coinsift.sources.published import writer
 
+_enclosing: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
 
 def _new_path(spark: SparkSession) -> str:
     return files.new_folder(f"{shared_dir(spark)}/coinsift/scratch-")
@@ -23,8 +29,23 @@ def _written(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage. The files stay, as the result may be read any time."""
-    return _written(df, _new_path(df.sparkSession))
+    """Compute `df` once and cut its lineage.
+
+    The files stay, as the result may be read any time, unless this happens in `tidily`.
+    """
+    scratch = _enclosing.get()
+    return scratch.hold(df) if scratch else _written(df, _new_path(df.sparkSession))
+
+
+@contextmanager
+def tidily(spark: SparkSession) -> Iterator[None]:
+    """Delete, as the block ends, all that it has materialised. It must store its results itself."""
+    with Scratch(spark) as scratch:
+        token = _enclosing.set(scratch)
+        try:
+            yield
+        finally:
+            _enclosing.reset(token)
 
 
 class Scratch:

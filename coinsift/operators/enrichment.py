@@ -10,7 +10,8 @@ from coinsift.functions.cleaning import clean_columns, cleaned, is_flagged
 from coinsift.functions.times import cut_to_millis
 from coinsift.model import ALERTS, MERCHANTS, USERS, WALLETS
 from coinsift.operators.ordering import rank_descending
-from coinsift.operators.skew import lookup
+from coinsift.operators.skew import HotKeys, hot_keys_by, lookup
+from coinsift.sizes import reads_little
 
 RISKY_LEVELS = ("high", "critical")
 OPEN_STATUSES = ("open", "investigating")
@@ -35,6 +36,15 @@ def _source_wallets(wallets: DataFrame) -> DataFrame:
     )
 
 
+def _with_sender_and_wallet(
+    rows: DataFrame, users: DataFrame, wallets: DataFrame, key: list[str], probe: DataFrame
+) -> DataFrame:
+    keys, both_small = (["user_id"], ["from_wallet_id"]), all(map(reads_little, (users, wallets)))
+    hot_users, hot_wallets = map(HotKeys, keys) if both_small else hot_keys_by(probe, *keys)
+    rows = lookup(rows, _senders(users), hot_users.key, key, probe=hot_users)
+    return lookup(rows, _source_wallets(wallets), hot_wallets.key, key, probe=hot_wallets)
+
+
 def _real_user_count() -> Column:
     return F.count_distinct(F.when(F.col("user_id") != 0, F.col("user_id")))
 
@@ -46,8 +56,7 @@ def _zero_if_absent(*names: str) -> list[Column]:
 def enrich_transactions(tx: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFrame:
     """Every transaction with its sender's and source wallet's details, null without a match."""
     base = tx.select(*_ID, *clean_columns("user_id", "from_wallet_id", "usd_amount"))
-    with_sender = lookup(base, _senders(users), ["user_id"], _ID)
-    return lookup(with_sender, _source_wallets(wallets), ["from_wallet_id"], _ID, probe=base)
+    return _with_sender_and_wallet(base, users, wallets, _ID, probe=base)
 
 
 def merchant_payments(links: DataFrame, tx: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -111,8 +120,7 @@ def kyc_risk_breakdown(
             F.sum("risk_score").alias("risk"),
         )
     )
-    pairs = lookup(pairs, _senders(users), ["user_id"], ["from_wallet_id"], probe=tx)
-    pairs = lookup(pairs, _source_wallets(wallets), ["from_wallet_id"], ["user_id"], probe=tx)
+    pairs = _with_sender_and_wallet(pairs, users, wallets, ["user_id", "from_wallet_id"], probe=tx)
     group = [F.coalesce(c, F.lit("unmatched")).alias(c) for c in ("kyc_level", "wallet_type")]
     return pairs.groupBy(group).agg(
         F.sum("tx_count").alias("tx_count"),

@@ -18,7 +18,7 @@ from coinsift.functions.times import HOUR, utc_day
 from coinsift.model import TRANSACTIONS
 from coinsift.operators import timeline
 from coinsift.operators.graph import wallet_connections
-from coinsift.operators.skew import lookup, measured
+from coinsift.operators.skew import HotKeys, lookup, measured
 from coinsift.operators.versions import identity
 from coinsift.runtime import concurrently
 
@@ -65,7 +65,7 @@ def amount_baselines(tx: DataFrame) -> DataFrame:
 
 
 def with_amount_scores(
-    tx: DataFrame, baselines: DataFrame, probe: DataFrame | None = None
+    tx: DataFrame, baselines: DataFrame, probe: DataFrame | HotKeys | None = None
 ) -> DataFrame:
     """Add `amount_ratio` and `amount_z`, the amount against its user's mean and deviation.
 
@@ -133,9 +133,10 @@ def transaction_features(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
     )
     aggregates = amount_baselines(tx), degrees, _country_risks(tx)
     baselines, degrees, risks = concurrently(tx.sparkSession, measured, aggregates)
-    rows = with_amount_scores(timeline.with_pace(base, window), baselines, probe=base)
-    rows = lookup(rows, degrees, ["from_wallet_id"], _ID, probe=base)
-    return lookup(rows, risks, ["country_code"], _ID, probe=base).select(
+    crowds, (wallets, countries) = timeline.find_crowds(base, ["from_wallet_id"], ["country_code"])
+    rows = with_amount_scores(timeline.with_pace(base, window, crowds), baselines, crowds.users)
+    rows = lookup(rows, degrees, ["from_wallet_id"], _ID, probe=wallets)
+    return lookup(rows, risks, ["country_code"], _ID, probe=countries).select(
         *_ID,
         "user_id",
         "usd_amount",

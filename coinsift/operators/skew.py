@@ -17,7 +17,9 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from coinsift.frames import conformed
 from coinsift.sizes import input_bytes, reads_little, shuffle_partitions
 from coinsift.sources.scratch import materialize
 
@@ -34,15 +36,18 @@ _SALT = "_salt"
 Join = Callable[[DataFrame, str], DataFrame]
 
 
-def _digest(key: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(key)})"
+def _digest(columns: StructType) -> str:
+    # Equal values of different types hash differently, so both sides of a join are cast alike.
+    values = (f"try_cast({column.name} AS {column.dataType.simpleString()})" for column in columns)
+    return f"xxhash64({', '.join(values)})"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of `key`, listed by the number of pieces to cut them into."""
+    """The `digest`s of the hot values of `key`, listed by the number of pieces to cut them into."""
 
     key: Sequence[str]
+    digest: str = ""
     pieces: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
@@ -70,7 +75,7 @@ class HotKeys:
         return dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
     def _among(self, digests: Iterable[int]) -> Column:
-        return F.expr(f"{_digest(self.key)} IN ({', '.join(f'{one}L' for one in digests)})")
+        return F.expr(f"{self.digest} IN ({', '.join(f'{one}L' for one in digests)})")
 
     def _piece_count(self) -> Column:
         counts = (F.when(self._among(digests), count) for count, digests in self.pieces.items())
@@ -86,8 +91,9 @@ def hot_keys_by(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
         return [HotKeys(key) for key in keys]
     pieces = PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     share = min(1.0, pieces * _PROBED_BYTES_PER_PIECE / (input_bytes(df) or 1))
-    digests = f"posexplode(array({', '.join(map(_digest, keys))})) AS (key_no, digest)"
-    counts = df.sample(share, seed=0).selectExpr(digests).rollup("key_no", "digest").count()
+    digests = [_digest(df.select(*key).schema) for key in keys]
+    hashed = f"posexplode(array({', '.join(digests)})) AS (key_no, digest)"
+    counts = df.sample(share, seed=0).selectExpr(hashed).rollup("key_no", "digest").count()
     commonest = (
         counts.where(F.col("key_no").isNotNull() & (F.col("count") >= _MIN_SIGHTINGS))
         .orderBy(F.desc("count"))
@@ -100,7 +106,7 @@ def hot_keys_by(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
         if digest is not None and count > piece:
             # Powers of two keep the number of lists small, however many keys are hot.
             found[key_no].setdefault(2 ** math.ceil(math.log2(count / piece)), []).append(digest)
-    return list(map(HotKeys, keys, found))
+    return list(map(HotKeys, keys, digests, found))
 
 
 def hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -114,7 +120,7 @@ def lookup(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    probe: DataFrame | None = None,
+    probe: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` with one row per `key`, keeping the facts' column order.
 
@@ -125,9 +131,15 @@ def lookup(
         spread_by: Columns of `facts` that differ between the rows of one key.
         how: "left", "inner", "left_semi" or "left_anti".
         probe: Where to look for hot keys if `facts` is costly to compute twice, such as the table
-            it was joined from.
+            it was joined from. Several lookups can share one look by passing what it found.
     """
-    hot = HotKeys(key) if reads_little(dimension) else hot_keys(probe or facts, key)
+    if reads_little(dimension):
+        hot = HotKeys(key)
+    elif isinstance(probe, HotKeys):
+        hot = probe
+    else:
+        compared_as = facts.select(*key).union(dimension.select(*key)).schema
+        hot = hot_keys(conformed(probe or facts, compared_as), key)
     joined = hot.scatter(facts, spread_by).join(hot.replicate(dimension), hot.join_key, how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns])).drop(_SALT)
 

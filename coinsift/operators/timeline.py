@@ -2,13 +2,15 @@
 
 Windows run over blocks, which takes one shuffle. An ordinary user's history is one block. A user
 with a large share of the rows has one block per day. If even such a day is crowded, it is reduced
-to one row per millisecond before the shuffle. A task's work is thus bounded whatever share of the
+to one row per millisecond and cut into minutes. A task's work is thus bounded whatever share of the
 rows a user has, and however many of them carry the same time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from coinsift.functions.times import (
     shifted,
     slot,
 )
-from coinsift.operators.skew import hot_keys_by, lookup
+from coinsift.operators.skew import HotKeys, hot_keys_by, lookup
 
 BURST_GAP = timedelta(minutes=5)
 BURST_COUNT = 5
@@ -31,6 +33,8 @@ BURST_COUNT = 5
 PACE = ("tx_per_day", "tx_in_window", "seconds_since_last")
 
 _BLOCK = ["user_id", "_block"]
+_TICK = [*_BLOCK, "created_at"]
+_MINUTE_MILLIS = 60_000
 
 
 def _is_on_timeline() -> Column:
@@ -75,22 +79,74 @@ def _paced(visits: DataFrame, earlier_ends: DataFrame, window: timedelta) -> Dat
     )
 
 
+def _paces_of_ticks(ticks: DataFrame, earlier_ends: DataFrame, window: timedelta) -> DataFrame:
+    """The `PACE` of each millisecond's `_first` transaction, from windows over single minutes.
+
+    Every tick leaves two marks: at its own time, and just before its trailing window. A mark's
+    running count is that within its minute plus the totals of the earlier minutes.
+    """
+    now, minute = "unix_millis(created_at)", [*_BLOCK, "_minute"]
+    both = f"stack(2, 1, {now}, _weight, -1, {now} - {millis(window) + 1}, 0L)"
+    marks = ticks.selectExpr(*_TICK, "_first", f"{both} AS (_sign, _millis, _weight)")
+    marks = marks.withColumn("_minute", F.floor(F.col("_millis") / _MINUTE_MILLIS))
+    seen_at = F.when(F.col("_sign") > 0, F.col("created_at"))
+    today = F.when(slot("created_at", DAY) == F.col("_block"), F.col("_weight"))
+    in_block, start = Window.partitionBy(_BLOCK), Window.unboundedPreceding
+    earlier = in_block.orderBy("_minute").rowsBetween(start, -1)
+    minutes = marks.groupBy(minute).agg(
+        F.coalesce(F.sum(F.sum("_weight")).over(earlier), F.lit(0)).alias("_before"),
+        F.max(F.max(seen_at)).over(earlier).alias("_last_seen"),
+        F.sum(F.sum(today)).over(in_block).alias("tx_per_day"),
+    )
+    in_minute = Window.partitionBy(minute).orderBy("_millis")
+    running = F.col("_before") + F.sum("_weight").over(in_minute.rangeBetween(start, 0))
+    previous = F.max(seen_at).over(in_minute.rangeBetween(start, -1))
+    waited = seconds_between(F.coalesce(previous, "_last_seen", "_earlier_end"), seen_at)
+    return (
+        marks.join(minutes.join(earlier_ends, _BLOCK, "left"), minute)
+        .withColumns({"_running": running, "_waited": waited})
+        .groupBy(*_TICK, "_first", "tx_per_day")
+        .agg(
+            F.sum(F.col("_sign") * F.col("_running")).alias("tx_in_window"),
+            F.max("_waited").alias("seconds_since_last"),
+        )
+    )
+
+
 def _paced_by_millisecond(
-    visits: DataFrame, earlier_ends: DataFrame, window: timedelta
+    visits: DataFrame, earlier_ends: DataFrame, window: timedelta, thronged: HotKeys
 ) -> DataFrame:
     """Like `_paced`, but the windows see one row per millisecond, whose first one had to wait."""
-    tick = [*_BLOCK, "created_at"]
-    ticks = visits.groupBy(*tick, "_days_ahead").agg(
-        F.min("transaction_id").alias("transaction_id"), F.sum("_weight").alias("_weight")
+    ticks = visits.groupBy(_TICK).agg(
+        F.min("transaction_id").alias("_first"), F.sum("_weight").alias("_weight")
     )
-    paces = _paced(ticks, earlier_ends, window).withColumnRenamed("transaction_id", "_first")
+    paces = _paces_of_ticks(ticks, earlier_ends, window)
+    paces = paces.where(slot("created_at", DAY) == F.col("_block")).drop("_block")
     own = visits.where(F.col("_days_ahead") == 0)
-    joined = lookup(own, paces.select(*tick, "_first", *PACE), tick, ["transaction_id"])
+    joined = lookup(own, paces, thronged.key, ["transaction_id"], probe=thronged)
     waited = F.when(F.col("transaction_id") == F.col("_first"), F.col("seconds_since_last"))
     return joined.withColumn("seconds_since_last", waited.otherwise(0))
 
 
-def with_pace(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
+class Crowds(NamedTuple):
+    """The users, and the days and milliseconds of a user, that would outgrow a task."""
+
+    users: HotKeys
+    days: HotKeys
+    instants: HotKeys
+
+
+def find_crowds(tx: DataFrame, *keys: Sequence[str]) -> tuple[Crowds, list[HotKeys]]:
+    """The crowds of `tx` and, from the same pass over it, the hot values of further `keys`."""
+    times = {"_block": slot("created_at", DAY), "created_at": cut_to_millis("created_at")}
+    own_keys = ["user_id"], _BLOCK, ["user_id", "created_at"]
+    # Rows off the timeline are in no window, so their ids stand in for their days.
+    times["_block"] = F.when(_is_on_timeline(), times["_block"]).otherwise(F.col("transaction_id"))
+    users, days, instants, *others = hot_keys_by(tx.withColumns(times), *own_keys, *keys)
+    return Crowds(users, days, instants), others
+
+
+def with_pace(tx: DataFrame, window: timedelta = HOUR, crowds: Crowds | None = None) -> DataFrame:
     """Cut `created_at` to milliseconds and add `PACE`, which is null off the timeline.
 
     `tx_per_day` counts the user's transactions on that UTC day, and `tx_in_window` those in the
@@ -98,8 +154,8 @@ def with_pace(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
     one, by time and then id. Spark computes only those of the three that the caller selects.
     """
     day = slot("created_at", DAY)
-    busy, crowded = hot_keys_by(on_timeline(tx).withColumn("_block", day), ["user_id"], _BLOCK)
-    by_day = _is_on_timeline() & busy.matches()
+    crowds = crowds or find_crowds(tx)[0]
+    by_day = _is_on_timeline() & crowds.users.matches()
     # A row off the timeline is a block by itself, so that many such rows crowd no task either.
     home = F.when(by_day, day).when(_is_on_timeline(), 0).otherwise(F.col("transaction_id"))
     rows = tx.withColumn("created_at", cut_to_millis("created_at")).withColumns(
@@ -111,10 +167,11 @@ def with_pace(tx: DataFrame, window: timedelta = HOUR) -> DataFrame:
     visits = rows.withColumn("_days_ahead", F.explode(F.sequence(F.lit(0), reach)))
     visits = visits.withColumn("_block", F.col("_block") + F.col("_days_ahead"))
     columns = [*tx.columns, *PACE]
-    paced = _paced(visits.where(~crowded.matches()), earlier_ends, window).select(columns)
-    if not crowded:
+    crowded = (by_day & crowds.days.matches()).eqNullSafe(True)
+    paced = _paced(visits.where(~crowded), earlier_ends, window).select(columns)
+    if not crowds.days:
         return paced
-    rest = _paced_by_millisecond(visits.where(crowded.matches()), earlier_ends, window)
+    rest = _paced_by_millisecond(visits.where(crowded), earlier_ends, window, crowds.instants)
     return paced.union(rest.select(columns))
 
 

@@ -38,6 +38,16 @@ def test_a_salted_lookup_equals_the_plain_join(large_spark, how):
     assert_same(salted, facts.join(dimension, "key", how).select(salted.columns))
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "smallint"), ("string", "int")])
+def test_keys_of_different_types_meet_as_in_a_plain_join(large_spark, types):
+    facts = facts_of(large_spark).selectExpr("id", f"cast(key AS {types[0]}) AS key")
+    dimension = dimension_of(large_spark).selectExpr(f"cast(key AS {types[1]}) AS key", "value")
+    expected = facts.join(dimension, "key").count()
+    assert lookup(facts, dimension, ["key"], ["id"], "inner").count() == expected
+    with repeated_lookup(facts, ["key"], ["id"]) as with_facts:
+        assert with_facts(dimension, "inner").count() == expected
+
+
 def test_salting_keeps_up_with_the_number_of_partitions(spark):
     session = session_like(spark, broadcasts=False, partitions=64)
     facts, dimension = facts_of(session, rows=60_000), dimension_of(session)

@@ -1,6 +1,7 @@
 """Counts, gaps and bursts per user, against a count over all pairs of rows."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import groupby, pairwise
 
@@ -76,8 +77,8 @@ def test_pace_equals_a_count_over_all_pairs(request, session, events, window):
 
 @pytest.mark.parametrize(
     ("hot_user", "hot_time"),
-    [("1", "id * 200"), ("1", "5"), ("1", "NULL"), ("NULL", "5")],
-    ids=["one user", "one user and instant", "one user undated", "no sender"],
+    [("1", "id * 200"), ("1", "id"), ("1", "5"), ("1", "NULL"), ("NULL", "5")],
+    ids=["one user", "one user and day", "one user and instant", "one user undated", "no sender"],
 )
 def test_no_task_gets_the_third_of_the_rows_that_share_a_key(spark, hot_user, hot_time):
     tx = session_like(spark, broadcasts=False, partitions=16).range(60_000).selectExpr(
@@ -89,6 +90,21 @@ def test_no_task_gets_the_third_of_the_rows_that_share_a_key(spark, hot_user, ho
     assert largest_share(counted) < 2 / 16
 
 
+def test_an_undated_row_whose_id_is_a_crowded_day_has_no_pace(large_spark):
+    day = int(at().timestamp()) // 86_400
+    events = {day: (1, None)} | {number: (1, at(seconds=number * 7)) for number in range(200)}
+    paced = timeline.with_pace(frame_of(large_spark, events))
+    expected = expected_pace(events, timedelta(hours=1))
+    assert by_key(paced, "transaction_id", *timeline.PACE) == expected
+
+
+def test_the_windows_of_a_crowded_day_run_over_single_minutes(large_spark):
+    events = {number: (1, at(seconds=number * 7)) for number in range(200)}
+    plan = plan_of(timeline.with_pace(frame_of(large_spark, events)))
+    by_time = re.findall(r"Arguments: \[.*windowspecdefinition.*\], \[(.*)\], \[_millis", plan)
+    assert any("_minute" in partitioning for partitioning in by_time)
+
+
 def test_a_trailing_count_alone_takes_one_shuffle_and_no_join(large_spark):
     tx = large_spark.range(60_000).selectExpr(
         "id AS transaction_id", "id % 2 + 1 AS user_id", "timestamp_seconds(id * 200) AS created_at"

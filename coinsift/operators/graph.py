@@ -168,13 +168,9 @@ def flow_rank(
 
 def _spread_taint(reached: DataFrame, with_moves: Join) -> DataFrame:
     """One step: wallets whose time has just `improved` offer their later moves' times onward."""
-    carries = F.col("improved") & (F.col("at") >= F.col("since"))
-    kept_or_offered = _rows(
-        "sender since before",
-        ("sender", "since", "since"),
-        (F.when(carries, F.col("receiver")), "at", F.lit(None)),
-    )
-    return _earliest(with_moves(reached, "left").select(kept_or_offered).dropna(subset="sender"))
+    carrying = with_moves(reached.where("improved"), "inner").where(F.col("at") >= F.col("since"))
+    offered = carrying.select("receiver", "at", F.lit(None))
+    return _earliest(reached.selectExpr("sender", "since", "since AS before").union(offered))
 
 
 def _earliest(times: DataFrame) -> DataFrame:

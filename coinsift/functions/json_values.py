@@ -50,15 +50,19 @@ def has_value(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def typed(value: Column, data_type: T.DataType) -> Column:
-    """A member as `data_type`, or null if it is of another JSON kind or does not fit.
+def typed(text: Column, parsed: Column, key: str, data_type: T.DataType) -> Column:
+    """The member `key` as `data_type`, or null if it is of another JSON kind or does not fit.
 
     Surplus decimals are rounded half away from zero, also for integer types.
     """
+    value, name = member(parsed, key), data_type.simpleString()
     kind = F.schema_of_variant(value)
-    name = data_type.simpleString()
     if not isinstance(data_type, T.NumericType):
         return F.when(kind == name.upper(), value.try_cast(name))
-    if isinstance(data_type, T.IntegralType):
-        value = value.try_cast("decimal(38,0)")
-    return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value.try_cast(name))
+    decimal = T.DecimalType(38, 0) if isinstance(data_type, T.IntegralType) else data_type
+    # A variant keeps a number with an exponent, or with over 38 digits, only as a double. It is
+    # read again from its own digits, unless it is so extreme that no decimal could tell.
+    reread = F.from_json(text, T.StructType().add(key, decimal))[key]
+    inexact = (kind == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-40, 1e40)
+    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(inexact, reread).when(is_number, value.try_cast(decimal)).try_cast(name)

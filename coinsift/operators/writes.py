@@ -110,7 +110,7 @@ def _parsed(
     # A log compresses so well that a scan gives each task more text than it can parse in time.
     spread = requests.hint("rebalance", "log_id")
     typed = spread.withColumn("parsed", J.parse_object(text, members)).withColumn(
-        "value", F.struct(*(J.typed(members[f.name], f.type).alias(f.name) for f in fields))
+        "value", F.struct(*(J.typed(text, parsed, f.name, f.type).alias(f.name) for f in fields))
     )
     value = F.col("value")
     unfit = _any(J.has_value(member) & value[name].isNull() for name, member in members.items())

@@ -115,3 +115,16 @@ def test_deleting_takes_the_wallets_along_and_leaves_no_orphans(large_spark, tmp
     left = [read_published(large_spark, f"{out}/closures/{name}") for name in ("users", "wallets")]
     assert_same(left[0], users.where("user_id NOT IN (1, 5)"))
     assert_same(left[1], wallets.where("wallet_id > 2"))
+
+
+def test_numbers_keep_every_digit_however_they_are_written(spark, tmp_path):
+    amounts = {
+        "1.2345678901212345678e11": Decimal("123456789012.12345678"),
+        "9.9999999999999999999e11": Decimal("999999999999.99999999"),
+        "123456789012.12345678" + "4" * 30: Decimal("123456789012.12345678"),
+        "1e-999999999": 0,
+    }
+    too_large = ["9.99999999999999999995e11", "1e12", "1e999999999"]
+    log = [insert(amount=text) for text in (*amounts, *too_large)]
+    added = requests.insert_with_defaults(spark, write_source(tmp_path, audit_log=log))
+    assert by_key(added, "log_id", "amount") == dict(enumerate(amounts.values(), 1))

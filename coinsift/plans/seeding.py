@@ -13,12 +13,14 @@ from coinsift.frames import union_all
 from coinsift.functions.draws import DEFAULT_SEED
 from coinsift.model import TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import seeding
+from coinsift.operators.anomalies import DEFAULT_RULES, Rules, anomalies_report
 from coinsift.operators.writes import next_id, with_defaults
 from coinsift.plans import AS_OF
 from coinsift.runtime import output_dir
 from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
-from coinsift.sources.published import publish
+from coinsift.sources.published import publish, read_published
+from coinsift.sources.scratch import tidily
 from coinsift.sync.seeded import SeededDatabase
 
 _PAYMENT = ("user_id", "from_wallet_id", "amount", "currency", "usd_amount", "transaction_type")
@@ -64,10 +66,11 @@ def seed_transactions(
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Invent and store a month of ordinary transactions, sent from the source's owned wallets."""
-    senders = seeding.Senders(Source(spark, source_dir).snapshot(WALLETS))
-    rows = senders.transactions(seeding.NORMAL, per_wallet * senders.count, now, seed=seed)
-    whole = with_defaults(rows, TRANSACTIONS, now).select(TRANSACTIONS.columns)
-    stored = publish(whole, f"{output_dir(spark, out_dir)}/seeded_transactions")
+    with tidily(spark):
+        senders = seeding.Senders(Source(spark, source_dir).snapshot(WALLETS))
+        rows = senders.transactions(seeding.NORMAL, per_wallet * senders.count, now, seed=seed)
+        whole = with_defaults(rows, TRANSACTIONS, now).select(TRANSACTIONS.columns)
+        stored = publish(whole, f"{output_dir(spark, out_dir)}/seeded_transactions")
     return stored.select("transaction_id", "transaction_hash", *_PAYMENT, "status", *_CONTEXT)
 
 
@@ -80,13 +83,15 @@ def _plant(
     now: datetime,
 ) -> DataFrame:
     """Publish `tx` with so many new transactions of each profile, and read the new ones back."""
-    senders, first_id = seeding.Senders(wallets), next_id(tx, TRANSACTIONS)
+    first_id = next_id(tx, TRANSACTIONS)
     starts = accumulate(counts.values(), initial=first_id)
-    planted = union_all(
-        senders.transactions(profile, count, now, start, seed)
-        for (profile, count), start in zip(counts.items(), starts, strict=False)
-    )
-    stored = publish(spread(tx).unionByName(with_defaults(planted, TRANSACTIONS, now)), path)
+    with tidily(tx.sparkSession):
+        senders = seeding.Senders(wallets)
+        planted = union_all(
+            senders.transactions(profile, count, now, start, seed)
+            for (profile, count), start in zip(counts.items(), starts, strict=False)
+        )
+        stored = publish(spread(tx).unionByName(with_defaults(planted, TRANSACTIONS, now)), path)
     return stored.where(F.col("transaction_id") >= first_id)
 
 
@@ -116,18 +121,32 @@ def inject_anomaly_patterns(
     *,
     out_dir: str | None = None,
     one_per: int = 50,
+    rules: Rules = DEFAULT_RULES,
     seed: int = DEFAULT_SEED,
     now: datetime = AS_OF,
 ) -> DataFrame:
-    """Mix all four kinds of anomaly into a stored copy: large, watched, round and rapid.
+    """Plant large, watched, round and rapid transactions, and show which the rules are blind to.
 
-    Each kind gets about one transaction per `one_per` existing ones. They are returned with the
-    `anomaly_type` of the rule that ought to catch them, to show what a detector is blind to.
+    Each kind gets about one transaction per `one_per` existing ones, in a stored copy on which the
+    rules then run. A planted row is returned with the `anomaly_type` of its rule, whether that rule
+    `is_due` to fire, which it is not for the first few of a rapid run, and whether it `is_caught`.
     """
     tx, wallets = Source(spark, source_dir).snapshots(TRANSACTIONS, WALLETS)
     path, each = f"{output_dir(spark, out_dir)}/patterned_transactions", tx.count() // one_per
     counts = {kind: each - each % kind.run_length for kind in seeding.PATTERNS.values()}
     types = {kind.flag_reason: name for name, kind in seeding.PATTERNS.items()}
     planted = _plant(tx, wallets, counts, path, seed, now).replace(types, subset="flag_reason")
-    anomaly_type = F.col("flag_reason").alias("anomaly_type")
-    return planted.select("transaction_id", *_PAYMENT, *_CONTEXT, anomaly_type)
+    findings = anomalies_report(read_published(spark, path), rules)
+    kind, number = F.col("flag_reason"), F.col("transaction_id")
+    first_rapid = planted.where(kind == "velocity").agg(F.min(number)).scalar()
+    place_in_run = (number - first_rapid) % seeding.PATTERNS["velocity"].run_length + 1
+    is_caught = F.array_contains(F.split("anomaly_types", ","), kind).eqNullSafe(True)
+    judged = planted.join(findings.select(number, "anomaly_types"), "transaction_id", "left")
+    return judged.select(
+        "transaction_id",
+        *_PAYMENT,
+        *_CONTEXT,
+        kind.alias("anomaly_type"),
+        ((kind != "velocity") | (place_in_run >= rules.velocity_count)).alias("is_due"),
+        is_caught.alias("is_caught"),
+    )

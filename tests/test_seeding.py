@@ -7,7 +7,7 @@ import pytest
 
 from coinsift.model import ENTITIES, TRANSACTIONS, USERS, WALLETS
 from coinsift.operators import seeding as generators
-from coinsift.operators.anomalies import anomalies_report
+from coinsift.operators.anomalies import Rules, anomalies_report
 from coinsift.operators.quality import duplicate_keys
 from coinsift.plans import AS_OF, seeding
 from coinsift.sources.exchange import Source
@@ -118,6 +118,14 @@ def test_each_planted_pattern_is_caught_by_its_rule(spark, source, out):
         # The first four of a burst of eight are not too many yet.
         due = [number for place, number in enumerate(ids) if kind != "velocity" or place % 8 >= 4]
         assert all(kind in caught[number] for number in due)
+        assert due == list(ids[rows.is_due])
+        assert list(rows.is_caught[ids.index]) == [kind in caught.get(number, "") for number in ids]
+
+
+def test_planted_patterns_show_what_the_rules_are_blind_to(spark, small_source):
+    planted = seeding.inject_anomaly_patterns(spark, small_source, rules=Rules(countries=["NZ"]))
+    missed = planted.where("is_due AND NOT is_caught")
+    assert set(rows_of(missed, "anomaly_type")) == {("geographic",)}
 
 
 def test_nothing_is_planted_without_an_owned_wallet(spark, tmp_path):

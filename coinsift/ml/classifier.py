@@ -7,12 +7,13 @@ counts, so the transactions themselves are read once.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinsift.functions.cleaning import clean_columns, cleaned
@@ -56,10 +57,11 @@ def banded_features(tx: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log odds of a flag: `intercept` plus, per feature, the `points` of the row's value."""
+    """Log odds of a flag: `intercept` plus the `points` at the row's positions in `encoding`."""
 
+    encoding: Encoding
     intercept: float
-    points: dict[str, dict[str, float]]
+    points: list[float]
 
     @classmethod
     def train(cls, banded: DataFrame) -> Scorecard:
@@ -67,39 +69,39 @@ class Scorecard:
         with Scratch(banded.sparkSession) as scratch:
             cells = scratch.hold(banded.groupBy(*FEATURES, "label").count())
             rows = dict(cells.groupBy("label").agg(F.sum("count")).collect())
-            if len(rows) < 2:
-                return cls(math.log((rows.get(1, 0) + 0.5) / (rows.get(0, 0) + 0.5)), {})
             encoding = Encoding.learn(cells, (), FEATURES)
+            if len(rows) < 2:
+                return cls(encoding, math.log((rows.get(1, 0) + 0.5) / (rows.get(0, 0) + 0.5)), [])
             # A fixed layout fixes the order of the optimiser's sums, and with it the result.
             tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
-            laid_out = cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES, "label")
+            vectors = encoding.with_vector(cells, FEATURES).repartition(tasks, *FEATURES)
+            laid_out = vectors.sortWithinPartitions(*FEATURES, "label")
             fitted = LogisticRegression(
                 weightCol="count",
                 regParam=PRIOR_STRENGTH / sum(rows.values()),
                 standardization=False,
                 tol=_TOLERANCE,
-            ).fit(laid_out.withColumn("features", array_to_vector(encoding.vector())))
-        weights = iter(fitted.coefficients.toArray().tolist())
-        points = {
-            name: {value: next(weights) for value in values}
-            for name, values in encoding.categories.items()
-        }
-        return cls(fitted.intercept, points)
-
-    def probability(self) -> Column:
-        """The probability of a flag. A value that training never saw adds no points."""
-        log_odds = F.lit(self.intercept)
-        for name, points in self.points.items():
-            table = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
-            log_odds += F.coalesce(F.try_element_at(table, F.col(name)), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
+            ).fit(laid_out.withColumn("features", array_to_vector(F.col("features"))))
+        return cls(encoding, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+    def with_probability(self, banded: DataFrame) -> DataFrame:
+        """Add `flag_probability`. A value that training never saw adds no points."""
+        points = F.from_json(F.lit(json.dumps(self.points)), "array<double>")
+        earned = (F.coalesce(F.get(points, at), F.lit(0.0)) for at in self.encoding.positions)
+        probability = 1 / (1 + F.exp(-sum(earned, F.lit(self.intercept))))
+        placed = self.encoding.with_positions(banded, ["transaction_id"])
+        return placed.select(*banded.columns, probability.alias("flag_probability"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the scorecard at `path`, replacing an earlier one."""
+        weights = {"intercept": self.intercept, "points": self.points}
         with new_edition(spark, path) as folder:
-            files.write_json(spark, f"{folder}/scorecard.json", asdict(self))
+            self.encoding.save(folder)
+            files.write_json(spark, f"{folder}/scorecard.json", weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorecard:
         """The scorecard saved at `path`."""
-        return cls(**files.read_json(spark, f"{current_edition(spark, path)}/scorecard.json"))
+        folder = current_edition(spark, path)
+        weights = files.read_json(spark, f"{folder}/scorecard.json")
+        return cls(Encoding.load(spark, folder), **weights)

@@ -1,30 +1,41 @@
-"""Numeric feature vectors from numbers and categories."""
+"""Numeric feature vectors from numbers and categories.
+
+The values of the categories stay in a table that rows are joined to, so there may be any number.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinsift.operators.ordering import number_rows
+from coinsift.operators.skew import HotKeys, hot_keys_by, lookup
+from coinsift.sizes import reads_little
 from coinsift.sources import files
-
-# A column with more values than this is no category, and encoding it is refused.
-MAX_CATEGORY_VALUES = 100_000
+from coinsift.sources.published import writer
 
 # The inputs of a model over the labelled export. The risk score would give the label away.
 NUMERIC = ("user_id", "usd_amount")
 CATEGORICAL = ("country_code", "transaction_type")
 
+_ENTRIES_SCHEMA = "position int, name string, category string, value string"
+
 
 @dataclass(frozen=True)
 class Encoding:
-    """The layout of a vector: the numbers unscaled, then one entry per value of each category."""
+    """The layout of a vector: the numbers unscaled, then one entry per value of each category.
+
+    Attributes:
+        entries: Per `category` and `value`, its `name` and its `position` in the vector, from 0.
+    """
 
     numeric: list[str]
-    categories: dict[str, list[str]]
+    categorical: list[str]
+    length: int
+    entries: DataFrame
 
     @classmethod
     def learn(
@@ -34,42 +45,54 @@ class Encoding:
         categorical: Sequence[str] = CATEGORICAL,
     ) -> Encoding:
         """Find the values of the `categorical` text columns, and put them in byte order."""
-        pairs = rows.unpivot([], list(categorical), "column", "value").dropna().distinct()
-        found = pairs.limit(MAX_CATEGORY_VALUES + 1).collect()
-        if len(found) > MAX_CATEGORY_VALUES:
-            raise ValueError(f"{', '.join(categorical)} have over {MAX_CATEGORY_VALUES} values")
-        values = {name: [row.value for row in found if row.column == name] for name in categorical}
-        return cls(list(numeric), {name: sorted(values[name], key=str.encode) for name in values})
+        pairs = rows.select(F.posexplode(F.array(*categorical)).alias("number", "value"))
+        placed = number_rows(pairs.dropna().distinct(), pairs.columns, "position", len(numeric))
+        category = F.lit(list(categorical))[F.col("number")]
+        entries = placed.select(
+            F.col("position").cast("int"),
+            F.concat_ws("=", category, "value").alias("name"),
+            category.alias("category"),
+            "value",
+        )
+        return cls(list(numeric), list(categorical), len(numeric) + entries.count(), entries)
 
     @property
-    def names(self) -> list[str]:
-        """The name of each entry, in vector order."""
-        known = self.categories
-        return [*self.numeric, *(f"{name}={value}" for name in known for value in known[name])]
-
-    def code(self, name: str) -> Column:
-        """The place of a row's value in a category, from 1; 0 if the value was not learned."""
-        known = F.from_json(F.lit(json.dumps(self.categories[name])), "array<string>")
-        return F.coalesce(F.array_position(known, F.col(name)).cast("int"), F.lit(0))
-
-    def vector(self) -> Column:
-        """A row's vector. A value that was not learned leaves all entries of its category 0."""
+    def positions(self) -> list[Column]:
+        """The columns that `with_positions` adds."""
+        return [F.col(f"{name}_position") for name in self.categorical]
+
+    def with_positions(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the position of each category's value, or null if it was not learned.
+
+        `key` tells the rows apart.
+        """
+        names = [[name] for name in self.categorical]
+        is_small = reads_little(self.entries)
+        for hot in map(HotKeys, names) if is_small else hot_keys_by(rows, *names):
+            name = hot.key[0]
+            known = self.entries.where(F.col("category") == name).select("value", "position")
+            rows = lookup(rows, known.toDF(name, f"{name}_position"), [name], key, probe=hot)
+        return rows
+
+    def with_vector(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the vector as `features`. A value that was not learned leaves its category all 0."""
         parts = [F.array(*(F.col(name).cast("double") for name in self.numeric))]
-        for name, values in self.categories.items():
-            place = self.code(name)
-            parts += [
-                F.array_repeat(F.lit(0.0), place - 1),
-                F.array_repeat(F.lit(1.0), F.least(place, F.lit(1))),
-                F.array_repeat(F.lit(0.0), len(values) - place),
-            ]
-        return F.concat(*parts)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the encoding, with the entry names for other readers, into `folder`."""
-        files.write_json(spark, f"{folder}/encoding.json", {**asdict(self), "names": self.names})
+        filled = F.lit(len(self.numeric))
+        for position in self.positions:
+            one_hot = F.array_append(F.array_repeat(F.lit(0.0), position - filled), 1.0)
+            parts.append(F.coalesce(one_hot, F.array()))
+            filled = F.coalesce(position + 1, filled)
+        vector = F.concat(*parts, F.array_repeat(F.lit(0.0), self.length - filled))
+        return self.with_positions(rows, key).select(*rows.columns, vector.alias("features"))
+
+    def save(self, folder: str) -> None:
+        """Write the encoding into `folder`."""
+        layout = {"numeric": self.numeric, "categorical": self.categorical, "length": self.length}
+        writer(self.entries).save(f"{folder}/entries")
+        files.write_json(self.entries.sparkSession, f"{folder}/encoding.json", layout)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
         """The encoding saved in `folder`."""
-        saved = files.read_json(spark, f"{folder}/encoding.json")
-        return cls(saved["numeric"], saved["categories"])
+        entries = spark.read.schema(_ENTRIES_SCHEMA).parquet(f"{folder}/entries")
+        return cls(**files.read_json(spark, f"{folder}/encoding.json"), entries=entries)

@@ -5,8 +5,9 @@ earlier ones, and scores a transaction by how badly it was predicted. It never s
 
 All transactions are laid out in one line, by user and time, and cut into strips of equal length.
 A strip may hold several users or a sliver of one, so the busiest user weighs on no task more than
-any other. Training is data parallel: tasks improve the weights on their own shard of strips, and
-Spark averages the results (McMahan et al., 2017).
+any other. Scoring carries the state from strip to strip, so it equals one pass over each user's
+whole history, wherever the cuts fall. Training is data parallel: tasks improve the weights on their
+own shard of strips, and Spark averages the results (McMahan et al., 2017).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from coinsift.functions.cleaning import cleaned
 from coinsift.functions.draws import DEFAULT_SEED
 from coinsift.functions.times import seconds_between
+from coinsift.ml.affine_scan import MAPS_SCHEMA, states_before
 from coinsift.ml.recurrent import Network
 from coinsift.operators.features import with_split
 from coinsift.operators.ordering import number_rows
@@ -31,7 +33,8 @@ from coinsift.operators.timeline import on_timeline
 from coinsift.sources import files
 from coinsift.sources.published import current_edition, new_edition
 
-# A strip scores this many transactions, after reading so many earlier ones to warm up.
+# A strip has this many transactions of its own. So many earlier ones come with it, which is how far
+# back beyond its start a gradient reaches in training.
 STRIP = 48
 WARM_UP = 16
 
@@ -137,6 +140,24 @@ def _grids(strips: pa.ListArray) -> tuple[tuple[np.ndarray, np.ndarray], list[np
     return at, [tokens, follows, trains]
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).to_batches(SCORED_AT_ONCE)
+
+
+def _with_states(strips: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add the `state` in which all earlier transactions leave the network for each strip."""
+
+    def effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_portions(batches):
+            _, (tokens, follows, _) = _grids(some["steps"])
+            decay, offset = NETWORK.effect(weights, tokens[:, WARM_UP:], follows[:, WARM_UP:])
+            yield pa.record_batch({"link": some["strip"], "decay": [*decay], "offset": [*offset]})
+
+    states = states_before(strips.mapInArrow(effects, MAPS_SCHEMA), strips.count())
+    return strips.join(states.toDF("strip", "state"), "strip")
+
+
 def _improved(weights: np.ndarray, shard: pa.Table, rate: float, seed: int) -> np.ndarray:
     """The weights after `STEPS` steps of Adam on one shard."""
     _, grids = _grids(shard.sort_by("strip")["steps"].combine_chunks())
@@ -193,20 +214,19 @@ class SequenceModel:
         `surprise` is its negative log likelihood. `anomaly_score` is 1 minus the geometric mean of
         the chances that the model gave its aspects.
         """
-        weights = self.weights.astype(np.float32)
-        carried = ["transaction_id", "user_id", "label", "trains"]
+        weights, carried = self.weights, ["transaction_id", "user_id", "label", "trains"]
 
         def surprises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), SCORED_AT_ONCE):
-                    some = batch["steps"][start : start + SCORED_AT_ONCE]
-                    at, (tokens, follows, _) = _grids(some)
-                    found = NETWORK.surprise(weights, tokens, follows)[at].astype(float)
-                    columns = [*map(some.flatten().field, carried), found.sum(1), found.argmax(1)]
-                    scored = pa.record_batch(columns, [*carried, "surprise", "aspect"])
-                    yield scored.filter(at[1] >= WARM_UP)
-
-        scored = strips.select("steps").mapInArrow(surprises, _SCORED_SCHEMA)
+            for some in _in_portions(batches):
+                (strip, slot), (tokens, follows, _) = _grids(some["steps"])
+                start, own = np.stack(some["state"].to_numpy(False)), slot >= WARM_UP
+                found = NETWORK.surprise(weights, tokens[:, WARM_UP:], follows[:, WARM_UP:], start)
+                found = found[strip[own], slot[own] - WARM_UP]
+                steps = some["steps"].flatten().filter(own)
+                columns = [*map(steps.field, carried), found.sum(1), found.argmax(1)]
+                yield pa.record_batch(columns, [*carried, "surprise", "aspect"])
+
+        scored = _with_states(strips, weights).mapInArrow(surprises, _SCORED_SCHEMA)
         return scored.select(
             *carried[:3],
             F.when(F.col("trains"), "train").otherwise("test").alias("split"),

@@ -17,6 +17,7 @@ from coinsift.ml.encoding import Encoding
 from coinsift.operators import features
 from coinsift.runtime import output_dir
 from coinsift.sources.published import new_edition, publish
+from coinsift.sources.scratch import tidily
 
 
 def ml_export(
@@ -62,8 +63,9 @@ def transaction_features(
     spark: SparkSession, source_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Publish amount, pace, country and wallet features in one table, with the three labels."""
-    table = features.transaction_features(read_transactions(spark, source_dir))
-    return publish(table, f"{output_dir(spark, out_dir)}/transaction_features")
+    with tidily(spark):
+        table = features.transaction_features(read_transactions(spark, source_dir))
+        return publish(table, f"{output_dir(spark, out_dir)}/transaction_features")
 
 
 def feature_matrix(
@@ -75,10 +77,10 @@ def feature_matrix(
     it gives the label away.
     """
     export = features.labelled_export(read_transactions(spark, source_dir))
-    encoding = Encoding.learn(export)
-    with new_edition(spark, f"{output_dir(spark, out_dir)}/encoding") as folder:
-        encoding.save(spark, folder)
-    return export.select("transaction_id", "label", encoding.vector().alias("features"))
+    with tidily(spark), new_edition(spark, f"{output_dir(spark, out_dir)}/encoding") as folder:
+        Encoding.learn(export).save(folder)
+    vectors = Encoding.load(spark, folder).with_vector(export, ["transaction_id"])
+    return vectors.select("transaction_id", "label", "features")
 
 
 def holdout_split(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coinsift.frames import from_rows
 from coinsift.inputs import read_tables, read_transactions
-from coinsift.ml import sequences, wallet_network
+from coinsift.ml import affine_scan, sequences, wallet_network
 from coinsift.ml.clusters import Clustering
 from coinsift.ml.encoding import Encoding
 from coinsift.ml.evaluation import evaluate, top_share_threshold
@@ -20,6 +20,7 @@ from coinsift.operators.features import with_split
 from coinsift.operators.timeline import on_timeline
 from coinsift.plans import features, models
 from coinsift.sources.published import current_edition, read_published
+from coinsift.sources.scratch import materialize
 from tests.support import (
     area_under_roc,
     assert_same,
@@ -60,9 +61,19 @@ def test_vectors_hold_the_categories_in_byte_order(spark, tmp_path, out):
         4: (0, [0, 0, 1, 0, 0, 0, 0, 1]),
     }
     saved = Encoding.load(spark, current_edition(spark, f"{out}/encoding"))
-    assert saved.names[1:4] == ["usd_amount", "country_code=XX", "country_code=us"]
+    names = by_key(saved.entries, "position", "name")
+    assert saved.numeric == ["user_id", "usd_amount"]
+    assert (names[2], names[3]) == ("country_code=XX", "country_code=us")
     unseen = transactions(spark, [{"user_id": 1, "usd_amount": 1, "country_code": "NZ"}])
-    assert rows_of(unseen, saved.vector()) == [([1, 1, 0, 0, 0, 0, 0, 1],)]
+    vectors = saved.with_vector(unseen, ["transaction_id"])
+    assert rows_of(vectors, "features") == [([1, 1, 0, 0, 0, 0, 0, 1],)]
+
+
+def test_a_category_may_have_any_number_of_values(large_spark):
+    rows = large_spark.range(150_000).selectExpr("id", "format_string('%06d', id) AS code")
+    encoding = Encoding.learn(rows, (), ["code"])
+    assert encoding.length == 150_000
+    assert encoding.with_positions(rows, ["id"]).where("code_position = id").count() == 150_000
 
 
 def test_the_split_is_even_and_no_row_ever_changes_sides(spark, source):
@@ -222,6 +233,26 @@ def test_the_sequence_model_finds_a_common_amount_that_is_odd_for_its_user(large
     assert {scores[number][1] for number in highest} == {"amount"}
 
 
+def test_scores_equal_one_pass_over_a_users_history_whatever_others_do(large_spark, monkeypatch):
+    monkeypatch.setattr(affine_scan, "GROUP", 3)
+    network, decades = sequences.NETWORK, np.random.default_rng(0).integers(0, 8, 500)
+    weights = network.initial_weights(0) * 3
+    # Gates that are nearly shut make the state remember hundreds of steps.
+    network._split(weights)[0][:, : network.hidden] -= 1
+    tokens = np.zeros((1, len(decades), len(sequences.ASPECTS)), int)
+    tokens[0, :, 0], tokens[0, 1:, 1] = 2 * decades, int(math.log1p(3_600)) + 1
+    expected = network.surprise(weights, tokens, np.arange(len(decades))[None] > 0).sum(axis=2)[0]
+    own = [
+        {"user_id": 2, "created_at": at(hours=step), "usd_amount": 2 * 10 ** int(decade)}
+        for step, decade in enumerate(decades)
+    ]
+    for others in (0, 70):
+        strips = sequences.to_strips(transactions(large_spark, own + [{"user_id": 1}] * others))
+        scored = sequences.SequenceModel(weights).score(materialize(strips)).where("user_id = 2")
+        found = [surprise for _, surprise in sorted(rows_of(scored, "transaction_id", "surprise"))]
+        assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_sequence_model_ranks_the_flags_of_held_out_users_higher(spark, source, monkeypatch):
     monkeypatch.setattr(sequences, "SCORED_AT_ONCE", 7)
     scored = as_pandas(models.sequence_anomaly_model(spark, source))
@@ -257,4 +288,24 @@ def test_the_graph_model_tells_risky_held_out_wallets(spark, source, out):
     assert scored.wallet_id.is_unique
     assert set(read_table(source, "src_wallets")["wallet_id"].to_pylist()) <= set(scored.wallet_id)
     held_out = scored[scored.split == "test"]
-    assert area_under_roc(held_out.risk_probability, held_out.label) > 0.7
+    tx = read_table(source, "src_transactions").to_pandas()
+    activity = tx.from_wallet_id.value_counts().add(tx.to_wallet_id.value_counts(), fill_value=0)
+    by_count = area_under_roc(held_out.wallet_id.map(activity).fillna(0), held_out.label)
+    assert area_under_roc(held_out.risk_probability, held_out.label) > max(0.7, by_count + 0.03)
+
+
+def test_the_graph_model_finds_risk_that_only_the_neighbours_show(spark):
+    # All senders look alike, and are flagged just if the wallet that they pay is cold.
+    is_risky = {sender: sender % 3 == 0 for sender in range(1, 301)}.items()
+    paid = [{"from_wallet_id": n, "to_wallet_id": n + 1_000, "is_flagged": r} for n, r in is_risky]
+    kinds = [{"wallet_id": n + 1_000, "wallet_type": "cold" if r else "hot"} for n, r in is_risky]
+    tables = transactions(spark, paid), frame(spark, WALLETS, kinds)
+
+    def held_out_area(hops):
+        traits = neighbourhood_features(*tables, hops)
+        scored = wallet_network.score(traits, wallet_network.train(traits))
+        held_out = as_pandas(scored.where("split = 'test' AND wallet_id < 1000"))
+        return area_under_roc(held_out.risk_probability, held_out.label)
+
+    assert held_out_area(hops=0) < 0.6
+    assert held_out_area(hops=2) > 0.95

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.inputs import read_tables, read_transactions
 from coinsift.model import ALERTS, MERCHANT_TRANSACTIONS, MERCHANTS, TRANSACTIONS, USERS, WALLETS
-from coinsift.operators import alerts, enrichment, graph
+from coinsift.operators import alerts, enrichment, graph, hindsight
 from coinsift.sources.exchange import Source
 
 
@@ -19,6 +19,16 @@ def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrichment.enrich_transactions(*tables)
 
 
+def state_at_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show each new transaction with its sender and wallet as they were known when it arrived.
+
+    Beside the flag that it ended up with, this lets a screening rule be judged without hindsight.
+    """
+    source = Source(spark, source_dir)
+    transactions = source.feed(TRANSACTIONS), source.snapshot(TRANSACTIONS)
+    return hindsight.state_at_arrival(*transactions, source.history(USERS), source.history(WALLETS))
+
+
 def merchant_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put each payment link beside its transaction and merchant, if both are known."""
     tables = Source(spark, source_dir).snapshots(MERCHANT_TRANSACTIONS, TRANSACTIONS, MERCHANTS)

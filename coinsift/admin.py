@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.frames import from_rows, union_all
 from coinsift.functions.draws import DEFAULT_SEED
+from coinsift.functions.times import HOUR
 from coinsift.model import ENTITIES, Entity
-from coinsift.operators import monitoring
-from coinsift.operators.quality import admit
 from coinsift.runtime import concurrently
 from coinsift.sources.database import Database
 from coinsift.sources.exchange import Source
+from coinsift.sources.published import editions
 from coinsift.streaming.control import DEFAULT_INTERVAL, wait_for
 from coinsift.streaming.replication import MAX_FILES, start_polling, start_sync_service
-from coinsift.sync.cycle import POLL_LOOKBACK, SYNCED_SCHEMA, feed_cycle, poll_cycle
+from coinsift.sync.cycle import POLL_LOOKBACK, POLL_PAGE_SIZE, SYNCED_SCHEMA, feed_cycle, poll_cycle
 from coinsift.sync.seeded import SeededDatabase
 from coinsift.sync.warehouse import Replica, Warehouse
 
@@ -73,17 +73,22 @@ def poll(
     database: Database,
     *,
     lookback: timedelta = POLL_LOOKBACK,
-    whole: Sequence[str] = (),
+    page_size: int = POLL_PAGE_SIZE,
+    verify: bool = True,
     count_keys: bool = True,
 ) -> DataFrame:
-    """Fetch what changed in the live database since the last poll; the first one fetches all."""
+    """Fetch what changed in the live database since the last poll; the first one fetches all.
+
+    Without `verify` only the rows near and after the cursor are read, and others wait for a poll
+    that does verify.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
 
     def read_table(entity: Entity) -> DataFrame:
-        since = warehouse[entity.name].progress().poll_from(lookback)
-        return database.read(spark, entity, None if entity.name in whole else since)
+        start = warehouse[entity.name].progress().poll_from(lookback)
+        return database.read(spark, entity, start.at if start and not verify else None)
 
-    synced = poll_cycle(warehouse, read_table, lookback, whole, count_keys=count_keys)
+    synced = poll_cycle(warehouse, read_table, lookback, page_size, verify, count_keys=count_keys)
     return from_rows(spark, synced, SYNCED_SCHEMA)
 
 
@@ -94,12 +99,17 @@ def keep_polling(
     *,
     interval: timedelta = DEFAULT_INTERVAL,
     lookback: timedelta = POLL_LOOKBACK,
-    whole: Sequence[str] = (),
+    verify_every: timedelta = HOUR,
 ) -> None:
-    """Poll the live database at every interval until stopped."""
+    """Poll the live database at every interval until stopped, verifying now and then."""
+    verify_at = datetime.now(UTC)
 
     def once() -> None:
-        poll(spark, warehouse_dir, database, lookback=lookback, whole=whole, count_keys=False)
+        nonlocal verify_at
+        is_due = datetime.now(UTC) >= verify_at
+        poll(spark, warehouse_dir, database, lookback=lookback, verify=is_due, count_keys=False)
+        if is_due:
+            verify_at = datetime.now(UTC) + verify_every
 
     wait_for(start_polling(spark, once, f"{warehouse_dir}/polling", interval))
 
@@ -109,12 +119,8 @@ def reconcile(spark: SparkSession, warehouse_dir: str, database: Database) -> Da
 
     Deletes never reach the warehouse; they show here as extra keys.
     """
-
-    def compare(replica: Replica) -> DataFrame:
-        admissible, _ = admit(database.read(spark, replica.entity), replica.entity)
-        return monitoring.reconcile(admissible, replica.read(), replica.entity)
-
-    return union_all(map(compare, Warehouse(spark, warehouse_dir)))
+    replicas = Warehouse(spark, warehouse_dir)
+    return union_all(one.reconcile(database.read(spark, one.entity)) for one in replicas)
 
 
 def extract(spark: SparkSession, database: Database, table: str, out_dir: str) -> DataFrame:
@@ -129,7 +135,7 @@ def sql(
     *,
     period: Sequence[datetime] | None = None,
 ) -> DataFrame:
-    """Run SQL over the five tables. A period's start and end limit the months that are read."""
+    """Run SQL over the tables and rollups. A period's start and end limit the months read."""
     return Warehouse(spark, warehouse_dir).sql(statement, period)
 
 
@@ -160,12 +166,15 @@ def expire(
     return leftovers(spark, warehouse_dir)
 
 
-def leftovers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List the folders that no table uses any more; they may be deleted while nothing writes."""
-    tables = (
-        table
-        for replica in Warehouse(spark, warehouse_dir)
-        for table in (replica.table.settled, replica.table.recent, replica.quarantine)
-    )
-    unused = ((path,) for table in tables for path in table.unused_folders())
-    return from_rows(spark, unused, "unused_folder string")
+def exports(spark: SparkSession, folder: str) -> DataFrame:
+    """List the plain folder that holds each result last published in a folder, for other tools."""
+    current = ((path,) for path, is_current in editions(spark, folder).items() if is_current)
+    return from_rows(spark, current, "folder string")
+
+
+def leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """List the replaced table folders and results in a folder; they may go while nothing writes."""
+    tables = (table for replica in Warehouse(spark, folder) for table in replica.parts())
+    unused = [path for table in tables for path in table.unused_folders()]
+    unused += (path for path, is_current in editions(spark, folder).items() if not is_current)
+    return from_rows(spark, ((path,) for path in unused), "unused_folder string")

@@ -71,10 +71,14 @@ def week_start(time: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def month_of_day(day: Column | str) -> Column:
+    """The year times 100 plus the month, or 0 for a null date."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def month_key(time: Column | str) -> Column:
     """The UTC year times 100 plus the month, or 0 for a null time."""
-    day = utc_day(time)
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+    return month_of_day(utc_day(time))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

@@ -6,10 +6,15 @@ a folder of source snapshots and on a synced warehouse just the same.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coinsift.model import TRANSACTIONS, Entity
+from coinsift.operators.reports import newest_time
 from coinsift.sources.exchange import Source
+from coinsift.sources.table import MONTH
+from coinsift.sources.views import in_months
 from coinsift.sync.warehouse import Warehouse
 
 
@@ -24,3 +29,21 @@ def read_tables(spark: SparkSession, folder: str, *entities: Entity) -> list[Dat
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions, which most jobs start from."""
     return read_tables(spark, folder, TRANSACTIONS)[0]
+
+
+def read_period(spark: SparkSession, folder: str, first: datetime, last: datetime) -> DataFrame:
+    """At least the transactions from `first` to `last`. A warehouse opens no other month."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.exists():
+        return in_months(warehouse[TRANSACTIONS.name].scan(), first, last).drop(MONTH)
+    return Source(spark, folder).snapshot(TRANSACTIONS)
+
+
+def last_transaction_time(spark: SparkSession, folder: str) -> datetime | None:
+    """The time of the last transaction. A warehouse looks at its newest month first."""
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.exists():
+        return newest_time(Source(spark, folder).snapshot(TRANSACTIONS))
+    table = warehouse[TRANSACTIONS.name].table
+    months = (table.scan().where(f"{MONTH} = {month}") for month in reversed(table.months()))
+    return next(filter(None, map(newest_time, months)), None)

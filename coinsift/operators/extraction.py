@@ -6,10 +6,11 @@ ends among them. Times keep their microseconds here, or rows would be fetched ov
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinsift.functions.measures import row_count
@@ -19,6 +20,7 @@ from coinsift.operators.ordering import number_rows
 from coinsift.operators.skew import lookup
 from coinsift.operators.versions import latest
 from coinsift.sizes import reads_little
+from coinsift.sources.scratch import tidily
 
 PAGE_SIZE = 1_000
 LOOKBACK = timedelta(hours=24)
@@ -31,7 +33,7 @@ class Cursor(NamedTuple):
     id: int
 
     @classmethod
-    def of(cls, found: Row | None) -> Cursor | None:
+    def of(cls, found: Sequence[int] | None) -> Cursor | None:
         """The cursor in a collected `high_water_mark`, if it found one."""
         return cls(from_epoch_micros(found[0]), found[1]) if found else None
 
@@ -63,12 +65,30 @@ def first_page(df: DataFrame, entity: Entity, page_size: int = PAGE_SIZE) -> Dat
     return df.orderBy(F.asc_nulls_last("created_at"), entity.key).limit(page_size)
 
 
-def changes_after(df: DataFrame, entity: Entity, cursor: Cursor | None) -> DataFrame:
-    """The rows after `cursor`, or all rows without one. The filter reaches files and databases."""
+def is_after(entity: Entity, cursor: Cursor | None) -> Column:
+    """Whether a row lies after `cursor`, as all do without one. Files and databases apply it."""
     if cursor is None:
-        return df
+        return F.lit(True)
     changed, at = F.col(entity.cursor), instant(cursor.at)
-    return df.where((changed >= at) & ((changed > at) | (F.col(entity.key) > cursor.id)))
+    return (changed >= at) & ((changed > at) | (F.col(entity.key) > cursor.id))
+
+
+def changes_after(df: DataFrame, entity: Entity, cursor: Cursor | None) -> DataFrame:
+    """The rows after `cursor`, or all rows without one."""
+    return df.where(is_after(entity, cursor))
+
+
+def arrivals_since(feed: DataFrame, micros: int | None, taken: DataFrame, key: str) -> DataFrame:
+    """The feed rows that arrived at or after a recorded time, less those that are `taken`.
+
+    The time itself is read again, since its batch may have been only partly there the last time.
+    """
+    if micros is None:
+        return feed
+    arrived, boundary = F.col(RECEIVED_AT), instant(from_epoch_micros(micros))
+    known = taken.where(arrived == boundary).select(key)
+    rest = feed.where(arrived == boundary).join(known, key, "left_anti")
+    return feed.where(arrived > boundary).unionByName(rest)
 
 
 def paginate(changes: DataFrame, entity: Entity, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -84,6 +104,17 @@ def paginate(changes: DataFrame, entity: Entity, page_size: int = PAGE_SIZE) ->
     ).drop("_row")
 
 
+def page_ends(changes: DataFrame, entity: Entity, page_size: int) -> list[Cursor]:
+    """Where each page of `changes` but the last one ends, in order. Undated rows are in none."""
+    positions = changes.select(entity.cursor, entity.key).dropna()
+    if positions.count() <= page_size:
+        return []
+    with tidily(changes.sparkSession):
+        ends = paginate(positions, entity, page_size).where("is_cursor")
+        found = ends.select(F.unix_micros(entity.cursor), entity.key).collect()
+    return sorted(map(Cursor.of, found))[:-1]
+
+
 def late_versions(
     feed: DataFrame, target: DataFrame, entity: Entity, lookback: timedelta = LOOKBACK
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from coinsift.functions.times import HOUR, floor_to, utc_day
 from coinsift.model import RECEIVED_AT, TEXT, Entity
 from coinsift.operators.ordering import with_earlier_max
 from coinsift.operators.skew import lookup
-from coinsift.operators.versions import as_earliest_version, last_copy, latest
+from coinsift.operators.versions import as_earliest_version, last_copy, latest, row_digest
 
 SLOW_FROM = timedelta(seconds=5)
 
@@ -82,12 +82,6 @@ def sync_lag(feed: DataFrame, entity: Entity, slow_from: timedelta = SLOW_FROM)
     )
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of a row. The hash skips nulls, so which columns are null is hashed too."""
-    nulls = (f"isnull({name})" for name in columns)
-    return F.expr(f"xxhash64({', '.join([*columns, *nulls])})")
-
-
 def _differences(pairs: DataFrame, entity: Entity) -> DataFrame:
     source, target = F.col("in_source"), F.col("in_target")
     counts = pairs.agg(
@@ -105,7 +99,7 @@ def reconcile(source: DataFrame, target: DataFrame, entity: Entity) -> DataFrame
 
     Only keys and hashes are shuffled. Identical source rows count once.
     """
-    key, digest = entity.key, _digest(target.columns)
+    key, digest = entity.key, row_digest(target.columns)
     present = source.select(key, digest.alias("in_source")).distinct()
     pairs = present.join(target.select(key, digest.alias("in_target")), key, "full")
     return _differences(pairs, entity)
@@ -119,7 +113,7 @@ def staleness(snapshot: DataFrame, feed: DataFrame, entity: Entity) -> DataFrame
     """
     if not entity.cursor:
         return reconcile(last_copy(feed), snapshot, entity)
-    key, order, digest = entity.key, entity.version_order, _digest(entity.columns)
+    key, order, digest = entity.key, entity.version_order, row_digest(entity.columns)
     delivered = latest(feed.select(key, *order, digest.alias("in_feed")), [key], order)
     held = as_earliest_version(snapshot).select(
         key, digest.alias("in_target"), F.struct(*order).alias("held_version")

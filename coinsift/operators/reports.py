@@ -116,12 +116,15 @@ def user_baseline(tx: DataFrame) -> DataFrame:
     )
 
 
+def on_day_of(rows: DataFrame, time: str, now: datetime | None = None) -> DataFrame:
+    """The `rows` whose column `time` lies in the UTC day of `now`."""
+    midnight = floor_to(instant(now), DAY)
+    return rows.where((F.col(time) >= midnight) & (F.col(time) < shifted(midnight, DAY)))
+
+
 def hourly_today(tx: DataFrame, now: datetime | None = None) -> DataFrame:
     """The hourly metrics of the UTC day of `now`, newest hour first."""
-    midnight = floor_to(instant(now), DAY)
-    created = F.col("created_at")
-    today = tx.where((created >= midnight) & (created < shifted(midnight, DAY)))
-    return HOURLY.of(today).orderBy(F.desc("hour"))
+    return HOURLY.of(on_day_of(tx, "created_at", now)).orderBy(F.desc("hour"))
 
 
 def recent_velocity(

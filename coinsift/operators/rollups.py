@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinsift.functions import measures as M
 from coinsift.functions.cleaning import cleaned
-from coinsift.functions.times import HOUR, floor_to, utc_day
+from coinsift.functions.times import DAY, HOUR, floor_to, utc_day
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """An aggregate of dated transactions: what it groups by and what it measures, by name."""
+    """An aggregate of dated transactions: what it groups by and what it measures, by name.
 
+    The last column of the key names a group's time, which is one `period` long.
+    """
+
+    name: str
+    period: timedelta
     groups: Callable[[], dict[str, Column]]
     measures: Callable[[], dict[str, Column]]
 
@@ -28,13 +34,15 @@ class Rollup:
         """The dated transactions, each with the key of its group."""
         return tx.where(F.col("created_at").isNotNull()).withColumns(self.groups())
 
-    def of(self, tx: DataFrame) -> DataFrame:
-        """The rollup of `tx`, which may be a stream."""
+    def of(self, tx: DataFrame, *also_by: str) -> DataFrame:
+        """The rollup of `tx`, which may be a stream, keeping columns that a group agrees on."""
         measures = [value.alias(name) for name, value in self.measures().items()]
-        return self.grouped(tx).groupBy(self.key).agg(*measures)
+        return self.grouped(tx).groupBy(*self.key, *also_by).agg(*measures)
 
 
 HOURLY = Rollup(
+    name="hourly_metrics",
+    period=HOUR,
     groups=lambda: {"hour": floor_to("created_at", HOUR)},
     measures=lambda: {
         "total_transactions": M.row_count(),
@@ -45,6 +53,8 @@ HOURLY = Rollup(
 )
 
 USER_DAILY = Rollup(
+    name="user_daily_stats",
+    period=DAY,
     groups=lambda: {"user_id": cleaned("user_id"), "day": utc_day("created_at")},
     measures=lambda: {
         "tx_count": M.row_count(),
@@ -55,3 +65,19 @@ USER_DAILY = Rollup(
         "avg_risk": M.mean("risk_score"),
     },
 )
+
+
+def daily_overview(hours: DataFrame, user_days: DataFrame) -> DataFrame:
+    """Per UTC day, from the two rollups alone: totals, the busiest hour and the users' activity."""
+    count = F.col("total_transactions")
+    days = hours.groupBy(utc_day("hour").alias("day")).agg(
+        F.sum(count).alias("total_transactions"),
+        F.sum("total_volume_usd").cast(M.VOLUME).alias("total_volume_usd"),
+        F.sum("flagged_transactions").alias("flagged_transactions"),
+        (F.sum(F.col("avg_risk_score") * count) / F.sum(count)).alias("avg_risk_score"),
+        F.min(F.struct(-count, "hour"))["hour"].alias("peak_hour"),
+    )
+    users = user_days.groupBy("day").agg(
+        M.row_count().alias("active_users"), F.max("total_volume").alias("top_user_volume")
+    )
+    return days.join(users, "day")

@@ -21,6 +21,11 @@ def identity(rows: DataFrame, entity: Entity) -> list[str]:
     return [name for name in (entity.key, RECEIVED_AT) if name in rows.columns]
 
 
+def row_digest(columns: Sequence[Column | str]) -> Column:
+    """A 64-bit hash of a row. The hash skips nulls, so which columns are null is hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in `order`.
 

@@ -24,17 +24,20 @@ from coinsift.model import (
 )
 from coinsift.operators import extraction
 from coinsift.operators.reports import overall_summary
+from coinsift.operators.rollups import daily_overview
 from coinsift.operators.versions import as_earliest_version
 from coinsift.runtime import concurrently, output_dir
 from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
-from coinsift.sources.published import publish
+from coinsift.sources.published import is_published, publish, read_published
 from coinsift.sources.table import Table
 from coinsift.streaming.control import wait_for
 from coinsift.streaming.replication import MAX_FILES, Mirror, start_sync_service
-from coinsift.sync.cycle import SYNCED_SCHEMA, feed_cycle
+from coinsift.sync.cycle import SYNCED_SCHEMA, feed_cycle, sync_feed
 from coinsift.sync.history import History
-from coinsift.sync.warehouse import Replica, Warehouse
+from coinsift.sync.warehouse import ROLLUPS, Replica, Warehouse
+
+CUTOFFS = (datetime(2025, 4, 1, tzinfo=UTC),)
 
 _LOADED_SCHEMA = (
     "table_name string, source_rows bigint, loaded_rows bigint, rejected_rows bigint, "
@@ -65,7 +68,7 @@ def sync_cycle(
     source_dir: str,
     *,
     out_dir: str | None = None,
-    cutoffs: Sequence[datetime] = (datetime(2025, 4, 1, tzinfo=UTC),),
+    cutoffs: Sequence[datetime] = CUTOFFS,
 ) -> DataFrame:
     """Catch a warehouse up with the feeds, in one cycle per cutoff and a last one for the rest.
 
@@ -158,7 +161,8 @@ def sync_and_summarize(
 ) -> DataFrame:
     """Show what a sync does to the totals, by summarising the table before and after it.
 
-    Both summaries are read from the stored table, so neither counts quarantined rows.
+    Both summaries are read from the stored table, so neither counts quarantined rows. Run again on
+    the same folder, it keeps the initial summary from the first time.
     """
     source, out = Source(spark, source_dir, strict=True), output_dir(spark, out_dir)
     replica = Replica(spark, out, TRANSACTIONS)
@@ -168,9 +172,37 @@ def sync_and_summarize(
         return publish(totals, f"{out}/{stage}_summary")
 
     replica.load(source.snapshot(TRANSACTIONS))
-    initial = summary("initial")
+    if not is_published(spark, f"{out}/initial_summary"):
+        summary("initial")
     replica.merge(source.feed(TRANSACTIONS))
-    return initial.unionByName(summary("current"))
+    return read_published(spark, f"{out}/initial_summary").unionByName(summary("current"))
+
+
+def sync_with_rollups(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+) -> DataFrame:
+    """Sync the transactions with their two rollups, and report the days from those each cycle.
+
+    The load from the snapshot is cycle 0. One cycle per cutoff and a last one then take the feed.
+    """
+    source, out = Source(spark, source_dir, strict=True), output_dir(spark, out_dir)
+    replica = Replica(spark, out, TRANSACTIONS)
+
+    def report(cycle_no: int) -> DataFrame:
+        days = daily_overview(*(replica.rollups.stored(rollup).read() for rollup in ROLLUPS))
+        return publish(labelled(days, cycle_no=cycle_no), f"{out}/daily_overview/{cycle_no}")
+
+    replica.load(source.snapshot(TRANSACTIONS))
+    replica.rollups.build()
+    replica.rollups.catch_up()
+    reports = [report(replica.progress().cycles)]
+    for until in (*cutoffs, None):
+        reports.append(report(sync_feed(replica, source.feed(TRANSACTIONS), until).cycle_no))
+    return union_all(reports)
 
 
 def sync_resume_after_failure(

@@ -5,7 +5,7 @@ A missing amount or score counts as 0 and a missing sender as user 0. Ties go to
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
@@ -16,13 +16,17 @@ from coinsift.frames import labelled, union_all
 from coinsift.functions.cleaning import above, clean_columns
 from coinsift.functions.measures import VOLUME
 from coinsift.functions.times import HOUR
-from coinsift.inputs import read_tables, read_transactions
-from coinsift.model import REPLICATED
+from coinsift.inputs import last_transaction_time, read_period, read_tables, read_transactions
+from coinsift.model import REPLICATED, TRANSACTIONS
 from coinsift.operators import reports, sketches
+from coinsift.operators.rollups import HOURLY
 from coinsift.runtime import concurrently, output_dir
+from coinsift.sources.exchange import Source
 from coinsift.sources.published import FORMATS, publish
-from coinsift.sources.views import run_sql
+from coinsift.sources.table import MONTH
+from coinsift.sources.views import in_months, run_sql
 from coinsift.sync.maintenance import store_by_month
+from coinsift.sync.warehouse import Warehouse
 
 PERIOD_BREAKDOWN = """
 SELECT currency, transaction_type, count(*) AS tx_count,
@@ -31,6 +35,7 @@ FROM transactions
 WHERE created_at >= :start AND created_at < :end
 GROUP BY currency, transaction_type
 """
+BREAKDOWN_PERIOD = datetime(2025, 1, 25, tzinfo=UTC), datetime(2025, 2, 8, tzinfo=UTC)
 
 
 class _Report(NamedTuple):
@@ -51,6 +56,10 @@ _STANDARD_REPORTS = (
 )
 
 
+def _clock(spark: SparkSession, source_dir: str, now: datetime | None) -> datetime:
+    return now or last_transaction_time(spark, source_dir) or datetime.now(UTC)
+
+
 def overall_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the totals of the whole exchange in one row, whatever a transaction's status."""
     return reports.overall_summary(read_transactions(spark, source_dir))
@@ -91,10 +100,14 @@ def country_volumes(spark: SparkSession, source_dir: str, *, top: int = reports.
 def hourly_today(spark: SparkSession, source_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Show today's hours, newest first, with their count, volume, flags and risk.
 
-    Without `now`, today is the UTC day of the last transaction.
+    Without `now`, today is the UTC day of the last transaction. A warehouse answers from its stored
+    hourly rollup.
     """
-    tx = read_transactions(spark, source_dir)
-    return reports.hourly_today(tx, now or reports.newest_time(tx))
+    now, warehouse = _clock(spark, source_dir, now), Warehouse(spark, source_dir)
+    if not warehouse.exists():
+        return reports.hourly_today(Source(spark, source_dir).snapshot(TRANSACTIONS), now)
+    hours = in_months(warehouse.rollups.scan(HOURLY), now, now).drop(MONTH)
+    return reports.on_day_of(hours, "hour", now).orderBy(F.desc("hour"))
 
 
 def velocity_last_hour(
@@ -109,8 +122,9 @@ def velocity_last_hour(
 
     Without `now`, the window ends at the last transaction.
     """
-    tx = read_transactions(spark, source_dir)
-    return reports.recent_velocity(tx, now or reports.newest_time(tx), window, min_count)
+    now = _clock(spark, source_dir, now)
+    tx = read_period(spark, source_dir, now - window, now)
+    return reports.recent_velocity(tx, now, window, min_count)
 
 
 def user_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,18 +197,19 @@ def adhoc_sql_period(
     source_dir: str,
     *,
     out_dir: str | None = None,
-    statement: str = PERIOD_BREAKDOWN,
-    start: datetime = datetime(2025, 1, 25, tzinfo=UTC),
-    end: datetime = datetime(2025, 2, 8, tzinfo=UTC),
+    statement: str | None = None,
+    period: Sequence[datetime] | None = None,
 ) -> DataFrame:
-    """Store the transactions by month and run SQL on the months of a period.
+    """Store the transactions by month and run SQL on all of them, or on the months of a period.
 
-    The statement finds them as `transactions`, and the period as `:start` and `:end`. The default
-    one totals two weeks by currency and type.
+    The statement finds them as `transactions`, and a period as `:start` and `:end`. Without a
+    statement, the period is totalled by currency and type; only that has a period by default.
     """
+    if statement is None:
+        statement, period = PERIOD_BREAKDOWN, period or BREAKDOWN_PERIOD
     path = f"{output_dir(spark, out_dir)}/transactions_by_month"
     table = store_by_month(read_transactions(spark, source_dir), path)
-    return run_sql(spark, statement, {"transactions": table.scan()}, (start, end))
+    return run_sql(spark, statement, {"transactions": table.scan()}, period)
 
 
 def active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -39,6 +39,11 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, f"{folder}/{prefix}*")]
 
 
+def paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob `pattern`."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of everything under `folder`."""
     system, target = _resolve(spark, folder)
@@ -117,11 +122,20 @@ class Record:
 
     def read(self) -> dict:
         """The current document; empty if there is none yet."""
-        revision = self.revision()
-        return read_json(self._spark, self._path(revision)) if revision else {}
+        return self._document(self.revision())
 
     def write(self, document: dict) -> None:
         """Make `document` the current one."""
-        revision = self.revision() + 1
-        write_json(self._spark, self._path(revision), document)
-        discard(self._spark, self._path(revision - self._KEPT))
+        self._succeed(self.revision(), document)
+
+    def update(self, change: Callable[[dict], dict]) -> None:
+        """Replace the document by what `change` makes of it. Fails if a writer came between."""
+        base = self.revision()
+        self._succeed(base, change(self._document(base)))
+
+    def _document(self, revision: int) -> dict:
+        return read_json(self._spark, self._path(revision)) if revision else {}
+
+    def _succeed(self, base: int, document: dict) -> None:
+        write_json(self._spark, self._path(base + 1), document)
+        discard(self._spark, self._path(base + 1 - self._KEPT))

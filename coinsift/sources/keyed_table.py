@@ -2,30 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coinsift.functions.times import month_key
+from coinsift.frames import conformed, union_all
 from coinsift.operators.versions import latest
-from coinsift.sizes import broadcast_if_few, spread
+from coinsift.sizes import broadcast_if_few
+from coinsift.sources.pruning import near
 from coinsift.sources.scratch import Scratch
 from coinsift.sources.table import MONTH, Table
 
-# Settling may rewrite every month, so `upsert` waits until the recent rows reach this share.
+# Settling rewrites whole months, so `upsert` waits until the recent rows reach this share of the
+# table. Readers join their keys, so it never lets them grow beyond this size.
 SETTLE_SHARE = 0.02
+SETTLE_BYTES = 2**30
 
 REPLACED = "replaced"
 
+# Is shown the rows of `KeyedTable.newer` before they are stored.
+Announce = Callable[[DataFrame], None]
+
+
+class _Changes(NamedTuple):
+    """New current rows, the months that they enter, and how many rows each month loses to them."""
+
+    rows: DataFrame
+    entered: set[int]
+    losses: dict[int, int]
+
 
 class KeyedTable:
     """A table in which the version with the greatest `order` values stands for its `key`.
 
     Rewriting a large table for every small batch would cost far more than the batch, so there are
-    two parts. `settled` has one row per key, sorted and divided by month. `recent` has the versions
-    appended since. Readers get both, resolved, and `settle` folds the second into the first.
+    two parts. `settled` has one row per key, divided by month and clustered by `sort_by`. `recent`
+    has the newer versions appended since, and as its mark the months that they leave or enter.
+    Readers get both, resolved, and `settle` folds the second into the first.
     """
 
     def __init__(
@@ -41,6 +58,7 @@ class KeyedTable:
         self.key = list(key)
         self.order = list(order)
         self.month_of = month_of
+        self._sort_by = list(sort_by)
         self.settled = Table(spark, f"{path}/settled", schema, sort_by or key, month_of)
         self.recent = Table(spark, f"{path}/recent", schema, sort_by or key, month_of)
 
@@ -48,100 +66,112 @@ class KeyedTable:
         """Create the table, empty, unless it exists."""
         self.settled.create()
 
+    def months(self) -> list[int]:
+        """The months that may have rows, oldest first."""
+        return sorted({*self.recent.months(), *self.settled.months()})
+
     def scan(self) -> DataFrame:
-        """One row per key, with its month. Only keys with recent versions are compared."""
-        if not self.recent.folders():
-            return self.settled.scan()
-        # In this order a concurrent `settle` can show a version twice, but never hide it.
-        recent, settled = self.recent.scan(), self.settled.scan()
-        touched = recent.select(self.key).distinct()
-        contested = settled.join(touched, self.key, "left_semi").unionByName(recent)
-        untouched = settled.join(touched, self.key, "left_anti").select(settled.columns)
-        return untouched.unionByName(latest(contested, self.key, self.order))
+        """One row per key, with its month. Months that no recent version touches need no join."""
+        # In this order a concurrent `settle` can neither hide a version nor show it twice.
+        (folders, touched), settled = self.recent.state(), self.settled.scan()
+        if not folders:
+            return settled
+        recent = self.recent.scan_folders(folders)
+        is_touched = F.col(MONTH).isin(touched) if self.month_of else F.lit(True)
+        standing = settled.where(is_touched).join(recent.select(self.key), self.key, "left_anti")
+        newest = latest(recent, self.key, self.order)
+        return union_all([settled.where(~is_touched), standing, newest])
 
     def read(self) -> DataFrame:
         """One row per key."""
         return self.scan().drop(MONTH)
 
     def count(self) -> int:
-        """The number of keys. Reads only the key columns, and shuffles only the recent ones."""
-        keys = self.settled.read().select(self.key)
-        if self.recent.folders():
-            touched = self.recent.read().select(self.key).distinct()
-            keys = keys.join(touched, self.key, "left_anti").union(touched)
-        return keys.count()
-
-    def load(self, rows: DataFrame) -> None:
+        """The number of keys. Of months that no recent version touches, it reads only footers."""
+        return self.scan().count()
+
+    def load(self, rows: DataFrame, announce: Announce | None = None) -> None:
         """Merge `rows` whose keys are known to be unique; an empty table just stores them."""
-        if self.settled.folders():
-            self.merge(rows)
+        if announce or self.settled.folders() or self.recent.folders():
+            self.merge(rows, announce)
         else:
-            self.settled.replace(spread(rows))
+            self.settled.replace_clustered(rows)
 
-    def upsert(self, versions: DataFrame) -> None:
-        """Add a batch, at a cost that depends on its own size. Adding it twice does no harm."""
-        self.recent.append(versions)
+    def upsert(self, versions: DataFrame, announce: Announce | None = None) -> None:
+        """Add those of a batch's versions that are newer. Adding it again writes nothing.
+
+        Nothing is rewritten, and only the stored files near the batch's keys are searched.
+        """
+        with self._changes(versions, self.scan(), announce) as (rows, entered, losses):
+            if not entered:
+                return
+            self.recent.append(rows, sorted({*(self.recent.mark() or ()), *entered, *losses}))
         if not self.recent.is_due_for_tidying():
             return
-        if self.recent.size_in_bytes() >= SETTLE_SHARE * self.settled.size_in_bytes():
+        limit = min(SETTLE_BYTES, SETTLE_SHARE * self.settled.size_in_bytes())
+        if self.recent.size_in_bytes() >= limit:
             self.settle()
         else:
             self.recent.tidy()
 
-    def merge(self, versions: DataFrame) -> None:
-        """Merge `versions` into the settled rows now.
+    def merge(self, versions: DataFrame, announce: Announce | None = None) -> None:
+        """Merge `versions` into the settled rows now, rewriting only the months that lose a row.
 
-        Only the months that lose a row are rewritten, and their other rows are not shuffled unless
-        the displaced keys are too many to broadcast. Merging versions that are already there, or
-        older ones, writes nothing.
+        Merging versions that are already there, or older ones, writes nothing.
         """
-        dated_by = [self.month_of] if self.month_of else []
-        month = month_key(f"{REPLACED}.{self.month_of}") if self.month_of else F.lit(0)
-        displaces = F.col(REPLACED).isNotNull()
-        with Scratch(self.settled.spark) as scratch:
-            changes = scratch.hold(self._newer(versions, self.settled.read(), dated_by))
-            counts = changes.groupBy(F.when(displaces, month)).count().collect()
-            losses = {left: count for left, count in counts if left is not None}
-            if losses:
-                months = losses if self.month_of else None
-                gone = changes.where(displaces).select(self.key)
-                gone = broadcast_if_few(gone, sum(losses.values()))
-                kept = self.settled.read(months).join(gone, self.key, "left_anti")
-                self.settled.replace(kept.unionByName(changes.drop(REPLACED)), months)
-            elif counts:
-                self.settled.append(changes)
+        self.settle()
+        self._merge(versions, announce)
 
     def settle(self) -> None:
         """Fold the recent versions into the settled rows. Safe to repeat after a failure."""
-        if not self.recent.folders():
+        folders = self.recent.folders()
+        if not folders:
             return
         # What the previous fold replaced goes only now, when its readers have long finished.
         self.settled.purge()
         self.recent.purge()
-        self.merge(self.recent.read())
-        self.recent.drop()
+        self._merge(self.recent.scan_folders(folders))
+        self.recent.drop_folders(folders)
 
-    def newer(self, versions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """The `versions` that would become current, one per key.
+    def newer(self, versions: DataFrame, held: DataFrame) -> DataFrame:
+        """The `versions` that would become current among the scanned rows `held`, one per key.
 
-        The struct `replaced` has the `columns` of the row each one displaces; it is null for a new
-        key.
+        The struct `replaced` has the month and the sort columns of the row that each one displaces.
+        It is null for a new key.
         """
-        return self._newer(versions, self.read(), columns)
-
-    def months_touched(self, changes: DataFrame) -> set[int]:
-        """The months that the rows returned by `newer` enter or leave."""
-        left = F.when(F.col(REPLACED).isNotNull(), month_key(f"{REPLACED}.{self.month_of}"))
-        touched = changes.select(F.explode(F.array(month_key(self.month_of), left)))
-        return {row[0] for row in touched.dropna().distinct().collect()}
-
-    def _newer(self, versions: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
-        versions = versions.select(self.settled.schema.names)
-        replaced = F.struct(*dict.fromkeys([*self.order, *columns])).alias(REPLACED)
-        rivals = held.join(versions.select(self.key).distinct(), self.key, "left_semi")
+        versions = conformed(versions, self.settled.schema)
+        month = F.col(MONTH) if self.month_of else F.lit(0).alias(MONTH)
+        replaced = F.struct(month, *dict.fromkeys([*self.order, *self._sort_by])).alias(REPLACED)
+        keys = versions.select(self.key).distinct()
+        rivals = near(held, versions, self.key[0]).join(keys, self.key, "left_semi")
         held_order = F.struct(*(f"{REPLACED}.{name}" for name in self.order))
         return (
             latest(versions, self.key, self.order)
             .join(rivals.select(*self.key, replaced), self.key, "left")
             .where(F.col(REPLACED).isNull() | (F.struct(*self.order) > held_order))
         )
+
+    @contextmanager
+    def _changes(
+        self, versions: DataFrame, held: DataFrame, announce: Announce | None
+    ) -> Iterator[_Changes]:
+        with Scratch(self.settled.spark) as scratch:
+            rows, entered, losses = scratch.hold(self.newer(versions, held)), set(), {}
+            moves = rows.select(self.settled.month(), f"{REPLACED}.{MONTH}").toDF("into", "out_of")
+            for into, out_of, count in moves.groupBy(moves.columns).count().collect():
+                entered.add(into)
+                if out_of is not None:
+                    losses[out_of] = losses.get(out_of, 0) + count
+            if announce and entered:
+                announce(rows)
+            yield _Changes(rows, entered, losses)
+
+    def _merge(self, versions: DataFrame, announce: Announce | None = None) -> None:
+        with self._changes(versions, self.settled.scan(), announce) as (rows, entered, losses):
+            if not entered:
+                return
+            months = None if losses and not self.month_of else losses
+            gone = rows.where(F.col(REPLACED).isNotNull()).select(self.key)
+            gone = broadcast_if_few(gone, sum(losses.values()))
+            kept = self.settled.read(months).join(gone, self.key, "left_anti")
+            self.settled.replace_clustered(kept.unionByName(rows.drop(REPLACED)), months)

@@ -2,6 +2,7 @@
 
 Overwriting in place would leave readers with nothing while the job runs, or for good if it fails.
 Each run writes a new edition beside the old one instead, and `_current` names it once it is whole.
+An edition is a plain folder that holds one run's files and nothing else, for any tool to read.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import basename
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -82,6 +83,16 @@ def current_edition(spark: SparkSession, path: str) -> str:
     return f"{path}/{_current(spark, path)['folder']}"
 
 
+def editions(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """Each edition of the results in `folder`, up to two levels down, and whether it is current."""
+    found = {}
+    for levels in range(3):
+        for edition in files.paths(spark, f"{folder}/{'*/' * levels}edition-*"):
+            record = files.Record(spark, f"{dirname(edition)}/_current")
+            found[edition] = record.read().get("folder") == basename(edition)
+    return found
+
+
 def publish(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Make `df` the result at `path`, and return it as read back."""
     spark = df.sparkSession

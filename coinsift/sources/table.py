@@ -2,22 +2,25 @@
 
 Every write goes to a new folder, `<table>/load=<id>/[ym=<month>/]`. The record in `_current`
 lists the folders that make up the table and is updated last. A job that dies midway therefore
-changes nothing, and readers never see half a write. One job writes a table at a time.
+changes nothing, and readers never see half a write. A write takes out only the folders that it has
+read, so rows appended meanwhile stay, and it fails if another write has taken them out first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from posixpath import basename
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from coinsift.frames import as_schema, conformed, from_rows
-from coinsift.functions.times import month_key
+from coinsift.functions.times import month_key, month_of_day
 from coinsift.sizes import reads_little
 from coinsift.sources import files
+from coinsift.sources.pruning import near
 from coinsift.sources.published import writer
 from coinsift.sources.scratch import Scratch
 
@@ -32,21 +35,27 @@ TARGET_FILE_BYTES = 128 * 2**20
 # A table that a stream appends to has its small files merged after so many writes.
 TIDY_EVERY = 60
 
+# What a writer can store along with its rows.
+Mark = int | list[int] | None
+
 
 def _last_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
 def _month_of(folder: str) -> int:
-    return int(_last_value(folder))
+    return int(_last_value(folder)) if f"/{MONTH}=" in folder else 0
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job has replaced rows that this one was about to replace."""
 
 
-def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    if reads_little(stored):
-        return stored
-    # Only literal bounds reach the scan. Through Arrow, times keep their zone.
-    low, high = (bound[0].as_py() for bound in batch.agg(F.min(column), F.max(column)).toArrow())
-    return stored.where(F.col(column).between(low, high) | F.col(column).isNull())
+class State(NamedTuple):
+    """A table's folders, and the mark that was stored in the same step as they were."""
+
+    folders: list[str]
+    mark: Mark
 
 
 class Table:
@@ -54,7 +63,7 @@ class Table:
 
     Args:
         sort_by: The order of rows in each file, which lets filters on it skip most of the data.
-        month_of: A time column. Rows are kept in one folder per UTC month of it, which `scan`
+        month_of: A time or a date. Rows are kept in one folder per UTC month of it, which `scan`
             offers as the column `ym`; undated rows have month 0.
     """
 
@@ -79,11 +88,16 @@ class Table:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.revision():
-            self._commit([], None)
+            self._swap([], [])
+
+    def state(self) -> State:
+        """The folders and the mark, as of one moment."""
+        current = self._record.read()
+        return State(current.get("folders", []), current.get("mark"))
 
     def folders(self, months: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's rows, or those of some months, relative to its path."""
-        current = self._record.read().get("folders", [])
+        current = self.state().folders
         return [folder for folder in current if months is None or _month_of(folder) in months]
 
     def months(self) -> list[int]:
@@ -103,34 +117,49 @@ class Table:
         """A number that rises with every change of the table."""
         return self._record.revision()
 
-    def mark(self) -> int | None:
-        """The position in its input that the last `append` with a mark had reached."""
-        return self._record.read().get("mark")
+    def mark(self) -> Mark:
+        """What the last `append` with a mark has stored."""
+        return self.state().mark
+
+    def month(self) -> Column:
+        """The month that a row belongs in; 0 in a table without months."""
+        if not self.month_of:
+            return F.lit(0)
+        is_date = self.schema[self.month_of].dataType == DateType()
+        return month_of_day(self.month_of) if is_date else month_key(self.month_of)
 
     def scan(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows with their month. A filter on `ym` skips the other months' folders."""
-        return self._scan(self.folders(months))
+        return self.scan_folders(self.folders(months))
+
+    def scan_folders(self, folders: Collection[str]) -> DataFrame:
+        """Like `scan`, for some of the folders that the table has or had."""
+        if not folders:
+            return from_rows(self.spark, [], self._scanned)
+        schema = StructType([*self._scanned, StructField(_LOAD, StringType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop(_LOAD)
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The rows of the table, or of some months, in its schema."""
         return self.scan(months).drop(*self._partition)
 
-    def append(self, rows: DataFrame, mark: int | None = None, batch: Column | None = None) -> None:
+    def append(self, rows: DataFrame, mark: Mark = None, batch: Column | None = None) -> None:
         """Add `rows`, matched by column name. No rows means no files.
 
         Args:
-            mark: How far into its input the caller has come with these rows. It is stored in the
-                same step as they are, so after a failure it tells exactly what is left to add.
+            mark: A note, such as how far into its input the caller has come. It is stored in the
+                same step as the rows are, so it is true of them even after a failure.
             batch: A value, such as a date, whose rows are to be kept in files of their own.
         """
         added = self._write(self._shaped(rows), batch)
         if added:
-            self._commit(self.folders() + added, self.mark() if mark is None else mark)
+            self._swap([], added, mark)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of the distinct `rows` whose `key` the table does not hold yet.
 
-        Only files in the rows' range of the first key column are searched, so lead with a time.
+        Only files near the rows in the first key column are searched, so lead with an id or time.
         """
         fresh = rows.select(self.schema.names).distinct()
         if not self.folders():
@@ -139,7 +168,7 @@ class Table:
         with Scratch(self.spark) as scratch:
             # Once its size is known, a small batch is sent to the stored keys and not the reverse.
             fresh = fresh if reads_little(fresh) else scratch.hold(fresh)
-            stored = _within_range(self.read(), fresh, key[0])
+            stored = near(self.read(), fresh, key[0])
             # As a struct, in which null equals null.
             identity = F.struct(*key).alias("_key")
             known = stored.select(identity).join(fresh.select(identity), "_key", "left_semi")
@@ -160,7 +189,7 @@ class Table:
         small = [folder for folder in self.folders() if self._size(folder) < TARGET_FILE_BYTES]
         if len(small) > 1:
             by = self._partition or self.schema.names[:1]
-            self._swap(small, self._write(self._scan(small).hint("rebalance", *by)))
+            self._swap(small, self._write(self.scan_folders(small).hint("rebalance", *by)))
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
         """Take out all rows, or those of `months`, and add `rows` in the same step.
@@ -185,6 +214,10 @@ class Table:
         """Take all rows, or those of `months`, out of the table without reading them."""
         self._swap(self.folders(months), [])
 
+    def drop_folders(self, folders: Collection[str]) -> None:
+        """Take out these folders and no others. A table that is left empty loses its mark."""
+        self._swap(folders, [])
+
     def unused_folders(self) -> list[str]:
         """The folders on storage that are no part of the table: replaced or never finished."""
         current = set(self.folders())
@@ -200,7 +233,7 @@ class Table:
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         shaped = conformed(rows, self.schema)
-        return shaped.withColumn(MONTH, month_key(self.month_of)) if self.month_of else shaped
+        return shaped.withColumn(MONTH, self.month()) if self.month_of else shaped
 
     def _write(self, shaped: DataFrame, batch: Column | None = None) -> list[str]:
         """Write into new folders, and return those that have rows."""
@@ -215,18 +248,11 @@ class Table:
         writer(ordered).options(**_NO_MARKER).mode("append").partitionBy(partition).save(target)
         loads = files.children(self.spark, self.path, basename(new))
         folders = [folder for load in loads for folder in self._leaves(load)]
-        if folders and (partition or not self._scan(folders).isEmpty()):
+        if folders and (partition or not self.scan_folders(folders).isEmpty()):
             return folders
         files.discard(self.spark, new)
         return []
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return from_rows(self.spark, [], self._scanned)
-        schema = StructType([*self._scanned, StructField(_LOAD, StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop(_LOAD)
-
     def _size(self, folder: str) -> int:
         return files.size_in_bytes(self.spark, f"{self.path}/{folder}")
 
@@ -236,9 +262,13 @@ class Table:
         months = files.children(self.spark, f"{self.path}/{load}", f"{MONTH}=")
         return [f"{load}/{month}" for month in months]
 
-    def _swap(self, replaced: Collection[str], added: list[str]) -> None:
-        kept = [folder for folder in self.folders() if folder not in replaced]
-        self._commit(kept + added, self.mark())
+    def _swap(self, replaced: Collection[str], added: list[str], mark: Mark = None) -> None:
+        def swapped(current: dict) -> dict:
+            held = current.get("folders", [])
+            if not set(replaced) <= set(held):
+                raise ConcurrentWriteError(f"{self.path} was rewritten by another job")
+            folders = [folder for folder in held if folder not in replaced] + added
+            noted = current.get("mark") if mark is None and folders else mark
+            return {"schema": self.schema.simpleString(), "folders": folders, "mark": noted}
 
-    def _commit(self, folders: list[str], mark: int | None) -> None:
-        self._record.write({"schema": self.schema.simpleString(), "folders": folders, "mark": mark})
+        self._record.update(swapped)

@@ -12,6 +12,11 @@ from coinsift.functions.times import instant, month_key, utc
 from coinsift.sources.table import MONTH
 
 
+def in_months(scan: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The rows of a monthly table's `scan` in the months from that of `first` to that of `last`."""
+    return scan.where(F.col(MONTH).between(month_key(instant(first)), month_key(instant(last))))
+
+
 def run_sql(
     spark: SparkSession,
     text: str,
@@ -27,8 +32,6 @@ def run_sql(
     bounds = dict(zip(("start", "end"), map(utc, period), strict=True)) if period else {}
     for name, rows in tables.items():
         if period and MONTH in rows.columns:
-            last = bounds["end"] - timedelta(microseconds=1)
-            months = month_key(instant(bounds["start"])), month_key(instant(last))
-            rows = rows.where(F.col(MONTH).between(*months))
+            rows = in_months(rows, bounds["start"], bounds["end"] - timedelta(microseconds=1))
         rows.createOrReplaceTempView(name)
     return spark.sql(text, args=bounds)

@@ -4,14 +4,14 @@ Tables are synced parents first, and a table's progress moves only after its row
 a table fails, the earlier ones keep what they got, the later ones are left alone, and the next
 cycle takes up each table where it stands.
 
-Reporting a table's keys reads its whole key column. With `count_keys=False` a cycle's cost depends
-on the changes alone.
+The transactions' hourly and daily rollups are part of the same cycle. Counting a table's keys reads
+the footers of its files; with `count_keys=False` a cycle's cost depends on the changes alone.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
@@ -20,19 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinsift.functions.measures import row_count
-from coinsift.functions.times import from_epoch_micros, instant
+from coinsift.functions.times import epoch_micros, from_epoch_micros, instant
 from coinsift.model import RECEIVED_AT, Entity
-from coinsift.operators.extraction import Cursor, high_water_mark
+from coinsift.operators import extraction
+from coinsift.operators.extraction import Cursor
 from coinsift.operators.quality import is_rejected
 from coinsift.runtime import together
 from coinsift.sources.scratch import Scratch
-from coinsift.sync.warehouse import Replica, Warehouse
+from coinsift.sync.warehouse import Progress, Replica, Warehouse
 
 log = logging.getLogger(__name__)
 
-# How far behind its cursor a poll reads again, to catch changes that committed late.
+# How far behind its cursor a poll reads again, to catch most late commits without verifying.
 POLL_LOOKBACK = timedelta(minutes=10)
 
+# The rows that a poll fetches and stores in one step. A failure costs at most one such page.
+POLL_PAGE_SIZE = 50_000_000
+
 
 class Synced(NamedTuple):
     """What one cycle did to one table. Identical rows count once; uncounted keys are None."""
@@ -62,15 +66,17 @@ class CycleFailed(RuntimeError):
         self.skipped = skipped
 
 
-def received_after(feed: DataFrame, micros: int | None) -> DataFrame:
-    """The feed rows that arrived after a recorded time, or all if none is recorded."""
-    if micros is None:
-        return feed
-    return feed.where(F.col(RECEIVED_AT) > instant(from_epoch_micros(micros)))
+class _Taken(NamedTuple):
+    """A stored batch's rows and rejects, its last arrival in microseconds and its last change."""
+
+    rows: int
+    rejected: int
+    arrival: int | None
+    cursor: Cursor | None
 
 
-def _sync(replica: Replica, batch: DataFrame, count_keys: bool) -> Synced:
-    entity, before = replica.entity, replica.progress()
+def _take(replica: Replica, batch: DataFrame) -> _Taken:
+    entity = replica.entity
     identity = [entity.key, RECEIVED_AT, *filter(None, [entity.cursor])]
     summary = (
         batch.select(*identity, is_rejected(entity).alias("rejected"))
@@ -79,30 +85,97 @@ def _sync(replica: Replica, batch: DataFrame, count_keys: bool) -> Synced:
             row_count(),
             F.count_if("rejected"),
             F.max(F.unix_micros(RECEIVED_AT)),
-            high_water_mark(entity),
+            extraction.high_water_mark(entity),
         )
     )
 
-    def write() -> int | None:
+    def write() -> None:
         if not batch.isEmpty():
             replica.append(batch)
-        return replica.table.count() if count_keys else None
-
-    keys, (fetched, rejected, arrival, change) = together(replica.spark, write, summary.first)
-    after = replace(
-        before.reaching(Cursor.of(change)),
-        cycles=before.cycles + 1,
-        keys=keys if count_keys else before.keys,
-        received_through=arrival if fetched else before.received_through,
-    )
+
+    _, (*figures, change) = together(replica.spark, write, summary.first)
+    return _Taken(*figures, Cursor.of(change))
+
+
+def _complete(replica: Replica, reached: Progress, taken: list[_Taken], count_keys: bool) -> Synced:
+    """Record the end of a cycle, once the rollups have followed all that has been written."""
+    replica.rollups.catch_up()
+    keys = replica.table.count() if count_keys else None
+    after = replace(reached, cycles=reached.cycles + 1, keys=keys if count_keys else reached.keys)
     replica.record(after)
-    cursor_at = after.cursor.at if after.cursor else None
-    new_keys = keys - before.keys if count_keys else None
-    return Synced(after.cycles, entity.name, fetched, rejected, new_keys, keys, cursor_at)
+    return Synced(
+        cycle_no=after.cycles,
+        table_name=replica.entity.name,
+        fetched_rows=sum(batch.rows for batch in taken),
+        rejected_rows=sum(batch.rejected for batch in taken),
+        new_keys=keys - reached.keys if count_keys else None,
+        target_keys=keys,
+        cursor_at=after.cursor.at if after.cursor else None,
+    )
+
+
+def sync_feed(
+    replica: Replica, feed: DataFrame, until: datetime | None = None, count_keys: bool = True
+) -> Synced:
+    """One table's part of a `feed_cycle`."""
+    progress, boundary = replica.progress(), replica.last_arrivals
+    if until:
+        feed = feed.where(F.col(RECEIVED_AT) < instant(until))
+    since, key = progress.received_through, replica.entity.key
+    taken = _take(replica, extraction.arrivals_since(feed, since, boundary.read(), key))
+    if not taken.rows:
+        return _complete(replica, progress, [], count_keys)
+    reached = replace(progress.reaching(taken.cursor), received_through=taken.arrival)
+    synced = _complete(replica, reached, [taken], count_keys)
+    # Only after the progress: without these keys a row is fetched once more, which does no harm.
+    boundary.replace(feed.where(F.col(RECEIVED_AT) == instant(from_epoch_micros(taken.arrival))))
+    boundary.purge()
+    return synced
+
+
+def _poll(
+    replica: Replica,
+    live: DataFrame,
+    now: datetime,
+    lookback: timedelta,
+    page_size: int,
+    verify: bool,
+    count_keys: bool,
+) -> Synced:
+    entity, progress, taken = replica.entity, replica.progress(), []
+
+    def take_changed(rows: DataFrame, scratch: Scratch) -> None:
+        keys = scratch.hold(replica.unknown_keys(rows))
+        if not keys.isEmpty():
+            changed = rows.join(keys, entity.key, "left_semi").withColumn(RECEIVED_AT, instant(now))
+            taken.append(_take(replica, scratch.hold(changed)))
+
+    def fetch(rows: DataFrame) -> Cursor | None:
+        # A live table can change between two reads, so rows and cursor come from one copy.
+        with Scratch(replica.spark) as scratch:
+            page = scratch.hold(rows)
+            take_changed(page, scratch)
+            return extraction.next_cursor(page, entity)
+
+    start = page_start = progress.poll_from(lookback)
+    ahead = extraction.changes_after(live, entity, start)
+    for end in extraction.page_ends(ahead, entity, page_size) if entity.cursor else ():
+        in_page = ~extraction.is_after(entity, end) | F.col(entity.cursor).isNull()
+        fetch(extraction.changes_after(live, entity, page_start).where(in_page))
+        progress = replace(progress.reaching(end), page_end=(epoch_micros(end.at), end.id))
+        replica.record(progress)
+        page_start = end
+    progress = progress.reaching(fetch(extraction.changes_after(live, entity, page_start)))
+    if verify and start:
+        with Scratch(replica.spark) as scratch:
+            take_changed(live, scratch)
+    reached = replace(progress, received_through=epoch_micros(now), page_end=None)
+    return _complete(replica, reached, taken, count_keys)
 
 
 def _in_order(warehouse: Warehouse, sync: Callable[[Replica], Synced]) -> list[Synced]:
     warehouse.create()
+    warehouse.rollups.build()
     names, synced = list(warehouse.replicas), []
     for place, name in enumerate(names):
         try:
@@ -125,10 +198,7 @@ def feed_cycle(
     """
 
     def sync(replica: Replica) -> Synced:
-        batch = received_after(read_feed(replica.entity), replica.progress().received_through)
-        if until:
-            batch = batch.where(F.col(RECEIVED_AT) < instant(until))
-        return _sync(replica, batch, count_keys)
+        return sync_feed(replica, read_feed(replica.entity), until, count_keys)
 
     return _in_order(warehouse, sync)
 
@@ -137,26 +207,21 @@ def poll_cycle(
     warehouse: Warehouse,
     read_table: Callable[[Entity], DataFrame],
     lookback: timedelta = POLL_LOOKBACK,
-    whole: Collection[str] = (),
+    page_size: int = POLL_PAGE_SIZE,
+    verify: bool = True,
     now: datetime | None = None,
     count_keys: bool = True,
 ) -> list[Synced]:
     """Fetch what changed in live tables, such as those of a `Database`, since the last cycle.
 
-    Each table is read from `lookback` behind its cursor, or whole if it has none. A live table can
-    change between two reads, so the batch is fetched once; rows and cursor both come from that.
+    Each table is read from `lookback` behind its cursor, or whole if it has none, in pages until
+    it has caught up. An interrupted poll goes on after its last page. Rows that the warehouse holds
+    just as they are, or has refused before, are neither written nor counted.
 
     Args:
-        whole: Tables to read whole this time. Alerts are polled by their creation time, so only
-            this brings over changes of their status.
+        verify: Afterwards compare a digest of every row, and fetch those that differ. Only this
+            finds what committed long behind the cursor, and edits that leave a row's change time
+            as it was, such as all edits of alerts. It reads the whole of each live table.
     """
-    arrived = instant(now or datetime.now(UTC))
-
-    def sync(replica: Replica) -> Synced:
-        rows, since = read_table(replica.entity), replica.progress().poll_from(lookback)
-        if since and replica.entity.name not in whole:
-            rows = rows.where(F.col(replica.entity.cursor) >= instant(since))
-        with Scratch(warehouse.spark) as scratch:
-            return _sync(replica, scratch.hold(rows.withColumn(RECEIVED_AT, arrived)), count_keys)
-
-    return _in_order(warehouse, sync)
+    settings = now or datetime.now(UTC), lookback, page_size, verify, count_keys
+    return _in_order(warehouse, lambda one: _poll(one, read_table(one.entity), *settings))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinsift.frames import union_all
 from coinsift.functions.times import from_epoch_micros, instant, week_start
 from coinsift.model import RECEIVED_AT, TEXT, TIME, Entity
+from coinsift.operators.extraction import arrivals_since
 from coinsift.operators.quality import REASONS, admit
 from coinsift.runtime import together
 from coinsift.sources.files import Record
 from coinsift.sources.table import Table
-from coinsift.sync.cycle import received_after
 
 
 class History:
@@ -53,8 +54,8 @@ class History:
         accepted, rejected = admit(self._unrecorded(feed).where(due), self._entity)
 
         def add(table: Table, rows: DataFrame) -> None:
-            if table.mark() != batch:
-                table.append(received_after(rows, table.mark()).distinct(), mark=batch)
+            rest = arrivals_since(rows, table.mark(), table.read(), self._entity.key)
+            table.append(rest.distinct(), mark=batch)
 
         together(
             feed.sparkSession,
@@ -63,4 +64,6 @@ class History:
         )
 
     def _unrecorded(self, feed: DataFrame) -> DataFrame:
-        return received_after(feed, self._progress.read().get("received_through"))
+        key, recorded = self._entity.key, self._progress.read().get("received_through")
+        taken = (one.read().select(key, RECEIVED_AT) for one in (self.versions, self.quarantine))
+        return arrivals_since(feed, recorded, union_all(taken), key)

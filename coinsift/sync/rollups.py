@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinsift.frames import from_rows
-from coinsift.functions.times import cut_to_millis
-from coinsift.model import RECEIVED_AT, TRANSACTIONS
+from coinsift.functions.times import HOUR, cut_to_millis, floor_to
+from coinsift.model import RECEIVED_AT, SCORE, TRANSACTIONS
 from coinsift.operators.rollups import Rollup
 from coinsift.operators.skew import lookup
 from coinsift.operators.versions import as_earliest_version
+from coinsift.runtime import concurrently
 from coinsift.sources.keyed_table import REPLACED, KeyedTable
-from coinsift.sources.scratch import Scratch
-from coinsift.sources.table import MONTH
+from coinsift.sources.pruning import near
+from coinsift.sources.table import MONTH, Table
 
 _ID = ["transaction_id"]
 _PLACED_BY = ("user_id", "created_at")
@@ -28,47 +31,123 @@ def contributions(versions: DataFrame) -> DataFrame:
 
 
 class RollupTable:
-    """A stored rollup whose groups can be replaced one by one."""
+    """A stored rollup, divided by month, whose groups can be replaced one by one."""
 
     def __init__(self, spark: SparkSession, path: str, rollup: Rollup) -> None:
-        self._count = next(iter(rollup.measures()))
+        self.rollup = rollup
         empty = rollup.of(from_rows(spark, [], TRANSACTIONS.schema))
         schema = empty.withColumn(_REVISION, F.lit(0).cast("bigint")).schema
-        self.table = KeyedTable(spark, path, schema, rollup.key, [_REVISION])
+        self.table = KeyedTable(spark, path, schema, rollup.key, [_REVISION], (), rollup.key[-1])
+
+    def scan(self) -> DataFrame:
+        """The groups that have transactions, with their month."""
+        count = next(iter(self.rollup.measures()))
+        return self.table.scan().where(F.col(count).isNotNull()).drop(_REVISION)
 
     def read(self) -> DataFrame:
         """The groups that have transactions."""
-        return self.table.read().where(F.col(self._count).isNotNull()).drop(_REVISION)
+        return self.scan().drop(MONTH)
 
     def load(self, groups: DataFrame) -> None:
         """Store the first state of the rollup."""
-        self.table.load(groups.withColumn(_REVISION, F.lit(0)))
+        self.table.settled.replace_clustered(groups.withColumn(_REVISION, F.lit(0)))
 
     def put(self, groups: DataFrame) -> None:
         """Replace the given groups. A group with null measures is removed."""
         self.table.upsert(groups.withColumn(_REVISION, F.lit(self.table.recent.revision() + 1)))
 
 
-class MaintainedRollup:
-    """A stored rollup, and the few columns of each transaction that it was computed from.
+class Rollups:
+    """Stored rollups of `facts`, a table of transactions with user and time among its sort columns.
 
     A streaming aggregate cannot take back what an old version contributed, and a maximum cannot be
-    corrected by subtraction. So each refresh recomputes the groups that changed transactions leave
-    or enter, and no others.
+    corrected by subtraction. So the groups that changed transactions leave or enter are recomputed,
+    and no others. Their users and hours are written down before the facts change and struck off
+    only when all rollups have followed. Wherever a sync stops, the next `catch_up` makes it good.
     """
 
+    def __init__(self, root: str, facts: KeyedTable, rollups: Sequence[Rollup]) -> None:
+        self._spark = facts.settled.spark
+        self._root = root
+        self._facts = facts
+        self._rollups = rollups
+        schema = "user_id bigint, created_at timestamp"
+        self._stale = Table(self._spark, f"{root}/stale_groups", schema, month_of="created_at")
+
+    def stored(self, rollup: Rollup) -> RollupTable:
+        """The table that holds one of the rollups."""
+        return RollupTable(self._spark, f"{self._root}/{rollup.name}", rollup)
+
+    def parts(self) -> list[Table]:
+        """All that is stored for the rollups."""
+        tables = [self.stored(rollup).table for rollup in self._rollups]
+        return [self._stale, *(part for table in tables for part in (table.settled, table.recent))]
+
+    def are_built(self) -> bool:
+        """Whether `build` has been completed."""
+        return bool(self._stale.revision())
+
+    def scan(self, rollup: Rollup) -> DataFrame:
+        """A rollup with its months: as stored if that is current, else computed from the facts."""
+        if self.are_built() and not self._stale.folders():
+            return self.stored(rollup).scan()
+        computed = rollup.of(self._exact_facts(), MONTH)
+        return computed.select(*rollup.key, *rollup.measures(), MONTH)
+
+    def build(self) -> None:
+        """Store the rollups of all facts, unless that has been done."""
+        if self.are_built():
+            return
+        facts = self._exact_facts()
+        concurrently(self._spark, lambda one: self.stored(one).load(one.of(facts)), self._rollups)
+        self._stale.create()
+
+    def note(self, changes: DataFrame) -> None:
+        """Write down where transactions are about to come or go, and any rows that they replace."""
+        places = changes.select(*_PLACED_BY)
+        if REPLACED in changes.columns:
+            places = places.union(changes.select(*(f"{REPLACED}.{name}" for name in _PLACED_BY)))
+        hours = places.withColumn("created_at", floor_to("created_at", HOUR))
+        self._stale.append(hours.dropna(subset="created_at").distinct())
+
+    def catch_up(self) -> None:
+        """Recompute the groups that `note` has written down, from the facts around their times."""
+        folders = self._stale.folders()
+        if not folders:
+            return
+        places = self._stale.scan_folders(folders)
+        facts = self._exact_facts().where(F.col(MONTH).isin(self._stale.months()))
+
+        def refresh(rollup: Rollup) -> None:
+            touched = rollup.grouped(places).select(rollup.key).distinct()
+            around = rollup.grouped(near(facts, places, "created_at", rollup.period))
+            members = lookup(around, touched, rollup.key, _ID, "left_semi")
+            self.stored(rollup).put(touched.join(rollup.of(members), rollup.key, "left"))
+
+        concurrently(self._spark, refresh, self._rollups)
+        self._stale.drop_folders(folders)
+        self._stale.purge()
+
+    def _exact_facts(self) -> DataFrame:
+        # A score has two places, so its decimal is recovered exactly from a stored float.
+        return self._facts.scan().withColumn("risk_score", F.col("risk_score").cast(SCORE))
+
+
+class MaintainedRollup:
+    """A stored rollup without a warehouse: it keeps the few columns that it needs by itself."""
+
     def __init__(self, spark: SparkSession, root: str, rollup: Rollup) -> None:
-        self._spark = spark
-        self._rollup = rollup
-        self.groups = RollupTable(spark, f"{root}/rollup", rollup)
         self.facts = KeyedTable(
             spark,
             f"{root}/contributions",
             contributions(from_rows(spark, [], TRANSACTIONS.feed_schema)).schema,
             key=_ID,
             order=TRANSACTIONS.version_order,
+            sort_by=[*_ID, *_PLACED_BY],
             month_of="created_at",
         )
+        self._rollups = Rollups(root, self.facts, [rollup])
+        self.groups = self._rollups.stored(rollup)
 
     def read(self) -> DataFrame:
         """The rollup as stored."""
@@ -76,28 +155,12 @@ class MaintainedRollup:
 
     def build(self, snapshot: DataFrame) -> None:
         """Store the rollup of a snapshot, unless a rollup is stored already."""
-        if self.facts.settled.folders() or self.facts.recent.folders():
-            return
-        self.groups.load(self._rollup.of(snapshot))
-        self.facts.load(contributions(as_earliest_version(snapshot)))
+        if not self._rollups.are_built():
+            self.facts.load(contributions(as_earliest_version(snapshot)))
+            self._rollups.build()
 
     def refresh(self, versions: DataFrame) -> None:
-        """Apply feed rows. Versions that are already applied, or outdated, change nothing.
-
-        The rollup is written before the contributions. After a failure in between, the same
-        versions still look new, and applying them again writes the same groups.
-        """
-        rollup, key = self._rollup, self._rollup.key
-        with Scratch(self._spark) as scratch:
-            changes = scratch.hold(self.facts.newer(contributions(versions), _PLACED_BY))
-            months = self.facts.months_touched(changes)
-            if not months:
-                return
-            fresh = changes.drop(REPLACED)
-            left = changes.select(*(f"{REPLACED}.{name}" for name in _PLACED_BY))
-            touched = rollup.grouped(fresh.select(*_PLACED_BY).union(left)).select(key).distinct()
-            stored = rollup.grouped(self.facts.scan().where(F.col(MONTH).isin(months)))
-            neighbours = lookup(stored, touched, key, _ID, "left_semi")
-            unchanged = neighbours.join(fresh, _ID, "left_anti").select(fresh.columns)
-            self.groups.put(touched.join(rollup.of(unchanged.union(fresh)), key, "left"))
-            self.facts.upsert(fresh)
+        """Apply feed rows. Versions that are already applied, or outdated, change nothing."""
+        self._rollups.build()
+        self.facts.upsert(contributions(versions), self._rollups.note)
+        self._rollups.catch_up()

@@ -1,26 +1,38 @@
-"""The five analytic tables, each with its quarantine and its progress record."""
+"""The five analytic tables, each with its quarantine and its progress record, and the rollups."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from coinsift.functions.times import epoch_micros, from_epoch_micros
+from coinsift.functions.cleaning import clean_columns
+from coinsift.functions.times import epoch_micros, from_epoch_micros, instant
 from coinsift.model import RECEIVED_AT, REPLICATED, TEXT, TIME, Entity
+from coinsift.operators import monitoring
 from coinsift.operators.extraction import Cursor, next_cursor
-from coinsift.operators.quality import REASONS, admit
-from coinsift.operators.versions import as_earliest_version
+from coinsift.operators.quality import REASONS, admit, is_rejected
+from coinsift.operators.rollups import HOURLY, USER_DAILY
+from coinsift.operators.versions import as_earliest_version, row_digest
 from coinsift.runtime import concurrently, together
-from coinsift.sizes import spread
 from coinsift.sources.exchange import Source
 from coinsift.sources.files import Record
-from coinsift.sources.keyed_table import KeyedTable
+from coinsift.sources.keyed_table import Announce, KeyedTable
+from coinsift.sources.pruning import near
 from coinsift.sources.table import Table
 from coinsift.sources.views import run_sql
 from coinsift.sync import maintenance
+from coinsift.sync.rollups import Rollups
+
+# The rollups that a warehouse keeps of its transactions.
+ROLLUPS = (HOURLY, USER_DAILY)
+
+_GREATEST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -34,6 +46,7 @@ class Progress:
         received_through: The arrival time of the last batch taken from the feed.
         cursor_at: The greatest change time read so far, rejected rows included.
         cursor_id: The greatest id at that time.
+        page_end: The time and id up to which an unfinished poll has fetched.
     """
 
     loaded: bool = False
@@ -42,6 +55,7 @@ class Progress:
     received_through: int | None = None
     cursor_at: int | None = None
     cursor_id: int | None = None
+    page_end: Sequence[int] | None = None
 
     @property
     def cursor(self) -> Cursor | None:
@@ -49,15 +63,17 @@ class Progress:
             return None
         return Cursor(from_epoch_micros(self.cursor_at), self.cursor_id)
 
-    def poll_from(self, lookback: timedelta) -> datetime | None:
-        """The change time from which the next poll reads; None if it has to read everything.
+    def poll_from(self, lookback: timedelta) -> Cursor | None:
+        """The position after which the next poll reads; None if it has to read everything.
 
         It is never later than the last poll, or one row dated in the future would hide all others.
         """
+        if self.page_end:
+            return Cursor.of(self.page_end)
         if self.cursor_at is None:
             return None
         reached = min(self.cursor_at, self.received_through or self.cursor_at)
-        return from_epoch_micros(reached) - lookback
+        return Cursor(from_epoch_micros(reached - 1) - lookback, _GREATEST_ID)
 
     def reaching(self, cursor: Cursor | None) -> Progress:
         """This progress with its cursor moved to `cursor`, unless that lies behind it."""
@@ -70,7 +86,8 @@ class Replica:
     """The analytic copy of one source table.
 
     Every way of adding rows cleans them, sends those that the table cannot hold to the quarantine,
-    and can be repeated without changing the outcome.
+    and can be repeated without changing the outcome. Once the table's rollups are built, every
+    way of adding or removing rows keeps them current.
     """
 
     def __init__(self, spark: SparkSession, root: str, entity: Entity) -> None:
@@ -89,11 +106,46 @@ class Replica:
             spark, f"{root}/{entity.name}/quarantine", entity.feed_schema.add(REASONS, TEXT)
         )
         self._progress = Record(spark, f"{root}/{entity.name}/progress")
+        self._root = root
+
+    @cached_property
+    def rollups(self) -> Rollups:
+        """The stored rollups, which only the transactions ever have built."""
+        return Rollups(f"{self._root}/{self.entity.name}", self.table, ROLLUPS)
+
+    @cached_property
+    def last_arrivals(self) -> Table:
+        """The keys taken from the feed at the arrival time that the progress records."""
+        schema = StructType().add(self.entity.key, "long").add(RECEIVED_AT, TIME)
+        return Table(self.spark, f"{self._root}/{self.entity.name}/last_arrivals", schema)
+
+    def scan(self) -> DataFrame:
+        """Like `read`, with the month of a monthly table."""
+        return self.table.scan().drop(RECEIVED_AT)
 
     def read(self) -> DataFrame:
         """The current version of every row, in the analytic schema."""
         return self.table.read().drop(RECEIVED_AT)
 
+    def unknown_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys of the source `rows` that neither table nor quarantine holds as they are."""
+        entity, key = self.entity, self.entity.key
+        raw, clean = row_digest(entity.columns), row_digest(clean_columns(entity=entity))
+        digest = F.when(is_rejected(entity), raw).otherwise(clean)
+        offered = rows.select(key, digest.alias("digest"))
+        stored = self.read().select(key, row_digest(entity.analytic_schema.names).alias("digest"))
+        known = near(stored.union(self.quarantine.read().select(key, raw)), rows, key)
+        return offered.join(known, known.columns, "left_anti").select(key)
+
+    def reconcile(self, live: DataFrame) -> DataFrame:
+        """Count the keys by which the table differs from the admissible rows of the `live` one."""
+        return monitoring.reconcile(admit(live, self.entity)[0], self.read(), self.entity)
+
+    def parts(self) -> list[Table]:
+        """All that is stored for this replica."""
+        own = [self.table.settled, self.table.recent, self.quarantine, self.last_arrivals]
+        return own + self.rollups.parts() if self.rollups.are_built() else own
+
     def progress(self) -> Progress:
         """The stored progress."""
         return Progress(**self._progress.read())
@@ -121,26 +173,37 @@ class Replica:
 
     def append(self, versions: DataFrame) -> None:
         """Add feed rows without rewriting anything; best for frequent small batches."""
-        self._take(versions, lambda accepted: self.table.upsert(spread(accepted)))
+        self._take(versions, self.table.upsert)
 
     def compact(self) -> None:
         """Fold in the appended versions, and rewrite the table into few large, clustered files."""
         self.table.settle()
         maintenance.compact(self.table.settled)
+        if self.rollups.are_built():
+            for rollup in ROLLUPS:
+                self.rollups.stored(rollup).table.settle()
 
     def expire(self, keep: timedelta, now: datetime) -> None:
         """Remove the rows of a monthly table that are older than `keep` at `now`."""
         self.table.settle()
+        if self.rollups.are_built():
+            self.rollups.note(self.read().where(F.col(self.entity.month_of) < instant(now - keep)))
         maintenance.expire(self.table.settled, keep, now)
+        self.rollups.catch_up()
         self.record(replace(self.progress(), keys=self.table.count()))
 
-    def _take(self, versions: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    def _take(
+        self, versions: DataFrame, store: Callable[[DataFrame, Announce | None], None]
+    ) -> None:
         accepted, rejected = admit(versions, self.entity)
+        announce = self.rollups.note if self.rollups.are_built() else None
         together(
             versions.sparkSession,
-            lambda: store(accepted),
+            lambda: store(accepted, announce),
             lambda: self.quarantine.append_missing(rejected, [RECEIVED_AT, self.entity.key]),
         )
+        if announce:
+            self.rollups.catch_up()
 
 
 class Warehouse:
@@ -158,6 +221,11 @@ class Warehouse:
         """The replicas, parents before children."""
         return iter(self.replicas.values())
 
+    @property
+    def rollups(self) -> Rollups:
+        """The hourly and the per-user daily rollup of the transactions."""
+        return self["transactions"].rollups
+
     def exists(self) -> bool:
         """Whether the folder holds a warehouse."""
         return bool(self["transactions"].table.settled.revision())
@@ -173,6 +241,7 @@ class Warehouse:
         concurrently(self.spark, lambda one: one.load(source.snapshot(one.entity)), self)
 
     def sql(self, text: str, period: Sequence[datetime] | None = None) -> DataFrame:
-        """Run SQL over the current rows of the five tables; for `period` see `run_sql`."""
-        tables = {one.entity.name: one.table.scan().drop(RECEIVED_AT) for one in self}
+        """Run SQL over the five tables and the two rollups; for `period` see `run_sql`."""
+        tables = {one.entity.name: one.scan() for one in self}
+        tables |= {rollup.name: self.rollups.scan(rollup) for rollup in ROLLUPS}
         return run_sql(self.spark, text, tables, period)

@@ -1,12 +1,15 @@
 """What the physical plans must look like for the jobs to hold up on very large tables."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from coinsift.catalog import jobs
+from coinsift.model import RECEIVED_AT, TRANSACTIONS
 from coinsift.runtime import SHARED_DIR_SETTING, shared_dir
-from tests.support import plan_of
+from coinsift.sync.warehouse import Replica
+from tests.support import at, plan_of, transactions
 
 
 def columns_read(plan):
@@ -71,6 +74,62 @@ def test_large_tables_are_neither_broadcast_nor_gathered(large_spark, small_sour
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan)
 
 
+@pytest.fixture(scope="module")
+def warehouse_dir(large_spark, tmp_path_factory):
+    """A warehouse of January to March 2025, with rollups and a recent version in March."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    replica = Replica(large_spark, folder, TRANSACTIONS)
+    rows = [{"created_at": at(days=days)} for days in (0, 10, 40)]
+    replica.load(transactions(large_spark, rows))
+    replica.rollups.build()
+    replica.append(transactions(large_spark, [{**rows[2], "transaction_id": 3, RECEIVED_AT: at()}]))
+    return folder
+
+
+def scans(plan):
+    return re.findall(r"\) Scan parquet.*?ReadSchema", plan, re.DOTALL)
+
+
+def test_a_report_on_a_warehouse_joins_only_the_months_with_recent_versions(
+    large_spark, warehouse_dir
+):
+    plan = plan_of(jobs()["high_risk_transactions"](large_spark, warehouse_dir))
+    untouched, touched = (scan for scan in scans(plan) if "/settled/" in scan)
+    assert re.search(r"PartitionFilters: .*NOT \(ym#\d+ = 202503\)", untouched)
+    assert re.search(r"PartitionFilters: .*, \(ym#\d+ = 202503\)", touched)
+    assert all("GreaterThan(risk_score" in scan for scan in (untouched, touched))
+    assert len(re.findall(r"\) \w+Join", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("hourly_today", "hourly_metrics"), ("velocity_last_hour", "transactions")]
+)
+def test_a_report_on_the_present_opens_one_month(large_spark, warehouse_dir, name, table):
+    report = jobs()[name](large_spark, warehouse_dir)
+    settled = [scan for scan in scans(plan_of(report)) if "/settled/" in scan]
+    assert settled
+    assert all(re.search(r"PartitionFilters: .*>= 202503.*<= 202503", scan) for scan in settled)
+    assert all(re.search(f"/{table}/(settled|recent)/", file) for file in report.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "name", ["transaction_features", "enrich_transactions", "kyc_risk_breakdown"]
+)
+def test_hot_keys_are_looked_for_once(large_spark, awkward_source, monkeypatch, name):
+    frame_type, samples = type(large_spark.range(0)), []
+    sample = frame_type.sample
+    monkeypatch.setattr(frame_type, "sample", lambda *a, **k: samples.append(a) or sample(*a, **k))
+    jobs()[name](large_spark, awkward_source)
+    assert len(samples) == 1
+
+
+@pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_DIR_SETTING):
+        shared_dir(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_versions_of_a_hot_key_are_thinned_before_the_shuffle(spark, small_source):
     plan = plan_of(jobs()["flagged_without_alert"](spark, small_source))
     assert "row_number(), 1, Partial" in plan

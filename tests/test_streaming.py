@@ -3,7 +3,6 @@
 from datetime import timedelta
 from threading import Event
 
-import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coinsift import admin
 from coinsift.catalog import jobs, sql_statements
 from coinsift.model import ENTITIES, RECEIVED_AT, TRANSACTIONS
-from coinsift.plans.detection import velocity_stream
+from coinsift.plans.detection import alert_stream, velocity_stream
 from coinsift.sources.database import Database
 from coinsift.sync.cycle import CycleFailed
 from coinsift.sync.warehouse import Warehouse
@@ -43,12 +42,10 @@ STREAMED = {
 }
 
 
-def in_three_files(table, in_arrival_order):
+def in_three_files(table):
     """The rows in three parts. Those of a feed overlap, as if a batch had come twice."""
     if RECEIVED_AT not in table.column_names:
         return table[:200], table[200:400], table[400:]
-    if in_arrival_order:
-        table = table.take(pc.sort_indices(table[RECEIVED_AT]))
     third = len(table) // 3
     return table[: third + 5], table[third : 2 * third + 5], table[2 * third :]
 
@@ -78,10 +75,7 @@ def restarted(request, spark, awkward_source, tmp_path_factory):
         session.conf.set("test.job", name)
         for table in {"src_transactions", "src_wallets"} - set(STREAMED[name]):
             deliver(folder, table, read_table(awkward_source, table))
-        parts = {
-            table: in_three_files(read_table(awkward_source, table), name == "alert_stream")
-            for table in STREAMED[name]
-        }
+        parts = {one: in_three_files(read_table(awkward_source, one)) for one in STREAMED[name]}
 
         def start_after_delivering(*numbers):
             for table in parts:
@@ -112,6 +106,15 @@ class TestStopAndRestart:
         assert_same(restarted[name].result(), expected)
 
 
+def test_an_alert_comes_from_the_first_version_even_if_its_file_is_read_last(spark, tmp_path, out):
+    flagged = {"transaction_id": 1, "is_flagged": True}
+    for minutes, score in ((2, 95), (3, 85), (1, 10)):
+        row = {**flagged, RECEIVED_AT: at(minutes=minutes), "risk_score": score}
+        deliver(tmp_path, "transaction_feed", arrow_table(TRANSACTIONS, [row]))
+    alerts = alert_stream(spark, str(tmp_path), out_dir=out, max_files=1)
+    assert rows_of(alerts, "raised_at", "severity") == [(at(minutes=1), "medium")]
+
+
 def test_a_lateness_limit_ignores_only_what_is_later_than_that(spark, tmp_path, out):
     def burst(user, hours):
         row = {"user_id": user, "created_at": at(hours=hours), RECEIVED_AT: at(days=1)}

@@ -5,15 +5,15 @@ from datetime import timedelta
 import pytest
 
 from coinsift.catalog import jobs
-from coinsift.model import RECEIVED_AT, TRANSACTIONS
+from coinsift.model import ALERTS, MERCHANTS, RECEIVED_AT, TRANSACTIONS, USERS
 from coinsift.operators import extraction
 from coinsift.operators.rollups import HOURLY
 from coinsift.plans import replication
 from coinsift.sources.exchange import Source
-from coinsift.sync.cycle import CycleFailed, feed_cycle, poll_cycle
+from coinsift.sync.cycle import CycleFailed, feed_cycle, poll_cycle, sync_feed
 from coinsift.sync.history import History
-from coinsift.sync.rollups import MaintainedRollup
-from coinsift.sync.warehouse import Replica, Warehouse
+from coinsift.sync.rollups import MaintainedRollup, RollupTable
+from coinsift.sync.warehouse import ROLLUPS, Replica, Warehouse
 from tests.support import (
     START,
     assert_same,
@@ -106,6 +106,83 @@ def test_a_row_dated_in_the_future_hides_no_later_change_from_polling(spark, out
     assert warehouse["transactions"].read().count() == 2
 
 
+def live_tables(spark, live):
+    return lambda entity: frame(spark, entity, live.get(entity, []))
+
+
+def test_a_batch_that_lands_around_a_cycle_loses_nothing(spark, out):
+    first = [arriving(1, transaction_id=1)]
+    second = [arriving(1, transaction_id=2), arriving(1, transaction_id=-3)]
+    replica, history = Replica(spark, out, TRANSACTIONS), History(spark, f"{out}/all", TRANSACTIONS)
+    fetched = []
+    for rows in (first, first + second, first + second):
+        fetched.append(sync_feed(replica, transactions(spark, rows)).fetched_rows)
+        history.load(transactions(spark, rows))
+    assert fetched == [1, 2, 0]
+    for stored in (replica.read(), history.versions.read()):
+        assert sorted(rows_of(stored, "transaction_id")) == [(1,), (2,)]
+    assert history.quarantine.read().count() == 1
+
+
+def test_polling_an_unchanged_source_writes_nothing(spark, out):
+    rows = {MERCHANTS: [{}, {"created_at": None}], ALERTS: [{}, {"user_id": None}]}
+    live = live_tables(spark, rows)
+    poll_cycle(Warehouse(spark, out), live, now=at(minutes=1))
+    written = data_files(out)
+    again = poll_cycle(Warehouse(spark, out), live, now=at(minutes=2))
+    assert not any(table.fetched_rows for table in again)
+    assert data_files(out) == written
+
+
+def test_an_interrupted_poll_goes_on_after_its_last_page(spark, out, monkeypatch):
+    live = live_tables(spark, {USERS: [{}] * 5 + [{"updated_at": None}]})
+    stopped = Warehouse(spark, out)
+    appends = iter([stopped["users"].append, broken])
+    monkeypatch.setattr(stopped["users"], "append", lambda rows: next(appends)(rows))
+    with pytest.raises(CycleFailed):
+        poll_cycle(stopped, live, page_size=2)
+    assert stopped["users"].progress().poll_from(timedelta(days=1)) == (START, 2)
+    users, *_ = poll_cycle(Warehouse(spark, out), live, page_size=2, verify=False)
+    assert (users.fetched_rows, users.target_keys) == (3, 5)
+    assert stopped["users"].quarantine.read().count() == 1
+
+
+def test_a_second_summary_keeps_the_initial_totals(spark, tmp_path, out):
+    feed = [arriving(1, transaction_id=2)]
+    folder = write_source(tmp_path, src_transactions=[{}], transaction_feed=feed)
+    for _ in range(2):
+        summaries = replication.sync_and_summarize(spark, folder, out_dir=out)
+        assert by_key(summaries, "stage", "total_tx") == {"initial": 1, "current": 2}
+
+
+def test_rollups_equal_a_rebuild_after_an_interrupted_cycle_and_after_expiry(
+    large_spark, out, monkeypatch
+):
+    def version(number, **row):
+        return arriving(number, transaction_id=1, updated_at=at(seconds=number), **row)
+
+    def assert_rollups_follow(source):
+        for rollup in ROLLUPS:
+            named = warehouse.sql(f"SELECT * EXCEPT (ym) FROM {rollup.name}")
+            assert_same(named, rollup.of(replica.read()))
+            assert {rollup.name in file for file in named.inputFiles()} == {source == "stored"}
+
+    warehouse = Warehouse(large_spark, out)
+    replica = warehouse["transactions"]
+    replica.load(transactions(large_spark, [{"user_id": 1}, {"created_at": at(days=-40)}]))
+    replica.rollups.build()
+    feed = [version(1, user_id=2, created_at=at(days=3)), version(2, created_at=at(hours=1))]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="full"):
+        patch.setattr(RollupTable, "put", broken)
+        sync_feed(replica, transactions(large_spark, feed[:1]))
+    assert_rollups_follow("computed")
+    sync_feed(replica, transactions(large_spark, feed))
+    assert_rollups_follow("stored")
+    replica.expire(timedelta(days=1), START)
+    assert replica.read().count() == 1
+    assert_rollups_follow("stored")
+
+
 def test_reports_on_a_warehouse_count_a_rescored_transaction_once(spark, tmp_path, out):
     folder = write_source(
         tmp_path,

@@ -10,16 +10,21 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from coinsift import admin
 from coinsift.frames import from_rows
 from coinsift.inputs import read_transactions
 from coinsift.model import TRANSACTIONS
 from coinsift.plans.detection import derive_alerts
+from coinsift.plans.features import transaction_features
+from coinsift.plans.reports import adhoc_sql_period
 from coinsift.plans.storage import compact_tables
+from coinsift.runtime import shared_dir
 from coinsift.sources import files, keyed_table
 from coinsift.sources.keyed_table import KeyedTable
+from coinsift.sources.pruning import near
 from coinsift.sources.published import FORMATS, current_edition, publish, read_published
 from coinsift.sources.scratch import Scratch
-from coinsift.sources.table import Table
+from coinsift.sources.table import ConcurrentWriteError, Table
 from coinsift.sources.views import run_sql
 from coinsift.sync.maintenance import compact, expire, store_by_month
 from tests.support import (
@@ -28,9 +33,11 @@ from tests.support import (
     at,
     by_key,
     data_files,
+    plan_of,
     rows_of,
     run_in_duckdb,
     transactions,
+    write_source,
 )
 
 VERSIONS = "id bigint, version int, at timestamp"
@@ -90,6 +97,12 @@ def test_sql_over_a_period_opens_no_other_month(spark, out):
     assert rows_of(run_sql(spark, text, {"months": table.scan()}, period)) == [(2,)]
 
 
+def test_a_statement_without_a_period_sees_every_row(spark, tmp_path):
+    folder = write_source(tmp_path, src_transactions=[{"created_at": one} for one in (MARCH, None)])
+    counted = adhoc_sql_period(spark, folder, statement="SELECT count(*) FROM transactions")
+    assert rows_of(counted) == [(2,)]
+
+
 def test_rows_are_appended_by_name_and_an_empty_batch_writes_nothing(spark, out):
     table = Table(spark, out, "a bigint, b string")
     table.create()
@@ -144,6 +157,25 @@ def test_publishing_again_replaces_the_result(spark, out):
     assert data_files(out) == data_files(current_edition(spark, out))
 
 
+def test_a_plain_reader_gets_one_export_after_two_runs(spark, out, monkeypatch):
+    publish(spark.range(5), f"{out}/export")
+    first = current_edition(spark, f"{out}/export")
+    monkeypatch.setattr(files, "_created", set())
+    publish(spark.range(2), f"{out}/export")
+    [(folder,)] = rows_of(admin.exports(spark, out))
+    assert len(pq.read_table(folder)) == spark.read.parquet(folder).count() == 2
+    assert rows_of(admin.leftovers(spark, out)) == [(f"file:{first}",)]
+
+
+def test_a_job_that_publishes_leaves_no_scratch(large_spark, small_source, out):
+    def scratch():
+        return set(Path(shared_dir(large_spark)).glob("coinsift/scratch-*"))
+
+    before = scratch()
+    assert not transaction_features(large_spark, small_source, out_dir=out).isEmpty()
+    assert scratch() <= before
+
+
 def test_only_what_this_run_made_is_ever_deleted(spark, out):
     table = Table(spark, out, "id bigint")
     foreign = Path(out) / f"load={'0' * 32}"
@@ -202,6 +234,54 @@ def test_upserted_batches_do_not_pile_up(spark, out, monkeypatch, settle_share,
     assert table.settled.read().count() == settled_rows
 
 
+def test_files_stay_clustered_after_a_merge(large_spark, out):
+    table = KeyedTable(large_spark, out, VERSIONS, ["id"], ["version"], ["at"], "at")
+    for version, ids in enumerate([range(300), range(0, 400, 7)]):
+        rows = [(n, version, at(days=10, minutes=n * 37 % 401)) for n in ids]
+        table.load(from_rows(large_spark, rows, VERSIONS))
+    stored = (pq.ParquetFile(path).read() for path in local_files(table.read()))
+    times = sorted(file["at"].to_pylist() for file in stored)
+    assert len(times) > 1
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(times))
+
+
+def test_a_batch_reads_only_the_stored_rows_near_its_keys(large_spark, out):
+    table = Table(large_spark, out, "id bigint")
+    table.append(large_spark.range(100_000))
+    batch = from_rows(large_spark, [(5,), (99_990,), (99_999,), (None,)], "id bigint")
+    searched = near(table.read(), batch, "id")
+    found = {row[0] for row in rows_of(searched)}
+    assert {5, 99_990, 99_999} <= found <= {5, *range(99_990, 100_000)}
+    assert "PushedFilters: [Or(" in plan_of(searched)
+    assert near(table.read(), batch.limit(0), "id").isEmpty()
+
+
+def test_a_batch_appended_while_the_table_settles_stays(spark, out, monkeypatch):
+    table, other = keyed(spark, out), keyed(spark, out)
+    table.load(from_rows(spark, [(1, 1, JANUARY), (2, 1, FEBRUARY)], VERSIONS))
+    table.upsert(from_rows(spark, [(1, 3, MARCH)], VERSIONS))
+    rewrite = table.settled.replace_clustered
+
+    def append_then_rewrite(*arguments):
+        other.upsert(from_rows(spark, [(1, 2, JANUARY), (2, 2, MARCH), (3, 1, MARCH)], VERSIONS))
+        rewrite(*arguments)
+        assert by_key(other.read(), "id", "version") == {1: 3, 2: 2, 3: 1}
+
+    monkeypatch.setattr(table.settled, "replace_clustered", append_then_rewrite)
+    table.settle()
+    assert by_key(table.read(), "id", "version") == {1: 3, 2: 2, 3: 1}
+
+
+def test_the_second_of_two_rewrites_of_the_same_rows_fails(spark, out):
+    table = Table(spark, out, "id bigint")
+    table.append(spark.range(2))
+    read_earlier = table.folders()
+    table.replace(spark.range(3))
+    with pytest.raises(ConcurrentWriteError):
+        table.drop_folders(read_earlier)
+    assert table.read().count() == 3
+
+
 def test_small_appends_are_merged_while_large_ones_stay(spark, out, monkeypatch):
     monkeypatch.setattr("coinsift.sources.table.TIDY_EVERY", 4)
     monkeypatch.setattr("coinsift.sources.table.TARGET_FILE_BYTES", 20_000)

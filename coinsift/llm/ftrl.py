@@ -36,7 +36,7 @@ class Ftrl:
         return -beyond_l1 / ((self.beta + root_n) / self.alpha + self.l2)
 
     def fit(self, examples: Iterable[Example], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from `examples` in their order. Returns the coordinates in use and their weights."""
+        """Learn from `examples` in order. Returns the coordinates in use and their weights."""
         z, root_n = np.zeros((2, dimensions), np.float32)
         for coordinates, values, label, importance in examples:
             z_before, root_before = z[coordinates], root_n[coordinates]

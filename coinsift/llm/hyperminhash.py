@@ -46,7 +46,7 @@ def expected_collisions(size: int, sizes: np.ndarray) -> np.ndarray:
 def estimated_at_least(
     bar: float, sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
-    """Which of `others` have a collision-corrected Jaccard estimate of at least `bar` with `sketch`."""
+    """Which of `others` have a collision-corrected Jaccard estimate of at least `bar`."""
     equal = others == sketch
     both_empty = np.count_nonzero(equal & (sketch == 0), axis=1)
     surplus = np.count_nonzero(equal, axis=1) - both_empty - bar * (BUCKETS - both_empty)
@@ -73,7 +73,7 @@ _DONORS = _DONORS.astype(np.min_scalar_type(BUCKETS - 1))
 
 
 def _densified(registers: np.ndarray) -> np.ndarray:
-    """Fill each empty bucket from the first one in its own order that is not (Shrivastava, 2017)."""
+    """Fill each empty bucket from the first full one in its own order (Shrivastava, 2017)."""
     filled = registers.copy()
     rows, buckets = np.nonzero((registers == 0) & registers.any(axis=1, keepdims=True))
     for donors in _DONORS:

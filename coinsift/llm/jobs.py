@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, folder: str, capacity: int = 2048) ->
 def nearest_neighbours(
     spark: SparkSession, folder: str, k: int = 5, query_every: int = 50
 ) -> DataFrame:
-    """Search all `embeddings` for the `k` nearest to each whose id is a multiple of `query_every`."""
+    """Search all `embeddings` for the `k` nearest to each whose id `query_every` divides."""
     vectors = read_table(spark, folder, "embeddings")
     return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
 
@@ -84,7 +84,8 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = with_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_dedup(spark: SparkSession, folder: str, shingle_words: int = 4) -> DataFrame:

@@ -65,7 +65,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
 
 
 def licence_catalogue(spark: SparkSession, more: DataFrame | None = None) -> DataFrame:
-    """The `licence` and `digest` of the built-in texts, and of each `licence` and `text` in `more`."""
+    """The `licence` and `digest` of the built-in texts, and of `more` licences with a `text`."""
     texts = from_rows(spark, known_texts(), "licence string, text string")
     if more is not None:
         texts = texts.union(more.select(texts.columns))

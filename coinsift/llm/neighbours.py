@@ -224,6 +224,7 @@ class VectorIndex:
         found = asking.cogroup(entries).applyInArrow(
             search_tile, "query_id bigint, vec_id bigint, score double"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)

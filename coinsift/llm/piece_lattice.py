@@ -81,7 +81,7 @@ class Vocabulary:
                 self._spanned[prefix[-2], prefix[-1]] = True
 
     def segments(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-        """The segments of the texts as the model normalises them, and each text's offset in those."""
+        """The segments of the texts as the model normalises them, and each text's first one."""
         normal = [self._model.normalize(text).replace(_SPACE, " ") for text in texts]
         data, offsets = from_binary(pa.array(normal, pa.string()), np.uint8)
         is_cut = np.ones(len(data) + 1, bool)
@@ -91,7 +91,7 @@ class Vocabulary:
         return to_binary(data, cuts), cuts.searchsorted(offsets)
 
     def edges(self, data: np.ndarray) -> list[np.ndarray]:
-        """The start, end and id of every piece in `data`, and of stand-ins for unknown characters."""
+        """The start, end and id of each piece in `data`, with stand-ins where none fits."""
         characters = np.flatnonzero(~_continues_character(data)).astype(np.int32)
         starts, state, found = characters, 0, []
         for length in count(1):
@@ -124,14 +124,16 @@ class Vocabulary:
         texts = pc.binary_join(pieces, b"")
         if not self._model.normalize("a").startswith(_SPACE):
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_dummy_space = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_dummy_space, texts)
 
 
 class Lattice:
-    """All ways to spell each of some segments. Nodes are byte positions; edges are sorted by end."""
+    """All ways to spell some segments. Nodes are byte positions, and edges are sorted by end."""
 
     def __init__(self, vocabulary: Vocabulary, segments: pa.Array) -> None:
-        data, offsets = from_binary(pc.binary_join_element_wise(segments, b"", _SEPARATOR), np.uint8)
+        separated = pc.binary_join_element_wise(segments, b"", _SEPARATOR)
+        data, offsets = from_binary(separated, np.uint8)
         self._depth, self._last = places(offsets), offsets[1:] - 1
         start, end, piece = vocabulary.edges(data)
         by_end = end.argsort(kind="stable")

@@ -1,4 +1,4 @@
-"""SentencePiece encoding into the n best segmentations, as for subword regularisation, and decoding.
+"""SentencePiece encoding into the n best segmentations, for subword regularisation, and decoding.
 
 Both run where the rows lie, with a broadcast vocabulary and no shuffle.
 """

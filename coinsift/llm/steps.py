@@ -30,5 +30,5 @@ def stepwise(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def one_task_each(df: DataFrame, part: str, parts: int) -> DataFrame:
-    """Give each value of `part`, 0 to `parts` - 1, a task. Hashing would give some tasks several."""
+    """Give each value of `part`, 0 to `parts` - 1, a task. Hashing would give some several."""
     return df.repartitionById(max(parts, shuffle_partitions(df.sparkSession)), part)

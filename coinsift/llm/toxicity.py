@@ -21,6 +21,8 @@ from coinsift.llm.arrays import Words, chained, hashes_of, mixed, owners, places
 from coinsift.llm.columns import doc_id, text_or_empty
 from coinsift.llm.ftrl import Ftrl, logistic
 from coinsift.llm.steps import one_task_each, stepwise
+from coinsift.sources import files
+from coinsift.sources.published import current_edition, new_edition
 
 # The lower half of the coordinates is for words and stems, the upper half for pairs.
 HASH_BITS = 24
@@ -86,12 +88,24 @@ class ToxicityModel:
 
         return toxicity(F.make_valid_utf8(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model at `path`, replacing an earlier one."""
+        lists = {name: values.tolist() for name, values in vars(self).items()}
+        with new_edition(spark, path) as folder:
+            files.write_json(spark, f"{folder}/weights.json", lists)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model saved at `path`."""
+        saved = files.read_json(spark, f"{current_edition(spark, path)}/weights.json")
+        return cls(np.array(saved["coordinates"], np.int64), np.array(saved["weights"]))
+
 
 def _learn(examples: pa.Table, learner: Ftrl, epochs: int, toxic_weight: float) -> pa.Table:
     examples, features = examples.sort_by("text"), []
     for block in text_blocks(examples.to_batches(), 2**20):
         coordinates, values, offsets = _features(block["text"])
-        features += [(coordinates[start:end], values[start:end]) for start, end in pairwise(offsets)]
+        features += ((coordinates[a:b], values[a:b]) for a, b in pairwise(offsets))
     labels, random = examples["toxic"].to_pylist(), np.random.default_rng(0)
     turns = (turn for _ in range(epochs) for turn in random.permutation(len(labels)))
     stream = ((*features[turn], labels[turn], toxic_weight ** labels[turn]) for turn in turns)

@@ -9,6 +9,7 @@ a canonical link at an allowed page.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ MIRROR_LABELS = ("www", "m", "amp")
 # Query parameters that track a visitor and never change the page.
 TRACKING_PARAMETERS = r"utm_\w+|fbclid|gclid|msclkid"
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 # A DNS name has at most so many labels, so no rule's host has more.
@@ -40,7 +40,8 @@ _REFRESH_URL = r"""(?i)[;,]\s*url\s*=\s*["']?([^\s"'>]*)"""
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; else empty."""
-    return F.translate(F.regexp_extract(F.ifnull(url, F.lit("")), _PARTS, 1), _UPPER, _UPPER.lower())
+    host = F.regexp_extract(F.ifnull(url, F.lit("")), _PARTS, 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -71,28 +72,28 @@ def address(url: Column) -> Column:
     return F.concat(host, _without_dot_segments(url_path(url)), F.lit("?"), query)
 
 
-def _resolved(base: Column, reference: Column) -> Column:
+def _resolved(base: Column, href: Column) -> Column:
     root, path = F.concat(F.lit("://"), url_host(base)), url_path(base)
     start = (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), "")
-        .when(reference.startswith("//"), ":")
-        .when(reference.startswith("/"), root)
-        .when(reference.startswith("?"), F.concat(root, path))
-        .when(reference.startswith("#"), base)
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), "")
+        .when(href.startswith("//"), ":")
+        .when(href.startswith("/"), root)
+        .when(href.startswith("?"), F.concat(root, path))
+        .when(href.startswith("#"), base)
         .otherwise(F.concat(root, F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("/")))
     )
-    return F.concat(start, reference)
+    return F.concat(start, F.replace(href, F.lit("&amp;"), F.lit("&")))
 
 
 def declared_aliases(url: Column, html: Column) -> Column:
     """The absolute URLs that a page names as canonical, or redirects to by a refresh tag."""
 
-    def reference(tag: Column) -> Column:
+    def href(tag: Column) -> Column:
         canonical = F.when(tag.rlike(_CANONICAL), F.regexp_extract(tag, _HREF, 1))
         return canonical.when(tag.rlike(_REFRESH), F.regexp_extract(tag, _REFRESH_URL, 1))
 
-    references = F.transform(F.regexp_extract_all(html, F.lit(_TAGS), 1), reference)
-    return F.transform(F.filter(references, lambda one: one != ""), lambda one: _resolved(url, one))
+    hrefs = F.transform(F.regexp_extract_all(html, F.lit(_TAGS), 1), href)
+    return F.transform(F.filter(hrefs, lambda one: one != ""), lambda one: _resolved(url, one))
 
 
 def _sightings(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
@@ -108,7 +109,7 @@ def _sightings(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add to each distinct `url` the longest `rule` that fits it, and whether that `allows` it."""
     known = rules.dropna(subset=["host", "verdict"]).select(
-        F.translate("host", _UPPER, _UPPER.lower()).alias("domain"),
+        F.translate("host", ascii_uppercase, ascii_lowercase).alias("domain"),
         F.ifnull("path", F.lit("")).alias("prefix"),
         (F.col("verdict") == "allow").alias("allows"),
     )
@@ -173,7 +174,8 @@ def judge_urls(
 
         urls = lookup(urls, classes, ["address"], ["url"])
         urls = scratch.hold(urls.withColumn("canonical", F.coalesce("canonical", "address")))
-        blocks = urls.where("NOT allows").groupBy("canonical").agg(F.min("rule").alias("blocked_by"))
+        blocked = urls.where("NOT allows").groupBy("canonical")
+        blocks = blocked.agg(F.min("rule").alias("blocked_by"))
         judged = lookup(urls, blocks, ["canonical"], ["url"])
         allowed = F.coalesce("allows", F.isnull("blocked_by"))
         return materialize(

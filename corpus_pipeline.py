@@ -1,4 +1,4 @@
-"""From raw documents to training sequences: drop the toxic, then copies, then near copies, and pack.
+"""From raw documents to training sequences: drop the toxic, copies and near copies, then pack.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but
 the last return rows of their input unchanged, whatever its columns. A null text counts as empty,
@@ -15,7 +15,7 @@ from coinsift.llm.near_dedup import drop_near_duplicates
 from coinsift.llm.packing import pack_documents
 from coinsift.llm.steps import stepwise
 from coinsift.llm.toxicity import drop_toxic, fit_toxicity
-from coinsift.sources.scratch import materialize
+from coinsift.sources.scratch import materialize, tidily
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     with stepwise(spark) as scratch:
         for _, stage in filters:
-            docs = scratch.hold(stage(spark, docs, sf_dir), "documents")
+            with tidily(spark):
+                docs = scratch.hold(stage(spark, docs, sf_dir), "documents")
         return materialize(last(spark, docs, sf_dir))

@@ -6,6 +6,8 @@ most a few steps. Hubs are handled by partial aggregation and by salted joins.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,9 +170,18 @@ def flow_rank(
 
 def _spread_taint(reached: DataFrame, with_moves: Join) -> DataFrame:
     """One step: wallets whose time has just `improved` offer their later moves' times onward."""
-    carrying = with_moves(reached.where("improved"), "inner").where(F.col("at") >= F.col("since"))
-    offered = carrying.select("receiver", "at", F.lit(None))
-    return _earliest(reached.selectExpr("sender", "since", "since AS before").union(offered))
+    kept_or_offered = _rows(
+        "sender since before",
+        ("sender", "since", "since"),
+        (F.when(F.col("at") >= F.col("since"), F.col("receiver")), "at", F.lit(None)),
+    )
+    return _earliest(with_moves(reached, "left").select(kept_or_offered).dropna(subset="sender"))
+
+
+def _onward_moves(moves: DataFrame) -> AbstractContextManager[Join]:
+    """The join to the unflagged moves. `improved` is in its key, so other wallets meet none."""
+    onward = moves.selectExpr("*", "NOT flagged improved").where("improved AND sender <> receiver")
+    return repeated_lookup(onward, ["sender", "improved"], ["receiver", "at"])
 
 
 def _earliest(times: DataFrame) -> DataFrame:
@@ -186,9 +197,8 @@ def _earliest_taint(moves: DataFrame, scratch: Scratch) -> DataFrame:
     """
     direct = moves.where("flagged").groupBy(F.col("receiver").alias("sender"))
     reached = direct.agg(F.min("at").alias("since"), F.lit(True).alias("improved"))
-    onward = moves.where(~F.col("flagged") & (F.col("sender") != F.col("receiver")))
     passed_on = F.when(~F.col("improved"), F.col("since")).alias("before")
-    with repeated_lookup(onward, ["sender"], ["receiver", "at"]) as with_moves:
+    with _onward_moves(moves) as with_moves:
         while not (front := reached.where("improved")).isEmpty():
             for _ in range(STEPS_PER_WRITE):
                 front = _spread_taint(front, with_moves)

@@ -86,3 +86,10 @@ def test_taint_follows_a_long_chain_but_never_goes_back_in_time(spark):
         2: (at(seconds=1), 2, True),
         **{receiver: (move["created_at"], 1, False) for _, receiver, move in chain},
     }
+
+
+def test_only_wallets_that_have_just_improved_are_joined_to_their_moves(spark):
+    moves = spark.sql("VALUES (1, 3, 7, false), (2, 4, 7, false) m(sender, receiver, at, flagged)")
+    reached = spark.sql("VALUES (1, 5, true), (2, 5, false) r(sender, since, improved)")
+    with graph._onward_moves(moves) as with_moves:
+        assert by_key(with_moves(reached, "left"), "sender", "receiver") == {1: 3, 2: None}

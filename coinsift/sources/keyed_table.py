@@ -29,10 +29,10 @@ Announce = Callable[[DataFrame], None]
 
 
 class _Changes(NamedTuple):
-    """New current rows, the months that they enter, and how many rows each month loses to them."""
+    """New current rows, whether there are any, and how many rows each month loses to them."""
 
     rows: DataFrame
-    entered: set[int]
+    exist: bool
     losses: dict[int, int]
 
 
@@ -41,7 +41,7 @@ class KeyedTable:
 
     Rewriting a large table for every small batch would cost far more than the batch, so there are
     two parts. `settled` has one row per key, divided by month and clustered by `sort_by`. `recent`
-    has the newer versions appended since, and as its mark the months that they leave or enter.
+    has the newer versions appended since, and as its mark the months where they displace a row.
     Readers get both, resolved, and `settle` folds the second into the first.
     """
 
@@ -73,10 +73,10 @@ class KeyedTable:
     def scan(self) -> DataFrame:
         """One row per key, with its month. Months that no recent version touches need no join."""
         # In this order a concurrent `settle` can neither hide a version nor show it twice.
-        (folders, touched), settled = self.recent.state(), self.settled.scan()
-        if not folders:
+        state, settled = self.recent.state(), self.settled.scan()
+        if not state.folders:
             return settled
-        recent = self.recent.scan_folders(folders)
+        recent, touched = self.recent.scan_folders(state.folders), {*state.mark, *state.months()}
         is_touched = F.col(MONTH).isin(touched) if self.month_of else F.lit(True)
         standing = settled.where(is_touched).join(recent.select(self.key), self.key, "left_anti")
         newest = latest(recent, self.key, self.order)
@@ -92,7 +92,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame, announce: Announce | None = None) -> None:
         """Merge `rows` whose keys are known to be unique; an empty table just stores them."""
-        if announce or self.settled.folders() or self.recent.folders():
+        if announce or self._has_rows():
             self.merge(rows, announce)
         else:
             self.settled.replace_clustered(rows)
@@ -102,10 +102,13 @@ class KeyedTable:
 
         Nothing is rewritten, and only the stored files near the batch's keys are searched.
         """
-        with self._changes(versions, self.scan(), announce) as (rows, entered, losses):
-            if not entered:
+        if not (announce or self._has_rows()):
+            self.recent.append(latest(versions, self.key, self.order), mark=[])
+            return
+        with self._changes(versions, self.scan(), announce) as (rows, exist, losses):
+            if not exist:
                 return
-            self.recent.append(rows, sorted({*(self.recent.mark() or ()), *entered, *losses}))
+            self.recent.append(rows, mark=sorted({*(self.recent.mark() or ()), *losses}))
         if not self.recent.is_due_for_tidying():
             return
         limit = min(SETTLE_BYTES, SETTLE_SHARE * self.settled.size_in_bytes())
@@ -131,7 +134,7 @@ class KeyedTable:
         self.settled.purge()
         self.recent.purge()
         self._merge(self.recent.scan_folders(folders))
-        self.recent.drop_folders(folders)
+        self.recent.drop(folders)
 
     def newer(self, versions: DataFrame, held: DataFrame) -> DataFrame:
         """The `versions` that would become current among the scanned rows `held`, one per key.
@@ -151,27 +154,29 @@ class KeyedTable:
             .where(F.col(REPLACED).isNull() | (F.struct(*self.order) > held_order))
         )
 
+    def _has_rows(self) -> bool:
+        return bool(self.recent.folders() or self.settled.folders())
+
     @contextmanager
     def _changes(
         self, versions: DataFrame, held: DataFrame, announce: Announce | None
     ) -> Iterator[_Changes]:
         with Scratch(self.settled.spark) as scratch:
-            rows, entered, losses = scratch.hold(self.newer(versions, held)), set(), {}
-            moves = rows.select(self.settled.month(), f"{REPLACED}.{MONTH}").toDF("into", "out_of")
-            for into, out_of, count in moves.groupBy(moves.columns).count().collect():
-                entered.add(into)
-                if out_of is not None:
-                    losses[out_of] = losses.get(out_of, 0) + count
-            if announce and entered:
+            rows = scratch.hold(self.newer(versions, held))
+            counts = rows.groupBy(f"{REPLACED}.{MONTH}").count().collect()
+            if announce and counts:
                 announce(rows)
-            yield _Changes(rows, entered, losses)
+            losses = {month: count for month, count in counts if month is not None}
+            yield _Changes(rows, bool(counts), losses)
 
     def _merge(self, versions: DataFrame, announce: Announce | None = None) -> None:
-        with self._changes(versions, self.settled.scan(), announce) as (rows, entered, losses):
-            if not entered:
+        state = self.settled.state()
+        held = self.settled.scan_folders(state.folders)
+        with self._changes(versions, held, announce) as (rows, exist, losses):
+            if not exist:
                 return
-            months = None if losses and not self.month_of else losses
+            losing = state.of_months(losses)
             gone = rows.where(F.col(REPLACED).isNotNull()).select(self.key)
             gone = broadcast_if_few(gone, sum(losses.values()))
-            kept = self.settled.read(months).join(gone, self.key, "left_anti")
-            self.settled.replace_clustered(kept.unionByName(rows.drop(REPLACED)), months)
+            kept = self.settled.scan_folders(losing).drop(MONTH).join(gone, self.key, "left_anti")
+            self.settled.replace_clustered(kept.unionByName(rows.drop(REPLACED)), losing)

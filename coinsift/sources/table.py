@@ -57,6 +57,14 @@ class State(NamedTuple):
     folders: list[str]
     mark: Mark
 
+    def months(self) -> list[int]:
+        """The months that have rows, oldest first."""
+        return sorted(set(map(_month_of, self.folders)))
+
+    def of_months(self, months: Collection[int] | None) -> list[str]:
+        """The folders of some months, or of all. Those of a table without months have month 0."""
+        return [folder for folder in self.folders if months is None or _month_of(folder) in months]
+
 
 class Table:
     """A stored table with a fixed schema.
@@ -97,12 +105,11 @@ class Table:
 
     def folders(self, months: Collection[int] | None = None) -> list[str]:
         """The folders that hold the table's rows, or those of some months, relative to its path."""
-        current = self.state().folders
-        return [folder for folder in current if months is None or _month_of(folder) in months]
+        return self.state().of_months(months)
 
     def months(self) -> list[int]:
         """The months that have rows, oldest first."""
-        return sorted({_month_of(folder) for folder in self.folders()})
+        return self.state().months()
 
     def size_in_bytes(self, months: Collection[int] | None = None) -> int:
         """The stored size of the table, or of some months."""
@@ -191,15 +198,15 @@ class Table:
             by = self._partition or self.schema.names[:1]
             self._swap(small, self._write(self.scan_folders(small).hint("rebalance", *by)))
 
-    def replace(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
-        """Take out all rows, or those of `months`, and add `rows` in the same step.
+    def replace(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+        """Take out all rows, or the `folders` that were read, and add `rows` in the same step.
 
         Nothing is shuffled: as in `append`, each task sorts and writes the rows that it has.
         """
-        self._swap(self.folders(months), self._write(self._shaped(rows)))
+        self._swap(self.folders() if folders is None else folders, self._write(self._shaped(rows)))
 
     def replace_clustered(
-        self, rows: DataFrame, months: Collection[int] | None = None, tasks: int | None = None
+        self, rows: DataFrame, folders: Collection[str] | None = None, tasks: int | None = None
     ) -> None:
         """Like `replace`, but first spread the rows over the tasks in ranges of the sort order.
 
@@ -208,14 +215,10 @@ class Table:
         """
         order = [*self._partition, *self._sort_by]
         ranges = self._shaped(rows).repartitionByRange(*([tasks] if tasks else []), *order)
-        self._swap(self.folders(months), self._write(ranges))
-
-    def drop(self, months: Collection[int] | None = None) -> None:
-        """Take all rows, or those of `months`, out of the table without reading them."""
-        self._swap(self.folders(months), [])
+        self._swap(self.folders() if folders is None else folders, self._write(ranges))
 
-    def drop_folders(self, folders: Collection[str]) -> None:
-        """Take out these folders and no others. A table that is left empty loses its mark."""
+    def drop(self, folders: Collection[str]) -> None:
+        """Take these `folders` out without reading them. A table left empty loses its mark."""
         self._swap(folders, [])
 
     def unused_folders(self) -> list[str]:

@@ -62,15 +62,16 @@ def compact(
     Args:
         collapse: Reduces the rows on the way, for instance to one version per key.
     """
-    if not table.folders(months):
+    folders = table.folders(months)
+    if not folders:
         return
-    rows, full_files = table.read(months), table.size_in_bytes(months) / target_file_bytes
+    rows, full_files = table.scan_folders(folders), table.size_in_bytes(months) / target_file_bytes
     cores = table.spark.sparkContext.defaultParallelism
     wanted = math.ceil(max(full_files, min(cores, full_files / _LEAST_FILE_SHARE)))
     # A task writes one more file for each month boundary in its range.
     boundaries = len(table.months()) - 1 if table.month_of else 0
     tasks = max(min(wanted, table.file_count(months) - boundaries), 1)
-    table.replace_clustered(collapse(rows) if collapse else rows, months, tasks)
+    table.replace_clustered(collapse(rows) if collapse else rows, folders, tasks)
     free_storage(table)
 
 
@@ -82,10 +83,10 @@ def expire(table: Table, keep: timedelta, now: datetime) -> None:
     """
     cutoff = utc(now) - keep
     boundary = cutoff.year * 100 + cutoff.month
-    over = [month for month in table.months() if 0 < month < boundary]
-    rows, expired = table.read([boundary]), F.col(table.month_of) < instant(cutoff)
+    over, partly_over = table.folders(range(1, boundary)), table.folders([boundary])
+    rows, expired = table.scan_folders(partly_over), F.col(table.month_of) < instant(cutoff)
     if not rows.where(expired).isEmpty():
-        table.replace(rows.where(~expired), [*over, boundary])
+        table.replace(rows.where(~expired), over + partly_over)
     elif over:
         table.drop(over)
     free_storage(table)

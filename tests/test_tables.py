@@ -256,6 +256,19 @@ def test_a_batch_reads_only_the_stored_rows_near_its_keys(large_spark, out):
     assert near(table.read(), batch.limit(0), "id").isEmpty()
 
 
+def test_a_small_batch_opens_only_the_stored_ranges_that_it_touches(large_spark, out):
+    table = KeyedTable(large_spark, out, "id bigint, version int", ["id"], ["version"])
+    table.load(large_spark.range(8_000).selectExpr("id", "1 AS version"))
+    _, *between, _ = sorted(local_files(table.read()))
+    # Deliberately corrupted for the test: reading more of these files than the footer would fail.
+    for path in between:
+        path.with_name(f".{path.name}.crc").unlink()
+        path.write_bytes(b"PAR1" + b"x" * 100 + path.read_bytes()[104:])
+    table.upsert(from_rows(large_spark, [(3, 0), (7_999, 2), (8_001, 1)], table.settled.schema))
+    assert between
+    assert sorted(rows_of(table.recent.read())) == [(7_999, 2), (8_001, 1)]
+
+
 def test_a_batch_appended_while_the_table_settles_stays(spark, out, monkeypatch):
     table, other = keyed(spark, out), keyed(spark, out)
     table.load(from_rows(spark, [(1, 1, JANUARY), (2, 1, FEBRUARY)], VERSIONS))
@@ -278,7 +291,7 @@ def test_the_second_of_two_rewrites_of_the_same_rows_fails(spark, out):
     read_earlier = table.folders()
     table.replace(spark.range(3))
     with pytest.raises(ConcurrentWriteError):
-        table.drop_folders(read_earlier)
+        table.replace(spark.range(1), read_earlier)
     assert table.read().count() == 3
 
 

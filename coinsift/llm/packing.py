@@ -30,8 +30,8 @@ from coinsift.llm.tokenizing import TOKEN, encoder_for, read_vocabulary
 BIN_BYTES = 8 * 2**20
 _DOCUMENT_BYTES = 256
 
-# Larger blocks repeat fewer words, which are encoded once per block.
-_ENCODED_BYTES = 16 * 2**20
+# Larger blocks repeat fewer words, which are looked up once per block.
+_ENCODED_BYTES = 8 * 2**20
 
 _PIECE = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 

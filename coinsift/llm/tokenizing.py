@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from coinsift.llm.arrays import Words, from_binary, offsets_of, to_binary
+from coinsift.llm.arrays import Words, from_binary, to_binary
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
@@ -33,6 +33,7 @@ _WORD_SPLITTERS = [
 _STEM_AND_TAIL = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-@\[-`{-~].*)?$"
 
 _STRINGS_PER_CALL = 256
+_STEMS_KEPT = 500_000
 
 
 def read_vocabulary(file: str) -> bytes:
@@ -77,34 +78,45 @@ class WordEncoder(Encoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         model = self._tokenizer.model
-        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._bare = Tokenizer(model)
-        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), as_bytes]
-        )
-        vocabulary = self._bare.get_vocab().items()
-        self._word_ends = [id for token, id in vocabulary if token.endswith(model.end_of_word_suffix)]
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        known, suffix = self._bare.get_vocab(), model.end_of_word_suffix
+        self._word_ends = [known[token] for token in known if token.endswith(suffix)]
+        # How the model spells each Latin-1 character. A lookup is cheaper than the library's pass.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._spelling = [as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(256)]
+        self._spelling[ord(" ")] = " "
+        self._stems, self._stem_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _encode_stems(self, stems: pa.Array) -> pa.Array:
-        lines = map(" ".join, batched(stems.to_pylist(), _STRINGS_PER_CALL))
+        portions = batched(stems.to_numpy(zero_copy_only=False), _STRINGS_PER_CALL)
+        lines = (" ".join(portion).translate(self._spelling) for portion in portions)
         encodings = (self._bare.encode_batch_fast([line])[0].ids for line in lines)
         ids = np.fromiter(chain.from_iterable(encodings), TOKEN)
         return to_binary(ids, np.flatnonzero(np.append(True, np.isin(ids, self._word_ends))))
 
+    def _recall_stems(self, stems: pa.Array) -> pa.Array:
+        """Like `_encode_stems`, but stems seen before, also in earlier blocks, cost nothing."""
+        remembered = len(self._stems)
+        coded = pa.concat_arrays([self._stems, stems]).dictionary_encode()
+        ids = pa.concat_arrays([self._stem_ids, self._encode_stems(coded.dictionary[remembered:])])
+        self._stems, self._stem_ids = coded.dictionary[:_STEMS_KEPT], ids[:_STEMS_KEPT]
+        return ids.take(coded.indices[remembered:])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         stems, tails = pc.extract_regex(words, _STEM_AND_TAIL).flatten()
-        stems = pc.utf8_lower(stems).dictionary_encode()
         tails = pc.coalesce(tails, words).dictionary_encode()
-        stem_ids = self._encode_stems(stems.dictionary).take(stems.indices).fill_null(b"")
+        stem_ids = self._recall_stems(pc.utf8_lower(stems)).fill_null(b"")
         tail_ids = super().encode(tails.dictionary).take(tails.indices)
         return pc.binary_join_element_wise(stem_ids, tail_ids, b"")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
+        words = Words.of(texts.cast(pa.string()))
         ids, offsets = from_binary(self._encode_words(words.vocabulary).take(words.codes), TOKEN)
         return to_binary(ids, offsets[words.offsets])
 
 
 def encoder_for(definition: str) -> Encoder:
     """The fastest encoder that is exact for the tokenizer with this JSON `definition`."""
-    return WordEncoder(definition) if _works_by_word(json.loads(definition)) else Encoder(definition)
+    kind = WordEncoder if _works_by_word(json.loads(definition)) else Encoder
+    return kind(definition)

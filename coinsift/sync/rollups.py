@@ -125,7 +125,7 @@ class Rollups:
             self.stored(rollup).put(touched.join(rollup.of(members), rollup.key, "left"))
 
         concurrently(self._spark, refresh, self._rollups)
-        self._stale.drop_folders(folders)
+        self._stale.drop(folders)
         self._stale.purge()
 
     def _exact_facts(self) -> DataFrame:

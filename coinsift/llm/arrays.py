@@ -103,7 +103,8 @@ class Words:
         codes = encoded.indices.to_numpy()
         blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
         offsets = lists.offsets.to_numpy()
-        return cls(encoded.dictionary, np.delete(codes, blanks), offsets - blanks.searchsorted(offsets))
+        offsets = offsets - blanks.searchsorted(offsets)
+        return cls(encoded.dictionary, np.delete(codes, blanks), offsets)
 
     @property
     def lengths(self) -> np.ndarray:

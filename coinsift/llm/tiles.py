@@ -78,7 +78,8 @@ def _sized(members: DataFrame, block_members: int, scratch: Scratch) -> DataFram
         F.least(F.ceil(F.sum("weight")), F.count("*")).alias("blocks"),
     )
     distinct = totals.where("count > 1").groupBy("count", "roster")
-    sizes = scratch.hold(distinct.agg(F.min("group").alias("group"), F.max("blocks").alias("blocks")))
+    sizes = distinct.agg(F.min("group").alias("group"), F.max("blocks").alias("blocks"))
+    sizes = scratch.hold(sizes)
     sized = lookup(weighed, sizes.select("group", "blocks"), ["group"], ["node"], "inner")
     return scratch.hold(sized.withColumn("crowded", F.col("blocks") > 1))
 
@@ -95,7 +96,7 @@ def _block_tiles(sized: DataFrame) -> DataFrame:
 
 
 def _crossing_tiles(crowds: DataFrame, scratch: Scratch) -> DataFrame:
-    """A tile for each pair of blocks of a crowded group, unless both lie in its largest component."""
+    """A tile for each pair of a crowd's blocks, unless both lie in its largest component."""
     trees = crowds.groupBy("group", "root").count()
     cores = trees.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
     members = scratch.hold(

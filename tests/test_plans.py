@@ -108,7 +108,8 @@ def test_a_report_on_the_present_opens_one_month(large_spark, warehouse_dir, nam
     report = jobs()[name](large_spark, warehouse_dir)
     settled = [scan for scan in scans(plan_of(report)) if "/settled/" in scan]
     assert settled
-    assert all(re.search(r"PartitionFilters: .*>= 202503.*<= 202503", scan) for scan in settled)
+    for scan in settled:
+        assert re.search(r"PartitionFilters: .*(, \(ym#\d+ =|>= 202503.*<=) 202503", scan), scan
     assert all(re.search(f"/{table}/(settled|recent)/", file) for file in report.inputFiles())
 
 

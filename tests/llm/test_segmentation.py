@@ -1,7 +1,10 @@
 """The n best segmentations against an exhaustive search, and exact round trips."""
 
+import random
+import struct
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -54,6 +57,27 @@ def test_the_search_finds_the_best_of_all_segmentations(library, vocabulary, tex
         assert paths.items() <= scores.items()
 
 
+def unigram_model():
+    """A made-up model, in SentencePiece's protobuf format, of all short pieces of a, b and c."""
+
+    def entry(piece, score, kind):
+        text = piece.encode()
+        body = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(body)]) + body
+
+    draw, normal, unknown = random.Random(0), 1, 2
+    pieces = ["".join(letters) for more in range(3) for letters in product("▁abc", *["abc"] * more)]
+    scored = (entry(piece, -draw.uniform(1, 9), normal) for piece in pieces)
+    return b"".join([entry("<unk>", 0, unknown), *scored])
+
+
+@pytest.mark.parametrize("text", ["a", "abcab", "cab  ba c", "abzca", "bacca abbc acb caba bbac"])
+def test_a_unigram_model_gives_the_n_best_of_the_library(text):
+    model = unigram_model()
+    expected = SentencePieceProcessor(model_proto=model).nbest_encode_as_ids(text, 12)
+    assert [ids.tolist() for *_, ids in n_best(Vocabulary(model), [text], 12)] == expected
+
+
 def test_a_long_run_of_tied_paths_does_not_stall_the_search(vocabulary):
     paths = [tuple(ids) for *_, ids in n_best(vocabulary, ["a" * 20_001], 5)]
     assert len(set(paths)) == 5

@@ -13,6 +13,11 @@ def document_key() -> Column:
     return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def other_columns() -> Column:
+    """All of the struct `row` but its text, in a form that can be ordered whatever the types."""
+    return F.to_json(F.col("row").dropFields("text"))
+
+
 def rows_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Add to each of the distinct `keys` its document, as the struct `row`.
 
@@ -20,7 +25,7 @@ def rows_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     among its own rows first, so a row that repeats very often is shuffled only once per task.
     """
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+    repeats = Window.partitionBy("key").orderBy(other_columns())
     distinct = keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
     return distinct.drop("repeat").join(keys, "key")
 

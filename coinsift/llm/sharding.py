@@ -5,7 +5,8 @@ neighbours are, and it asks to move to the shard that holds the most. Two neighb
 once, so every move lowers the number of cut links. Moves are granted, greatest gain first, as far
 as the shards' capacity allows. Documents without links then level the shards.
 
-Only byte totals per shard or lot are collected. Their number does not depend on the data.
+Only byte totals per shard or lot are collected, and the hashes of the few rows whose repeats fill a
+part of a shard. Their number does not grow with the data.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from coinsift.llm.columns import count_at_most, doc_id, literal_array, text_or_empty
+from coinsift.llm.identity import other_columns
 from coinsift.llm.steps import stepwise
+from coinsift.operators.ordering import number_rows
 from coinsift.operators.skew import hot_keys, lookup
 from coinsift.sizes import shuffle_partitions
 from coinsift.sources.published import writer
@@ -28,6 +31,9 @@ from coinsift.sources.scratch import Scratch, materialize
 _MOVE_LOTS = 2**16
 _TOP_GAIN = 8
 
+# The repeats of a row move as one while they fill at most one such part of a shard.
+_PARTS_PER_SHARD = 100
+
 # Joins a table with one row per `node` to the links, giving each row to the node's neighbours.
 ToNeighbours = Callable[[DataFrame], DataFrame]
 
@@ -38,16 +44,30 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(node.alias("node"), F.struct("*").alias("row"))
 
 
-def _nodes(docs: DataFrame) -> DataFrame:
-    rows = _keyed(docs.select(doc_id(), "text")).select("node", "row.*")
+def _nodes(keyed: DataFrame) -> DataFrame:
+    rows = keyed.select("node", "row.doc_id", "row.text")
     return rows.groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"),
+        F.min(doc_id()).alias("doc_id"),
         F.min(F.xxhash64(text_or_empty())).alias("text_hash"),
         F.sum(F.octet_length(text_or_empty()) + 1).alias("size"),
         F.count("*").alias("rows"),
     )
 
 
+def _bulky_repeats(nodes: DataFrame, size: int, rows: int, shards: int) -> list[int]:
+    """The nodes of several rows that hold over a part of all `size` or `rows`: under two a part."""
+    parts = max(_PARTS_PER_SHARD * shards, shuffle_partitions(nodes.sparkSession))
+    bulky = nodes.where(f"rows > 1 AND (size > {size // parts} OR rows > {rows // parts})")
+    return [node for (node,) in bulky.select("node").collect()]
+
+
+def _told_apart(repeats: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each row a `node` of its own. Only identical rows are ordered by where they lay."""
+    ties = {"rest": other_columns(), "place": F.monotonically_increasing_id()}
+    numbered = number_rows(scratch.hold(repeats.withColumns(ties)), ["node", *ties], "number")
+    return numbered.select(F.xxhash64("node", "number").alias("node"), "row")
+
+
 def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     """Every link in both directions, as `node` and `neighbour`. Equal texts form a star."""
     copies = nodes.groupBy("text_hash").agg(F.min("node").alias("hub"), F.count("*").alias("count"))
@@ -196,8 +216,9 @@ def assign_shards(
     A document's size is its UTF-8 bytes plus 1; a null text is empty. No shard exceeds the mean
     size by more than the share `slack` or by more than one document, whichever is greater. Equal
     texts are linked, so they share a shard unless it has no room for them. Rows that repeat both
-    id and text move as one document and get a slot each. Ties are decided by hash, so a rerun
-    gives the same result. Columns named `shard` or `slot` are replaced; no rows give no rows.
+    id, null or not, and text get a slot each, and count as one document up to a hundredth of a
+    shard. Ties are decided by hash, so a rerun gives the same result. Columns named `shard` or
+    `slot` are replaced; no rows give no rows.
 
     Args:
         links: Further pairs of ids that belong together. Null and unknown ids link nothing.
@@ -205,21 +226,27 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
+    keyed = _keyed(docs.drop("shard", "slot"))
     with stepwise(docs.sparkSession) as scratch:
-        nodes = scratch.hold(_nodes(docs))
+        nodes = scratch.hold(_nodes(keyed))
+        size, rows = (total or 0 for total in nodes.agg(F.sum("size"), F.sum("rows")).first())
+        if bulky := _bulky_repeats(nodes, size, rows, shards):
+            is_bulky = F.col("node").isin(bulky)
+            apart = _told_apart(keyed.where(is_bulky), scratch)
+            keyed = keyed.where(~is_bulky).union(apart)
+            nodes = scratch.hold(nodes.where(~is_bulky).union(_nodes(apart)))
         edges = scratch.hold(_edges(nodes, links))
         ends = edges.select("node", F.lit(True).alias("linked")).distinct()
         nodes = scratch.hold(nodes.select("node", "size", "rows").join(ends, "node", "left"))
-        capacity = int((nodes.agg(F.sum("size")).first()[0] or 0) * (1 + slack) / shards)
+        capacity = int(size * (1 + slack) / shards)
         linked = scratch.hold(_poured(nodes.where("linked"), [0] * shards), "placed")
         linked = _propagated(linked, edges, shards, capacity, passes, scratch)
         free = _poured(nodes.where("linked IS NULL"), _loads(linked, shards))
         numbered, _ = _with_before(scratch.hold(linked.unionByName(free)), "rows", shards)
         places = materialize(numbered.select("node", "shard", "before"))
-    repeats = Window.partitionBy("node").orderBy(F.to_json(F.col("row").dropFields("text")))
+    repeats = Window.partitionBy("node").orderBy(other_columns())
     slot = F.col("before") + F.row_number().over(repeats) - 1
-    placed = _keyed(docs.drop("shard", "slot")).join(places, "node")
-    return placed.select("row.*", "shard", slot.alias("slot"))
+    return keyed.join(places, "node").select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:

@@ -54,6 +54,15 @@ def test_a_group_too_large_for_a_shard_fills_one_and_leaves_the_rest_even(large_
     assert max(bag(placed.where("doc_id % 3 = 0"), "shard").values()) > 0.9 * 1_200 / 8
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_divided(large_spark):
+    rows = [(n, prose(n, 20)) if n % 3 else (None, prose(-1, 20)) for n in range(1_200)]
+    docs = documents(large_spark, rows)
+    placed = assign_shards(docs, 8)
+    assert bag(placed, "doc_id", "text") == Counter(rows)
+    assert_even_and_gapless(placed, 8)
+    assert bag(assign_shards(docs.repartition(3), 8)) == bag(placed)
+
+
 def test_propagation_brings_communities_together(spark):
     pairs = [(a, b) for a in range(400) for b in range(a + 1, a // 5 * 5 + 5)]
     links = from_rows(spark, [*pairs, (1, 0), (1, 1), (None, 2), (3, 999)], "a int, b int")

@@ -97,7 +97,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
             within the session's threshold, and otherwise partitions it by digest.
     """
     lines = F.col("lines")
-    canonical = docs.select(document_key(), _canonical_lines(text_or_empty()).alias("lines"))
+    # A row's repeats are regrouped by input partition, so no task gets more than one has read.
+    key = document_key().withField("partition", F.spark_partition_id()).alias("key")
+    canonical = docs.select(key, _canonical_lines(text_or_empty()).alias("lines"))
     parts = F.transform(F.array_union(F.split(lines, "\n\n+"), F.split(lines, "\n")), _digest)
     digests = F.posexplode(F.array_prepend(parts, _entire_digest(lines))).alias("part", "digest")
     names = known.dropna().groupBy("digest").agg(F.min("licence").alias("licence"))

@@ -73,6 +73,14 @@ def test_odd_rows_are_each_returned(spark):
     assert bag(found, "doc_id", F.isnull("canonical_sha256"), "licence", "found") == expected
 
 
+def test_a_row_that_repeats_all_over_the_input_is_not_gathered_in_one_task(large_spark):
+    notice = F.lit("Released under the MIT License.").alias("text")
+    docs = large_spark.range(800, numPartitions=8).select(F.lit(1).alias("doc_id"), notice)
+    found = scan_licences(docs, licence_catalogue(large_spark))
+    assert bag(found, "doc_id", "licence") == {(1, "MIT"): 800}
+    assert max(bag(found, F.spark_partition_id()).values()) <= 400
+
+
 def test_no_two_known_licences_share_a_digest(spark):
     known = licence_catalogue(spark).dropna()
     assert known.count() == known.select("digest").distinct().count() == len(list(known_texts()))

@@ -133,7 +133,7 @@ def _classes(
         least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
         classes = lookup(labelled, least, ["label"], ["digest"]).select("digest", "component_id")
         return materialize(
-            lookup(rows.select("key", "n_shingles", "digest"), classes, ["digest"], ["key"])
+            lookup(rows.drop("registers", "bands"), classes, ["digest"], ["node"])
             .selectExpr("key", "key.doc_id", "n_shingles", "component_id")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.expr("doc_id <=> component_id"))

@@ -5,7 +5,8 @@ cells as a sample shows to be needed for the wanted recall. There the codes esti
 and a vector is scored exactly only if its upper bound reaches the best found so far.
 
 Vectors and queries meet in tiles of bounded size, so a crowded cell spreads over many tasks, and a
-tile returns only its best few per query. Neither side is collected or broadcast.
+tile returns only its best few per query. Neither side is collected or broadcast. Of a vector's
+copies, only those that could win a tie enter the tiles.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinsift.llm import arrays
 from coinsift.llm.bit_codes import Codes, random_rotation
 from coinsift.llm.columns import literal_array
+from coinsift.llm.steps import stepwise
+from coinsift.sources import files
+from coinsift.sources.published import current_edition, new_edition, writer
 from coinsift.sources.scratch import materialize
 
 CELL_VECTORS = 1024
@@ -43,6 +47,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
+def contenders(entries: DataFrame, k: int) -> DataFrame:
+    """The `entries` that can be among some query's `k` nearest.
+
+    Equal vectors tie and the smaller id wins, so only the first `k` of them can, and one more in
+    case the query is among those. Each task drops the others before the shuffle.
+    """
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return entries.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     filled = np.arange(dimensions) < pc.list_value_length(embeddings).to_numpy()[:, None]
     matrix = np.zeros(filled.shape)
@@ -82,6 +96,24 @@ def _visits_needed(sample: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate(needed)
 
 
+def _encoded(vectors: DataFrame, centroids: np.ndarray, rotation: np.ndarray) -> DataFrame:
+    """Add to each vector its `cell`, and the code of its offset from that cell's centroid."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = _unit_rows(batch["embedding"], len(rotation))
+            cells = _nearest_cells(units, centroids)
+            codes = Codes.of(units - centroids[cells], rotation)
+            bits = arrays.to_binary(codes.bits, np.arange(len(batch) + 1) * codes.bits.shape[1])
+            added = {"bits": bits, "radius": codes.radius, "alignment": codes.alignment}
+            for name, column in {"cell": cells.astype(np.int32), **added}.items():
+                batch = batch.append_column(name, pa.array(column))
+            yield batch
+
+    added = "cell int, bits binary, radius double, alignment double"
+    return vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, {added}")
+
+
 def rerank(
     query: np.ndarray, vectors: np.ndarray, estimates: np.ndarray, bounds: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -141,28 +173,32 @@ class VectorIndex:
         value that is not finite. Shorter vectors count as padded with zeros. Rows that share an id
         count once, with the least vector. Other columns are ignored.
         """
-        usable = _usable(vectors)
-        count, dimensions = usable.selectExpr("count(*)", "ifnull(max(size(embedding)), 1)").first()
-        sampled = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
-        sample = _unit_rows(sampled["embedding"], dimensions)
-        centroids = _fit_centroids(sample, min(MAX_CELLS, count // cell_vectors + 1))
-        rotation = random_rotation(dimensions)
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                units = _unit_rows(batch["embedding"], dimensions)
-                cells = _nearest_cells(units, centroids)
-                codes = Codes.of(units - centroids[cells], rotation)
-                bits = arrays.to_binary(codes.bits, np.arange(len(batch) + 1) * codes.bits.shape[1])
-                added = {"bits": bits, "radius": codes.radius, "alignment": codes.alignment}
-                for name, column in {"cell": cells.astype(np.int32), **added}.items():
-                    batch = batch.append_column(name, pa.array(column))
-                yield batch
-
-        added = "cell int, bits binary, radius double, alignment double"
-        entries = materialize(usable.mapInArrow(encode, f"{usable.schema.toDDL()}, {added}"))
+        with stepwise(vectors.sparkSession) as scratch:
+            usable = scratch.hold(_usable(vectors))
+            count, longest = usable.selectExpr("count(*)", "max(size(embedding))").first()
+            sampled = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+            sample = _unit_rows(sampled["embedding"], longest or 1)
+            centroids = _fit_centroids(sample, min(MAX_CELLS, count // cell_vectors + 1))
+            rotation = random_rotation(sample.shape[1])
+            entries = materialize(_encoded(usable, centroids, rotation))
         return cls(entries, centroids, rotation, _visits_needed(sample, centroids))
 
+    def save(self, path: str) -> None:
+        """Save the index at `path`, replacing an earlier one."""
+        spark = self.entries.sparkSession
+        model = {name: array.tolist() for name, array in vars(self).items() if name != "entries"}
+        with new_edition(spark, path) as folder:
+            writer(self.entries).save(f"{folder}/entries")
+            files.write_json(spark, f"{folder}/model.json", model)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index saved at `path`."""
+        folder = current_edition(spark, path)
+        saved = files.read_json(spark, f"{folder}/model.json")
+        model = {name: np.array(values) for name, values in saved.items()}
+        return cls(spark.read.parquet(f"{folder}/entries"), **model)
+
     def _cell_sizes(self, rows: DataFrame) -> np.ndarray:
         sizes = dict(rows.groupBy("cell").count().collect())
         return np.array([sizes.get(cell, 0) for cell in range(len(self.centroids))])
@@ -201,7 +237,8 @@ class VectorIndex:
             recall: The share of true neighbours that should lie in the cells visited.
             deviations: The width of the error bounds, in standard errors.
         """
-        sizes = self._cell_sizes(self.entries)
+        candidates = materialize(contenders(self.entries, k))
+        sizes = self._cell_sizes(candidates)
         visits = self._visits(queries, sizes, k, recall)
 
         def parts(counts: np.ndarray) -> Column:
@@ -213,7 +250,7 @@ class VectorIndex:
 
         counts = {"row": parts(self._cell_sizes(visits)), "column": parts(sizes)}
         asking = tiled(visits, "row", "column", **counts).groupBy("cell", *counts)
-        entries = tiled(self.entries, "column", "row", **counts).groupBy("cell", *counts)
+        entries = tiled(candidates, "column", "row", **counts).groupBy("cell", *counts)
         centroids, rotation = self.centroids, self.rotation
         hit = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 

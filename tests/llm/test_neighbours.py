@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from coinsift.frames import from_rows
 from coinsift.llm import jobs
 from coinsift.llm.bit_codes import Codes, random_rotation
-from coinsift.llm.neighbours import VectorIndex, rerank
-from tests.support import read_table, rows_of
+from coinsift.llm.neighbours import VectorIndex, contenders, rerank
+from tests.support import plan_of, read_table, rows_of
 
 
 def vectors_of(spark, rows):
@@ -83,6 +83,19 @@ def test_a_third_of_the_rows_may_be_one_vector(large_spark):
     index = VectorIndex.build(vectors, cell_vectors=100)
     found = index.search(vectors.where("vec_id IN (3, 300)"), 3, tile_vectors=50)
     assert [row[2] for row in sorted(rows_of(found))] == [0, 6, 9, 0, 3, 6]
+    searched = contenders(index.entries, 3)
+    assert (index.entries.count(), searched.count()) == (1_500, 1_000 + 4)
+    assert "4, Partial" in plan_of(searched)
+
+
+def test_a_saved_index_finds_the_same(spark, out):
+    matrix = np.random.default_rng(4).standard_normal((300, 8))
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    built = VectorIndex.build(vectors, cell_vectors=50)
+    built.save(out)
+    found, again = (index.search(vectors, 2) for index in (built, VectorIndex.load(spark, out)))
+    assert found.count() == 600
+    assert sorted(rows_of(found)) == sorted(rows_of(again))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])

@@ -12,6 +12,9 @@ from coinsift.sources.scratch import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The most tasks that an operator asks for. Spark tracks a shuffle block for each pair of tasks.
+MAX_TASKS = 50_000
+
 
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[Scratch]:
@@ -30,5 +33,10 @@ def stepwise(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def one_task_each(df: DataFrame, part: str, parts: int) -> DataFrame:
-    """Give each value of `part`, 0 to `parts` - 1, a task. Hashing would give some several."""
-    return df.repartitionById(max(parts, shuffle_partitions(df.sparkSession)), part)
+    """Give each value of the int `part`, 0 to `parts` - 1, a task. Hashing would give some several.
+
+    Parts beyond `MAX_TASKS`, or the session's number if that is greater, are dealt to the tasks in
+    turn. A task works on one part at a time, so neither its memory nor the result changes.
+    """
+    tasks = max(min(parts, MAX_TASKS), shuffle_partitions(df.sparkSession))
+    return df.repartitionById(tasks, part)

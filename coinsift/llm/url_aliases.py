@@ -3,7 +3,8 @@
 Redirects and canonical links say that two URLs are the same page. The connected components of
 those links are the classes of aliases, and a block on any member reaches the whole class. An
 explicit allow takes precedence for the URLs that it covers, but does not spread: anyone can point
-a canonical link at an allowed page.
+a canonical link at an allowed page. A URL's plain spelling is one of its aliases, so a detour such
+as `/x/../` or `:443` evades no rule either.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ TRACKING_PARAMETERS = r"utm_\w+|fbclid|gclid|msclkid"
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
+# What a host may carry without being another: a user name, a final dot and a default port.
+_HOST_TRIMMINGS = r"(?s)^.*@|\.?(?::(?:80|443)?)?\z"
+
 # A DNS name has at most so many labels, so no rule's host has more.
 _MAX_LABELS = 127
 
@@ -60,16 +64,29 @@ def _without_dot_segments(path: Column) -> Column:
     return F.aggregate(F.split(path, "/"), F.lit(""), step)
 
 
+def _plain_host(url: Column) -> Column:
+    return F.nullif(F.regexp_replace(url_host(url), _HOST_TRIMMINGS, ""), F.lit(""))
+
+
+def _respelled(url: Column) -> Column:
+    """`url` with its host and path in the form that rules use; null if they have it already."""
+    path = url_path(url)
+    final_slash = F.when(path.rlike(r"(^|/\.{0,2})\z"), "/").otherwise("")
+    plain = F.concat(_plain_host(url), _without_dot_segments(path), final_slash)
+    whole = F.concat(F.lit("://"), plain, F.lit("?"), F.regexp_extract(url, _PARTS, 3))
+    return F.when(plain != F.concat(url_host(url), path), whole)
+
+
 def address(url: Column) -> Column:
     """What is left of `url` when its mere spellings are removed; null if it has no host.
 
-    Those are the scheme, a default port, dot segments, a final slash, tracking and the fragment.
+    Those are the scheme, a user name, the host's final dot, a default port, dot segments, a final
+    slash, tracking and the fragment.
     """
     parameters = F.split(F.regexp_extract(url, _PARTS, 3), "&")
     telling = F.filter(parameters, lambda one: ~one.rlike(rf"^(({TRACKING_PARAMETERS})=.*)?$"))
-    host = F.nullif(F.regexp_replace(url_host(url), r":(80|443)\z", ""), F.lit(""))
     query = F.array_join(F.array_sort(telling), "&")
-    return F.concat(host, _without_dot_segments(url_path(url)), F.lit("?"), query)
+    return F.concat(_plain_host(url), _without_dot_segments(url_path(url)), F.lit("?"), query)
 
 
 def _resolved(base: Column, href: Column) -> Column:
@@ -106,18 +123,35 @@ def _sightings(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
     return seen.unionByName(hops, allowMissingColumns=True)
 
 
+def _named_urls(seen: DataFrame) -> DataFrame:
+    """Each distinct `url` of a page, redirect or target, as given and in its plain spelling."""
+    given = seen.select(F.explode(F.array_prepend(F.ifnull("targets", F.array()), F.col("url"))))
+    spellings = F.explode(F.array("url", _respelled(F.col("url")))).alias("url")
+    return given.toDF("url").select(spellings).dropna().distinct()
+
+
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add to each distinct `url` the longest `rule` that fits it, and whether that `allows` it."""
-    known = rules.dropna(subset=["host", "verdict"]).select(
+    """Add to each distinct `url` the longest `rule` that fits it, and whether that `allows` it.
+
+    A URL never meets all rules of its host. It looks up the start of its path once for each length
+    that those rules have, which its own length bounds.
+    """
+    given = rules.dropna(subset=["host", "verdict"]).groupBy(
         F.translate("host", ascii_uppercase, ascii_lowercase).alias("domain"),
         F.ifnull("path", F.lit("")).alias("prefix"),
-        (F.col("verdict") == "allow").alias("allows"),
     )
+    known = given.agg(F.bool_or(F.col("verdict") == "allow").alias("allows"))
+    lengths = known.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     located = urls.select("url", url_host(F.col("url")), url_path(F.col("url")))
     depths = f"sequence(1, least(size(split(host, '[.]')), {_MAX_LABELS}))"
     domains = f"explode(transform({depths}, depth -> substring_index(host, '.', -depth))) AS domain"
     within = located.toDF("url", "host", "path").selectExpr("url", "path", domains)
-    fitting = within.join(known, "domain").where("startswith(path, prefix)")
+    starts = (
+        lookup(within, lengths, ["domain"], ["url"], "inner")
+        .withColumn("length", F.explode(F.filter("lengths", lambda one: one <= F.length("path"))))
+        .select("url", "domain", F.left("path", "length").alias("prefix"))
+    )
+    fitting = lookup(starts, known, ["domain", "prefix"], ["url"], "inner")
     rule = F.concat("domain", "prefix")
     longest = F.max(F.struct(F.length(rule), "allows", rule.alias("rule"))).alias("longest")
     chosen = fitting.groupBy("url").agg(longest).select("url", "longest.rule", "longest.allows")
@@ -158,7 +192,7 @@ def judge_urls(
     """
     with stepwise(pages.sparkSession) as scratch:
         seen = scratch.hold(_sightings(pages, redirects))
-        named = seen.select("url").union(seen.select(F.explode("targets"))).dropna().distinct()
+        named = scratch.hold(_named_urls(seen))
         urls = scratch.hold(_with_rule(named, rules).withColumn("address", address(F.col("url"))))
         links = scratch.hold(_alias_links(seen, urls, mirror_labels))
 

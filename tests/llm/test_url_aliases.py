@@ -77,6 +77,24 @@ def test_a_block_reaches_every_alias_but_those_allowed_explicitly(large_spark):
     }
 
 
+def test_no_spelling_evades_a_block_although_the_plain_url_was_never_seen(spark):
+    evasive = ["http://a.net:443/es/", "http://b.net./es/1", "http://me@example.com:80/en/2"]
+    evasive += ["http://c.net/x/../es/3?q=1", "http://d.net//fr/", "http://e.net/./fr/x/.."]
+    harmless = ["http://f.net/x/../esperanto", "http://g.net:8080/es/", "http://h.net/./es"]
+    pages = from_rows(spark, [(*row, None) for row in enumerate(evasive + harmless)], PAGES)
+    found = judge_urls(pages, from_rows(spark, jobs.URL_RULES, RULES))
+    verdicts = [(None, "block")] * len(evasive) + [(None, "allow")] * len(harmless)
+    assert by_key(found, "page_id", "rule", "verdict") == dict(enumerate(verdicts))
+
+
+def test_a_host_with_very_many_pages_and_rules_is_not_joined_pair_by_pair(large_spark):
+    numbers = large_spark.range(30_000)
+    pages = numbers.selectExpr("id page_id", "'http://hub.org/' || id || '/a' url", "'' html")
+    rules = numbers.selectExpr("'block' verdict", "'hub.org' host", "'/' || id * 3 || '/' path")
+    expected = {page: f"hub.org/{page}/" if page % 3 == 0 else None for page in range(30_000)}
+    assert by_key(judge_urls(pages, rules), "page_id", "rule") == expected
+
+
 def test_declared_aliases_are_resolved_against_the_page(spark):
     cases = {
         "<LINK HREF='../c/./d' REL=Canonical>": ["site.org/c/d?"],

@@ -64,6 +64,12 @@ def known_texts() -> Iterator[tuple[str, str]]:
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
 
 
+def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A `licence` and its `text` for each file of `folder`, named as in the SPDX licence list."""
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "").alias("licence")
+    return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
+
+
 def licence_catalogue(spark: SparkSession, more: DataFrame | None = None) -> DataFrame:
     """The `licence` and `digest` of the built-in texts, and of `more` licences with a `text`."""
     texts = from_rows(spark, known_texts(), "licence string, text string")

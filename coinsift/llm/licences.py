@@ -1,8 +1,9 @@
 """Licence scanning by canonical digest, with built-in functions only.
 
-Copies of a licence differ in case, punctuation, line breaks, list markers, copyright lines and
-spelling. All of that is removed, in the spirit of the SPDX matching guidelines, and the SHA-256 of
-what remains is hash-joined to the digests of known licences. One changed word means no match.
+Copies of a licence differ in case, punctuation, line breaks, list markers, copyright lines, the
+holder's name and spelling. All of that is removed, in the spirit of the SPDX matching guidelines,
+and the SHA-256 of what remains is hash-joined to the digests of known licences. One other changed
+word means no match.
 
 The entire text is looked up, and so is each of its paragraphs and lines, which finds a notice in a
 longer document. Only digests are shuffled.
@@ -49,17 +50,32 @@ EQUIVALENT_SPELLINGS = {
 _MARGIN = r"[^\p{L}\p{N}\n©(]*+"
 
 # A line that claims a copyright. One that merely starts with the word, as in a wrapped "the above
-# copyright notice", has no sign, year or placeholder after it.
+# copyright notice", has no sign, year or placeholder after it, and does not open the text.
 _CLAIM = r"copyright:?\h*+(?:\(c\)|[©\d<\[{])|©|\(c\)\h*+\d{4}"
-_COPYRIGHT_LINE = rf"(?m)^{_MARGIN}(?:{_CLAIM}).*(?:\n{_MARGIN}all rights reserved)?"
+_OPENING_CLAIM = r"\A[^\p{L}\p{N}]*+copyright\b(?=.{0,120}$)"
+_RESERVATION = rf"\n{_MARGIN}(?:(?:all )?rights )?reserved"
+_COPYRIGHT_LINE = rf"(?m)^(?:{_MARGIN}(?:{_CLAIM})|{_OPENING_CLAIM}).*(?:{_RESERVATION})?"
+
+# The words between which a clause names the holder, and the most letters of such a name.
+NAME_SLOTS = [
+    ("neither the name of", "nor the names of"),
+    ("software is provided by", "as is and any"),
+    ("in no event shall", "be liable for"),
+]
+_NAME_LETTERS = 60
 
 # The number or letter of a list item. It follows a clause's end, however the lines are wrapped.
-_LIST_MARKER = r"([.:;](?<!\bv\.)\s[^\p{L}\p{N}(]{0,80}+)\(?(?:\d\d?|[a-z]|[ivx]{2,4})[.)]\h"
+_LIST_MARKER = r"([.:;](?<!\bv\.)\s[^\p{L}\p{N}(]{0,80}+)\(?(?:\d\d?|[a-z]|[ivx]{2,4})[.)](?=\s)"
 
 # A short first line that names the licence, such as "The MIT License (MIT)", above further text.
 _TITLE = r"^\n*+[^\n]{0,16}license[^\n]{0,8}\n\n++(?=.)"
 
 
+def _name_between(before: str, after: str) -> str:
+    before, after = (words.replace(" ", r"\n?") for words in (before, after))
+    return rf"({before})(?:\n?.){{1,{_NAME_LETTERS}}}?(?=\n?{after})"
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits that matter, with nothing but the line breaks between them."""
     lines = F.lower(F.regexp_replace(text, r"\r\n?", "\n"))
@@ -67,6 +83,8 @@ def _canonical_lines(text: Column) -> Column:
     squashed = F.regexp_replace(unmarked, r"[^\p{L}\p{N}\n&]++", "")
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         squashed = F.replace(squashed, F.lit(variant), F.lit(standard))
+    for before, after in NAME_SLOTS:
+        squashed = F.regexp_replace(squashed, _name_between(before, after), "$1")
     return squashed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coinsift.frames import from_rows
 from coinsift.llm import jobs
-from coinsift.llm.licence_catalogue import known_texts, licence_catalogue
+from coinsift.llm.licence_catalogue import known_texts, licence_catalogue, read_licence_folder
 from coinsift.llm.licences import scan_licences
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents
 from tests.support import by_key, read_table
@@ -53,6 +53,30 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(spark):
     assert scanned(spark, list(variants)) == [(name, name) for name in variants.values()]
 
 
+def test_the_holders_name_does_not_matter_but_a_clause_in_its_place_does(spark):
+    mit, bsd = full_text("MIT"), " ".join(full_text("BSD-3-Clause").split())
+    # The copyright holders are made up for the test.
+    named = bsd.replace("the copyright holder nor", "Example Ltd. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND")
+    named = named.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "ADA EXAMPLE")
+    assert "holder" not in named.lower()
+    clause = "Example Ltd., to whom every commercial user owes a yearly fee of a thousand coins,"
+    variants = {
+        named: "BSD-3-Clause",
+        textwrap.fill(named, 25): "BSD-3-Clause",
+        f"Copyright 2031 Example Ltd. All\nrights reserved.\n\n{named}": "BSD-3-Clause",
+        f"Copyright Example Foundation and other contributors\n\n{mit}": "MIT",
+        named.replace("Example Ltd.", clause): None,
+    }
+    assert [licence for licence, _ in scanned(spark, list(variants))] == list(variants.values())
+
+
+def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text("Do as you like.\n\nBut do it well.\n")
+    more = read_licence_folder(spark, str(tmp_path))
+    assert scanned(spark, ["DO AS YOU LIKE, but do it well"], more) == [("Own-1.0", "Own-1.0")]
+
+
 def test_a_changed_word_or_an_added_clause_is_no_match(spark):
     mit = full_text("MIT")
     texts = [mit.replace("free of charge", "for a fee"), f"{mit} Not for commercial use."]

@@ -94,14 +94,20 @@ def _differences(pairs: DataFrame, entity: Entity) -> DataFrame:
     return labelled(counts, table_name=entity.name)
 
 
-def reconcile(source: DataFrame, target: DataFrame, entity: Entity) -> DataFrame:
+def reconcile(
+    source: DataFrame, target: DataFrame, entity: Entity, digest_column: str | None = None
+) -> DataFrame:
     """Count the keys that `target` lacks, has too many or holds with other values than `source`.
 
     Only keys and hashes are shuffled. Identical source rows count once.
+
+    Args:
+        digest_column: Where `target` has the `row_digest` of the source's columns in their place.
     """
-    key, digest = entity.key, row_digest(target.columns)
+    key, digest = entity.key, row_digest(source.columns if digest_column else target.columns)
+    held = F.col(digest_column) if digest_column else digest
     present = source.select(key, digest.alias("in_source")).distinct()
-    pairs = present.join(target.select(key, digest.alias("in_target")), key, "full")
+    pairs = present.join(target.select(key, held.alias("in_target")), key, "full")
     return _differences(pairs, entity)
 
 

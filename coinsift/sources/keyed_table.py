@@ -24,7 +24,7 @@ SETTLE_BYTES = 2**30
 
 REPLACED = "replaced"
 
-# Is shown the rows of `KeyedTable.newer` before they are stored.
+# Is shown a table's first rows, or those of `KeyedTable.newer`, before they are stored.
 Announce = Callable[[DataFrame], None]
 
 
@@ -86,6 +86,22 @@ class KeyedTable:
         """One row per key."""
         return self.scan().drop(MONTH)
 
+    def read_as(self, name: str, value: Column) -> DataFrame:
+        """Each key with one `value` of its current row, such as a digest, in the column `name`.
+
+        The value is computed as the files are read, so the columns behind it are never shuffled.
+        """
+        # In the same order as in `scan`.
+        folders, settled = self.recent.folders(), self.settled.scan()
+        standing = settled.select(*self.key, value.alias(name))
+        if not folders:
+            return standing
+        rank = F.struct(*self.order).alias("_rank")
+        recent = self.recent.scan_folders(folders).select(*self.key, value.alias(name), rank)
+        # A settled row has no rank, so any recent version displaces it.
+        versions = recent.unionByName(standing, allowMissingColumns=True)
+        return latest(versions, self.key, ["_rank"]).drop("_rank")
+
     def count(self) -> int:
         """The number of keys. Of months that no recent version touches, it reads only footers."""
         return self.scan().count()
@@ -97,6 +113,19 @@ class KeyedTable:
         else:
             self.settled.replace_clustered(rows)
 
+    def add(self, versions: DataFrame, announce: Announce | None = None) -> None:
+        """Like `upsert`, but a first batch with one version per key is settled at once.
+
+        Such a batch is often a whole table, which every reader would have to resolve again while
+        it is recent. It is read several times, and must give the same rows each time.
+        """
+        if self._has_rows() or self._repeats_a_key(versions):
+            self.upsert(versions, announce)
+            return
+        if announce:
+            announce(versions)
+        self.settled.replace_clustered(versions, [])
+
     def upsert(self, versions: DataFrame, announce: Announce | None = None) -> None:
         """Add those of a batch's versions that are newer. Adding it again writes nothing.
 
@@ -157,6 +186,9 @@ class KeyedTable:
     def _has_rows(self) -> bool:
         return bool(self.recent.folders() or self.settled.folders())
 
+    def _repeats_a_key(self, versions: DataFrame) -> bool:
+        return not versions.groupBy(self.key).count().where(F.col("count") > 1).isEmpty()
+
     @contextmanager
     def _changes(
         self, versions: DataFrame, held: DataFrame, announce: Announce | None

@@ -26,6 +26,7 @@ from coinsift.operators import extraction
 from coinsift.operators.extraction import Cursor
 from coinsift.operators.quality import is_rejected
 from coinsift.runtime import together
+from coinsift.sizes import reads_little
 from coinsift.sources.scratch import Scratch
 from coinsift.sync.warehouse import Progress, Replica, Warehouse
 
@@ -144,17 +145,25 @@ def _poll(
 ) -> Synced:
     entity, progress, taken = replica.entity, replica.progress(), []
 
-    def take_changed(rows: DataFrame, scratch: Scratch) -> None:
-        keys = scratch.hold(replica.unknown_keys(rows))
-        if not keys.isEmpty():
-            changed = rows.join(keys, entity.key, "left_semi").withColumn(RECEIVED_AT, instant(now))
-            taken.append(_take(replica, scratch.hold(changed)))
+    def take_changed(rows: DataFrame, is_copy: bool) -> None:
+        # Keys are compressed less than rows, or far too many would pass for a small broadcast.
+        with Scratch(replica.spark) as scratch, Scratch(replica.spark, "zstd") as copies:
+            key, keys = entity.key, scratch.hold(replica.unknown_keys(rows))
+            if keys.isEmpty():
+                return
+            known = scratch.hold(rows.select(key).join(keys, key, "left_anti")) if is_copy else None
+            if is_copy and reads_little(known):
+                # A page is mostly news. Leaving out the rest takes no shuffle and no second copy.
+                changed = rows.dropna(subset=key).join(known, key, "left_anti")
+            else:
+                changed = copies.hold(rows.join(keys, key, "left_semi"))
+            taken.append(_take(replica, changed.withColumn(RECEIVED_AT, instant(now))))
 
     def fetch(rows: DataFrame) -> Cursor | None:
         # A live table can change between two reads, so rows and cursor come from one copy.
-        with Scratch(replica.spark) as scratch:
+        with Scratch(replica.spark, "zstd") as scratch:
             page = scratch.hold(rows)
-            take_changed(page, scratch)
+            take_changed(page, is_copy=True)
             return extraction.next_cursor(page, entity)
 
     start = page_start = progress.poll_from(lookback)
@@ -167,8 +176,7 @@ def _poll(
         page_start = end
     progress = progress.reaching(fetch(extraction.changes_after(live, entity, page_start)))
     if verify and start:
-        with Scratch(replica.spark) as scratch:
-            take_changed(live, scratch)
+        take_changed(live, is_copy=False)
     reached = replace(progress, received_through=epoch_micros(now), page_end=None)
     return _complete(replica, reached, taken, count_keys)
 
@@ -224,4 +232,9 @@ def poll_cycle(
             as it was, such as all edits of alerts. It reads the whole of each live table.
     """
     settings = now or datetime.now(UTC), lookback, page_size, verify, count_keys
-    return _in_order(warehouse, lambda one: _poll(one, read_table(one.entity), *settings))
+
+    def sync(replica: Replica) -> Synced:
+        with replica.deferring_rollups():
+            return _poll(replica, read_table(replica.entity), *settings)
+
+    return _in_order(warehouse, sync)

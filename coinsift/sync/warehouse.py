@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -34,6 +35,8 @@ ROLLUPS = (HOURLY, USER_DAILY)
 
 _GREATEST_ID = 2**63 - 1
 
+_STORED = "stored_digest"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -107,6 +110,7 @@ class Replica:
         )
         self._progress = Record(spark, f"{root}/{entity.name}/progress")
         self._root = root
+        self._defers_rollups = False
 
     @cached_property
     def rollups(self) -> Rollups:
@@ -133,13 +137,20 @@ class Replica:
         raw, clean = row_digest(entity.columns), row_digest(clean_columns(entity=entity))
         digest = F.when(is_rejected(entity), raw).otherwise(clean)
         offered = rows.select(key, digest.alias("digest"))
-        stored = self.read().select(key, row_digest(entity.analytic_schema.names).alias("digest"))
-        known = near(stored.union(self.quarantine.read().select(key, raw)), rows, key)
-        return offered.join(known, known.columns, "left_anti").select(key)
+        refused = self.quarantine.read().select(key, raw.alias("digest"), F.lit(1).alias("refused"))
+        # Spark would move an anti join ahead of the digests, and so shuffle whole rows.
+        return (
+            offered.join(near(self._digests(), rows, key), key, "left")
+            .where(~F.col("digest").eqNullSafe(F.col(_STORED)))
+            .join(near(refused, rows, key), [key, "digest"], "left")
+            .where(F.col("refused").isNull())
+            .select(key)
+        )
 
     def reconcile(self, live: DataFrame) -> DataFrame:
         """Count the keys by which the table differs from the admissible rows of the `live` one."""
-        return monitoring.reconcile(admit(live, self.entity)[0], self.read(), self.entity)
+        admissible, _ = admit(live, self.entity)
+        return monitoring.reconcile(admissible, self._digests(), self.entity, _STORED)
 
     def parts(self) -> list[Table]:
         """All that is stored for this replica."""
@@ -173,7 +184,20 @@ class Replica:
 
     def append(self, versions: DataFrame) -> None:
         """Add feed rows without rewriting anything; best for frequent small batches."""
-        self._take(versions, self.table.upsert)
+        self._take(versions, self.table.add)
+
+    @contextmanager
+    def deferring_rollups(self) -> Iterator[None]:
+        """Let the stored rollups follow all batches of the block at once, rather than each of them.
+
+        Until they have, also after a failure, readers get the rollups computed from the table.
+        """
+        self._defers_rollups = True
+        try:
+            yield
+        finally:
+            self._defers_rollups = False
+        self.rollups.catch_up()
 
     def compact(self) -> None:
         """Fold in the appended versions, and rewrite the table into few large, clustered files."""
@@ -192,6 +216,9 @@ class Replica:
         self.rollups.catch_up()
         self.record(replace(self.progress(), keys=self.table.count()))
 
+    def _digests(self) -> DataFrame:
+        return self.table.read_as(_STORED, row_digest(self.entity.analytic_schema.names))
+
     def _take(
         self, versions: DataFrame, store: Callable[[DataFrame, Announce | None], None]
     ) -> None:
@@ -202,7 +229,7 @@ class Replica:
             lambda: store(accepted, announce),
             lambda: self.quarantine.append_missing(rejected, [RECEIVED_AT, self.entity.key]),
         )
-        if announce:
+        if announce and not self._defers_rollups:
             self.rollups.catch_up()
 
 

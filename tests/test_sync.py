@@ -1,5 +1,6 @@
 """Replication under repeats, late rows and failures."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -10,6 +11,7 @@ from coinsift.operators import extraction
 from coinsift.operators.rollups import HOURLY
 from coinsift.plans import replication
 from coinsift.sources.exchange import Source
+from coinsift.sources.scratch import Scratch
 from coinsift.sync.cycle import CycleFailed, feed_cycle, poll_cycle, sync_feed
 from coinsift.sync.history import History
 from coinsift.sync.rollups import MaintainedRollup, RollupTable
@@ -21,6 +23,7 @@ from tests.support import (
     by_key,
     data_files,
     frame,
+    plan_of,
     rows_of,
     transactions,
     write_source,
@@ -134,6 +137,49 @@ def test_polling_an_unchanged_source_writes_nothing(spark, out):
     assert data_files(out) == written
 
 
+def test_comparing_with_a_live_table_shuffles_no_whole_row(large_spark, out):
+    edited, refused = {"status": "failed", "updated_at": at(seconds=2)}, {"confirmations": -1}
+    replica = Replica(large_spark, out, TRANSACTIONS)
+    replica.load(transactions(large_spark, [{}, {}, refused, {}]))
+    for row in (arriving(1, updated_at=at(seconds=1)), arriving(2, **edited)):
+        replica.append(transactions(large_spark, [row]))
+    with Scratch(large_spark) as scratch:
+        live = scratch.hold(transactions(large_spark, [edited, edited, refused, {}, {}, refused]))
+        unknown, differences = replica.unknown_keys(live), replica.reconcile(live)
+        assert sorted(rows_of(unknown)) == [(2,), (5,), (6,)]
+        assert rows_of(differences, "missing_keys", "extra_keys", "changed_keys") == [(1, 0, 1)]
+        for compared in (unknown, differences):
+            shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(compared))
+            assert shuffled
+            assert not any("transaction_hash" in columns for columns in shuffled)
+
+
+def test_a_first_poll_copies_its_rows_once_and_settles_them(spark, out, monkeypatch):
+    held, hold = [], Scratch.hold
+
+    def noting(scratch, df):
+        held.extend(df.columns)
+        return hold(scratch, df)
+
+    monkeypatch.setattr(Scratch, "hold", noting)
+    rows = [{"usd_amount": 5}, {"user_id": 2}, {"confirmations": -1}, {"transaction_id": None}]
+    warehouse = Warehouse(spark, out)
+    *_, synced, _ = poll_cycle(warehouse, live_tables(spark, {TRANSACTIONS: rows}), now=START)
+    replica = warehouse["transactions"]
+    assert (synced.fetched_rows, synced.rejected_rows, synced.target_keys) == (3, 1, 2)
+    for rollup in ROLLUPS:
+        assert_same(replica.rollups.stored(rollup).read(), rollup.of(replica.read()))
+    assert held.count("transaction_hash") == 1
+    assert not replica.table.recent.folders()
+
+
+def test_a_first_batch_that_repeats_a_key_keeps_its_newest_version(spark, out):
+    replica = Replica(spark, out, USERS)
+    rows = [arriving(2, user_id=1, kyc_level="full"), arriving(1, user_id=1)] * 2
+    replica.append(frame(spark, USERS, rows))
+    assert by_key(replica.read(), "user_id", "kyc_level") == {1: "full"}
+
+
 def test_an_interrupted_poll_goes_on_after_its_last_page(spark, out, monkeypatch):
     live = live_tables(spark, {USERS: [{}] * 5 + [{"updated_at": None}]})
     stopped = Warehouse(spark, out)

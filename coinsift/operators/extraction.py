sync_cycle: scan each feed batch fewer times

Symptom: From the second cycle on, every step that used a batch scanned its feed twice, and each table ran one more query just to see whether its batch was empty.
Evidence: In the event log, rows at the last arrival time and rows after it came from separate scans, and the emptiness query ran beside a summary that already counts the rows.
Fix: Resume a feed in one scan when the keys already taken are few enough to broadcast, and let the summary's count decide whether to write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2004 -> 1672 s, shuffle 3.55 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.19 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 350 -> 246 MB; at 6 GB of input CPU 7258 -> 5022 s, shuffle 30.35 -> 27.44 GB, spill 0.00 -> 0.00 GB, read 37.12 -> 31.11 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1811 -> 1572 s, shuffle 3.47 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 5.13 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 350 -> 195 MB.

@@ -86,8 +86,12 @@ def arrivals_since(feed: DataFrame, micros: int | None, taken: DataFrame, key: s
     if micros is None:
         return feed
     arrived, boundary = F.col(RECEIVED_AT), instant(from_epoch_micros(micros))
-    known = taken.where(arrived == boundary).select(key)
-    rest = feed.where(arrived == boundary).join(known, key, "left_anti")
+    known = taken.where(arrived == boundary).select(F.col(key).alias("_taken"))
+    is_taken = (F.col(key) == F.col("_taken")) & (arrived == boundary)
+    if reads_little(known):
+        return feed.where(arrived >= boundary).join(F.broadcast(known), is_taken, "left_anti")
+    # This join shuffles, so a scan of their own keeps the later rows out of it.
+    rest = feed.where(arrived == boundary).join(known, is_taken, "left_anti")
     return feed.where(arrived > boundary).unionByName(rest)
 
 

@@ -25,7 +25,6 @@ from coinsift.model import RECEIVED_AT, Entity
 from coinsift.operators import extraction
 from coinsift.operators.extraction import Cursor
 from coinsift.operators.quality import is_rejected
-from coinsift.runtime import together
 from coinsift.sizes import reads_little
 from coinsift.sources.scratch import Scratch
 from coinsift.sync.warehouse import Progress, Replica, Warehouse
@@ -89,13 +88,10 @@ def _take(replica: Replica, batch: DataFrame) -> _Taken:
             extraction.high_water_mark(entity),
         )
     )
-
-    def write() -> None:
-        if not batch.isEmpty():
-            replica.append(batch)
-
-    _, (*figures, change) = together(replica.spark, write, summary.first)
-    return _Taken(*figures, Cursor.of(change))
+    rows, rejected, arrival, change = summary.first()
+    if rows:
+        replica.append(batch)
+    return _Taken(rows, rejected, arrival, Cursor.of(change))
 
 
 def _complete(replica: Replica, reached: Progress, taken: list[_Taken], count_keys: bool) -> Synced:

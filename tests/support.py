@@ -145,6 +145,18 @@ def plan_of(df):
     return printed.getvalue()
 
 
+def counting_reads(df):
+    """`df`, and an accumulator of the rows that all jobs have read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def data_files(folder):
     """The Parquet files anywhere under `folder`."""
     return set(Path(folder).rglob("part-*.parquet"))

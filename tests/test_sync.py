@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from coinsift.catalog import jobs
+from coinsift.functions.times import epoch_micros
 from coinsift.model import ALERTS, MERCHANTS, RECEIVED_AT, TRANSACTIONS, USERS
 from coinsift.operators import extraction
 from coinsift.operators.rollups import HOURLY
@@ -21,6 +22,7 @@ from tests.support import (
     assert_same,
     at,
     by_key,
+    counting_reads,
     data_files,
     frame,
     plan_of,
@@ -127,6 +129,29 @@ def test_a_batch_that_lands_around_a_cycle_loses_nothing(spark, out):
     assert history.quarantine.read().count() == 1
 
 
+@pytest.mark.parametrize(("session", "scans"), [("spark", 1), ("large_spark", 2)])
+def test_resuming_a_feed_leaves_out_only_the_taken_rows(request, session, scans):
+    spark, key = request.getfixturevalue(session), TRANSACTIONS.key
+    old = [arriving(1, transaction_id=3), {RECEIVED_AT: None}, *[arriving(2, transaction_id=1)] * 2]
+    new = [arriving(2, transaction_id=one) for one in (2, 2, None)]
+    new += [arriving(3, transaction_id=one) for one in (1, None)]
+    taken = [arriving(2, transaction_id=one) for one in (1, 1, None)]
+    taken = transactions(spark, [arriving(1, transaction_id=2), *taken])
+    feed, read = counting_reads(transactions(spark, old + new))
+    batch = extraction.arrivals_since(feed, epoch_micros(at(minutes=2)), taken, key)
+    assert_same(batch, transactions(spark, new))
+    assert read.value == scans * len(old + new)
+
+
+def test_a_cycle_learns_from_its_summary_whether_a_batch_is_empty(spark, out, monkeypatch):
+    replica = Replica(spark, out, TRANSACTIONS)
+    monkeypatch.setattr(replica, "append", broken)
+    feed, read = counting_reads(transactions(spark, [arriving(2)]))
+    assert sync_feed(replica, feed, until=at(minutes=1)).fetched_rows == 0
+    assert read.value == 1
+    assert not data_files(out)
+
+
 def test_polling_an_unchanged_source_writes_nothing(spark, out):
     rows = {MERCHANTS: [{}, {"created_at": None}], ALERTS: [{}, {"user_id": None}]}
     live = live_tables(spark, rows)

@@ -82,6 +82,10 @@ class KeyedTable:
         newest = latest(recent, self.key, self.order)
         return union_all([settled.where(~is_touched), standing, newest])
 
+    def scan_versions(self) -> DataFrame:
+        """All stored rows with their month, displaced ones included. It needs no join."""
+        return self.recent.scan().unionByName(self.settled.scan())
+
     def read(self) -> DataFrame:
         """One row per key."""
         return self.scan().drop(MONTH)
@@ -126,18 +130,27 @@ class KeyedTable:
             announce(versions)
         self.settled.replace_clustered(versions, [])
 
-    def upsert(self, versions: DataFrame, announce: Announce | None = None) -> None:
+    def upsert(
+        self, versions: DataFrame, announce: Announce | None = None, all_newer: bool = False
+    ) -> None:
         """Add those of a batch's versions that are newer. Adding it again writes nothing.
 
         Nothing is rewritten, and only the stored files near the batch's keys are searched.
+
+        Args:
+            all_newer: Every version is known to outrank the stored one. If a key cannot change
+                its month and there is nothing to announce, the stored rows are then not read.
         """
         if not (announce or self._has_rows()):
             self.recent.append(latest(versions, self.key, self.order), mark=[])
             return
-        with self._changes(versions, self.scan(), announce) as (rows, exist, losses):
-            if not exist:
-                return
-            self.recent.append(rows, mark=sorted({*(self.recent.mark() or ()), *losses}))
+        if all_newer and not announce and self.month_of in (None, *self.key):
+            self.recent.append(versions, mark=self.recent.mark() or [])
+        else:
+            with self._changes(versions, self.scan(), announce) as (rows, exist, losses):
+                if not exist:
+                    return
+                self.recent.append(rows, mark=sorted({*(self.recent.mark() or ()), *losses}))
         if not self.recent.is_due_for_tidying():
             return
         limit = min(SETTLE_BYTES, SETTLE_SHARE * self.settled.size_in_bytes())

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinsift.frames import from_rows
 from coinsift.functions.times import HOUR, cut_to_millis, floor_to
 from coinsift.model import RECEIVED_AT, SCORE, TRANSACTIONS
 from coinsift.operators.rollups import Rollup
-from coinsift.operators.skew import lookup
+from coinsift.operators.skew import HotKeys, hot_keys_by, lookup
 from coinsift.operators.versions import as_earliest_version
 from coinsift.runtime import concurrently
+from coinsift.sizes import reads_little
 from coinsift.sources.keyed_table import REPLACED, KeyedTable
-from coinsift.sources.pruning import near
+from coinsift.sources.pruning import Extent, extent, near
 from coinsift.sources.table import MONTH, Table
 
 _ID = ["transaction_id"]
@@ -54,7 +55,8 @@ class RollupTable:
 
     def put(self, groups: DataFrame) -> None:
         """Replace the given groups. A group with null measures is removed."""
-        self.table.upsert(groups.withColumn(_REVISION, F.lit(self.table.recent.revision() + 1)))
+        revision = F.lit(self.table.recent.revision() + 1)
+        self.table.upsert(groups.withColumn(_REVISION, revision), all_newer=True)
 
 
 class Rollups:
@@ -106,7 +108,8 @@ class Rollups:
         """Write down where transactions are about to come or go, and any rows that they replace."""
         places = changes.select(*_PLACED_BY)
         if REPLACED in changes.columns:
-            places = places.union(changes.select(*(f"{REPLACED}.{name}" for name in _PLACED_BY)))
+            former = (f"{REPLACED}.{name}" for name in _PLACED_BY)
+            places = changes.select(F.stack(F.lit(2), *_PLACED_BY, *former).alias(*_PLACED_BY))
         hours = places.withColumn("created_at", floor_to("created_at", HOUR))
         self._stale.append(hours.dropna(subset="created_at").distinct())
 
@@ -116,18 +119,32 @@ class Rollups:
         if not folders:
             return
         places = self._stale.scan_folders(folders)
-        facts = self._exact_facts().where(F.col(MONTH).isin(self._stale.months()))
+        in_months = F.col(MONTH).isin(self._stale.months())
+        facts = self._exact_facts().where(in_months)
+        hours = places if reads_little(facts) else extent(places, "created_at")
+        hot = {} if reads_little(places) else self._hot_groups(in_months, hours)
 
         def refresh(rollup: Rollup) -> None:
-            touched = rollup.grouped(places).select(rollup.key).distinct()
-            around = rollup.grouped(near(facts, places, "created_at", rollup.period))
-            members = lookup(around, touched, rollup.key, _ID, "left_semi")
+            # The semi join implies this filter. With it on both, the two joins share one scan.
+            dated = F.col(rollup.key[-1]).isNotNull()
+            touched = rollup.grouped(places).select(rollup.key).where(dated).distinct()
+            around = rollup.grouped(near(facts, hours, "created_at", rollup.period))
+            members = lookup(around, touched, rollup.key, _ID, "left_semi", hot.get(rollup))
             self.stored(rollup).put(touched.join(rollup.of(members), rollup.key, "left"))
 
         concurrently(self._spark, refresh, self._rollups)
         self._stale.drop(folders)
         self._stale.purge()
 
+    def _hot_groups(self, in_months: Column, hours: DataFrame | Extent) -> dict[Rollup, HotKeys]:
+        # One look serves all rollups. Being an estimate, it may count displaced versions too.
+        margin = max(rollup.period for rollup in self._rollups)
+        versions = near(self._facts.scan_versions().where(in_months), hours, "created_at", margin)
+        for rollup in self._rollups:
+            versions = rollup.grouped(versions)
+        found = hot_keys_by(versions, *(rollup.key for rollup in self._rollups))
+        return dict(zip(self._rollups, found, strict=True))
+
     def _exact_facts(self) -> DataFrame:
         # A score has two places, so its decimal is recovered exactly from a stored float.
         return self._facts.scan().withColumn("risk_score", F.col("risk_score").cast(SCORE))

@@ -8,7 +8,7 @@ import pytest
 from coinsift.catalog import jobs
 from coinsift.functions.times import epoch_micros
 from coinsift.model import ALERTS, MERCHANTS, RECEIVED_AT, TRANSACTIONS, USERS
-from coinsift.operators import extraction
+from coinsift.operators import extraction, skew
 from coinsift.operators.rollups import HOURLY
 from coinsift.plans import replication
 from coinsift.sources.exchange import Source
@@ -313,6 +313,47 @@ def test_a_refresh_rewrites_only_the_touched_hours_and_can_be_repeated(spark, ou
     assert data_files(out) == written
 
 
+def test_replacing_groups_computes_them_once_and_reads_no_stored_group(large_spark, out):
+    stored = RollupTable(large_spark, out, HOURLY)
+    stored.load(HOURLY.of(transactions(large_spark, [{}, {"created_at": at(days=40)}])))
+    intact = {path: path.read_bytes() for path in data_files(out)}
+    # Deliberately corrupted for the test: opening one of these files would fail the write.
+    for path, content in intact.items():
+        path.write_bytes(b"x" * len(content))
+    for count in (3, 2):
+        groups, read = counting_reads(HOURLY.of(transactions(large_spark, [{}] * count)))
+        stored.put(groups)
+        assert read.value == 1
+    for path, content in intact.items():
+        path.write_bytes(content)
+    assert by_key(stored.read(), "hour", "total_transactions") == {START: 2, at(days=40): 1}
+    stored.table.settle()
+    assert by_key(stored.read(), "hour", "total_transactions") == {START: 2, at(days=40): 1}
+
+
+def test_the_rollups_share_one_look_for_hot_groups(large_spark, out, monkeypatch):
+    looks, look = [], skew.hot_keys_by
+
+    def noting(df, *keys):
+        looks.append((plan_of(df), look(df, *keys)))
+        return looks[-1][1]
+
+    for module in ("coinsift.operators.skew", "coinsift.sync.rollups"):
+        monkeypatch.setattr(f"{module}.hot_keys_by", noting, raising=False)
+    odd = [{"created_at": at(days=-40)}, *[{"transaction_id": 2, "usd_amount": 3}] * 2]
+    replica = Replica(large_spark, out, TRANSACTIONS)
+    replica.load(transactions(large_spark, odd + [{"user_id": 7, "usd_amount": 1}] * 200))
+    replica.rollups.build()
+    moved = arriving(1, transaction_id=1, user_id=7, updated_at=at(seconds=1))
+    feed = [moved, moved, arriving(1, transaction_id=999), arriving(1, transaction_id=None)]
+    replica.append(transactions(large_spark, feed))
+    for rollup in ROLLUPS:
+        assert_same(replica.rollups.stored(rollup).read(), rollup.of(replica.read()))
+    [(plan, hot)] = looks
+    assert "Exchange" not in plan
+    assert list(map(bool, hot)) == [True, True]
+
+
 def test_pages_lose_no_row_that_shares_a_time(large_spark):
     times = [at(microseconds=number % 2) for number in range(1_100)]
     tx = transactions(large_spark, [{"updated_at": time} for time in [*times, None]])

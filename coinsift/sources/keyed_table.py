@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from coinsift.frames import conformed, union_all
 from coinsift.operators.versions import latest
-from coinsift.sizes import broadcast_if_few
-from coinsift.sources.pruning import near
+from coinsift.sizes import are_few, broadcast_if_few, reads_little
+from coinsift.sources.pruning import extent, near
 from coinsift.sources.scratch import Scratch
 from coinsift.sources.table import MONTH, Table
 
@@ -185,17 +185,28 @@ class KeyedTable:
         It is null for a new key.
         """
         versions = conformed(versions, self.settled.schema)
-        month = F.col(MONTH) if self.month_of else F.lit(0).alias(MONTH)
-        replaced = F.struct(month, *dict.fromkeys([*self.order, *self._sort_by])).alias(REPLACED)
-        keys = versions.select(self.key).distinct()
-        rivals = near(held, versions, self.key[0]).join(keys, self.key, "left_semi")
+        rivals = held if reads_little(held) else self._around(versions, held)
+        rivals = rivals if self.month_of else rivals.withColumn(MONTH, F.lit(0))
+        names = dict.fromkeys([MONTH, *self.order, *self._sort_by])
+        # Built after the join, since a struct takes more room in a shuffle than its columns do.
+        rival = F.struct(*(f"held.{name}" for name in names))
         held_order = F.struct(*(f"{REPLACED}.{name}" for name in self.order))
         return (
             latest(versions, self.key, self.order)
-            .join(rivals.select(*self.key, replaced), self.key, "left")
+            .alias("batch")
+            .join(rivals.alias("held"), self.key, "left")
+            .select("batch.*", F.when(F.col(f"held.{MONTH}").isNotNull(), rival).alias(REPLACED))
             .where(F.col(REPLACED).isNull() | (F.struct(*self.order) > held_order))
         )
 
+    def _around(self, versions: DataFrame, held: DataFrame) -> DataFrame:
+        keys, found = versions.select(self.key), extent(versions, self.key[0])
+        around = near(held, found, self.key[0])
+        # Keys that are too many to broadcast would save no shuffle, and cost one more scan.
+        if not are_few(keys, found.rows):
+            return around
+        return around.join(F.broadcast(keys.distinct()), self.key, "left_semi")
+
     def _has_rows(self) -> bool:
         return bool(self.recent.folders() or self.settled.folders())
 
@@ -221,7 +232,7 @@ class KeyedTable:
             if not exist:
                 return
             losing = state.of_months(losses)
-            gone = rows.where(F.col(REPLACED).isNotNull()).select(self.key)
+            gone = rows.where(F.col(f"{REPLACED}.{MONTH}").isNotNull()).select(self.key)
             gone = broadcast_if_few(gone, sum(losses.values()))
             kept = self.settled.scan_folders(losing).drop(MONTH).join(gone, self.key, "left_anti")
             self.settled.replace_clustered(kept.unionByName(rows.drop(REPLACED)), losing)

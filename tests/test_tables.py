@@ -32,6 +32,7 @@ from tests.support import (
     assert_same,
     at,
     by_key,
+    counting_reads,
     data_files,
     plan_of,
     rows_of,
@@ -256,6 +257,48 @@ def test_a_batch_reads_only_the_stored_rows_near_its_keys(large_spark, out):
     assert near(table.read(), batch.limit(0), "id").isEmpty()
 
 
+def test_finding_the_rows_near_a_batch_scans_it_once(large_spark):
+    ids = [-(2**63), -1, 0, 0, 2**53 + 1, 2**63 - 1, None]
+    batch, read = counting_reads(from_rows(large_spark, zip(ids), "id bigint"))
+    stored = from_rows(large_spark, zip([*ids, 2**62]), "id bigint")
+    assert rows_of(near(stored, batch, "id")) == list(zip(ids))
+    assert read.value == len(ids)
+    assert rows_of(near(stored, batch.where("id IS NULL"), "id")) == [(None,)]
+
+
+def test_a_large_merge_scans_its_batch_twice_whatever_its_keys(large_spark, out):
+    table = keyed(large_spark, out)
+    stored = [(1, 1, JANUARY), (1, 1, JANUARY), (2, 5, None), (3, 1, None), (None, 1, MARCH)]
+    table.load(from_rows(large_spark, stored, VERSIONS))
+    feed = [(1, 2, MARCH), (1, 2, MARCH), (2, 4, MARCH), (3, 2, None), (None, 2, MARCH)]
+    batch, read = counting_reads(from_rows(large_spark, feed, VERSIONS))
+    table.merge(batch)
+    merged = [*feed[:2], stored[2], feed[3], stored[4], feed[4]]
+    assert_same(table.read(), from_rows(large_spark, merged, VERSIONS))
+    assert read.value == 2 * len(feed)
+
+
+@pytest.mark.parametrize(("size", "is_sent"), [(10, True), (10_000, False)])
+def test_only_few_keys_are_sent_to_the_stored_rows(middling_spark, out, size, is_sent):
+    table = KeyedTable(middling_spark, out, "id bigint, version int", ["id"], ["version"])
+    table.load(middling_spark.range(100_000).selectExpr("id", "1 AS version"))
+    batch = middling_spark.range(size).selectExpr("id * 7 AS id", "1 + id % 2 AS version")
+    newer = table.newer(batch, table.scan())
+    assert newer.count() == size // 2
+    plan = plan_of(newer)
+    assert ("LeftSemi" in plan) == ("BroadcastHashJoin LeftSemi" in plan) == is_sent
+
+
+def test_a_write_is_not_read_back_even_if_its_first_file_is_empty(spark, out, monkeypatch):
+    table = Table(spark, out, "id bigint")
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "scan_folders", lambda _: pytest.fail("the write was read back"))
+        for least in (3, 4):
+            table.append(spark.range(0, 4, 1, 4).where(F.col("id") >= least))
+    assert rows_of(table.read()) == [(3,)]
+    assert len(table.folders()) == 1
+
+
 def test_a_small_batch_opens_only_the_stored_ranges_that_it_touches(large_spark, out):
     table = KeyedTable(large_spark, out, "id bigint, version int", ["id"], ["version"])
     table.load(large_spark.range(8_000).selectExpr("id", "1 AS version"))
